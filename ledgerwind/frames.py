@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -21,16 +20,6 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for a block of actions. Lineage is kept, so lost blocks are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are too costly to evaluate more than once per row.
 
@@ -41,15 +30,24 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*(name for name in frame.columns if name not in columns), F.inline(F.array(values)))
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join one row per key, usually an aggregate, to ``rows``, in which one key may be very frequent.
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Left-join one row per key, usually an aggregate, to ``rows``, in which one key may be very frequent.
 
-    Adaptive execution broadcasts ``per_key`` if it measures small, and splits the hot key otherwise.
-    It only splits joins whose inputs both come straight from a shuffle, hence the rebalance.
+    Spark broadcasts ``per_key`` if it measures small, and otherwise adaptive execution splits the hot
+    key. It only splits joins whose inputs both come straight from a shuffle, hence the rebalance.
     """
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def as_lookup(pinned: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
+    """Mark the small side of a join with documents: broadcast up to ``max_bytes``, shuffled beyond.
+
+    Left to its estimates, Spark would go by the documents' compressed size and might broadcast them.
+    """
+    size = pinned.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return pinned.hint("broadcast" if size <= max_bytes else "merge")
+
+
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping repeated rows."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -30,4 +30,4 @@ def finite(number: Column) -> Column:
 def finite_decimal(value: Column) -> Column:
     """The number, if ``value`` is a finite number or spells one, with or without surrounding spaces."""
     text = value.cast("string")
-    return finite(F.when(has_form(text, _DECIMAL_FORM), text.try_cast("double")))
+    return F.when(has_form(text, _DECIMAL_FORM), finite(text.try_cast("double")))

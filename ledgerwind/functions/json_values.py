@@ -6,6 +6,8 @@ type, so the number 12 and the text "12" stay apart until a reader below asks fo
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -13,6 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from ledgerwind.frames import compute_once
 from ledgerwind.schemas import ANY, BOOLEAN, DOUBLE, TEXT, schema
 
+# Names that no input uses.
+MISTYPED = "mistyped_5c1f09e7b2"
 _END_MARK = "end_5c1f09e7b2"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # Everything from the previous match up to the next NaN that stands outside a string.
@@ -26,9 +30,17 @@ def _parse(text: Column, data_type: DataType) -> Column:
     return F.from_json(envelope, schema(values=ArrayType(data_type), corrupt=TEXT, **{_END_MARK: BOOLEAN}), _STRICT)
 
 
-def _fits(parsed: Column) -> Column:
-    one_value = F.array_size(parsed["values"]).eqNullSafe(1)
-    return parsed["corrupt"].isNull() & parsed[_END_MARK].isNotNull() & one_value
+def _value(envelope: Column) -> Column:
+    return F.get(envelope["values"], 0)
+
+
+def _is_clean(envelope: Column) -> Column:
+    one_value = F.array_size(envelope["values"]).eqNullSafe(1)
+    return envelope["corrupt"].isNull() & envelope[_END_MARK].isNotNull() & one_value
+
+
+def _fits(envelope: Column) -> Column:
+    return _is_clean(envelope) & _value(envelope).isNotNull()
 
 
 def with_parsed_json(frame: DataFrame, text: Column, data_type: DataType) -> DataFrame:
@@ -39,8 +51,9 @@ def with_parsed_json(frame: DataFrame, text: Column, data_type: DataType) -> Dat
     that does not fit.
     """
     envelope = F.col("_envelope")
-    is_json = _fits(envelope) | _fits(_parse(text, TEXT))
-    added = {"is_json": is_json, "fits": _fits(envelope), "parsed": F.when(is_json, F.get(envelope["values"], 0))}
+    # Any value can be read as text, so a second try tells bad syntax from a wrong shape.
+    is_json = _is_clean(envelope) | _is_clean(_parse(text, TEXT))
+    added = {"is_json": is_json, "fits": _fits(envelope), "parsed": F.when(is_json, _value(envelope))}
     return compute_once(frame, _envelope=_parse(text, data_type)).withColumns(added).drop("_envelope")
 
 
@@ -88,3 +101,33 @@ def read_as(value: Column, data_type: DataType) -> Column:
 def read_fields(record: Column, fields: StructType) -> dict[str, Column]:
     """The members of an untyped ``record``, by name, each read as the type ``fields`` declares."""
     return {field.name: read_as(record[field.name], field.dataType) for field in fields}
+
+
+def with_parsed_records(frame: DataFrame, text: Column, fields: StructType) -> DataFrame:
+    """As ``with_parsed_json``, for an array of flat records with the typed ``fields``.
+
+    A mistyped field is null, and its name is listed in the record's extra field ``MISTYPED``. Reading
+    variants costs three times as much as parsing, so it is kept for the texts that need it: those in
+    which the plain parser meets a bad number, or could have taken something else for a string.
+    """
+    numbers = "|".join(re.escape(field.name) for field in fields if field.dataType != TEXT)
+    unexpected_non_string = rf':(?!\s*+["n])(?<=["\s]:)(?<!"(?:{numbers})":)'
+    source, plain = F.col("_text"), F.col("_plain")
+    records = ArrayType(schema(fields, **{MISTYPED: ArrayType(TEXT)}))
+    attempt = F.when(~source.rlike(unexpected_non_string), _parse(source, records))
+    attempted = compute_once(compute_once(frame, _text=text), _plain=attempt)
+
+    def read_record(record: Column) -> Column:
+        values = read_fields(record, fields)
+        names = (F.when(value.isNull() & ~is_absent(record[name]), name) for name, value in values.items())
+        mistyped = F.array_compact(F.array(*names)).alias(MISTYPED)
+        return F.when(record.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items()), mistyped))
+
+    sound = _fits(plain)
+    merged = {
+        "is_json": sound | F.col("is_json"),
+        "fits": sound | F.col("fits"),
+        "parsed": F.when(sound, _value(plain)).otherwise(F.transform("parsed", read_record)),
+    }
+    careful = with_parsed_json(attempted, F.when(~sound, source), ArrayType(untyped(fields)))
+    return compute_once(careful.drop("_text"), **merged).drop("_plain")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import pin
+from ledgerwind.frames import as_lookup, pin
 from ledgerwind.functions.times import moment, utc_now
 from ledgerwind.jobs.quarantine import quarantine_pages, quarantine_responses
 from ledgerwind.operators import filings, responses
@@ -63,7 +63,8 @@ def publish_filings(
     chosen = pin(companies.join(filings.latest_valid(verdicts), "cik").select("ticker", "response_id", "concepts_received"))
 
     with scratch_folder(warehouse.spark, "staged-filings") as folder:
-        stage_documents(inputs.responses.join(chosen, "response_id").withColumn("run_id", F.lit(run_id)), folder)
+        documents = inputs.responses.join(as_lookup(chosen), "response_id")
+        stage_documents(documents.withColumn("run_id", F.lit(run_id)), folder)
         records = filings.flatten_financials(read_staged(warehouse.spark, folder), inputs.catalog, ["ticker"])
         by_ticker = filings.annual_filings(records).groupBy("ticker")
         payloads = pin(by_ticker.agg(F.count("*").alias("rows_kept"), payload_of(FILING_RECORD.names)))

@@ -97,7 +97,7 @@ def judge_arrivals(events: DataFrame, state: DataFrame, log: EventLog, minutes:
     An event that happened before one that arrived earlier is 'late' and changes nothing.
     """
     time, sequence = F.col(log.time), F.col(log.sequence)
-    known = attach(events, state.select(*log.keys, "last_id", "last_at"), log.keys, "left")
+    known = attach(events, state.select(*log.keys, "last_id", "last_at"), log.keys)
     unseen = known.where(F.col("last_id").isNull() | (sequence > F.col("last_id")))
 
     # Going backwards in time, an event was overtaken if a lower id has already come by.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,9 @@ def check_duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once. Keys with a null are ignored."""
-    return check_duplicate_keys(rows.dropna(subset=list(keys)), keys)
+    # A filter would give this test a scan of its own; a conditional count lets it share the others' shuffle.
+    complete = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+    return rows.groupBy(*keys).agg(F.count_if(complete).alias("n_records")).where(F.col("n_records") > 1)
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ node's neighbours are only ever reduced to their minimum, so a hub is no burden
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +18,31 @@ from ledgerwind.frames import attach, pin
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Map each ``node`` to ``root``, the least node of its component. Roots themselves get no row."""
+    """Map each whole-numbered ``node`` to ``root``, the least node of its component. Roots get no row."""
     downward = edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
-    links = pin(downward.where(F.col("high") != F.col("low")).distinct())
+    links = _contracted(downward.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(links):
-        links = pin(_small_star(_large_star(links)))
+        links = _contracted(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Turn the links within each Arrow batch into stars. This needs no shuffle and saves many."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate([batch["high"], batch["low"]]), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while ((roots := root[ends])[0] != roots[1]).any():
+                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            moved = nodes != nodes[root]
+            yield pa.record_batch({"high": nodes[moved], "low": nodes[root][moved]})
+
+    return pin(links.mapInArrow(contract, links.schema))
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
@@ -29,7 +50,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to its least neighbour."""
     below = _least_neighbours(links).withColumnRenamed("high", "low")
-    return attach(links, below, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
+    return attach(links, below, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import compute_once
-from ledgerwind.functions.json_values import is_absent, read_as, read_fields, to_json_with_nulls
+from ledgerwind.functions.json_values import MISTYPED, read_as, read_fields, to_json_with_nulls
 from ledgerwind.functions.times import iso_text, iso_to_epoch
 from ledgerwind.operators.responses import is_valid
-from ledgerwind.schemas import DOUBLE, FORECAST_RECORD, PLACE, TEXT
+from ledgerwind.schemas import DOUBLE, PLACE, TEXT
 
 
 def _with_shared_fields(judged: DataFrame) -> DataFrame:
@@ -41,17 +41,17 @@ def forecast_payloads(judged: DataFrame) -> DataFrame:
 
 
 def cast_weather_batch(records: DataFrame) -> DataFrame:
-    """Cast the untyped ``record`` to the raw table's columns, with both times as epoch seconds.
+    """Spread each parsed ``record`` over the raw table's columns, with both times as epoch seconds.
 
-    ``bad_field`` names the first field that is present but unreadable, and is null for a good
-    record. Only ``time`` may not be absent.
+    ``bad_field`` names a time or number that is present but unreadable, or the missing ``time``, and
+    is null for a good record. ``record`` becomes a bad record's JSON text, as far as it was readable.
     """
-    record = F.col("record")
-    fields = read_fields(record, FORECAST_RECORD)
-    fields["time"], fields["imported_at"] = iso_to_epoch(fields["time"]), iso_to_epoch(fields["imported_at"])
-    fields["timezone"] = record["timezone"].try_cast("string")
-
-    bad_field = F.when(F.col("time").isNull(), "time")
-    for name in FORECAST_RECORD.names[1:]:
-        bad_field = bad_field.when(F.col(name).isNull() & ~is_absent(record[name]), name)
-    return compute_once(records, **fields).withColumn("bad_field", bad_field)
+    record, bad_field = F.col("record"), F.col("bad_field")
+    timed = compute_once(records, time=iso_to_epoch(record["time"]), imported_at=iso_to_epoch(record["imported_at"]))
+    first_fault = (
+        F.when(F.col("time").isNull(), "time")
+        .when(F.col("imported_at").isNull() & record["imported_at"].isNotNull(), "imported_at")
+        .otherwise(F.get(F.array_remove(record[MISTYPED], "timezone"), 0))
+    )
+    spread = timed.withColumns({name: record[name] for name in ("temperature_2m", *PLACE.names)} | {"bad_field": first_fault})
+    return spread.withColumn("record", F.when(bad_field.isNotNull(), to_json_with_nulls(record.dropFields(MISTYPED))))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import attach
+from ledgerwind.frames import attach, pin
 from ledgerwind.functions.times import HOUR, floor_div, from_epoch, hours_between, moment, seconds_of
 from ledgerwind.operators.directory import watched_tickers
 from ledgerwind.operators.models import ANNUAL_KEY
@@ -59,9 +59,10 @@ def series_staleness(
 def with_freshness(annual: DataFrame, watchlist: DataFrame, as_of: datetime) -> DataFrame:
     """Each watched company's annual facts with how fresh they are, or one 'no_data' row."""
     watched = watched_tickers(watchlist)
-    updates = annual.groupBy("ticker").agg(F.max("filed_date").alias("last_updated"))
+    facts = pin(attach(annual.select(*ANNUAL_KEY, "value", "filed_date"), watched, ["ticker"], "left_semi"))
+    updates = facts.groupBy("ticker").agg(F.max("filed_date").alias("last_updated"))
     age = hours_between(F.col("last_updated").cast("timestamp_ntz"), moment(as_of))
-    fresh = updates.join(watched, "ticker", "left_semi").select(
+    fresh = updates.select(
         "ticker",
         F.lit("ok").alias("status"),
         "last_updated",
@@ -69,7 +70,7 @@ def with_freshness(annual: DataFrame, watchlist: DataFrame, as_of: datetime) ->
         (age > LIMIT_HOURS[FINANCIALS]).alias("stale"),
     )
     missing = watched.join(updates, "ticker", "left_anti").withColumn("status", F.lit(NO_DATA))
-    return attach(annual.select(*ANNUAL_KEY, "value"), fresh, ["ticker"]).unionByName(missing, allowMissingColumns=True)
+    return attach(facts.select(*ANNUAL_KEY, "value"), fresh, ["ticker"]).unionByName(missing, allowMissingColumns=True)
 
 
 def judge_probes(probes: DataFrame, limits: Mapping[str, int] = LIMIT_HOURS) -> DataFrame:

@@ -54,4 +54,4 @@ def daily_gate(
     winners = contenders.groupBy(*gate).agg(F.when(~F.bool_or("_closed"), F.min(place)).alias("_winner"))
 
     decision = F.when(F.col("records") == 0, EMPTY).when(place == F.col("_winner"), ADMITTED).otherwise(SKIPPED)
-    return attach(batches.select("*", day), winners, gate, "left").select(*batches.columns, decision.alias("decision"))
+    return attach(batches.select("*", day), winners, gate).select(*batches.columns, decision.alias("decision"))

@@ -22,7 +22,9 @@ RAW_HOUR_KEY = ["location_id", "time"]
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not stored yet. Repeats inside the batch all stay."""
-    return batch.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*batch.columns)
+    # The stored keys grow without bound, however small their files look, so they are never broadcast.
+    stored_keys = stored.select(*keys).distinct().hint("merge")
+    return batch.join(stored_keys, list(keys), "left_anti").select(*batch.columns)
 
 
 def first_forecasts(records: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def after_high_water_mark(batch: DataFrame, stored: DataFrame) -> DataFrame:
     readable = stored.where(is_readable_epoch(F.col("time")))
     marks = readable.groupBy("location_id").agg(F.max("time").alias("high_water_mark"))
     mark = F.col("high_water_mark")
-    marked = attach(batch, marks, ["location_id"], "left")
+    marked = attach(batch, marks, ["location_id"])
     return marked.where(mark.isNull() | (F.col("time") > mark)).select(*batch.columns, mark)
 
 

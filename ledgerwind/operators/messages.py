@@ -8,19 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ledgerwind.functions.json_values import nan_as_null, read_fields, to_json_with_nulls, untyped, with_parsed_json
+from ledgerwind.functions.json_values import nan_as_null, to_json_with_nulls, with_parsed_json, with_parsed_records
 from ledgerwind.functions.times import floor_div
 from ledgerwind.operators.forecasts import cast_weather_batch
 from ledgerwind.operators.ordering import number_rows
-from ledgerwind.schemas import ANY, FILING_RECORD, FORECAST_RECORD, MESSAGE_POSITION, RAW_WEATHER, schema
+from ledgerwind.schemas import ANY_OBJECT, FILING_RECORD, FORECAST_RECORD, MESSAGE_POSITION, RAW_WEATHER
 
 POSITION = MESSAGE_POSITION.names
 ARRIVAL_ORDER = ["sent_at", *POSITION]
 RECORDS_PER_MESSAGE = 1000
 
-# A record that is counted, but whose fields the parser only has to skip.
-_UNREAD_RECORD = schema(unread=ANY)
-
 
 def payload_of(fields: Sequence[str]) -> Column:
     """Aggregate a bounded group of rows into the JSON array that a message carries."""
@@ -49,10 +46,13 @@ def delivered_once(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
-def parse_messages(messages: DataFrame, record_type: DataType) -> DataFrame:
-    """Add ``run_id``, and either a readable message's ``batch`` of records or its ``fault``."""
+def _message_text() -> Column:
     text = F.col("msg_value").cast("string")
-    parsed = with_parsed_json(messages, F.when(F.is_valid_utf8(text), nan_as_null(text)), ArrayType(record_type))
+    return F.when(F.is_valid_utf8(text), nan_as_null(text))
+
+
+def _with_batch(parsed: DataFrame) -> DataFrame:
+    """Add ``run_id``, and either a readable message's ``batch`` of records or its ``fault``."""
     readable = F.col("fits") & ~F.exists("parsed", lambda record: record.isNull())
     fault = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "no_value")
@@ -63,26 +63,25 @@ def parse_messages(messages: DataFrame, record_type: DataType) -> DataFrame:
     return parsed.withColumns(added).drop("is_json", "fits", "parsed")
 
 
+def parse_messages(messages: DataFrame, record_type: DataType) -> DataFrame:
+    """Add ``run_id``, ``fault`` and the ``batch`` of records, whose ``record_type`` must fit any JSON object."""
+    return _with_batch(with_parsed_json(messages, _message_text(), ArrayType(record_type)))
+
+
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Add ``run_id``, ``fault`` and the number of ``records``, without decoding any field."""
-    parsed = parse_messages(messages, _UNREAD_RECORD)
+    parsed = parse_messages(messages, ANY_OBJECT)
     return parsed.withColumn("records", F.coalesce(F.array_size("batch"), F.lit(0))).drop("batch")
 
 
-def _split_records(messages: DataFrame, fields: StructType) -> DataFrame:
-    """One row per untyped ``record``. A message without any keeps one row, with a null ``position``."""
-    parsed = parse_messages(messages, untyped(fields))
-    return parsed.select("*", F.posexplode_outer("batch").alias("position", "record")).drop("batch")
-
-
 def decode_batches(messages: DataFrame, fields: StructType, keep: Sequence[str]) -> DataFrame:
     """One row per record of the readable messages: the ``keep`` columns, then its typed ``fields``.
 
     ``keep`` may name any column of the message, its ``run_id`` and the record's ``position``.
     """
-    parsed = parse_messages(messages, untyped(fields))
+    parsed = _with_batch(with_parsed_records(messages, _message_text(), fields))
     records = parsed.select("*", F.posexplode("batch").alias("position", "record"))
-    return records.select(*keep, *(value.alias(name) for name, value in read_fields(F.col("record"), fields).items()))
+    return records.select(*keep, *(f"record.{name}" for name in fields.names))
 
 
 def decode_filings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -91,19 +90,14 @@ def decode_filings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def judge_forecast_records(messages: DataFrame) -> DataFrame:
-    """Everything that forecast messages hold, one row each: good records, bad ones and empty messages.
+    """One row per forecast record, good or bad, and one with a null ``position`` per message without any.
 
-    Rejects keep their evidence: a bad record its JSON text and an unreadable message its bytes.
+    Only an unreadable message keeps its key and bytes.
     """
-    records = cast_weather_batch(_split_records(messages, FORECAST_RECORD))
-    unreadable = F.col("fault").isNotNull()
-    return records.withColumns(
-        {
-            "record": F.when(~is_good_record(), F.to_json("record")),
-            "msg_key": F.when(unreadable, F.col("msg_key")),
-            "msg_value": F.when(unreadable, F.col("msg_value")),
-        }
-    )
+    parsed = _with_batch(with_parsed_records(messages, _message_text(), FORECAST_RECORD))
+    evidence = (F.when(F.col("fault").isNotNull(), F.col(name)).alias(name) for name in ("msg_key", "msg_value"))
+    slim = parsed.select(*ARRIVAL_ORDER, "location_id", "fault", *evidence, "batch")
+    return cast_weather_batch(slim.select("*", F.posexplode_outer("batch").alias("position", "record")).drop("batch"))
 
 
 def is_good_record() -> Column:

@@ -69,7 +69,7 @@ def with_preceding(
     merged = {
         name: fold.merge(F.col(name), fold.aggregate(fold.value).over(earlier_rows)) for name, fold in folds.items()
     }
-    return bucketed.join(carried, cell).withColumns(merged).select(*rows.columns, *folds)
+    return bucketed.join(carried.hint("merge"), cell, "left").withColumns(merged).select(*rows.columns, *folds)
 
 
 def with_trailing(rows: DataFrame, keys: Sequence[str], time: Column, span: int, **folds: Fold) -> DataFrame:
@@ -123,4 +123,4 @@ def number_rows(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         )
     )
     position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return numbered.join(shifts, ["_group", "_slice"]).select(*rows.columns, position, "group_size")
+    return numbered.join(shifts, ["_group", "_slice"], "left").select(*rows.columns, position, "group_size")

@@ -54,7 +54,7 @@ def _per_column(rows: DataFrame, figures: dict[str, Sequence[Column]]) -> DataFr
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("nulls"),
+            (F.count("*") - F.count(name)).alias("nulls"),
             *aggregates,
         )
         for name, aggregates in figures.items()
@@ -78,10 +78,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Every column's row and null counts, and a sketched count of its distinct values."""
 
     def figures(name: str) -> list[Column]:
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
+        sketch = F.hll_sketch_agg(name, _SKETCH_BITS)
         return [(F.count(name) == 0).alias("all_null"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")]
 
-    return _per_column(rows, {name: figures(name) for name in rows.columns})
+    hashes = rows.select(*(F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in rows.columns))
+    return _per_column(hashes, {name: figures(name) for name in rows.columns})
 
 
 def table_profile(rows: DataFrame, **latest: Column) -> DataFrame:

@@ -42,7 +42,7 @@ def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float], by: S
     lower = value_at(F.col("index"))
     upper = F.coalesce(value_at(F.col("index") + 1), F.max("beyond"), lower)
     return (
-        values.join(targets, [*by, "bin"])
+        values.join(targets.hint("shuffle_hash"), [*by, "bin"])
         .withColumn("through", F.sum(count).over(search.orderBy(value)))
         .groupBy(*by, "level")
         .agg((lower + (upper - lower) * F.max("fraction")).alias("quantile"))

@@ -88,7 +88,7 @@ def trailing_extremes(hourly: DataFrame, latest: DataFrame) -> DataFrame:
     spans = latest.withColumn("day", F.explode(F.array(day - 1, day)))
     readings = hourly.select("location_id", day.alias("day"), time.alias("read_at"), F.col("temperature_f").alias("read"))
     return (
-        spans.join(readings, ["location_id", "day"])
+        readings.join(spans.hint("shuffle_hash"), ["location_id", "day"])
         .where(F.col("read_at") >= time - DAY)
         .groupBy(*latest.columns)
         .agg(F.min("read").alias("min_24h"), F.max("read").alias("max_24h"))

@@ -7,23 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from ledgerwind.functions.json_values import is_absent, untyped, with_parsed_json
-from ledgerwind.schemas import ANY, FINANCIALS, PLACE, TEXT, WEATHER, schema
+from ledgerwind.schemas import ANY, ANY_OBJECT, FINANCIALS, PLACE, TEXT, WEATHER, schema
 
 OK = "ok"
 TAXONOMY = "us-gaap"
 EVIDENCE_CHARACTERS = 200
 
-# An object whose members the parser only has to skip.
-_ANY_OBJECT = schema(unread=ANY)
-
 FILING_DOCUMENT = schema(cik=ANY, entityName=ANY, facts=schema(**{TAXONOMY: MapType(TEXT, ANY)}))
 FORECAST_DOCUMENT = schema(
-    untyped(PLACE), hourly_units=_ANY_OBJECT, hourly=schema(time=ArrayType(ANY), temperature_2m=ArrayType(ANY))
+    untyped(PLACE), hourly_units=ANY_OBJECT, hourly=schema(time=ArrayType(ANY), temperature_2m=ArrayType(ANY))
 )
 # Outlines are enough to judge a document. They leave its values as unparsed text, which is cheaper.
 FILING_OUTLINE = schema(reason=ANY, facts=schema(**{TAXONOMY: MapType(TEXT, TEXT)}))
 FORECAST_OUTLINE = schema(
-    reason=ANY, hourly_units=_ANY_OBJECT, hourly=schema(time=ArrayType(TEXT), temperature_2m=ArrayType(TEXT))
+    reason=ANY, hourly_units=ANY_OBJECT, hourly=schema(time=ArrayType(TEXT), temperature_2m=ArrayType(TEXT))
 )
 
 

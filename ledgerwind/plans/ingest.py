@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import attach
+from ledgerwind.frames import as_lookup, pin
 from ledgerwind.functions.json_values import read_as
 from ledgerwind.jobs import producers
 from ledgerwind.operators import directory, filings, forecasts, requests, responses
@@ -75,7 +75,8 @@ def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every run's valid documents of watched companies as JSON, and describe what is read back."""
     judged = responses.read_company_facts(read_responses(spark, data_dir, "facts_responses"), responses.FILING_OUTLINE)
     folder = new_work_folder(spark, "staged-filings")
-    staging.stage_documents(attach(judged.where(responses.is_valid()), resolve_cik(spark, data_dir), ["cik"]), folder)
+    companies = as_lookup(pin(resolve_cik(spark, data_dir)))
+    staging.stage_documents(judged.where(responses.is_valid()).join(companies, "cik"), folder)
     return staging.read_staged(spark, folder).select(
         "ticker",
         "response_id",

@@ -71,8 +71,7 @@ GOOD_FORECAST_RECORDS = f"""
 SELECT sent_at, msg_partition, msg_offset, position, location_id,
     {iso_to_epoch(json_text("record", "$.time"))} AS time, {json_number("record", "$.temperature_2m")} AS temperature_2m,
     {json_number("record", "$.latitude")} AS latitude, {json_number("record", "$.longitude")} AS longitude,
-    {json_number("record", "$.elevation")} AS elevation,
-    CASE WHEN NOT {json_absent("record", "$.timezone")} THEN json_extract_string(record, '$.timezone') END AS timezone,
+    {json_number("record", "$.elevation")} AS elevation, {json_text("record", "$.timezone")} AS timezone,
     {json_whole("record", "$.utc_offset_seconds", "BIGINT")} AS utc_offset_seconds,
     {iso_to_epoch(json_text("record", "$.imported_at"))} AS imported_at
 FROM ({_records(FORECAST_MESSAGES)}) WHERE time IS NOT NULL AND {_NO_FIELD_IS_MISTYPED}

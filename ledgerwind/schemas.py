@@ -28,6 +28,9 @@ def retyped(base: T.StructType, **columns: T.DataType) -> T.StructType:
     return schema(**{field.name: columns.get(field.name, field.dataType) for field in base})
 
 
+# A JSON object whose members the parser only has to skip.
+ANY_OBJECT = schema(unread=ANY)
+
 COMPANY = schema(ticker=TEXT, cik=TEXT, entity_name=TEXT)
 FILING_RECORD = schema(
     COMPANY,

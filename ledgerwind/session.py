@@ -15,7 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON shrinks tenfold in a shuffle, so a small partition can still be a lot of parsing.
+    # This data shrinks tenfold and more in files and shuffles, so few bytes can still be a lot of work.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A name that occurs twice in a JSON object is legal; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.session import new_work_folder
 
@@ -70,3 +70,11 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield path
     finally:
         system.delete(location, True)
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` as Parquet in a scratch folder for a block of actions that each need a part of them."""
+    with scratch_folder(rows.sparkSession, "spool") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(literal(f"{folder}/rows"))

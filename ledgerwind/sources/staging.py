@@ -24,7 +24,7 @@ class _RunFolders(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schema(value=TEXT, run_folder=TEXT), lambda: F.col("run_folder"))
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select("value", PARTITION).write.format("text")
 
     def _load(self, paths: Sequence[str]) -> DataFrame:

@@ -119,13 +119,21 @@ class Table:
         return self._write(rows, _APPEND, token)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table. ``replace(read())`` compacts a table of many appends."""
+        """Make ``rows`` the whole table."""
         return self._write(rows, _REPLACE, token)
 
     def replace_partitions(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make ``rows`` the whole of each partition they fall into, and leave the others alone."""
         return self._write(rows, _PATCH if self.partition else _REPLACE, token)
 
+    def compact(self) -> None:
+        """Rewrite the table as few, evenly sized files. Other writes save a shuffle and leave more."""
+        rows = self.read()
+        if self.partition:
+            self.replace(rows.withColumn(PARTITION, self.partition()).hint("rebalance", PARTITION).drop(PARTITION))
+        else:
+            self.replace(rows.hint("rebalance"))
+
     def _write(self, rows: DataFrame, mode: str, token: str | None) -> DataFrame:
         token = uuid.uuid4().hex if token is None else token
         if not self.has(token):
@@ -135,14 +143,11 @@ class Table:
             rows = conform(rows, self.schema)
             if self.partition:
                 rows = rows.withColumn(PARTITION, self.partition())
-            writer = self._writer(rows, mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.save(f"{self.path}/{write.folder}", partitionBy=PARTITION if self.partition else None)
         return self.written(token)
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        # An append touches few partitions. A rewrite would leave a small file per task in each of them.
-        if self.partition and mode != _APPEND:
-            rows = rows.hint("rebalance", PARTITION)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
     def _load(self, paths: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from ledgerwind.frames import cached, pin
+from ledgerwind.frames import pin
 from ledgerwind.jobs.quarantine import quarantine_forecasts
 from ledgerwind.jobs.refresh import refresh_weather
 from ledgerwind.operators.gates import daily_gate, is_admitted, open_gate
@@ -21,6 +21,7 @@ from ledgerwind.operators.messages import (
 )
 from ledgerwind.operators.models import fct_weather_hourly, stg_weather_hourly
 from ledgerwind.schemas import INT, LONG, MESSAGE_POSITION, RAW_WEATHER, TEXT, TIMESTAMP, schema
+from ledgerwind.sources.files import spooled
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import OPS, Warehouse, by_week
 from ledgerwind.streaming.drain import drain_stream, unseen_messages
@@ -44,7 +45,7 @@ def stream_append_new(warehouse: Warehouse, stream: DataFrame, gated: bool = Fal
     raw, ledger = warehouse.raw_weather, message_ledger(warehouse)
 
     def load(batch: DataFrame, token: str) -> None:
-        with cached(judge_forecast_records(unseen_messages(batch, ledger))) as judged:
+        with spooled(judge_forecast_records(unseen_messages(batch, ledger))) as judged:
             quarantine_forecasts(warehouse, judged, token)
             messages, records = pin(good_record_counts(judged)), judged.where(is_good_record())
             stored = raw.read(near=records)
@@ -80,7 +81,7 @@ def stream_upsert(warehouse: Warehouse, stream: DataFrame) -> None:
     mart = warehouse.hourly_weather
 
     def upsert(batch: DataFrame, token: str) -> None:
-        with cached(judge_forecast_records(delivered_once(batch))) as judged:
+        with spooled(judge_forecast_records(delivered_once(batch))) as judged:
             quarantine_forecasts(warehouse, judged, token)
             incoming = stg_weather_hourly(judged.where(is_good_record()))
             mart.replace_partitions(fct_weather_hourly(mart.read(near=incoming).unionByName(incoming)), token)
