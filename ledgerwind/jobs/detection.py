@@ -142,7 +142,8 @@ def compare_runs(
     warehouse: Warehouse, annual: DataFrame, contaminations: Sequence[float], tree_counts: Sequence[int]
 ) -> DataFrame:
     """Log a run for each contamination and tree count, and compare what they flag. Stored results stay."""
-    compared = anomalies.compare_settings(growth_features(annual), FEATURE_KEY, GROWTH_FEATURES, contaminations, tree_counts)
+    features = growth_features(annual)
+    compared = anomalies.compare_settings(features, FEATURE_KEY, GROWTH_FEATURES, contaminations, tree_counts)
     runs = [{**row.asDict(), "run_id": uuid.uuid4().hex, "seed": DEFAULT_SETTINGS.seed} for row in compared.collect()]
     record_runs(warehouse, COMPARISON_EXPERIMENT, runs, utc_now())
     return literal_rows(warehouse.spark, runs, schema(compared.schema[:2], schema(run_id=TEXT), compared.schema[2:]))

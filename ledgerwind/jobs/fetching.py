@@ -55,7 +55,8 @@ def fetch_forecasts(
 
 
 def _fetch_from_filing_provider(table: Table, wanted: DataFrame, client: Client, run_id: str) -> DataFrame:
-    return _fetch_into(table, wanted, client, run_id, requests.FILING_TIMEOUT_SECONDS, requests.FILING_REQUESTS_PER_SECOND)
+    timeout, per_second = requests.FILING_TIMEOUT_SECONDS, requests.FILING_REQUESTS_PER_SECOND
+    return _fetch_into(table, wanted, client, run_id, timeout, per_second)
 
 
 def _fetch_into(

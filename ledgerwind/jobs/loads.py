@@ -1,4 +1,4 @@
-"""Load batches into stored tables. A batch is read more than once, so pin or cache a costly one."""
+"""Load batches into stored tables. A batch is read more than once, so pin a costly one."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import attach, pin
+from ledgerwind.frames import pin
 from ledgerwind.jobs.outcome import require_all
 from ledgerwind.operators import increments
 from ledgerwind.operators.increments import RAW_HOUR_KEY
@@ -26,11 +26,8 @@ def append_new(table: Table, batch: DataFrame, keys: Sequence[str], token: str |
 
 
 def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str], token: str | None = None) -> None:
-    """In one step, replace all stored rows of each key in ``batch`` by its rows there.
-
-    Keys must not be null in ``batch``, and must decide the table's partition.
-    """
-    others = attach(table.read(near=batch), batch.select(*keys).distinct(), keys, "left_anti")
+    """In one step, replace all stored rows of each key in ``batch``. The keys must decide the partition."""
+    others = increments.match_keys(table.read(near=batch), batch, keys, "left_anti")
     table.replace_partitions(others.unionByName(conform(batch, table.schema)), token)
 
 
@@ -77,6 +74,7 @@ def merge_annual_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Upsert filing records into the annual table in one step. Return the changed keys with their ``action``."""
     table = warehouse.annual_facts
     source = pin(fct_company_financials(stg_company_financials(records)))
-    merged = pin(increments.merge_annual_facts(table.read(near=source), source))
-    table.replace_partitions(merged.drop("action"))
-    return merged.where(F.col("action") != "kept").select(*ANNUAL_KEY, "action")
+    contested = increments.match_keys(table.read(near=source), source, ANNUAL_KEY, "left_semi")
+    changed = pin(increments.merge_annual_facts(contested, source).where(F.col("action") != "kept"))
+    replace_keys(table, changed.drop("action"), ANNUAL_KEY)
+    return changed.select(*ANNUAL_KEY, "action")

@@ -60,7 +60,8 @@ def publish_filings(
     received = responses.concept_count().alias("concepts_received")
     verdicts = pin(judged.select(*_VERDICT_COLUMNS, responses.body_start(), "cik", received))
     quarantine_responses(warehouse, verdicts, FINANCIALS, run_id)
-    chosen = pin(companies.join(filings.latest_valid(verdicts), "cik").select("ticker", "response_id", "concepts_received"))
+    latest = filings.latest_valid(verdicts)
+    chosen = pin(companies.join(latest, "cik").select("ticker", "response_id", "concepts_received"))
 
     with scratch_folder(warehouse.spark, "staged-filings") as folder:
         documents = inputs.responses.join(as_lookup(chosen), "response_id")

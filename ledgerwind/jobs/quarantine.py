@@ -14,9 +14,8 @@ from ledgerwind.sources.warehouse import OPS, Warehouse, by_week
 
 _PAGE = schema(page_id=LONG, fetched_at=TIMESTAMP, reason=TEXT)
 _RESPONSE = schema(feed=TEXT, response_id=LONG, fetched_at=TIMESTAMP, reason=TEXT, status_code=INT, body_start=TEXT)
-_MESSAGE = schema(
-    schema(feed=TEXT), MESSAGE_POSITION, sent_at=TIMESTAMP, reason=TEXT, value_bytes=LONG, msg_key=BYTES, msg_value=BYTES
-)
+_EVIDENCE = schema(sent_at=TIMESTAMP, reason=TEXT, value_bytes=LONG, msg_key=BYTES, msg_value=BYTES)
+_MESSAGE = schema(schema(feed=TEXT), MESSAGE_POSITION, _EVIDENCE)
 _RECORD = schema(MESSAGE_POSITION, position=INT, location_id=LONG, sent_at=TIMESTAMP, bad_field=TEXT, record=TEXT)
 
 

@@ -25,6 +25,7 @@ from ledgerwind.sources.warehouse import MARTS, OPS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
+_KIND_BY_LAYER = {STAGING: "view", MARTS: "table"}
 _CHECK_RESULT = schema(build=TEXT, model=TEXT, test=TEXT, column_name=TEXT, failures=LONG, passed=BOOLEAN)
 _REPORT = schema(model=TEXT, layer=TEXT, kind=TEXT, row_count=LONG, tests=INT, failed_tests=INT, failures=LONG)
 
@@ -43,46 +44,61 @@ def check_results(warehouse: Warehouse) -> Table:
     return warehouse.table(OPS, "check_results", _CHECK_RESULT)
 
 
-def materialize(warehouse: Warehouse, name: str, rows: DataFrame, table: Table | None = None, build: str | None = None) -> Model:
-    """Publish a model: as a staging view or, given its ``table``, as a stored mart."""
-    if table is None:
-        return Model(name, STAGING, "view", warehouse.publish_view(STAGING, name, rows))
-    return Model(name, MARTS, "table", warehouse.publish_view(MARTS, name, table.replace(rows, build)))
-
-
-def refresh_financials(warehouse: Warehouse, watchlist: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
+def refresh_financials(
+    warehouse: Warehouse, watchlist: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Build and test the three financial models, and detect anomalies if all tests pass. One row per model."""
-    raw = warehouse.raw_financials.read().drop("run_id")
+    build, raw = _build_name(FINANCIALS, warehouse.raw_financials.version()), warehouse.raw_financials.read()
     if raw.isEmpty():
         return no_rows(warehouse.spark, schema(_REPORT, detection=TEXT))
-    build = f"{FINANCIALS}-{warehouse.raw_financials.version()}"
     warehouse.create_layers(STAGING, MARTS)
-    staged = materialize(warehouse, "stg_company_financials", models.stg_company_financials(raw))
-    annual = materialize(
-        warehouse, "fct_company_financials", models.fct_company_financials(staged.rows), warehouse.annual_facts, build
-    )
-    companies = materialize(warehouse, "dim_company", models.dim_company(annual.rows), warehouse.companies, build)
+    staged = models.stg_company_financials(raw.drop("run_id"))
+    annual = warehouse.annual_facts.replace(models.fct_company_financials(staged), build)
+    companies = warehouse.companies.replace(models.dim_company(annual), build)
+    built = [
+        _publish(warehouse, "stg_company_financials", STAGING, staged),
+        _publish(warehouse, "fct_company_financials", MARTS, annual),
+        _publish(warehouse, "dim_company", MARTS, companies),
+    ]
 
-    built = [staged, annual, companies]
     results = _test(warehouse, built, financial_checks(watchlist), build)
     passed = all(result.passed for result in results)
     if passed and not run_log(warehouse).has(build):
-        detect_anomalies(warehouse, annual.rows, settings, run_id=build)
+        detect_anomalies(warehouse, annual, settings, run_id=build)
     return _report(built, results).withColumn("detection", F.lit("ran" if passed else "skipped"))
 
 
 def refresh_weather(warehouse: Warehouse) -> DataFrame:
-    """Build and test the two weather models. One row per model."""
-    raw = warehouse.raw_weather.read()
-    if raw.isEmpty():
+    """Build and test the two weather models. One row per model.
+
+    If the raw table has only grown since the last build, just the weeks it grew in are built again.
+    """
+    raw, mart = warehouse.raw_weather, warehouse.hourly_weather
+    version = raw.version()
+    if raw.read().isEmpty():
         return no_rows(warehouse.spark, _REPORT)
-    build = f"{WEATHER}-{warehouse.raw_weather.version()}"
     warehouse.create_layers(STAGING, MARTS)
-    staged = materialize(warehouse, "stg_weather_hourly", models.stg_weather_hourly(raw))
-    hourly = materialize(
-        warehouse, "fct_weather_hourly", models.fct_weather_hourly(staged.rows), warehouse.hourly_weather, build
-    )
-    return _report([staged, hourly], _test(warehouse, [staged, hourly], weather_checks(), build))
+    build, staged = _build_name(WEATHER, version), models.stg_weather_hourly(raw.read())
+    last_built = next((past for past in range(version, -1, -1) if mart.has(_build_name(WEATHER, past))), None)
+    if last_built is None or not raw.only_grew_since(last_built):
+        mart.replace(models.fct_weather_hourly(staged), build)
+    else:
+        grown_weeks = models.stg_weather_hourly(raw.read(near=raw.written_since(last_built)))
+        mart.replace_partitions(models.fct_weather_hourly(grown_weeks), build)
+    built = [
+        _publish(warehouse, "stg_weather_hourly", STAGING, staged),
+        _publish(warehouse, "fct_weather_hourly", MARTS, mart.read()),
+    ]
+    return _report(built, _test(warehouse, built, weather_checks(), build))
+
+
+def _build_name(feed: str, raw_version: int) -> str:
+    return f"{feed}-{raw_version}"
+
+
+def _publish(warehouse: Warehouse, name: str, layer: str, rows: DataFrame) -> Model:
+    warehouse.publish_view(layer, name, rows)
+    return Model(name, layer, _KIND_BY_LAYER[layer], rows)
 
 
 def _test(warehouse: Warehouse, built: Sequence[Model], checks: dict[str, list[Check]], build: str) -> list[Row]:

@@ -78,7 +78,7 @@ def not_null(*columns: str) -> list[RowCheck]:
 
 def financial_checks(watchlist: DataFrame) -> dict[str, list[Check]]:
     """The 15 tests of the financial models, by model."""
-    watched = GroupCheck("accepted_values", "ticker", partial(check_accepted_values, column="ticker", accepted=watchlist))
+    watched = GroupCheck("accepted_values", "ticker", lambda rows: check_accepted_values(rows, "ticker", watchlist))
     return {
         "stg_company_financials": [*not_null(*ANNUAL_KEY, "value"), watched],
         "fct_company_financials": [
@@ -150,7 +150,8 @@ def explain_duplicate_facts(staged: DataFrame) -> DataFrame:
     """The annual keys reported more than once, and whether filing date and frame settle the value."""
     rows, values = F.count("*"), F.count("value")
     differ = (values > 0) & ((values < rows) | (F.min("value") != F.max("value")))
-    filings = full_year(staged).groupBy(*ANNUAL_KEY, "filed_date", "frame").agg(rows.alias("tied"), differ.alias("ambiguous"))
+    by_filing = full_year(staged).groupBy(*ANNUAL_KEY, "filed_date", "frame")
+    filings = by_filing.agg(rows.alias("tied"), differ.alias("ambiguous"))
     rank = F.struct(F.isnull("filed_date"), -F.unix_date("filed_date"), F.isnull("frame"), "frame")
     return (
         filings.groupBy(*ANNUAL_KEY)

@@ -20,16 +20,16 @@ from ledgerwind.frames import attach, pin
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Map each whole-numbered ``node`` to ``root``, the least node of its component. Roots get no row."""
     downward = edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
-    links = _contracted(downward.where(F.col("high") != F.col("low")).distinct())
+    links = _collapsed(downward.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(links):
-        links = _contracted(_small_star(_large_star(links)))
+        links = _collapsed(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _collapsed(links: DataFrame) -> DataFrame:
     """Turn the links within each Arrow batch into stars. This needs no shuffle and saves many."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, ends = np.unique(np.concatenate([batch["high"], batch["low"]]), return_inverse=True)
             ends, root = ends.reshape(2, -1), np.arange(len(nodes))
@@ -40,7 +40,7 @@ def _contracted(links: DataFrame) -> DataFrame:
             moved = nodes != nodes[root]
             yield pa.record_batch({"high": nodes[moved], "low": nodes[root][moved]})
 
-    return pin(links.mapInArrow(contract, links.schema))
+    return pin(links.mapInArrow(collapse, links.schema))
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def document_counts(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per ``cik``, the concepts its one document has and the annual facts that ingestion keeps."""
     lists = fact_lists(documents.withColumn("concepts_received", concept_count()), ["cik", "concepts_received"])
     kept = F.when(F.col("label").isNotNull(), _annual_count(F.col("facts")))
-    return select_concepts(lists, catalog, "left").groupBy("cik", "concepts_received").agg(F.sum(kept).alias("rows_kept"))
+    labelled = select_concepts(lists, catalog, "left")
+    return labelled.groupBy("cik", "concepts_received").agg(F.sum(kept).alias("rows_kept"))
 
 
 def ingest_counts(companies: DataFrame, counts: DataFrame, key: str = "cik") -> DataFrame:
@@ -109,7 +110,8 @@ def ingest_counts(companies: DataFrame, counts: DataFrame, key: str = "cik") ->
         .otherwise("loaded")
     )
     figures = ["concepts_received", "rows_kept"]
-    return companies.join(counts, key, "left").select("ticker", "cik", outcome.alias("outcome"), *figures).fillna(0, figures)
+    counted = companies.join(counts, key, "left")
+    return counted.select("ticker", "cik", outcome.alias("outcome"), *figures).fillna(0, figures)
 
 
 def concept_coverage(documents: DataFrame, catalog: DataFrame) -> DataFrame:

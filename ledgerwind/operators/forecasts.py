@@ -53,5 +53,6 @@ def cast_weather_batch(records: DataFrame) -> DataFrame:
         .when(F.col("imported_at").isNull() & record["imported_at"].isNotNull(), "imported_at")
         .otherwise(F.get(F.array_remove(record[MISTYPED], "timezone"), 0))
     )
-    spread = timed.withColumns({name: record[name] for name in ("temperature_2m", *PLACE.names)} | {"bad_field": first_fault})
-    return spread.withColumn("record", F.when(bad_field.isNotNull(), to_json_with_nulls(record.dropFields(MISTYPED))))
+    spread = timed.withColumns({name: record[name] for name in ("temperature_2m", *PLACE.names)})
+    evidence = F.when(bad_field.isNotNull(), to_json_with_nulls(record.dropFields(MISTYPED)))
+    return spread.withColumn("bad_field", first_fault).withColumn("record", evidence)

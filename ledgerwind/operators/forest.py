@@ -18,13 +18,13 @@ from pyspark.sql.types import ArrayType
 from ledgerwind.frames import attach
 from ledgerwind.operators.trees import TreeArrays, depth_limit, grow_tree
 from ledgerwind.schemas import DOUBLE, INT, LONG, TEXT, schema
-from ledgerwind.session import parallelism, ship_with_tasks
+from ledgerwind.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SAMPLE_SIZE = 256
-# A tree has under 2 * SAMPLE_SIZE nodes, so this bounds the forest that every executor is sent to 25 MB.
-MAX_TREES = 2000
+# A tree has under 2 * SAMPLE_SIZE nodes whatever the data, so this bounds the forest that executors are sent.
+MAX_TREES = 1000
 # Trees draw their samples from a uniform pool of about this many rows, taken in one pass.
 POOL_SIZE = 100 * SAMPLE_SIZE
 _TREES_PER_TASK = 20
@@ -80,7 +80,7 @@ def iforest_fit(
 
     # The pool is few bytes but much work, so it is spread by hand before adaptive execution merges it.
     task = [*by, "training_rows", "first_tree"]
-    spread = pool.repartition(parallelism(rows.sparkSession), *task)
+    spread = pool.repartition(rows.sparkSession.sparkContext.defaultParallelism, *task)
     return spread.groupBy(*task).applyInPandas(grow, schema(rows.select(*by).schema, TREE))
 
 
@@ -93,7 +93,9 @@ def _anomaly_score(relative_depth: Column) -> Column:
     return -F.pow(F.lit(2.0), -relative_depth)
 
 
-def iforest_score(rows: DataFrame, trees: Sequence[dict], features: Sequence[str], name: str = "anomaly_score") -> DataFrame:
+def iforest_score(
+    rows: DataFrame, trees: Sequence[dict], features: Sequence[str], name: str = "anomaly_score"
+) -> DataFrame:
     """Add each row's score, in [-1, 0) and lower for more anomalous rows. Without trees there are no rows."""
     if not trees:
         return rows.limit(0).withColumn(name, F.lit(None).cast(DOUBLE))

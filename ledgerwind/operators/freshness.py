@@ -96,7 +96,9 @@ def stalled_growth(probes: DataFrame, days: int = 2) -> DataFrame:
     )
 
 
-def stale_periods(raw_weather: DataFrame, since: datetime, as_of: datetime, hours: int = LIMIT_HOURS[WEATHER]) -> DataFrame:
+def stale_periods(
+    raw_weather: DataFrame, since: datetime, as_of: datetime, hours: int = LIMIT_HOURS[WEATHER]
+) -> DataFrame:
     """The periods in which a location's latest import was over ``hours`` old.
 
     No such pause fits inside a slot as long as the limit, so each slot is reduced to its first and

@@ -43,8 +43,8 @@ def daily_gate(
     """Add a ``decision`` that admits the first batch with ``records`` per key and calendar day.
 
     ``order`` starts with the arrival time and must identify a batch. ``earlier`` holds decisions made
-    before; a day on which one of them was admitted stays closed. ``batches`` is read twice, so pin or
-    cache it if it is costly.
+    before; a day on which one of them was admitted stays closed. ``batches`` is read twice, so pin
+    it if it is costly.
     """
     place, gate = F.struct(*order), [*keys, "_day"]
     day = F.col(order[0]).cast("date").alias("_day")

@@ -83,8 +83,9 @@ def metric_growth(annual: DataFrame) -> DataFrame:
 def fiscal_year_gaps(annual: DataFrame) -> DataFrame:
     """The years whose growth figure spans more than one year, because those between are missing."""
     years = feature_metrics(annual).select(*FEATURE_KEY).distinct()
+    previous_year = F.lag("fiscal_year").over(Window.partitionBy("ticker").orderBy("fiscal_year"))
     return (
-        years.withColumn("previous_year", F.lag("fiscal_year").over(Window.partitionBy("ticker").orderBy("fiscal_year")))
+        years.withColumn("previous_year", previous_year)
         .withColumn("missing_years", F.col("fiscal_year").cast("long") - F.col("previous_year") - 1)
         .where(F.col("missing_years") > 0)
         .withColumn("missing_years", F.col("missing_years").try_cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import attach, pin
@@ -50,18 +50,15 @@ def snapshot_changes(records: DataFrame, batches: DataFrame) -> DataFrame:
     facts = pin(fct_company_financials(staged, within=["run_id"]).select("run_id", *ANNUAL_KEY, "value"))
 
     runs = Window.partitionBy("ticker").orderBy("opened_at", "run_id")
-    neighbours = (
-        facts.select("ticker", "run_id")
-        .distinct()
-        .transform(attach, batches.select("run_id", "opened_at"), ["run_id"])
-        .select("ticker", "run_id", F.lag("run_id").over(runs).alias("before"), F.lead("run_id").over(runs).alias("after"))
-    )
+    snapshots = attach(facts.select("ticker", "run_id").distinct(), batches.select("run_id", "opened_at"), ["run_id"])
+    neighbours = snapshots.withColumns({"before": F.lag("run_id").over(runs), "after": F.lead("run_id").over(runs)})
+
+    def side(run: str, previous_run: str, new: bool) -> Column:
+        pair = [F.col(run).alias("run_id"), F.col(previous_run).alias("previous_run_id")]
+        return F.struct(*pair, F.lit(new).alias("is_new"))
 
     # A fact is the new side of one comparison and the old side of the next.
-    sides = F.array(
-        F.struct("run_id", F.col("before").alias("previous_run_id"), F.lit(True).alias("is_new")),
-        F.struct(F.col("after").alias("run_id"), F.col("run_id").alias("previous_run_id"), F.lit(False).alias("is_new")),
-    )
+    sides = F.array(side("run_id", "before", new=True), side("after", "run_id", new=False))
     is_new = F.col("is_new")
     old_value, new_value = F.max(F.when(~is_new, F.col("value"))), F.max(F.when(is_new, F.col("value")))
     change = (

@@ -27,6 +27,15 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return batch.join(stored_keys, list(keys), "left_anti").select(*batch.columns)
 
 
+def match_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The stored rows whose key is ('left_semi') or is not ('left_anti') in ``batch``. Null matches null.
+
+    The stored rows are not shuffled as long as the batch's keys are few enough to broadcast.
+    """
+    key = F.struct(*keys).alias("_key")
+    return attach(stored.select("*", key), batch.select(key).distinct(), ["_key"], how).drop("_key")
+
+
 def first_forecasts(records: DataFrame) -> DataFrame:
     """For each location and hour, the records of the first message that has it.
 
@@ -58,8 +67,9 @@ def reconcile_load(before: DataFrame, batch: DataFrame, due: DataFrame, after: D
     """Per key, whether the table grew by exactly the rows that were ``due`` to be appended."""
     stages = {"rows_before": before, "batch_rows": batch, "new_rows": due, "rows_after": after}
     tagged = union_batches(rows.select(key, F.lit(index).alias("stage")) for index, rows in enumerate(stages.values()))
-    counts = tagged.groupBy(key).agg(*(F.count_if(F.col("stage") == index).alias(name) for index, name in enumerate(stages)))
-    return counts.withColumn("balanced", F.col("rows_after") - F.col("rows_before") == F.col("new_rows"))
+    counts = (F.count_if(F.col("stage") == index).alias(name) for index, name in enumerate(stages))
+    balanced = F.col("rows_after") - F.col("rows_before") == F.col("new_rows")
+    return tagged.groupBy(key).agg(*counts).withColumn("balanced", balanced)
 
 
 def latest_company_histories(records: DataFrame) -> DataFrame:

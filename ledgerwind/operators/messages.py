@@ -32,7 +32,7 @@ def pack_batches(records: DataFrame, keys: Sequence[str], max_records: int = REC
     numbered = number_rows(records.sortWithinPartitions(*keys), keys)
     chunk = floor_div(F.col("position") - 1, max_records).cast("int").alias("chunk")
     chunks = floor_div(F.col("group_size") + (max_records - 1), max_records).cast("int").alias("chunks")
-    return numbered.groupBy(*keys, chunk, chunks).agg(F.count("*").cast("int").alias("records"), payload_of(records.columns))
+    return numbered.groupBy(*keys, chunk, chunks).agg(payload_of(records.columns))
 
 
 def as_messages(payloads: DataFrame, run_id: Column, sent_at: Column, headers: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +107,8 @@ def is_good_record() -> Column:
 
 def good_record_counts(judged: DataFrame) -> DataFrame:
     """One row per forecast message, with the number of its good ``records``."""
-    return judged.groupBy(*POSITION, "location_id", "sent_at").agg(F.count_if(is_good_record()).cast("int").alias("records"))
+    good = F.count_if(is_good_record()).cast("int")
+    return judged.groupBy(*POSITION, "location_id", "sent_at").agg(good.alias("records"))
 
 
 def bad_records(judged: DataFrame) -> DataFrame:

@@ -55,21 +55,22 @@ def with_preceding(
     """Add each fold over the rows of the same key that come strictly earlier in ``order``.
 
     ``bucket`` must not decrease along ``order``; a day or an hour of the ordering time is typical.
-    Keys and buckets must not be null.
     """
-    cell = [*keys, "_bucket"]
+    # Joining on a struct matches null keys, and adds no filter that would keep both sides from sharing a shuffle.
     bucketed = rows.withColumn("_bucket", bucket)
+    cell = F.struct("_bucket", *keys).alias("_cell")
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        bucketed.groupBy(*cell)
+        bucketed.groupBy("_bucket", *keys)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold.aggregate(F.col(name)).over(earlier_buckets) for name, fold in folds.items()})
+        .select(cell, *(fold.aggregate(F.col(name)).over(earlier_buckets).alias(name) for name, fold in folds.items()))
     )
     merged = {
         name: fold.merge(F.col(name), fold.aggregate(fold.value).over(earlier_rows)) for name, fold in folds.items()
     }
-    return bucketed.join(carried.hint("merge"), cell, "left").withColumns(merged).select(*rows.columns, *folds)
+    joined = bucketed.select(*rows.columns, cell).join(carried.hint("shuffle_hash"), "_cell", "left")
+    return joined.withColumns(merged).select(*rows.columns, *folds)
 
 
 def with_trailing(rows: DataFrame, keys: Sequence[str], time: Column, span: int, **folds: Fold) -> DataFrame:

@@ -15,6 +15,8 @@ from ledgerwind.operators.growth import FEATURE_KEY, GROWTH_FEATURES, HEADLINE_M
 from ledgerwind.operators.models import HOURLY_KEY
 from ledgerwind.operators.ordering import number_rows, total, with_preceding
 
+RECENT_DAYS = 7
+
 
 def ticker_financials(
     annual: DataFrame, watchlist: DataFrame, metrics: Mapping[str, str] = HEADLINE_METRICS
@@ -55,7 +57,9 @@ def latest_financials(annual: DataFrame, watchlist: DataFrame) -> DataFrame:
     return watched_tickers(watchlist).join(latest, "ticker", "left").withColumns(texts)
 
 
-def recent_weather(hourly: DataFrame, as_of: datetime, days: int = 7, until: datetime | None = None) -> DataFrame:
+def recent_weather(
+    hourly: DataFrame, as_of: datetime, days: int = RECENT_DAYS, until: datetime | None = None
+) -> DataFrame:
     """The hours from ``days`` before ``as_of`` onward. Forecast hours stay unless ``until`` cuts them off."""
     recent = hourly.where(F.col("observation_time") >= moment(as_of - timedelta(days=days)))
     if until is not None:
@@ -85,10 +89,11 @@ def trailing_extremes(hourly: DataFrame, latest: DataFrame) -> DataFrame:
     """
     time = epoch_seconds(F.col("observation_time"))
     day = floor_div(time, DAY)
-    spans = latest.withColumn("day", F.explode(F.array(day - 1, day)))
-    readings = hourly.select("location_id", day.alias("day"), time.alias("read_at"), F.col("temperature_f").alias("read"))
+    today, yesterday = (F.struct("location_id", (day - days_back).alias("day")) for days_back in (0, 1))
+    spans = latest.withColumn("place_and_day", F.explode(F.array(yesterday, today)))
+    readings = hourly.select(today.alias("place_and_day"), time.alias("read_at"), F.col("temperature_f").alias("read"))
     return (
-        readings.join(spans.hint("shuffle_hash"), ["location_id", "day"])
+        readings.join(spans.hint("shuffle_hash"), "place_and_day")
         .where(F.col("read_at") >= time - DAY)
         .groupBy(*latest.columns)
         .agg(F.min("read").alias("min_24h"), F.max("read").alias("max_24h"))

@@ -11,7 +11,9 @@ from ledgerwind.operators.ordering import total, with_trailing
 # The providers' public endpoints, and the pace and timeouts they are used with.
 DIRECTORY_URL = "https://www.sec.gov/files/company_tickers.json"
 FILING_URL = "https://data.sec.gov/api/xbrl/companyfacts/CIK%s.json"
-FORECAST_URL = "https://api.open-meteo.com/v1/forecast?latitude=%.6f&longitude=%.6f&hourly=temperature_2m&temperature_unit=%s"
+FORECAST_URL = (
+    "https://api.open-meteo.com/v1/forecast?latitude=%.6f&longitude=%.6f&hourly=temperature_2m&temperature_unit=%s"
+)
 FILING_REQUESTS_PER_SECOND = 8
 FILING_TIMEOUT_SECONDS = 30
 FORECAST_TIMEOUT_SECONDS = 10

@@ -115,5 +115,5 @@ def _gate_failures(parsed: DataFrame, feed: str, entries: Column) -> DataFrame:
         .when(entries.isNull(), "missing_keys")
         .when(entries == 0, "no_data")
     )
-    judged = parsed.select(F.lit(feed).alias("feed"), "response_id", reason.alias("reason"), "status_code", body_start())
-    return judged.where(F.col("reason").isNotNull())
+    failures = parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return failures.select(F.lit(feed).alias("feed"), "response_id", "reason", "status_code", body_start())

@@ -7,7 +7,7 @@ and node k has the children 2k, for values at most its threshold, and 2k + 1.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
@@ -51,6 +51,8 @@ class TreeArrays:
     """A forest laid out in arrays, so that a whole batch of rows descends each tree in step.
 
     A leaf above the bottom level sends every row left, down to the slot that holds its path length.
+    With one or two features, a tree's thresholds cut the plane into a small grid, and looking a row's
+    cell up is several times faster than descending.
     """
 
     def __init__(self, trees: Sequence[Sequence[Mapping]], features: Sequence[str]) -> None:
@@ -70,17 +72,35 @@ class TreeArrays:
                 else:
                     self.feature[tree, slot] = features.index(node["feature"])
                     self.threshold[tree, slot] = node["threshold"]
+        self.grids = [self._grid(tree, len(features)) for tree in range(len(trees))] if len(features) <= 2 else None
 
     def relative_depth(self, points: np.ndarray) -> np.ndarray:
         """Each row's mean path length over the usual one. A forest of one row calls every row usual."""
         if not self.usual_total:
             return np.ones(len(points))
-        values = np.ascontiguousarray(points).ravel()
-        row_starts = np.arange(len(points)) * points.shape[1]
-        total = np.zeros(len(points))
-        for feature, threshold, path_length in zip(self.feature, self.threshold, self.path_length):
-            slots = np.ones(len(points), np.intp)
-            for _ in range(self.levels):
-                slots += slots + (values.take(row_starts + feature.take(slots)) > threshold.take(slots))
-            total += path_length.take(slots)
-        return total / self.usual_total
+        if self.grids:
+            return sum(self._look_up(points)) / self.usual_total
+        return sum(self._descend(tree, points) for tree in range(len(self.feature))) / self.usual_total
+
+    def _descend(self, tree: int, points: np.ndarray) -> np.ndarray:
+        feature, threshold = self.feature[tree], self.threshold[tree]
+        rows, slots = np.arange(len(points)), np.ones(len(points), np.intp)
+        for _ in range(self.levels):
+            slots += slots + (points[rows, feature[slots]] > threshold[slots])
+        return self.path_length[tree, slots]
+
+    def _grid(self, tree: int, features: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The upper edges of the cells along each feature, and every cell's path length."""
+        edges = [np.union1d(self.threshold[tree, self.feature[tree] == axis], [np.inf]) for axis in range(features)]
+        corners = np.stack(np.meshgrid(*edges, indexing="ij"), axis=-1).reshape(-1, features)
+        return edges, self._descend(tree, corners)
+
+    def _look_up(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """Each tree's path lengths. The batch is sorted once, so a tree only has to place its few edges."""
+        axes = [np.unique(column, return_inverse=True) for column in points.T]
+        for edges, path_lengths in self.grids:
+            cells = 0
+            for upper, (values, ranks) in zip(edges, axes):
+                sizes = np.diff(values.searchsorted(upper[:-1], "right"), prepend=0, append=len(values))
+                cells = cells * len(upper) + np.arange(len(upper)).repeat(sizes)[ranks]
+            yield path_lengths[cells]

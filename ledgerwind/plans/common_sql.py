@@ -11,7 +11,8 @@ JSON_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 def strict_date(text: str) -> str:
     """The date of exact yyyy-MM-dd text."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    form = r"'\d{4}-\d\d-\d\d'"
+    return f"CASE WHEN regexp_full_match({text}, {form}) AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
 
 
 def finite(number: str) -> str:

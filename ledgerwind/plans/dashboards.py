@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.frames import no_rows
 from ledgerwind.functions.casts import strict_date
-from ledgerwind.functions.times import from_epoch
+from ledgerwind.functions.times import DAY, from_epoch, seconds_of
 from ledgerwind.operators import freshness, models, profiles, reports, series
 from ledgerwind.plans.inputs import AS_OF, labelled
 from ledgerwind.plans.models import fct_company_financials, fct_weather_hourly
@@ -19,7 +19,8 @@ from ledgerwind.sources.datasets import find_dataset, read_dataset
 
 def financials_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched company's latest annual revenue and net income."""
-    return reports.latest_financials(fct_company_financials(spark, data_dir), read_dataset(spark, data_dir, "watchlist"))
+    watchlist = read_dataset(spark, data_dir, "watchlist")
+    return reports.latest_financials(fct_company_financials(spark, data_dir), watchlist)
 
 
 def ticker_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +65,7 @@ def latest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recent_hours(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """A dashboard must open before the first load, so a missing table counts as an empty one."""
     raw = find_dataset(spark, data_dir, "raw_weather")
-    staged = models.stg_weather_hourly(no_rows(spark, RAW_WEATHER) if raw is None else raw)
-    return reports.recent_weather(models.fct_weather_hourly(staged), as_of)
+    raw = no_rows(spark, RAW_WEATHER) if raw is None else raw
+    # Stated on the stored epoch as well, the limit reaches the scan and lets it skip older row groups.
+    recent = raw.where(F.col("time") >= seconds_of(as_of) - reports.RECENT_DAYS * DAY)
+    return reports.recent_weather(models.fct_weather_hourly(models.stg_weather_hourly(recent)), as_of)

@@ -16,7 +16,7 @@ from ledgerwind.plans.inputs import AS_OF, filing_inputs, new_warehouse
 from ledgerwind.schemas import FORECAST_HEADERS, FORECAST_RECORD, TEXT
 from ledgerwind.session import new_work_folder
 from ledgerwind.sources import staging
-from ledgerwind.sources.datasets import read_dataset, read_responses
+from ledgerwind.sources.datasets import read_catalog, read_dataset, read_responses
 from ledgerwind.sources.topics import FileTopic
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogued facts of every company's newest valid document, quarterly and amended ones included."""
-    catalog = read_dataset(spark, data_dir, "concept_catalog")
+    catalog = read_catalog(spark, data_dir)
     return filings.flatten_financials(_latest_documents(spark, data_dir), catalog, ["response_id"])
 
 
@@ -103,13 +103,13 @@ def flatten_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every watched ticker, the concepts that arrived and the annual facts that were kept."""
-    counts = filings.document_counts(_latest_documents(spark, data_dir), read_dataset(spark, data_dir, "concept_catalog"))
+    counts = filings.document_counts(_latest_documents(spark, data_dir), read_catalog(spark, data_dir))
     return filings.ingest_counts(resolve_cik(spark, data_dir), counts)
 
 
 def concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts and units that companies report, beside those the catalog asks for."""
-    return filings.concept_coverage(_latest_documents(spark, data_dir), read_dataset(spark, data_dir, "concept_catalog"))
+    return filings.concept_coverage(_latest_documents(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def financials_producer_job(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:

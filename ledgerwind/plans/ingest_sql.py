@@ -12,7 +12,8 @@ def _lacks(path: str, kind: str) -> str:
 
 def _fact_lists(documents: str) -> str:
     return f"""
-SELECT response_id, concept, unnest(json_keys(units)) AS unit, json_extract(unnest(json_extract(units, '$.*')), '$[*]') AS facts
+SELECT response_id, concept, unnest(json_keys(units)) AS unit,
+    json_extract(unnest(json_extract(units, '$.*')), '$[*]') AS facts
 FROM (
     SELECT response_id, unnest(json_keys(document, '{_GAAP}')) AS concept,
         json_extract(unnest(json_extract(document, '{_GAAP}.*')), '$.units') AS units
@@ -48,7 +49,8 @@ LEFT JOIN ({TICKER_DIRECTORY}) listed ON upper(watched.ticker) = listed.ticker
 
 COMPANY_IDENTITY_GROUPS = f"""
 WITH RECURSIVE links AS (SELECT DISTINCT ticker, number FROM ({_DIRECTORY_ENTRIES})),
-steps AS (SELECT DISTINCT here.number AS source, there.number AS target FROM links here JOIN links there USING (ticker)),
+steps AS (SELECT DISTINCT here.number AS source, there.number AS target FROM links here
+    JOIN links there USING (ticker)),
 reached AS (
     SELECT ticker, number FROM links
     UNION
@@ -144,7 +146,8 @@ FROM ({_fact_lists(_LATEST_FILINGS)})
 FLATTEN_FINANCIALS = f"""
 SELECT response_id, position, cik, entity_name, metric, label,
     coalesce({json_text("fact", "$.end")}, '') AS period_end, {json_number("fact", "$.val")} AS value,
-    coalesce({json_text("fact", "$.filed")}, '') AS filed_date, coalesce({json_text("fact", "$.form")}, '') AS form_type,
+    coalesce({json_text("fact", "$.filed")}, '') AS filed_date,
+    coalesce({json_text("fact", "$.form")}, '') AS form_type,
     {json_whole("fact", "$.fy", "INT")} AS fiscal_year, coalesce({json_text("fact", "$.fp")}, '') AS fiscal_period,
     coalesce({json_text("fact", "$.frame")}, '') AS frame
 FROM ({_LATEST_FACTS}) facts

@@ -12,7 +12,7 @@ from ledgerwind.jobs.producers import FilingInputs
 from ledgerwind.operators.messages import delivered_once
 from ledgerwind.schemas import FINANCIALS, WEATHER
 from ledgerwind.session import new_work_folder
-from ledgerwind.sources.datasets import read_dataset, read_responses
+from ledgerwind.sources.datasets import find_dataset, read_catalog, read_dataset, read_responses
 from ledgerwind.sources.warehouse import Warehouse
 
 # The period that the stored tables cover. Queries that need "now" take it as an argument and default to its end.
@@ -24,7 +24,7 @@ MESSAGE_DATASETS = {FINANCIALS: "financial_messages", WEATHER: "weather_messages
 
 def new_warehouse(spark: SparkSession, data_dir: str, *raw_tables: str) -> Warehouse:
     """An empty warehouse under the shared folder, whose ``raw_tables`` start as the datasets of those names."""
-    initial = {name: read_dataset(spark, data_dir, name) for name in raw_tables}
+    initial = {name: find_dataset(spark, data_dir, name) for name in raw_tables}
     return Warehouse(spark, new_work_folder(spark, "warehouse"), **initial)
 
 
@@ -39,7 +39,7 @@ def filing_inputs(spark: SparkSession, data_dir: str) -> FilingInputs:
         watchlist=read_dataset(spark, data_dir, "watchlist"),
         directory_pages=read_dataset(spark, data_dir, "directory_pages"),
         responses=read_responses(spark, data_dir, "facts_responses"),
-        catalog=read_dataset(spark, data_dir, "concept_catalog"),
+        catalog=read_catalog(spark, data_dir),
     )
 
 

@@ -4,13 +4,10 @@ from ledgerwind.plans.common_sql import HISTORY_START, NOW, finite, from_epoch,
 from ledgerwind.plans.ingest_sql import FORECAST_RECORDS
 from ledgerwind.plans.models_sql import FCT_COMPANY_FINANCIALS, STG_COMPANY_FINANCIALS, annual_facts, staged_financials
 from ledgerwind.plans.topics_sql import DECODE_WEATHER_MESSAGES, FILING_RECORDS
+from ledgerwind.schemas import FILING_RECORD, RAW_WEATHER
 
-RAW_WEATHER_COLUMNS = (
-    "location_id, time, temperature_2m, latitude, longitude, elevation, timezone, utc_offset_seconds, imported_at"
-)
-FILING_COLUMNS = (
-    "ticker, cik, entity_name, metric, label, period_end, value, filed_date, form_type, fiscal_year, fiscal_period, frame"
-)
+RAW_WEATHER_COLUMNS = ", ".join(RAW_WEATHER.names)
+FILING_COLUMNS = ", ".join(FILING_RECORD.names)
 
 APPEND_NEW_WEATHER = f"""
 SELECT {RAW_WEATHER_COLUMNS} FROM ({DECODE_WEATHER_MESSAGES}) ANTI JOIN raw_weather USING (location_id, time)
@@ -19,7 +16,8 @@ SELECT {RAW_WEATHER_COLUMNS} FROM ({DECODE_WEATHER_MESSAGES}) ANTI JOIN raw_weat
 AFTER_HIGH_WATER_MARK = f"""
 SELECT * FROM ({DECODE_WEATHER_MESSAGES})
 LEFT JOIN (
-    SELECT location_id, max(time) AS high_water_mark FROM raw_weather WHERE {from_epoch("time")} IS NOT NULL GROUP BY ALL
+    SELECT location_id, max(time) AS high_water_mark FROM raw_weather WHERE {from_epoch("time")} IS NOT NULL
+    GROUP BY ALL
 ) USING (location_id)
 WHERE high_water_mark IS NULL OR time > high_water_mark
 """
@@ -43,7 +41,8 @@ WHERE time IS NOT NULL
 BACKFILL_WEATHER = f"""
 SELECT {RAW_WEATHER_COLUMNS} FROM ({RECORDED_HOURS}) ANTI JOIN raw_weather USING (location_id, time)
 WHERE time >= epoch({HISTORY_START}) AND time < epoch({NOW})
-QUALIFY row_number() OVER (PARTITION BY location_id, time ORDER BY fetched_at DESC, response_id DESC, temperature_2m) = 1
+QUALIFY row_number() OVER (PARTITION BY location_id, time ORDER BY fetched_at DESC, response_id DESC,
+    temperature_2m) = 1
 """
 
 REPLACE_COMPANY_SNAPSHOTS = f"""
@@ -59,7 +58,8 @@ _STAGED_MESSAGE_RECORDS = staged_financials(f"SELECT {FILING_COLUMNS} FROM ({FIL
 
 MERGE_FINANCIALS_MART = f"""
 SELECT rebuilt.*, CASE
-    WHEN stored.ticker IS NULL THEN 'inserted' WHEN rebuilt IS DISTINCT FROM stored THEN 'updated' ELSE 'kept' END AS action
+    WHEN stored.ticker IS NULL THEN 'inserted' WHEN rebuilt IS DISTINCT FROM stored THEN 'updated'
+    ELSE 'kept' END AS action
 FROM ({annual_facts(f"{STG_COMPANY_FINANCIALS} UNION ALL {_STAGED_MESSAGE_RECORDS}")}) rebuilt
 LEFT JOIN ({FCT_COMPANY_FINANCIALS}) stored ON rebuilt.ticker = stored.ticker AND rebuilt.metric = stored.metric
     AND rebuilt.period_end IS NOT DISTINCT FROM stored.period_end

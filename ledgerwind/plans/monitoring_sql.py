@@ -28,7 +28,8 @@ SELECT * FROM numbered JOIN walk USING (owner, step)
 
 def _with_status(rows: str, now: str) -> str:
     return f"""
-SELECT *, CASE WHEN feed = 'financials' THEN 168 ELSE 2 END AS limit_hours, {hours_between("newest_at", now)} AS age_hours,
+SELECT *, CASE WHEN feed = 'financials' THEN 168 ELSE 2 END AS limit_hours,
+    {hours_between("newest_at", now)} AS age_hours,
     CASE WHEN newest_at IS NULL THEN 'no_data' WHEN age_hours > limit_hours THEN 'stale' ELSE 'fresh' END AS status
 FROM ({rows})
 """
@@ -80,14 +81,16 @@ WITH days AS (
         row_number() OVER by_day - row_number() OVER (PARTITION BY table_name, row_count ORDER BY check_date) AS run
     FROM days WINDOW by_day AS (PARTITION BY table_name ORDER BY check_date)
 )
-SELECT * EXCLUDE (run), (check_date - min(check_date) OVER (PARTITION BY table_name, row_count, run))::INT AS unchanged_days,
+SELECT * EXCLUDE (run), (check_date - min(check_date) OVER (PARTITION BY table_name, row_count,
+    run))::INT AS unchanged_days,
     unchanged_days >= 2 AS stalled
 FROM runs
 """
 
 STALENESS_ALERTS = f"""
 SELECT probe_id, table_name, checked_at, age_hours, status, action
-FROM ({alert_actions(JUDGED_PROBES, "table_name", "checked_at", "probe_id", "status <> 'fresh'")}) WHERE action IS NOT NULL
+FROM ({alert_actions(JUDGED_PROBES, "table_name", "checked_at", "probe_id", "status <> 'fresh'")})
+    WHERE action IS NOT NULL
 """
 
 _TASK_TROUBLE = f"{TASK_STATUSES} AND status <> 'success'"
@@ -100,9 +103,12 @@ FROM ({alert_actions(_TASK_TROUBLE, "job_id, task_id", "ts", "event_id", "true")
 TASK_ALERTS = f"""
 SELECT event_id, job_id, task_id, ts, status, action, 'Task ' || task_id || ' of job ' || job_id || CASE
     WHEN action = 'recovered' THEN ' succeeded again at ' || ts
-    WHEN action = 'sent' AND status = 'failure' THEN ' failed at ' || ts || ': ' || coalesce(error, 'no error was recorded')
-    WHEN action = 'sent' THEN ' is retrying at ' || ts || ', attempt ' || coalesce(try_number::VARCHAR, '?') END AS message
-FROM ({alert_actions(TASK_STATUSES, "job_id, task_id", "ts", "event_id", "status <> 'success'")}) WHERE action IS NOT NULL
+    WHEN action = 'sent' AND status = 'failure'
+        THEN ' failed at ' || ts || ': ' || coalesce(error, 'no error was recorded')
+    WHEN action = 'sent' THEN ' is retrying at ' || ts || ', attempt ' || coalesce(try_number::VARCHAR,
+    '?') END AS message
+FROM ({alert_actions(TASK_STATUSES, "job_id, task_id", "ts", "event_id", "status <> 'success'")})
+    WHERE action IS NOT NULL
 """
 
 TASK_OUTAGES = f"""
@@ -114,6 +120,7 @@ WITH runs AS (
 )
 SELECT first(event_id ORDER BY ts, event_id) AS first_event_id, job_id, task_id, min(ts) AS started_at,
     last(next_ts ORDER BY ts, event_id) AS recovered_at, count(*) FILTER (status = 'failure') AS failures,
-    count(*) FILTER (status = 'retry') AS retries, (epoch_us(recovered_at) - epoch_us(started_at)) / 60e6 AS minutes_to_recover
+    count(*) FILTER (status = 'retry') AS retries,
+    (epoch_us(recovered_at) - epoch_us(started_at)) / 60e6 AS minutes_to_recover
 FROM runs WHERE status <> 'success' GROUP BY job_id, task_id, run
 """

@@ -61,7 +61,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers in the staged and annual models that are not on the watchlist."""
     staged, watchlist = models.stg_company_financials(spark, data_dir), read_dataset(spark, data_dir, "watchlist")
     # Which filing wins an annual key does not matter here, so the keys are only made distinct.
-    built = {"stg_company_financials": staged, "fct_company_financials": full_year(staged).select(*ANNUAL_KEY).distinct()}
+    annual_keys = full_year(staged).select(*ANNUAL_KEY).distinct()
+    built = {"stg_company_financials": staged, "fct_company_financials": annual_keys}
     rejected = {name: checks.check_accepted_values(rows, "ticker", watchlist) for name, rows in built.items()}
     return labelled("model", rejected)
 
@@ -89,7 +90,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("table_name", found)
 
 
-def weather_gaps(spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF) -> DataFrame:
+def weather_gaps(
+    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF
+) -> DataFrame:
     """The runs of missing hours in each location's series: the work list for a backfill."""
     locations, raw = read_dataset(spark, data_dir, "locations"), read_dataset(spark, data_dir, "raw_weather")
     return series.weather_gaps(locations, raw, start, end)

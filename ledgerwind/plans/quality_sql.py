@@ -12,7 +12,8 @@ from ledgerwind.plans.models_sql import (
 
 _MODELS = f"""
 WITH stg_company_financials AS ({STG_COMPANY_FINANCIALS}), fct_company_financials AS ({FCT_COMPANY_FINANCIALS}),
-dim_company AS ({DIM_COMPANY}), stg_weather_hourly AS ({STG_WEATHER_HOURLY}), fct_weather_hourly AS ({FCT_WEATHER_HOURLY})
+dim_company AS ({DIM_COMPANY}), stg_weather_hourly AS ({STG_WEATHER_HOURLY}),
+    fct_weather_hourly AS ({FCT_WEATHER_HOURLY})
 """
 _NEGATIVE = f"value < 0 AND metric NOT IN {MAY_BE_NEGATIVE}"
 _UNWATCHED = "ANTI JOIN watchlist USING (ticker) GROUP BY ticker"
@@ -124,7 +125,8 @@ UNION ALL {_plausibility("raw_weather", "temperature_2m", finite("temperature_2m
 WEATHER_GAPS = f"""
 WITH missing AS (
     SELECT location_id, time, time - 3600 * row_number() OVER (PARTITION BY location_id ORDER BY time) AS run
-    FROM (SELECT location_id, unnest(range(epoch({HISTORY_START})::BIGINT, epoch({NOW})::BIGINT, 3600)) AS time FROM locations)
+    FROM (SELECT location_id, unnest(range(epoch({HISTORY_START})::BIGINT, epoch({NOW})::BIGINT, 3600)) AS time
+    FROM locations)
     ANTI JOIN raw_weather USING (location_id, time)
 )
 SELECT location_id, {from_epoch("min(time)")} AS first_missing, {from_epoch("max(time)")} AS last_missing,

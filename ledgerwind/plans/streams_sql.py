@@ -33,7 +33,8 @@ def _hourly_with(added: str) -> str:
 
 def _actions_on_arrival(events: str, keys: str, time: str, sequence: str, trouble: str) -> str:
     return f"""
-WITH arrivals AS (SELECT *, {time} < max({time}) OVER (PARTITION BY {keys} ORDER BY {sequence}) AS is_late FROM ({events}))
+WITH arrivals AS (SELECT *, {time} < max({time}) OVER (PARTITION BY {keys} ORDER BY {sequence}) AS is_late
+    FROM ({events}))
 SELECT * FROM ({alert_actions("FROM arrivals WHERE NOT is_late", keys, time, sequence, trouble)})
 UNION ALL BY NAME SELECT *, 'late' AS action FROM arrivals WHERE is_late
 """
@@ -92,7 +93,9 @@ SELECT coalesce(job_id, 'unknown') AS job_id, date_trunc('hour', ts) AS hour_sta
 FROM (SELECT DISTINCT * FROM task_events) GROUP BY 1, 2
 """
 
-_MESSAGE_FACTS = annual_facts(staged_financials(FILING_RECORDS), "msg_partition, msg_offset, ticker, metric, period_end")
+_MESSAGE_FACTS = annual_facts(
+    staged_financials(FILING_RECORDS), "msg_partition, msg_offset, ticker, metric, period_end"
+)
 MESSAGE_GROWTH_FEATURES = f"""
 SELECT * EXCLUDE (revenue, net_income) FROM ({yearly_growth(_MESSAGE_FACTS, "msg_partition, msg_offset, ticker")})
 """

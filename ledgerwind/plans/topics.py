@@ -74,7 +74,7 @@ def weather_daily_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of the records on both topics: missing, extra and mistyped fields, and when each came."""
     expected = {FINANCIALS: FILING_RECORD, WEATHER: FORECAST_RECORD}
-    shapes = {feed: drift.schema_drift(read_messages(spark, data_dir, feed), record) for feed, record in expected.items()}
+    shapes = {feed: drift.schema_drift(read_messages(spark, data_dir, feed), expected[feed]) for feed in expected}
     return labelled("feed", shapes)
 
 

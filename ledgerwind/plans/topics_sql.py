@@ -21,7 +21,8 @@ FROM (
 
 def _records(messages: str) -> str:
     return f"""
-SELECT * EXCLUDE (batch, msg_key, msg_value), unnest(batch) AS record, (generate_subscripts(batch, 1) - 1)::INT AS position
+SELECT * EXCLUDE (batch, msg_key, msg_value), unnest(batch) AS record,
+    (generate_subscripts(batch, 1) - 1)::INT AS position
 FROM ({messages})
 """
 
@@ -69,7 +70,8 @@ _NO_FIELD_IS_MISTYPED = " AND ".join(
 
 GOOD_FORECAST_RECORDS = f"""
 SELECT sent_at, msg_partition, msg_offset, position, location_id,
-    {iso_to_epoch(json_text("record", "$.time"))} AS time, {json_number("record", "$.temperature_2m")} AS temperature_2m,
+    {iso_to_epoch(json_text("record", "$.time"))} AS time,
+    {json_number("record", "$.temperature_2m")} AS temperature_2m,
     {json_number("record", "$.latitude")} AS latitude, {json_number("record", "$.longitude")} AS longitude,
     {json_number("record", "$.elevation")} AS elevation, {json_text("record", "$.timezone")} AS timezone,
     {json_whole("record", "$.utc_offset_seconds", "BIGINT")} AS utc_offset_seconds,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from ledgerwind.frames import no_rows
+from ledgerwind.functions.times import epoch_seconds
 from ledgerwind.operators.profiles import without_non_finite
+from ledgerwind.schemas import TIMESTAMP
 from ledgerwind.sources.tables import Table
 
 BACKEND_SETTING = "spark.ledgerwind.backend"
@@ -96,15 +98,18 @@ def configured_backend(spark: SparkSession, parquet_root: str) -> Backend:
     raise ValueError(f"{BACKEND_SETTING} must be 'parquet' or 'jdbc', not {kind!r}")
 
 
-def encode_raw(rows: DataFrame) -> DataFrame:
-    """Rows in the conventions of exported tables: upper-case names, and null for NaN and infinities."""
-    return without_non_finite(rows).toDF(*(name.upper() for name in rows.columns))
+def encode_raw(rows: DataFrame, null_columns: Sequence[str] = ()) -> DataFrame:
+    """Rows as exported: upper-case names, times as epoch seconds, and null for NaN, infinities and ``null_columns``."""
+    epochs = {field.name: epoch_seconds(F.col(field.name)) for field in rows.schema if field.dataType == TIMESTAMP}
+    blanks = {name: F.when(F.lit(False), F.col(name)) for name in null_columns}
+    encoded = without_non_finite(rows).withColumns(epochs).withColumns(blanks)
+    return encoded.toDF(*(name.upper() for name in rows.columns))
 
 
-def replace_table(backend: Backend, name: str, rows: DataFrame) -> None:
+def replace_table(backend: Backend, name: str, rows: DataFrame, null_columns: Sequence[str] = ()) -> None:
     """Export ``rows`` in place of what the table held. No rows leave it as it is."""
     if not rows.isEmpty():
-        backend.replace(name.upper(), encode_raw(rows))
+        backend.replace(name.upper(), encode_raw(rows, null_columns))
 
 
 def scan_table(backend: Backend, name: str, columns: StructType) -> DataFrame:

@@ -35,9 +35,10 @@ class Reply(NamedTuple):
 
 def http_get(request: Mapping[str, object], headers: Mapping[str, str], timeout: float) -> Reply:
     """GET ``request["url"]``. An error status is a reply like any other, for the gate to judge later."""
+    call = urllib.request.Request(request["url"], headers=dict(headers))
     try:
         try:
-            answer = urllib.request.urlopen(urllib.request.Request(request["url"], headers=dict(headers)), timeout=timeout)
+            answer = urllib.request.urlopen(call, timeout=timeout)
         except urllib.error.HTTPError as refusal:
             answer = refusal
         with answer:
@@ -87,7 +88,7 @@ def fetch_documents(requests: DataFrame, client: Client, timeout: float, per_sec
                     slot = earliest + (connection - earliest) % client.connections
                     client.clock.wait_until(slot / per_second)
                 fetched_at = datetime(1970, 1, 1) + timedelta(seconds=client.clock.now())
-                reply = client.transport(request, headers, timeout)
-                yield pa.RecordBatch.from_pylist([{**request, "fetched_at": fetched_at, **reply._asdict()}], arrow_schema)
+                reply = client.transport(request, headers, timeout)._asdict()
+                yield pa.RecordBatch.from_pylist([{**request, "fetched_at": fetched_at, **reply}], arrow_schema)
 
     return requests.repartition(client.connections, "url").mapInArrow(fetch, result)

@@ -2,8 +2,8 @@
 
 Spark's overwrite mode deletes before it writes, and its append mode repeats rows when a job is run
 again. So every write here goes to a new numbered folder, and counts once Spark has put ``_SUCCESS``
-in it. A table is its last replacement plus the writes after that. Nothing is ever deleted: readers
-of an older version are undisturbed, and retention is left to the storage's lifecycle rules.
+in it. A table is its last replacement plus the writes after that. Nothing is ever deleted, so readers
+of an older version are undisturbed; ``superseded_folders`` lists what housekeeping may remove.
 
 A table may have one writer that replaces, or any number that append under different tokens.
 """
@@ -15,7 +15,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwind.frames import no_rows
@@ -32,8 +31,8 @@ class _Write(NamedTuple):
     token: str
 
     @classmethod
-    def from_folder(cls, folder: str) -> _Write:
-        number, mode, token = folder.split("-")
+    def from_path(cls, path: str) -> _Write:
+        number, mode, token = path.split("/")[0].split("-")
         return cls(int(number), mode, token)
 
     @property
@@ -75,7 +74,7 @@ class Table:
 
     def version(self) -> int:
         """A number that grows with every write."""
-        return len(self._writes())
+        return max((write.number for write in self._writes()), default=0)
 
     def has(self, token: str) -> bool:
         """Whether a write with ``token`` has succeeded."""
@@ -87,11 +86,8 @@ class Table:
         With ``near``, only the partitions that its rows fall into are read. That is enough to look up
         or to update those rows, and costs what the batch touches instead of what the table holds.
         """
-        writes = self._writes()
-        replacements = [index for index, write in enumerate(writes) if write.mode == _REPLACE]
-        initial = None if replacements else self.initial
-        writes = writes[replacements[-1] :] if replacements else writes
-
+        writes = self._live_writes()
+        initial = None if writes and writes[0].mode == _REPLACE else self.initial
         folders = [write.folder for write in writes]
         if self.partition:
             partitions, patched = self._partitions(writes)
@@ -112,7 +108,16 @@ class Table:
 
     def written_since(self, version: int) -> DataFrame:
         """The rows of all writes after the table had ``version``."""
-        return self._read_folders([write.folder for write in self._writes()[version:]])
+        return self._read_folders([write.folder for write in self._writes() if write.number > version])
+
+    def only_grew_since(self, version: int) -> bool:
+        """Whether every write after the table had ``version`` was an append."""
+        return all(write.mode == _APPEND for write in self._writes() if write.number > version)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of the writes before the last replacement, which no new reader will open."""
+        writes, live = self._writes(), self._live_writes()
+        return [f"{self.path}/{write.folder}" for write in writes if write < live[0]]
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add ``rows``, creating the table if it is missing."""
@@ -138,7 +143,7 @@ class Table:
         token = uuid.uuid4().hex if token is None else token
         if not self.has(token):
             # Numbers count unfinished writes too, so a folder that a crash left behind is never reused.
-            begun = [_Write.from_folder(folder).number for folder in files.find(self.spark, self.path, "[0-9]*")]
+            begun = [_Write.from_path(folder).number for folder in files.find(self.spark, self.path, "[0-9]*")]
             write = _Write(max(begun, default=0) + 1, mode, files.safe_name(token))
             rows = conform(rows, self.schema)
             if self.partition:
@@ -159,11 +164,15 @@ class Table:
         return self._load([files.literal(f"{self.path}/{folder}") for folder in folders])
 
     def _writes(self) -> list[_Write]:
-        return [_Write.from_folder(mark.split("/")[0]) for mark in files.find(self.spark, self.path, "[0-9]*/_SUCCESS")]
+        return [_Write.from_path(mark) for mark in files.find(self.spark, self.path, "[0-9]*/_SUCCESS")]
+
+    def _live_writes(self) -> list[_Write]:
+        writes = self._writes()
+        return writes[max((index for index, write in enumerate(writes) if write.mode == _REPLACE), default=0) :]
 
     def _find(self, token: str) -> _Write | None:
         marks = files.find(self.spark, self.path, f"[0-9]*-{files.safe_name(token)}/_SUCCESS")
-        return _Write.from_folder(marks[0].split("/")[0]) if marks else None
+        return _Write.from_path(marks[0]) if marks else None
 
     def _partition_name(self) -> Column:
         return self.partition().cast("string")
@@ -171,10 +180,10 @@ class Table:
     def _partitions(self, writes: Sequence[_Write]) -> tuple[dict[str, list[str]], set[str]]:
         """The live folders of each partition, and the partitions that were replaced one by one."""
         partitions: dict[str, list[str]] = {}
-        patched = set()
-        for write in writes:
-            for folder in files.find(self.spark, self.path, f"{write.folder}/{PARTITION}=*"):
-                name = folder.split("=")[-1]
+        patched, live = set(), set(writes)
+        for folder in files.find(self.spark, self.path, f"[0-9]*/{PARTITION}=*"):
+            write, name = _Write.from_path(folder), folder.split("=")[-1]
+            if write in live:
                 if write.mode == _PATCH:
                     partitions.pop(name, None)
                     patched.add(name)

@@ -39,24 +39,24 @@ class Topic(Protocol):
 
 
 class FileTopic:
-    """A topic in a folder. A batch is written out of sight and then renamed, so consumers see all of it or none."""
+    """A topic in a folder, for one producer. A batch is written aside and renamed, so it appears whole."""
 
     def __init__(self, spark: SparkSession, path: str, headers: StructType = NO_HEADERS) -> None:
         self.spark, self.path, self.schema = spark, path, schema(MESSAGE, headers)
 
     def publish(self, messages: DataFrame, token: str) -> None:
         """Send ``messages`` once per ``token``. Each task writes its own partition, in the order it has them."""
-        base = len(self._batches()) * _OFFSETS_PER_BATCH
+        base = self._next_number() * _OFFSETS_PER_BATCH
         offset = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_BATCH - 1) + base
         self.replay(messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": offset}), token)
 
     def replay(self, recorded: DataFrame, token: str) -> None:
         """Send recorded messages under the partitions and offsets they already have."""
-        target = f"{self.path}/batch-{files.safe_name(token)}"
-        if not files.exists(self.spark, target):
+        name = files.safe_name(token)
+        if not self._batches(name):
             pending = f"{self.path}/pending-{uuid.uuid4().hex}"
             conform(recorded.select(*self.schema.names), self.schema).write.parquet(pending)
-            files.rename(self.spark, pending, target)
+            files.rename(self.spark, pending, f"{self.path}/batch-{self._next_number():010d}-{name}")
 
     def read(self) -> DataFrame:
         """All messages now on the topic."""
@@ -68,14 +68,18 @@ class FileTopic:
         """The messages as a stream, from the earliest."""
         return self.spark.readStream.schema(self.schema).parquet(f"{files.literal(self.path)}/batch-*")
 
-    def _batches(self) -> list[str]:
-        return files.find(self.spark, self.path, "batch-*")
+    def _batches(self, name: str = "*") -> list[str]:
+        return files.find(self.spark, self.path, f"batch-*-{name}")
+
+    def _next_number(self) -> int:
+        return max((int(folder.split("-")[1]) + 1 for folder in self._batches()), default=0)
 
 
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, whose settings are passed as ``options``.
 
-    All messages of a run share one key, so they are spread over ``partitions`` by content instead.
+    All messages of a run share one key, so they are spread over ``partitions`` by their first header
+    instead, which keeps each location's forecasts in order, or by content if there is no header.
     Kafka may take a retried batch twice; the marts keep one row per key whatever arrives.
     """
 
@@ -117,7 +121,7 @@ def to_kafka(messages: DataFrame, headers: StructType, partitions: int) -> DataF
     return messages.select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
-        F.pmod(F.hash("msg_value"), F.lit(partitions)).alias("partition"),
+        F.pmod(F.hash(headers.names[0] if headers.names else "msg_value"), F.lit(partitions)).alias("partition"),
         F.array(*entries).cast("array<struct<key: string, value: binary>>").alias("headers"),
     )
 

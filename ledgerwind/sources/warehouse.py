@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwind.functions.times import WEEK, epoch_seconds, floor_div, readable_epoch
+from ledgerwind.functions.times import WEEK, epoch_seconds, floor_div, seconds_of
 from ledgerwind.schemas import COMPANY, FINANCIAL_FACT, RAW_FINANCIALS, RAW_WEATHER, TEXT, WEATHER_FACT, schema
 from ledgerwind.sources import files
 from ledgerwind.sources.tables import Table
@@ -19,14 +20,17 @@ MARTS = "marts"
 ANALYTICS = "analytics"
 OPS = "ops"
 
+_LAST_WEEK_SECONDS = seconds_of(datetime(2100, 1, 1))
 
-def by_week(column: str) -> Callable[[], Column]:
-    """Partition a table by the week of a timestamp column that is never null."""
-    return lambda: floor_div(epoch_seconds(F.col(column)), WEEK)
+
+def _week_of(seconds: Column) -> Column:
+    """Missing and wild times share the first and the last week, which bounds the number of partitions."""
+    return floor_div(F.least(F.greatest(seconds, F.lit(0)), F.lit(_LAST_WEEK_SECONDS)), WEEK)
 
 
-def _by_week_of_raw_time() -> Column:
-    return floor_div(F.coalesce(readable_epoch(F.col("time")), F.lit(0)), WEEK)
+def by_week(column: str) -> Callable[[], Column]:
+    """Partition a table by the week of a timestamp column."""
+    return lambda: _week_of(epoch_seconds(F.col(column)))
 
 
 class Warehouse:
@@ -55,7 +59,7 @@ class Warehouse:
             raw_financials = raw_financials.withColumn("run_id", F.lit(None).cast(TEXT))
         raw_filing_row = schema(schema(run_id=TEXT), RAW_FINANCIALS)
         self.raw_financials = self.table(RAW, "company_financials", raw_filing_row, by_company, raw_financials)
-        self.raw_weather = self.table(RAW, "weather_hourly", RAW_WEATHER, _by_week_of_raw_time, raw_weather)
+        self.raw_weather = self.table(RAW, "weather_hourly", RAW_WEATHER, lambda: _week_of(F.col("time")), raw_weather)
         self.annual_facts = self.table(MARTS, "fct_company_financials", FINANCIAL_FACT, by_company)
         self.companies = self.table(MARTS, "dim_company", COMPANY)
         self.hourly_weather = self.table(MARTS, "fct_weather_hourly", WEATHER_FACT, by_week("observation_time"))
@@ -76,10 +80,9 @@ class Warehouse:
         for layer in layers:
             files.make_folder(self.spark, f"{self.root}/{layer}")
 
-    def publish_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` available to the session's SQL as ``<layer>_<name>``, and return that view."""
+    def publish_view(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` available to the session's SQL as ``<layer>_<name>``."""
         rows.createOrReplaceTempView(f"{layer}_{name}")
-        return rows.sparkSession.table(f"{layer}_{name}")
 
     def stream_position(self, consumer: str) -> str:
         """The folder in which a stream consumer saves its position and state."""

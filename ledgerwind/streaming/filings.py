@@ -44,7 +44,7 @@ def stream_replace(warehouse: Warehouse, stream: DataFrame, gated: bool = False)
     newest, written = _newest_admitted(decided), 0
     if newest is not None and newest != _newest_admitted(ledger.read()):
         messages = landing.read().where(F.col("run_id") == newest.run_id)
-        warehouse.raw_financials.replace(decode_filings(messages.hint("rebalance"), ["run_id"]), token)
+        warehouse.raw_financials.replace(decode_filings(messages, ["run_id"]), token)
         written = newest.records
         log.info("Replaced the raw filings with %d rows of run %s", written, newest.run_id)
     ledger.replace(decided, token)
