@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from ledgerwind.session import build_session, new_work_folder
 from ledgerwind.sources.warehouse import Warehouse
 from tests import odd_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -26,6 +29,24 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable], object]:
+    """Give ``work(**parameters)`` for this case of a parametrized test.
+
+    Small queries leave most cores idle, so the first case runs the work of all selected cases at once.
+    """
+
+    def outcome(work: Callable) -> object:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(work, **case.callspec.params)
+        return request.node.stash[_OUTCOME].result()
+
+    return outcome
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_work_folder(spark, "test-warehouse"))

@@ -19,7 +19,9 @@ NOW = datetime(2025, 3, 29)
 # Clocks in New York skip this time, and the tests' session is in that zone.
 IN_CLOCK_GAP = datetime(2025, 3, 9, 2, 30, 9, 250000)
 NOT_DOCUMENTS = [None, "", " ", "<html>é</html>", '{"a": {"b": 1', '{"a": 1} {"a": 2}', "[{}]", "null", "7", "{'a': 1}"]
-NOT_BATCHES = [None, b"", b"ping", b'[{"a": 1}', b"[] []", b"\xff\xfe[]", b'["\xc3"]', b"{}", b"[1]", b"[{}, null]", b"null"]
+NOT_BATCHES = [
+    None, b"", b"ping", b'[{"a": 1}', b"[] []", b"\xff\xfe[]", b'["\xc3"]', b"{}", b"[1]", b"[{}, null]", b"null"
+]
 
 
 def write(tables: dict[str, list], folder: Path, like: str) -> str:
@@ -35,8 +37,12 @@ def build() -> dict[str, list]:
     """The rows of every dataset."""
     dice = random.Random(7)
     return {
-        "concept_catalog": [(REVENUE, "Revenue", "USD"), (NET_INCOME, "Net Income", "USD"), ("Unused", "Unused", "USD")],
-        "watchlist": [(ticker, date(2024, 1, 1)) for ticker in ("AAA", "AAA", "aaa", " AAA ", "BBB", "CCC", "low", "ZZZ", "")],
+        "concept_catalog": [
+            (REVENUE, "Revenue", "USD"), (NET_INCOME, "Net Income", "USD"), ("Unused", "Unused", "USD")
+        ],
+        "watchlist": [
+            (ticker, date(2024, 1, 1)) for ticker in ("AAA", "AAA", "aaa", " AAA ", "BBB", "CCC", "low", "ZZZ", "")
+        ],
         "directory_pages": _directory_pages(),
         "facts_responses": _facts_responses(),
         "financial_messages": _financial_messages(),
@@ -72,7 +78,11 @@ def filing(ticker: str | None, metric: str | None, year: int, value: object, **c
 def history(ticker: str, scale: float = 1.0) -> list[dict]:
     """Four sound years of revenue and net income."""
     years = range(2019, 2023)
-    return [filing(ticker, metric, year, scale * (year - 2000) ** 2 + 1) for metric in (REVENUE, NET_INCOME) for year in years]
+    return [
+        filing(ticker, metric, year, scale * (year - 2000) ** 2 + 1)
+        for metric in (REVENUE, NET_INCOME)
+        for year in years
+    ]
 
 
 def forecast_hour(time: object, temperature: object = 50.0, **changes: object) -> dict:
@@ -99,11 +109,23 @@ def _directory_pages() -> list[tuple]:
 def _facts_responses() -> list[tuple]:
     def facts(scale: int) -> list[dict]:
         return [
-            {"end": f"{year}-12-31", "val": scale * (year - 2015), "filed": f"{year + 1}-02-01", "form": "10-K", "fy": year, "fp": "FY"}
+            {
+                "end": f"{year}-12-31",
+                "val": scale * (year - 2015),
+                "filed": f"{year + 1}-02-01",
+                "form": "10-K",
+                "fy": year,
+                "fp": "FY",
+            }
             for year in (2019, 2020, 2022, 2022)
         ]
 
-    strange = [{"form": "10-K"}, {"form": "10-K", "val": "12", "fy": "2020", "end": 20201231}, {"form": "10-K/A", "fy": 2020.5}, {}]
+    strange = [
+        {"form": "10-K"},
+        {"form": "10-K", "val": "12", "fy": "2020", "end": 20201231},
+        {"form": "10-K/A", "fy": 2020.5},
+        {},
+    ]
     concepts = {
         REVENUE: {"units": {"USD": facts(100) + strange, "EUR": facts(1)}},
         "NoUnits": {"label": "x"},
@@ -118,9 +140,16 @@ def _facts_responses() -> list[tuple]:
         ("0000000042", 503, json.dumps(sound)),
         ("0000000042", None, None),
         ("0000000042", 429, "😀" * 300),
-        ("0000000043", 200, json.dumps({"cik": 43, "entityName": None, "facts": {"us-gaap": {REVENUE: concepts[REVENUE]}}})),
+        (
+            "0000000043",
+            200,
+            json.dumps({"cik": 43, "entityName": None, "facts": {"us-gaap": {REVENUE: concepts[REVENUE]}}}),
+        ),
         ("0000000044", 200, '{"cik": 44, "reason": null, "facts": {"us-gaap": {}}}'),
-        *(("0000000042", 200, body) for body in ('{"facts": []}', '{"Facts": {}}', '{"facts": {"us-gaap": 1}}', '{"reason": 0}')),
+        *(
+            ("0000000042", 200, body)
+            for body in ('{"facts": []}', '{"Facts": {}}', '{"facts": {"us-gaap": 1}}', '{"reason": 0}')
+        ),
         *(("123456789012", 200, body) for body in NOT_DOCUMENTS),
     ]
     gaps = [0, 125_000, 124_999, 0, 750_000, 1, 1_000_000, 999_999]
@@ -163,7 +192,9 @@ def _financial_messages() -> list[tuple]:
 
 
 def _raw_financials(dice: random.Random) -> list[dict]:
-    values = ["0", "-10", "5", " 1.5E+09 ", "1005000000", "-4000", ".5", "7.", "1e999", "NaN", "1,250", "(4)", "1d", "", None]
+    values = [
+        "0", "-10", "5", " 1.5E+09 ", "1005000000", "-4000", ".5", "7.", "1e999", "NaN", "1,250", "(4)", "1d", "", None
+    ]
     dates = [None, "", "2021", "2023-6-30", "2022-02-30", "0001-01-01", "1970-01-01", "2204-01-01", "2021-12-31\n"]
     rows = [{**record, "value": str(record["value"])} for record in history("CCC") + history("off the list")]
     for _ in range(500):
@@ -187,9 +218,13 @@ def _raw_financials(dice: random.Random) -> list[dict]:
 def _forecast_responses() -> list[tuple]:
     def document(times: object, temperatures: object, **changes: object) -> str:
         place = {"latitude": 1.5, "longitude": -2, "elevation": 3.0, "timezone": "GMT", "utc_offset_seconds": 3600}
-        return json.dumps({**place, "hourly_units": {}, "hourly": {"time": times, "temperature_2m": temperatures}, **changes})
+        return json.dumps(
+            {**place, "hourly_units": {}, "hourly": {"time": times, "temperature_2m": temperatures}, **changes}
+        )
 
-    times = ["2025-03-09T02:00", "2025-03-09T02:00:00", "2025-03-28T23:00", "2025-03-29T00:00", "2025-02-30T00:00", None, 5]
+    times = [
+        "2025-03-09T02:00", "2025-03-09T02:00:00", "2025-03-28T23:00", "2025-03-29T00:00", "2025-02-30T00:00", None, 5
+    ]
     bodies = [
         (1, 0, document([], [])),
         (1, 0, document(["never"], [1])),
@@ -217,7 +252,10 @@ def _weather_messages() -> list[tuple]:
         forecast_hour("2025-03-30T01:00:00.75", None, imported_at=None, utc_offset_seconds=3600.0),
         forecast_hour("1969-12-31T23:59:59.5", timezone=5),
         {"time": "2025-03-09T02:30"},
-        *(forecast_hour(time) for time in (None, "soon", "2025-03-30", "2025-03-30T24:00", "2025-03-30T01:00Z", 1743296400)),
+        *(
+            forecast_hour(time)
+            for time in (None, "soon", "2025-03-30", "2025-03-30T24:00", "2025-03-30T01:00Z", 1743296400)
+        ),
         forecast_hour("2025-03-30T02:00", "50"),
         forecast_hour("2025-03-30T02:00", imported_at="yesterday"),
         forecast_hour("2025-03-30T02:00", imported_at=5),
@@ -249,7 +287,9 @@ def _weather_messages() -> list[tuple]:
 def _raw_weather(dice: random.Random) -> list[tuple]:
     now, rows = seconds_of(NOW), []
     for _ in range(700):
-        time = dice.choice([now - HOUR * dice.randrange(-20, 200), seconds_of(datetime(2025, 3, 9)) + HOUR * dice.randrange(99)])
+        time = dice.choice(
+            [now - HOUR * dice.randrange(-20, 200), seconds_of(datetime(2025, 3, 9)) + HOUR * dice.randrange(99)]
+        )
         imported_at = now - HOUR * dice.randrange(0, 400, 2) + dice.choice([0, 0, 1])
         temperature, latitude = dice.randrange(-200, 400) / 4, dice.choice([-12.25, -12.25, -0.04])
         if dice.random() < 0.15:
@@ -270,7 +310,9 @@ def _task_events(dice: random.Random) -> list[tuple]:
         happened = time - timedelta(hours=3 * (dice.random() < 0.08))
         status = dice.choice(["failure", "failure", "retry", "retry", "retry", "success", "skipped", "Failure"])
         job, task = dice.choice([("load", "a"), ("load", "a"), ("Load", "a"), (None, None), ("unknown", "unknown")])
-        rows.append((event_id, happened, job, task, status, dice.choice([None, 2]), dice.choice([None, "", "100%s\nfull"])))
+        rows.append(
+            (event_id, happened, job, task, status, dice.choice([None, 2]), dice.choice([None, "", "100%s\nfull"]))
+        )
     return rows[::-1] + rows[::9]
 
 

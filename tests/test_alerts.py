@@ -18,7 +18,14 @@ ORDER = ["ts", "event_id"]
 
 
 def events_at(spark, *statuses):
-    return frame(spark, EVENT, [(i, NOW + timedelta(minutes=at), "job", None, status, 3, "disk full") for i, (at, status) in enumerate(statuses)])
+    return frame(
+        spark,
+        EVENT,
+        [
+            (i, NOW + timedelta(minutes=at), "job", None, status, 3, "disk full")
+            for i, (at, status) in enumerate(statuses)
+        ],
+    )
 
 
 def random_events(seed, success_share):
@@ -27,7 +34,15 @@ def random_events(seed, success_share):
     seconds = {"busy": lambda: dice.uniform(0, 86400), "grid": lambda: dice.randrange(0, 86400, 600)}
     jobs = ["busy"] * 4000 + ["grid"] * 500 + [f"sparse {dice.randrange(12)}" for _ in range(400)]
     return [
-        (i, NOW + timedelta(seconds=seconds.get(job, seconds["busy"])()), job, "", "success" if dice.random() < success_share else "retry", 1, "")
+        (
+            i,
+            NOW + timedelta(seconds=seconds.get(job, seconds["busy"])()),
+            job,
+            "",
+            "success" if dice.random() < success_share else "retry",
+            1,
+            "",
+        )
         for i, job in enumerate(jobs)
     ]
 
@@ -47,13 +62,19 @@ def walk(events, minutes):
 
 def test_suppressed_events_do_not_extend_the_cooldown(spark):
     sent = alerts.alert_cooldown(events_at(spark, *((at, "failure") for at in (0, 40, 60, 119, 120)), (50, "success")))
-    assert ordered(sent, "ts", "event_id", "task_id", "suppressed") == [(0, "unknown", 1), (2, "unknown", 1), (4, "unknown", 0)]
+    assert ordered(sent, "ts", "event_id", "task_id", "suppressed") == [
+        (0, "unknown", 1), (2, "unknown", 1), (4, "unknown", 0)
+    ]
 
 
 def test_a_recovery_closes_the_alert_and_the_next_trouble_is_sent_at_once(spark):
-    log = events_at(spark, (0, "success"), (1, "retry"), (6, "failure"), (10, "success"), (11, "success"), (12, "failure"))
+    log = events_at(
+        spark, (0, "success"), (1, "retry"), (6, "failure"), (10, "success"), (11, "success"), (12, "failure")
+    )
     found = alerts.task_alerts(log).orderBy("ts").collect()
-    assert [(row.event_id, row.action) for row in found] == [(1, "sent"), (2, "suppressed"), (3, "recovered"), (5, "sent")]
+    assert [(row.event_id, row.action) for row in found] == [
+        (1, "sent"), (2, "suppressed"), (3, "recovered"), (5, "sent")
+    ]
     assert "attempt 3" in found[0].message and found[1].message is None and "disk full" in found[3].message
 
 
@@ -61,8 +82,12 @@ def test_a_recovery_closes_the_alert_and_the_next_trouble_is_sent_at_once(spark)
 @pytest.mark.parametrize(("minutes", "lanes"), [(60, 1), (60, 7), (20, 64)])
 def test_cooldown_matches_the_walk(spark, success_share, minutes, lanes):
     events = random_events(lanes, success_share)
-    judged = cooldown.cooldown(frame(spark, EVENT, events), ["job_id"], ORDER, F.col("status") != "success", minutes, lanes)
-    assert dict(judged.select("event_id", "action").collect()) == {i: action for i, (action, _) in walk(events, minutes).items()}
+    judged = cooldown.cooldown(
+        frame(spark, EVENT, events), ["job_id"], ORDER, F.col("status") != "success", minutes, lanes
+    )
+    assert dict(judged.select("event_id", "action").collect()) == {
+        i: action for i, (action, _) in walk(events, minutes).items()
+    }
 
 
 @pytest.mark.parametrize("lanes", [1, 7, 64])
@@ -70,7 +95,9 @@ def test_throttle_matches_the_walk(spark, lanes):
     events = random_events(lanes, 0.0)
     owners = [alert for _, alert in walk(events, 60).values()]
     sent = cooldown.throttle(frame(spark, EVENT, events), ["job_id"], ORDER, lanes=lanes)
-    assert dict(sent.select("event_id", "suppressed").collect()) == {alert: owners.count(alert) - 1 for alert in set(owners)}
+    assert dict(sent.select("event_id", "suppressed").collect()) == {
+        alert: owners.count(alert) - 1 for alert in set(owners)
+    }
 
 
 def test_few_events_of_a_busy_key_reach_its_one_task(spark):

@@ -54,7 +54,9 @@ def textbook_scores(points):
         column = dice.choice(varying)
         cut, found = dice.uniform(sample[:, column].min(), sample[:, column].max()), np.zeros(len(rows))
         for side in (np.less_equal, np.greater):
-            found[side(rows[:, column], cut)] = depths(sample[side(sample[:, column], cut)], rows[side(rows[:, column], cut)], depth + 1)
+            found[side(rows[:, column], cut)] = depths(
+                sample[side(sample[:, column], cut)], rows[side(rows[:, column], cut)], depth + 1
+            )
         return found
 
     mean = np.mean([depths(points[dice.sample(range(len(points)), size)], points, 0) for _ in range(100)], axis=0)
@@ -70,7 +72,9 @@ def assert_sound(scored: pd.DataFrame, features):
     if len(scored) > 1:
         assert np.abs(scores - textbook_scores(points.to_numpy())).mean() < 0.04
     if len(scored) >= 200:
-        assert not scored["is_anomaly"][((points >= points.quantile(0.25)) & (points <= points.quantile(0.75))).all(axis=1)].any()
+        assert not scored["is_anomaly"][
+            ((points >= points.quantile(0.25)) & (points <= points.quantile(0.75))).all(axis=1)
+        ].any()
         assert scores[((points - points.median()) ** 2).sum(axis=1).idxmax()] <= scores.quantile(0.1)
 
 
@@ -79,7 +83,9 @@ def test_scores_are_those_of_the_trees(spark, features):
     rows = frame(spark, POINT, cloud(400)).withColumn("z", F.col("x") * F.col("y"))
     model, flagged = anomalies.fit_and_flag(rows, ["id"], features, ForestSettings(n_estimators=30))
     trees = [tree["nodes"] for tree in model.trees]
-    on_cuts = frame(spark, "x double, y double, z double", [(nodes[0]["threshold"],) * 3 for nodes in trees] + [(math.inf,) * 3])
+    on_cuts = frame(
+        spark, "x double, y double, z double", [(nodes[0]["threshold"],) * 3 for nodes in trees] + [(math.inf,) * 3]
+    )
     for row in flagged.collect() + model.apply(on_cuts).collect():
         assert row.anomaly_score == pytest.approx(walk_trees(trees, row), abs=1e-12)
 
@@ -107,13 +113,17 @@ def test_equal_rows_are_all_usual(spark, size):
 
 def test_extreme_and_adjacent_values_still_split(spark):
     values = [-math.inf, -1e308, 1.0, math.nextafter(1.0, 2), 1e308, math.inf]
-    model, flagged = anomalies.fit_and_flag(frame(spark, POINT, [(i, x, 0.0) for i, x in enumerate(values)]), ["id"], XY)
+    model, flagged = anomalies.fit_and_flag(
+        frame(spark, POINT, [(i, x, 0.0) for i, x in enumerate(values)]), ["id"], XY
+    )
     assert all(node["size"] > 0 for tree in model.trees for node in tree["nodes"])
     assert all(-1 <= row.anomaly_score < 0 for row in flagged.collect())
 
 
 def test_a_group_scores_as_it_would_alone_however_it_is_sharded(spark):
-    rows, settings = frame(spark, POINT, cloud(500)).withColumn("side", F.col("id") < 300), ForestSettings(n_estimators=25)
+    rows, settings = frame(spark, POINT, cloud(500)).withColumn(
+        "side", F.col("id") < 300
+    ), ForestSettings(n_estimators=25)
     trees = forest.iforest_fit(rows, ["id"], XY, settings, ["side"]).checkpoint()
     together = forest.iforest_score_by(rows, trees, XY, ["side"], shard_rows=7).where("side")
     _, alone = anomalies.fit_and_flag(rows.where("side"), ["id"], XY, settings)
@@ -134,7 +144,9 @@ def test_a_saved_model_is_the_same_model_and_checks_its_input(spark, warehouse):
         detection.load_model(warehouse, "other")
 
 
-@pytest.mark.parametrize("changes", [{"contamination": 0.0}, {"contamination": 0.6}, {"n_estimators": 0}, {"n_estimators": 10**6}])
+@pytest.mark.parametrize(
+    "changes", [{"contamination": 0.0}, {"contamination": 0.6}, {"n_estimators": 0}, {"n_estimators": 10**6}]
+)
 def test_settings_are_checked(changes):
     with pytest.raises(ValueError):
         ForestSettings(**changes)
@@ -142,7 +154,9 @@ def test_settings_are_checked(changes):
 
 def test_the_audit_fails_on_lost_results(spark, warehouse, small_dir):
     assert reports.ranked_anomalies(detection.results_table(warehouse).read()).isEmpty()
-    summary = detection.detect_anomalies(warehouse, models.fct_company_financials(spark, small_dir), ForestSettings(0.1, 20))
+    summary = detection.detect_anomalies(
+        warehouse, models.fct_company_financials(spark, small_dir), ForestSettings(0.1, 20)
+    )
     run = detection.run_log(warehouse).read().first()
     assert (run.run_id, run.n_anomalies, run.n_total, run.contamination, run.n_estimators) == (*summary, 0.1, 20)
     results = detection.results_table(warehouse)
@@ -170,10 +184,18 @@ def test_detection_job_and_dashboard(spark, medium_dir):
     assert results.select("run_id", "detected_at").dropna().distinct().count() == 1
 
     shown = queries.anomaly_dashboard(spark, medium_dir).orderBy("position").collect()
-    expected = sorted(results.collect(), key=lambda row: (not row.is_anomaly, row.anomaly_score, row.ticker, row.fiscal_year))
-    assert [(row.position, row.point_label) for row in shown] == [(i + 1, f"{row.ticker} {row.fiscal_year}") for i, row in enumerate(expected)]
-    assert {(row.is_anomaly, row.series, row.flag_text) for row in shown} == {(True, "Anomaly", "Yes"), (False, "Normal", "No")}
-    assert (shown[0].score_text, shown[0].revenue_text) == (f"{shown[0].anomaly_score:.3f}", f"{shown[0].revenue_yoy_pct:.1%}")
+    expected = sorted(
+        results.collect(), key=lambda row: (not row.is_anomaly, row.anomaly_score, row.ticker, row.fiscal_year)
+    )
+    assert [(row.position, row.point_label) for row in shown] == [
+        (i + 1, f"{row.ticker} {row.fiscal_year}") for i, row in enumerate(expected)
+    ]
+    assert {
+        (row.is_anomaly, row.series, row.flag_text) for row in shown
+    } == {(True, "Anomaly", "Yes"), (False, "Normal", "No")}
+    assert (shown[0].score_text, shown[0].revenue_text) == (
+        f"{shown[0].anomaly_score:.3f}", f"{shown[0].revenue_yoy_pct:.1%}"
+    )
 
 
 def test_weather_anomalies(spark, small_dir):
@@ -211,10 +233,20 @@ def test_compared_runs_equal_separate_runs(spark, small_dir):
     features = models.yoy_features(spark, small_dir)
 
     def flagged_by(settings):
-        return set(bag(anomalies.fit_and_flag(features, ["ticker", "fiscal_year"], GROWTH_FEATURES, settings)[1].where("is_anomaly").select("ticker", "fiscal_year")))
-
-    runs = {(run.contamination, run.n_estimators): run for run in queries.anomaly_run_comparison(spark, small_dir).collect()}
-    assert len({run.run_id for run in runs.values()}) == 9 and {run.n_total for run in runs.values()} == {features.count()}
+        return set(
+            bag(
+                anomalies.fit_and_flag(
+                    features, ["ticker", "fiscal_year"], GROWTH_FEATURES, settings
+                )[1].where("is_anomaly").select("ticker", "fiscal_year")
+            )
+        )
+
+    runs = {
+        (run.contamination, run.n_estimators): run for run in queries.anomaly_run_comparison(spark, small_dir).collect()
+    }
+    assert len(
+        {run.run_id for run in runs.values()}
+    ) == 9 and {run.n_total for run in runs.values()} == {features.count()}
     default = flagged_by(ForestSettings())
     for chosen in [(0.1, 50), (0.01, 200)]:
         flagged = flagged_by(ForestSettings(*chosen))

@@ -19,7 +19,9 @@ IDENTITY = "tests nobody@example.invalid"
 
 
 def test_the_rate_limit_holds_across_connections(spark):
-    client = Client(IDENTITY, 3, lambda request, headers, timeout: Reply(200, headers["User-Agent"], f"{request['url']} {timeout}"))
+    client = Client(
+        IDENTITY, 3, lambda request, headers, timeout: Reply(200, headers["User-Agent"], f"{request['url']} {timeout}")
+    )
     fetched = fetch_documents(spark.range(16).select(F.col("id").cast("string").alias("url")), client, 30, per_second=8)
     replies = fetched.withColumn("slot", F.floor(epoch_micros(F.col("fetched_at")) / 125_000)).collect()
     assert {(reply.content_type, reply.body) for reply in replies} == {(IDENTITY, f"{url} 30") for url in range(16)}
@@ -30,7 +32,10 @@ def test_the_rate_limit_holds_across_connections(spark):
     ("error", "reply"),
     [
         (TimeoutError(), Reply()),
-        (urllib.error.HTTPError("", 403, "", {"Content-Type": "text/html"}, io.BytesIO(b"no")), Reply(403, "text/html", "no")),
+        (
+            urllib.error.HTTPError("", 403, "", {"Content-Type": "text/html"}, io.BytesIO(b"no")),
+            Reply(403, "text/html", "no"),
+        ),
     ],
 )
 def test_failures_become_replies(monkeypatch, error, reply):
@@ -53,11 +58,15 @@ def test_a_run_fetches_each_company_once(spark, warehouse, tmp_path):
     (tmp_path / "directory.json").write_text(json.dumps(dict(enumerate(entries))))
     client, document = Client(IDENTITY, connections=2), tmp_path / "0000000001.json"
     pages = fetching.fetch_directory(warehouse, client, "monday", f"file://{tmp_path}/directory.json")
-    companies = resolve_cik(frame(spark, "ticker string", [("a",), ("A-B",), ("GONE",), ("Z",)]), ticker_directory(pages))
+    companies = resolve_cik(
+        frame(spark, "ticker string", [("a",), ("A-B",), ("GONE",), ("Z",)]), ticker_directory(pages)
+    )
 
     for run_id, text in [("monday", "first"), ("monday", "not fetched"), ("tuesday", "second")]:
         document.write_text(text)
         fetching.fetch_filings(warehouse, client, companies, run_id, f"file://{tmp_path}/%s.json")
     stored = fetching.filing_responses(warehouse).read()
-    assert bag(stored.select("cik", "body")) == {("0000000001", "first"): 1, ("0000000001", "second"): 1, ("0000000002", None): 2}
+    assert bag(stored.select("cik", "body")) == {
+        ("0000000001", "first"): 1, ("0000000001", "second"): 1, ("0000000002", None): 2
+    }
     assert ordered(stored, "response_id", "response_id") == [1, 2, 3, 4]

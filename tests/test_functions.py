@@ -22,7 +22,9 @@ def check(spark):
 
 
 def test_strict_date(check):
-    unreadable = ["", "2021", "2023-6-30", "2022-02-30", " 2024-02-29", "2024-02-29\n", "0000-01-01", "2024-02-29T00", None]
+    unreadable = [
+        "", "2021", "2023-6-30", "2022-02-30", " 2024-02-29", "2024-02-29\n", "0000-01-01", "2024-02-29T00", None
+    ]
     check(casts.strict_date, "string", {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(unreadable)})
 
 
@@ -37,12 +39,16 @@ def test_finite_decimal_of_numbers(check):
 
 def test_epochs(check):
     expected = {0: datetime(1970, 1, 1), 1741487400: datetime(2025, 3, 9, 2, 30), 1741487400000: None, 2**63 - 1: None}
-    check(lambda seconds: times.from_epoch(seconds).cast("string"), "long", {k: v and str(v) for k, v in expected.items()})
+    check(
+        lambda seconds: times.from_epoch(seconds).cast("string"), "long", {k: v and str(v) for k, v in expected.items()}
+    )
 
 
 def test_iso_to_epoch(check):
     unreadable = ["2025-03-09", "2025-03-09 02:30", "2025-03-09T02:30Z", "2025-03-09T24:00", "2025-02-29T00:00", None]
-    readable = {"2025-03-09T02:30": 1741487400, "2025-03-09T02:30:01.999999999": 1741487401, "1969-12-31T23:59:59.5": -1}
+    readable = {
+        "2025-03-09T02:30": 1741487400, "2025-03-09T02:30:01.999999999": 1741487401, "1969-12-31T23:59:59.5": -1
+    }
     check(times.iso_to_epoch, "string", {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -55,7 +61,9 @@ def test_times_in_a_daylight_saving_gap_do_not_move(check):
 
 
 def test_floor_div(check):
-    check(lambda number: times.floor_div(number, 10), "long", {19: 1, 0: 0, -1: -1, -10: -1, 2**62 + 7: (2**62 + 7) // 10})
+    check(
+        lambda number: times.floor_div(number, 10), "long", {19: 1, 0: 0, -1: -1, -10: -1, 2**62 + 7: (2**62 + 7) // 10}
+    )
 
 
 def test_identifiers(check):
@@ -64,13 +72,29 @@ def test_identifiers(check):
 
 
 def test_display_text(check):
-    check(text.billions_text, "double", {1234.5e9: "$1234.50B", 1005e6: "$1.01B", -125e6: "$-0.13B", -4.0: "$-0.00B", None: "N/A"})
+    check(
+        text.billions_text,
+        "double",
+        {1234.5e9: "$1234.50B", 1005e6: "$1.01B", -125e6: "$-0.13B", -4.0: "$-0.00B", None: "N/A"},
+    )
     check(text.percent_text, "double", {0.5: "50.0%", -12.3456: "-1234.6%"})
 
 
 def test_only_one_whole_value_is_json(spark):
     valid = ["[]", ' [{"a": 1, "a": 2}]\n', "{}", "null", '"text"', "[1]"]
-    invalid = [None, "", "[] x", "[],[]", "[]]", '[], "a": 1', "[{},]", "[{'a': 1}]", '[{"a": 01}]', '[{"a": Infinity}]', '["\t"]']
+    invalid = [
+        None,
+        "",
+        "[] x",
+        "[],[]",
+        "[]]",
+        '[], "a": 1',
+        "[{},]",
+        "[{'a': 1}]",
+        '[{"a": 01}]',
+        '[{"a": Infinity}]',
+        '["\t"]',
+    ]
     rows = frame(spark, "id int, text string", enumerate(valid + invalid))
     parsed = json_values.with_parsed_json(rows, F.col("text"), ArrayType(ANY_OBJECT))
     expected = [(True, True)] * 2 + [(True, False)] * 4 + [(False, False)] * len(invalid)
@@ -79,7 +103,11 @@ def test_only_one_whole_value_is_json(spark):
 
 def test_only_bare_nan_becomes_null(check):
     long_text = '["' + '\\"NaN' * 50_000 + '",'
-    check(json_values.nan_as_null, "string", {'[NaN,"NaN","\\\\",NaN]': '[null,"NaN","\\\\",null]', long_text + "NaN]": long_text + "null]"})
+    check(
+        json_values.nan_as_null,
+        "string",
+        {'[NaN,"NaN","\\\\",NaN]': '[null,"NaN","\\\\",null]', long_text + "NaN]": long_text + "null]"},
+    )
 
 
 @pytest.mark.parametrize(
@@ -97,9 +125,21 @@ def test_values_are_not_coerced(check, data_type, readable):
 
 @pytest.mark.parametrize("colon", [":", " : "])
 def test_a_mistyped_field_spoils_only_itself(spark, colon):
-    texts = ['{"name":"7","size":1}', '{"name":7,"size":1}', '{"n\\u0061me":7,"size":1}', '{"name":"7","size":"1"}', '{"size":"NaN"}']
-    rows = frame(spark, "id int, text string", [(i, f'[{text},{{"size":2}}]'.replace(":", colon)) for i, text in enumerate(texts)])
-    parsed = ordered(json_values.with_parsed_records(rows, F.col("text"), schema(name=TEXT, size=DOUBLE)), "id", "parsed")
+    texts = [
+        '{"name":"7","size":1}',
+        '{"name":7,"size":1}',
+        '{"n\\u0061me":7,"size":1}',
+        '{"name":"7","size":"1"}',
+        '{"size":"NaN"}',
+    ]
+    rows = frame(
+        spark,
+        "id int, text string",
+        [(i, f'[{text},{{"size":2}}]'.replace(":", colon)) for i, text in enumerate(texts)],
+    )
+    parsed = ordered(
+        json_values.with_parsed_records(rows, F.col("text"), schema(name=TEXT, size=DOUBLE)), "id", "parsed"
+    )
     assert [(name, size, mistyped or []) for (name, size, mistyped), _ in parsed] == [
         ("7", 1.0, []),
         (None, 1.0, ["name"]),

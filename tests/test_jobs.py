@@ -6,8 +6,10 @@ import pytest
 
 from ledgerwind.cli import main
 from ledgerwind.frames import literal_rows
+from ledgerwind.functions.times import HOUR, WEEK
 from ledgerwind.jobs import detection, loads, refresh
 from ledgerwind.jobs.outcome import VerificationFailed
+from ledgerwind.operators.models import fct_weather_hourly, stg_weather_hourly
 from ledgerwind.schemas import FILING_RECORD, RAW_WEATHER
 from ledgerwind.sources.tables import Table
 from tests.odd_tables import history
@@ -29,22 +31,42 @@ def test_an_empty_raw_table_builds_nothing(warehouse, watchlist):
 
 
 def test_anomalies_are_detected_once_per_load_and_only_if_all_tests_pass(spark, warehouse, watchlist):
-    warehouse.raw_financials.replace(literal_rows(spark, history("AAA"), FILING_RECORD).selectExpr("*", "'run' AS run_id"))
+    warehouse.raw_financials.replace(
+        literal_rows(spark, history("AAA"), FILING_RECORD).selectExpr("*", "'run' AS run_id")
+    )
     first, second = (bag(refresh.refresh_financials(warehouse, watchlist)) for _ in range(2))
     assert first == second and ("dim_company", "marts", "table", 1, 4, 0, 0, "ran") in first
     assert warehouse.annual_facts.version() == detection.run_log(warehouse).read().count() == 1
 
-    warehouse.raw_financials.append(literal_rows(spark, history("BBB"), FILING_RECORD).selectExpr("*", "'run' AS run_id"))
+    warehouse.raw_financials.append(
+        literal_rows(spark, history("BBB"), FILING_RECORD).selectExpr("*", "'run' AS run_id")
+    )
     assert bag(refresh.refresh_financials(warehouse, watchlist).select("detection")) == {("skipped",): 3}
     assert warehouse.companies.read().count() == 2
     assert bag(detection.results_table(warehouse).read().select("ticker")) == {("AAA",): 3}
 
 
+def test_a_weather_refresh_rewrites_only_the_weeks_that_grew(spark, warehouse):
+    raw, mart = warehouse.raw_weather, warehouse.hourly_weather
+    raw.append(hours(spark, 0, WEEK, 2 * WEEK))
+    refresh.refresh_weather(warehouse)
+    built = mart.version()
+    raw.append(hours(spark, WEEK, WEEK + HOUR))
+    refresh.refresh_weather(warehouse)
+    assert mart.written_since(built).count() == 2
+    assert bag(mart.read()) == bag(fct_weather_hourly(stg_weather_hourly(raw.read())))
+    assert spark.sql("SELECT * FROM staging_stg_weather_hourly").count() == 5
+
+    raw.replace(hours(spark, HOUR))
+    assert bag(refresh.refresh_weather(warehouse).select("row_count")) == {(1,): 2}
+    assert not warehouse.annual_facts.exists()
+
+
 def test_reconciliation_fails_when_rows_are_lost(spark, warehouse, monkeypatch):
     append = Table.append
     monkeypatch.setattr(Table, "append", lambda table, rows: append(table, rows.limit(1)))
     with pytest.raises(VerificationFailed) as failure:
-        loads.append_and_reconcile(warehouse, hours(spark, 0, 3600))
+        loads.append_and_reconcile(warehouse, hours(spark, 0, HOUR))
     assert bag(failure.value.report) == {(1, 0, 2, 2, 1, False): 1}
 
 

@@ -32,12 +32,17 @@ def hourly(spark):
 
 
 def test_the_latest_filing_wins_even_without_a_value(annual):
-    filings = [filing("A", "Assets", 2022, value, filed_date=filed) for value, filed in [(1, "2023-02-01"), (None, "2024-02-01"), (3, "")]]
+    filings = [
+        filing("A", "Assets", 2022, value, filed_date=filed)
+        for value, filed in [(1, "2023-02-01"), (None, "2024-02-01"), (3, "")]
+    ]
     assert bag(annual(*filings).select("value", "filed_date")) == {(None, date(2024, 2, 1)): 1}
 
 
 def test_frames_settle_filings_of_one_day(annual):
-    filings = [filing("A", "Assets", 2023, value, frame=frame) for value, frame in enumerate([None, "CY2023Q4", "CY2023", ""])]
+    filings = [
+        filing("A", "Assets", 2023, value, frame=frame) for value, frame in enumerate([None, "CY2023Q4", "CY2023", ""])
+    ]
     assert annual(*filings[:3]).first().frame == "CY2023"
     assert annual(*filings).first().frame == ""
 
@@ -54,15 +59,21 @@ def test_growth_never_skips_or_fills_a_null(annual):
 
 def test_growth_spans_gaps_has_a_signed_base_and_drops_a_zero_base(annual):
     amounts = {2019: (100, -10), 2022: (150, 5), 2023: (75, 0), 2024: (80, 5)}
-    facts = annual(*(filing("A", m, year, v) for year, pair in amounts.items() for m, v in zip((REVENUE, NET_INCOME), pair)))
+    facts = annual(
+        *(filing("A", m, year, v) for year, pair in amounts.items() for m, v in zip((REVENUE, NET_INCOME), pair))
+    )
     assert bag(growth.growth_features(facts)) == {("A", 2022, 0.5, -1.5): 1, ("A", 2023, -0.5, -1.0): 1}
     assert bag(growth.fiscal_year_gaps(facts)) == {("A", 2022, 2019, 2): 1}
 
 
 def test_a_value_that_returns_starts_a_new_version(staged):
-    filings = [filing("A", "Assets", 2019, value, filed_date=f"202{i}-01-01") for i, value in enumerate([1, 1, None, None, 1])]
+    filings = [
+        filing("A", "Assets", 2019, value, filed_date=f"202{i}-01-01") for i, value in enumerate([1, 1, None, None, 1])
+    ]
     versions = history.fact_history(staged(*filings)).withColumn("until", F.year("valid_to"))
-    assert ordered(versions, "version", "value", "filings", "until") == [(1.0, 2, 2022), (None, 2, 2024), (1.0, 1, None)]
+    assert ordered(
+        versions, "version", "value", "filings", "until"
+    ) == [(1.0, 2, 2022), (None, 2, 2024), (1.0, 1, None)]
 
 
 def test_null_keys_are_unique_but_do_count_as_duplicate_rows(spark):
@@ -72,7 +83,11 @@ def test_null_keys_are_unique_but_do_count_as_duplicate_rows(spark):
 
 
 def test_only_unexempt_metrics_may_not_be_negative(annual):
-    facts = annual(filing("A", NET_INCOME, 2020, -1), filing("A", "StockholdersEquity", 2020, -1), filing("A", "Assets", 2020, None))
+    facts = annual(
+        filing("A", NET_INCOME, 2020, -1),
+        filing("A", "StockholdersEquity", 2020, -1),
+        filing("A", "Assets", 2020, None),
+    )
     assert bag(checks.check_non_negative(facts).select("metric")) == {("StockholdersEquity",): 1}
 
 
@@ -94,6 +109,8 @@ def test_the_24_hour_extremes_include_both_ends(hourly):
 
 def test_hourly_changes_cross_week_boundaries_and_need_exactly_one_hour(hourly):
     week_start = datetime(2025, 3, 6)
-    hours = hourly((week_start + timedelta(minutes=minute), minute / 10) for minute in (-120, -60, -30, 0, 30, 120, 179))
+    hours = hourly(
+        (week_start + timedelta(minutes=minute), minute / 10) for minute in (-120, -60, -30, 0, 30, 120, 179)
+    )
     changes = ordered(series.hourly_changes(hours), "observation_time", "temperature_f", "change_f")
     assert changes == [(-6.0, 6.0), (0.0, 6.0), (3.0, 6.0)]

@@ -68,12 +68,16 @@ def test_growth_quantiles(spark, data_dir):
 
 def test_latest_sample(spark, data_dir):
     sample = dashboards.latest_sample(spark, data_dir).orderBy("position").toArrow().to_pylist()
-    for table, time in [("raw_financials", common_sql.strict_date("period_end")), ("raw_weather", common_sql.from_epoch("time"))]:
+    for table, time in [
+        ("raw_financials", common_sql.strict_date("period_end")), ("raw_weather", common_sql.from_epoch("time"))
+    ]:
         stored = run_sql(f"SELECT ({time})::TIMESTAMP AS t, * FROM {table} ORDER BY t DESC NULLS LAST", data_dir)
         shown = [row for row in sample if row["table_name"] == table]
         assert [(row["position"], row["sort_time"]) for row in shown] == list(enumerate(stored["t"].to_pylist()[:5], 1))
         non_finite = ("NaN", math.inf, -math.inf)
-        available = Counter(tuple(None if value in non_finite else value for value in row) for row in bag(stored).elements())
+        available = Counter(
+            tuple(None if value in non_finite else value for value in row) for row in bag(stored).elements()
+        )
         assert Counter((row["sort_time"], *json.loads(row["record"]).values()) for row in shown) <= available
 
 
@@ -85,8 +89,9 @@ def test_rejected_records_name_the_field_at_fault(spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_empty_tables(spark, empty_dir, side_by_side, name):
+    rows = side_by_side(lambda name: all_queries()[name](spark, empty_dir).collect())
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize("query", [dashboards.weather_dashboard, dashboards.recent_weather])
@@ -97,10 +102,14 @@ def test_dashboards_open_before_the_first_load(spark, tmp_path, small_dir, query
 
 def test_validation_reports_missing_tables_and_columns(spark, tmp_path, small_dir):
     stored = pq.read_table(f"{small_dir}/raw_financials.parquet").drop_columns("label")
-    pq.write_table(stored.rename_columns({"ticker": "TICKER", "filed_date": "Filed"}), tmp_path / "raw_financials.parquet")
+    pq.write_table(
+        stored.rename_columns({"ticker": "TICKER", "filed_date": "Filed"}), tmp_path / "raw_financials.parquet"
+    )
     filings, weather = quality.warehouse_validation_job(spark, str(tmp_path)).orderBy("table_name").collect()
     assert filings[1:6] == (True, "filed_date,label", "filed", stored.num_rows, None) and not filings.passed
-    assert (weather.table_exists, len(weather.missing_columns.split(",")), weather.row_count, weather.passed) == (False, 8, None, False)
+    assert (
+        weather.table_exists, len(weather.missing_columns.split(",")), weather.row_count, weather.passed
+    ) == (False, 8, None, False)
 
 
 def test_validation_stops_on_an_unreadable_table(spark, tmp_path):

@@ -44,7 +44,9 @@ def test_with_preceding(rows, readings):
 @pytest.mark.parametrize("span", [1, 10, 500])
 def test_with_trailing(rows, readings, span):
     found = ordering.with_trailing(rows, ["key"], F.col("time"), span, **folds())
-    expected = [folded(v for _, k, t, v in readings if k == key and 0 <= time - t <= span) for _, key, time, _ in readings]
+    expected = [
+        folded(v for _, k, t, v in readings if k == key and 0 <= time - t <= span) for _, key, time, _ in readings
+    ]
     assert ordered(found, "id", "sum", "min", "max") == expected
 
 
@@ -55,9 +57,13 @@ def test_number_rows_follows_a_global_order(spark, rows, readings):
 
 
 def test_number_rows_counts_each_key_across_partitions(rows, readings):
-    found = bag(ordering.number_rows(rows.sortWithinPartitions("value"), ["value"]).select("value", "position", "group_size"))
+    found = bag(
+        ordering.number_rows(rows.sortWithinPartitions("value"), ["value"]).select("value", "position", "group_size")
+    )
     values = [value for *_, value in readings]
-    assert found == {(value, place + 1, values.count(value)): 1 for value in values for place in range(values.count(value))}
+    assert found == {
+        (value, place + 1, values.count(value)): 1 for value in values for place in range(values.count(value))
+    }
 
 
 @pytest.mark.parametrize("batch_size", ["1", "16", "10000"])
@@ -79,7 +85,9 @@ def test_exact_quantiles_match_numpy(spark):
         "pair": np.array([-1.0, -0.25]),
         "single": np.array([-0.5]),
     }
-    rows = frame(spark, "name string, score double", [(name, score) for name, scores in groups.items() for score in scores])
+    rows = frame(
+        spark, "name string, score double", [(name, score) for name, scores in groups.items() for score in scores]
+    )
     levels = [0.0, 0.05, 0.07, 0.5, 1.0]
     found = {(row.name, row.level): row.quantile for row in exact_quantiles(rows, "score", levels, ["name"]).collect()}
     expected = {(name, level): np.quantile(scores, level) for name, scores in groups.items() for level in levels}

@@ -106,8 +106,14 @@ QUERIES_WITH_SQL = [
 ]
 
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL])
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_query_matches_sql(spark, request, tables, query, statement):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL]
+)
+@pytest.mark.parametrize("tables", ["odd", "small"])
+def test_query_matches_sql(spark, odd_dir, small_dir, side_by_side, tables, query, statement):
+    folders = {"odd": odd_dir, "small": small_dir}
+    side_by_side(lambda tables, query, statement: compare(spark, folders[tables], query, statement))

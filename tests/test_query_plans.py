@@ -25,6 +25,7 @@ def test_marts_drop_losing_rows_before_their_one_shuffle(spark, small_dir, query
     [
         (models.yoy_features, "EqualTo(fiscal_period,FY)"),
         (dashboards.financials_dashboard, "In(metric"),
+        (dashboards.weather_dashboard, "GreaterThanOrEqual(time,1742601600)"),
         (quality.weather_gaps, "GreaterThanOrEqual(time,1740787200)"),
         (monitoring.weather_stale_periods, "GreaterThanOrEqual(imported_at,1740787200)"),
     ],
@@ -39,7 +40,13 @@ def test_the_request_audit_reads_no_bodies(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [ingest.flatten_financials, ingest.flatten_forecast, ingest.resolve_cik, topics.decode_financial_messages, topics.schema_drift],
+    [
+        ingest.flatten_financials,
+        ingest.flatten_forecast,
+        ingest.resolve_cik,
+        topics.decode_financial_messages,
+        topics.schema_drift,
+    ],
 )
 def test_json_is_parsed_without_python(spark, small_dir, query):
     assert not [step for step in steps(query(spark, small_dir)) if re.search("Python|Pandas|Arrow", step)]
@@ -51,7 +58,9 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")))
+    rows = spark.range(0, 60_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
+    )
     with settings(spark, small_limits):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000 and "skew=true" in plan_of(joined)

@@ -59,9 +59,13 @@ def test_filings_consumer(spark, warehouse, odd_dir, deliver):
 def test_snapshot_replacement(spark, warehouse, odd_dir, deliver, tmp_path):
     deliver("financial_messages", partial(filings.stream_replace, warehouse))
     raw, version = warehouse.raw_financials, warehouse.raw_financials.version()
-    assert_matches_sql(raw.read().withColumn("value", F.col("value").cast("double")), streams_sql.STREAM_REPLACE, odd_dir)
+    assert_matches_sql(
+        raw.read().withColumn("value", F.col("value").cast("double")), streams_sql.STREAM_REPLACE, odd_dir
+    )
 
-    superseded = read_dataset(spark, odd_dir, "financial_messages").where("msg_offset = 3").withColumn("msg_offset", F.col("msg_offset") + 1000)
+    superseded = read_dataset(spark, odd_dir, "financial_messages").where("msg_offset = 3").withColumn(
+        "msg_offset", F.col("msg_offset") + 1000
+    )
     superseded.write.mode("append").parquet(f"{tmp_path}/financial_messages.parquet")
     assert filings.stream_replace(warehouse, stream_dataset(spark, str(tmp_path), "financial_messages")) == 0
     assert raw.version() == version
@@ -98,7 +102,9 @@ def test_staleness_alerts(warehouse, odd_dir, deliver):
     state = alerts.staleness_alert_state(warehouse).read().withColumnRenamed("last_at", "checked_at")
     shown = state.select("table_name", "status", "checked_at", "open_alert_at", *ACTIONS)
     assert_matches_sql(shown, streams_sql.STREAM_STALENESS_ALERTS, odd_dir)
-    assert alerts.staleness_alert_log(warehouse).read().count() == state.agg(F.sum("sent") + F.sum("recovered")).first()[0]
+    assert alerts.staleness_alert_log(warehouse).read().count() == state.agg(
+        F.sum("sent") + F.sum("recovered")
+    ).first()[0]
 
 
 def test_task_health(warehouse, odd_dir, deliver):
@@ -121,11 +127,15 @@ def test_filings_flow(spark, warehouse, odd_dir, tmp_path):
     assert_matches_sql(producers.ingest_log(warehouse).read().drop("run_id"), ingest_sql.INGEST_COUNTS, odd_dir)
     assert_matches_sql(quarantine.page_quarantine(warehouse).read(), ingest_sql.UNREADABLE_DIRECTORY_PAGES, odd_dir)
     invalid = f"SELECT response_id, verdict AS reason FROM ({ingest_sql.CHECK_FACTS_PAYLOAD}) WHERE verdict <> 'ok'"
-    assert_matches_sql(quarantine.response_quarantine(warehouse).read().select("response_id", "reason"), invalid, odd_dir)
+    assert_matches_sql(
+        quarantine.response_quarantine(warehouse).read().select("response_id", "reason"), invalid, odd_dir
+    )
 
 
 def test_forecasts_flow(spark, warehouse, odd_dir, tmp_path):
-    topic, responses = FileTopic(spark, str(tmp_path), FORECAST_HEADERS), read_dataset(spark, odd_dir, "forecast_responses")
+    topic, responses = FileTopic(
+        spark, str(tmp_path), FORECAST_HEADERS
+    ), read_dataset(spark, odd_dir, "forecast_responses")
     assert run_with_stops(lambda: flows.run_forecasts_flow(warehouse, topic, responses, "batch"), every=2) >= 3
     assert_matches_sql(warehouse.hourly_weather.read(), streams_sql.FORECASTS_END_TO_END, odd_dir)
 
@@ -133,13 +143,19 @@ def test_forecasts_flow(spark, warehouse, odd_dir, tmp_path):
 @pytest.mark.parametrize("load", [loads.append_new_weather, loads.append_after_high_water_mark])
 def test_a_second_load_of_a_batch_appends_nothing(spark, odd_dir, load):
     warehouse = new_warehouse(spark, odd_dir, "raw_weather")
-    batch, before = pin(messages.decode_forecasts(read_messages(spark, odd_dir, WEATHER))), warehouse.raw_weather.read().count()
+    batch, before = pin(
+        messages.decode_forecasts(read_messages(spark, odd_dir, WEATHER))
+    ), warehouse.raw_weather.read().count()
     appended = load(warehouse, batch).count()
-    assert appended > 0 and load(warehouse, batch).isEmpty() and warehouse.raw_weather.read().count() == before + appended
+    assert appended > 0 and load(
+        warehouse, batch
+    ).isEmpty() and warehouse.raw_weather.read().count() == before + appended
 
 
 def test_a_second_backfill_adds_nothing(spark, warehouse, odd_dir):
-    backfill = partial(loads.backfill_weather, warehouse, read_dataset(spark, odd_dir, "forecast_responses"), HISTORY_START, AS_OF)
+    backfill = partial(
+        loads.backfill_weather, warehouse, read_dataset(spark, odd_dir, "forecast_responses"), HISTORY_START, AS_OF
+    )
     assert not backfill().isEmpty() and backfill().isEmpty()
 
 
@@ -147,9 +163,13 @@ def test_applying_filing_messages_twice_changes_nothing(spark, odd_dir):
     warehouse, received = new_warehouse(spark, odd_dir, "raw_financials"), read_messages(spark, odd_dir, FINANCIALS)
     outcomes = []
     for _ in range(2):
-        loads.replace_company_snapshots(warehouse, messages.decode_filings(received, [*messages.ARRIVAL_ORDER, "run_id"]))
+        loads.replace_company_snapshots(
+            warehouse, messages.decode_filings(received, [*messages.ARRIVAL_ORDER, "run_id"])
+        )
         changes = loads.merge_annual_facts(warehouse, messages.decode_filings(received))
-        quarantine.quarantine_messages(warehouse, messages.faulty_messages(messages.inspect_messages(received), FINANCIALS))
+        quarantine.quarantine_messages(
+            warehouse, messages.faulty_messages(messages.inspect_messages(received), FINANCIALS)
+        )
         tables = (warehouse.raw_financials, warehouse.annual_facts, quarantine.message_quarantine(warehouse))
         outcomes.append([bag(table.read()) for table in tables])
     assert outcomes[0] == outcomes[1] and changes.isEmpty()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwind.schemas import DOUBLE, FORECAST_HEADERS, LONG, TEXT, schema
 from ledgerwind.session import shared_folder
 from ledgerwind.sources import backends, files, staging, topics
-from ledgerwind.sources.datasets import read_dataset
+from ledgerwind.sources.datasets import read_catalog, read_dataset
 from ledgerwind.sources.tables import Table
 from tests.odd_tables import IN_CLOCK_GAP, NOW
 from tests.support import bag, frame, settings
@@ -75,6 +75,7 @@ def test_compaction_keeps_the_rows(table, rows):
     before = table.read()
     table.compact()
     assert bag(table.read()) == bag(before) and len(table.read().inputFiles()) == 1
+    assert len(table.superseded_folders()) == 3
 
 
 def test_partitions_are_read_and_replaced_one_by_one(spark, tmp_path, rows):
@@ -94,7 +95,9 @@ def test_a_file_topic_gives_each_message_its_own_position(spark, tmp_path):
     topic = topics.FileTopic(spark, str(tmp_path), FORECAST_HEADERS)
     assert topic.read().isEmpty()
     for token in ("first", "first", "second"):
-        topic.publish(frame(spark, OUTGOING, [(NOW, token.encode(), b"[]", 1, i) for i in range(20)]).repartition(3), token)
+        topic.publish(
+            frame(spark, OUTGOING, [(NOW, token.encode(), b"[]", 1, i) for i in range(20)]).repartition(3), token
+        )
     messages = topic.read().orderBy("msg_offset").collect()
     assert len({message[:2] for message in messages}) == 40
     assert [message.msg_key for message in messages] == [b"first"] * 20 + [b"second"] * 20
@@ -102,22 +105,32 @@ def test_a_file_topic_gives_each_message_its_own_position(spark, tmp_path):
 
 @pytest.mark.parametrize("headers", [FORECAST_HEADERS, topics.NO_HEADERS])
 def test_messages_survive_kafkas_columns(spark, headers):
-    sent = frame(spark, OUTGOING, [(IN_CLOCK_GAP, b"run", f"[{i}]".encode(), 2**40, None) for i in range(30)])
+    sent = frame(spark, OUTGOING, [(IN_CLOCK_GAP, b"run", f"[{i}]".encode(), 2**40 + i, None) for i in range(30)])
     stamped = {"offset": F.lit(0), "timestamp": F.timestamp_micros(F.lit(1741487409250000))}
     received = topics.from_kafka(topics.to_kafka(sent, headers, 3).withColumns(stamped), headers)
     assert bag(received.drop("msg_partition", "msg_offset")) == bag(sent.select(received.columns[2:]))
     assert bag(received.select("msg_partition")).keys() == {(0,), (1,), (2,)}
 
 
+def test_a_locations_messages_share_a_kafka_partition(spark):
+    sent = frame(spark, OUTGOING, [(NOW, b"run", f"[{i}]".encode(), 7, i) for i in range(30)])
+    assert len(bag(topics.to_kafka(sent, FORECAST_HEADERS, 3).select("partition"))) == 1
+
+
 def test_staging_a_run_again_replaces_only_that_run(spark, tmp_path):
     def stage(*runs):
         body = '{"cik": 1,\n"price": 1.10, "facts": {"us-gaap": {}}}'
         documents = [("Aé", "1", response_id, run_id, body) for run_id, response_id in runs]
-        staging.stage_documents(frame(spark, "ticker string, cik string, response_id long, run_id string, body string", documents), str(tmp_path))
+        staging.stage_documents(
+            frame(spark, "ticker string, cik string, response_id long, run_id string, body string", documents),
+            str(tmp_path),
+        )
 
     stage(("a:1+0", 1), ("a:1+0", 2), ("../b", 3))
     stage(("a:1+0", 4))
-    assert contents(staging.read_staged(spark, str(tmp_path)).select("run_folder", "response_id")) == [("../b", 3), ("a_1_0", 4)]
+    assert contents(
+        staging.read_staged(spark, str(tmp_path)).select("run_folder", "response_id")
+    ) == [("../b", 3), ("a_1_0", 4)]
     (line,) = (line for file in tmp_path.glob("*/*b/part-*") for line in file.read_text().splitlines())
     assert json.loads(line)["document"]["cik"] == 1 and "1.10" in line
 
@@ -142,16 +155,28 @@ def test_both_backends_give_the_same_rows(spark, backend):
     assert bag(scanned) == {(2**40, "", None): 1, (None, None, None): 1, (1, "it's é", 0.1): 2}
 
 
+def test_exported_times_are_epochs_and_columns_can_be_blanked(spark):
+    encoded = backends.encode_raw(frame(spark, "at timestamp_ntz, zone string", [(IN_CLOCK_GAP, "GMT")]), ["zone"])
+    assert encoded.dtypes == [("AT", "bigint"), ("ZONE", "string")] and bag(encoded) == {(1741487409, None): 1}
+
+
 def test_an_unreachable_database_is_not_an_empty_table(spark):
     with pytest.raises(Exception, match="No suitable"):
         backends.JdbcBackend(spark, {"url": "jdbc:nothing:"}).scan("NOTES", ROW)
 
 
 def test_instants_are_read_as_utc(spark, tmp_path):
-    spark.range(1).select(F.timestamp_micros(F.lit(1741487409250000)).alias("ts")).write.parquet(f"{tmp_path}/log.parquet")
+    spark.range(1).select(
+        F.timestamp_micros(F.lit(1741487409250000)).alias("ts")
+    ).write.parquet(f"{tmp_path}/log.parquet")
     assert bag(read_dataset(spark, str(tmp_path), "log")) == {(IN_CLOCK_GAP,): 1}
 
 
+def test_the_standard_concepts_stand_in_for_a_missing_catalog(spark, tmp_path, small_dir):
+    standard, given = read_catalog(spark, str(tmp_path)), read_catalog(spark, small_dir)
+    assert standard.dtypes == given.dtypes and bag(standard.drop("label")) == bag(given.drop("label"))
+
+
 def test_a_scratch_folder_goes_away_and_the_shared_folder_stays(spark, rows):
     with files.scratch_folder(spark, "test") as folder:
         rows("a", 1).write.parquet(f"{folder}/rows")
