@@ -96,7 +96,7 @@ def persist_model(warehouse: Warehouse, name: str, model: AnomalyModel, training
 
 def load_model(warehouse: Warehouse, name: str) -> AnomalyModel:
     """Load a saved model from its files alone."""
-    saved = model_store(warehouse).written(name).toArrow().to_pylist()
+    saved = model_store(warehouse).read().where(F.col("name") == name).toArrow().to_pylist()
     if not saved:
         raise LookupError(f"No model is saved under the name {name!r}")
     (row,) = saved

@@ -44,10 +44,12 @@ def check_freshness(
     table, token = freshness_log(warehouse), checked_at.isoformat()
     if table.has(token):
         return table.written(token)
-    previous = {row.feed: row for row in table.written_since(table.version() - 1).collect()}
+    marts = {FINANCIALS: warehouse.annual_facts, WEATHER: warehouse.hourly_weather}
+    last_run = table.written_since(table.version() - 1).orderBy(F.desc("checked_at")).take(len(marts))
+    previous = {row.feed: row for row in last_run}
     probes = [
         {"checked_at": checked_at, "limit_hours": limits[feed], **_probe(feed, mart, previous.get(feed))}
-        for feed, mart in ((FINANCIALS, warehouse.annual_facts), (WEATHER, warehouse.hourly_weather))
+        for feed, mart in marts.items()
     ]
 
     now, open_alert_at, action = F.col("checked_at"), F.col("open_alert_at"), F.col("action")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import attach, pin
-from ledgerwind.operators.models import ANNUAL_KEY, fct_company_financials, full_year, stg_company_financials
+from ledgerwind.operators import models
+from ledgerwind.operators.models import ANNUAL_KEY
 from ledgerwind.operators.ordering import keep_first
 
 
@@ -16,7 +17,7 @@ def fact_history(staged: DataFrame) -> DataFrame:
     Consecutive filings that repeat a value form one version. The windows see one row per filing date.
     """
     filed_key = [*ANNUAL_KEY, "filed_date"]
-    candidates = full_year(staged).select(*filed_key, "frame", "value").dropna(subset=["period_end", "filed_date"])
+    candidates = models.full_year(staged).select(*filed_key, "frame", "value").dropna(subset=filed_key)
     filings = keep_first(candidates, filed_key, [F.asc_nulls_last("frame"), F.asc_nulls_last("value")])
 
     fact = Window.partitionBy(*ANNUAL_KEY)
@@ -46,8 +47,8 @@ def snapshot_changes(records: DataFrame, batches: DataFrame) -> DataFrame:
 
     ``records`` are filing records with their ``run_id``; ``batches`` give each run's ``opened_at``.
     """
-    staged = stg_company_financials(records.where(F.col("run_id").isNotNull()))
-    facts = pin(fct_company_financials(staged, within=["run_id"]).select("run_id", *ANNUAL_KEY, "value"))
+    staged = models.figures_only(models.stg_company_financials(records.where(F.col("run_id").isNotNull())))
+    facts = pin(models.fct_company_financials(staged, within=["run_id"]).select("run_id", *ANNUAL_KEY, "value"))
 
     runs = Window.partitionBy("ticker").orderBy("opened_at", "run_id")
     snapshots = attach(facts.select("ticker", "run_id").distinct(), batches.select("run_id", "opened_at"), ["run_id"])

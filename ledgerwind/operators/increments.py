@@ -86,4 +86,5 @@ def merge_annual_facts(target: DataFrame, source: DataFrame) -> DataFrame:
     both = target.withColumn("_incoming", F.lit(False)).unionByName(source.withColumn("_incoming", F.lit(True)))
     contested = F.count("*").over(Window.partitionBy(*ANNUAL_KEY)) > 1
     action = F.when(~F.col("_incoming"), "kept").when(contested, "updated").otherwise("inserted")
-    return keep_first(both.withColumn("action", action), ANNUAL_KEY, [*filing_order(), "_incoming"]).drop("_incoming")
+    order = [*filing_order(both), "_incoming"]
+    return keep_first(both.withColumn("action", action), ANNUAL_KEY, order).drop("_incoming")

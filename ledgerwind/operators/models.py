@@ -14,17 +14,27 @@ from ledgerwind.schemas import COMPANY, PLACE
 
 ANNUAL_KEY = ["ticker", "metric", "period_end"]
 HOURLY_KEY = ["location_id", "observation_time"]
+_FILING_DETAILS = ["cik", "entity_name", "label", "form_type"]
 
 
-def filing_order() -> list[Column]:
-    """The latest filing first. The other columns settle ties, so the winner never depends on row order."""
-    tie_breakers = ["frame", "value", "fiscal_year", "cik", "entity_name", "label", "form_type"]
-    return [F.desc_nulls_last("filed_date"), *map(F.asc_nulls_last, tie_breakers)]
+def _latest_first(rows: DataFrame, time: str, tie_breakers: Sequence[str]) -> list[Column]:
+    """The other columns settle ties, so the winner never depends on row order."""
+    return [F.desc_nulls_last(time), *(F.asc_nulls_last(name) for name in tie_breakers if name in rows.columns)]
 
 
-def import_order() -> list[Column]:
-    """The latest import first, with ties settled by the other columns."""
-    return [F.desc_nulls_last("imported_at"), *map(F.asc_nulls_last, ["temperature_f", *PLACE.names])]
+def filing_order(rows: DataFrame) -> list[Column]:
+    """The order of the filings of one annual key, the winner first."""
+    return _latest_first(rows, "filed_date", ["frame", "value", "fiscal_year", *_FILING_DETAILS])
+
+
+def figures_only(staged: DataFrame) -> DataFrame:
+    """Filing rows without names and labels. These rank last, so the mart has the same figures for less work."""
+    return staged.drop(*_FILING_DETAILS)
+
+
+def temperatures_only(staged: DataFrame) -> DataFrame:
+    """Forecast hours without place details. These rank last, so the mart has the same temperatures for less work."""
+    return staged.drop(*PLACE.names)
 
 
 def identified(raw: DataFrame) -> DataFrame:
@@ -50,7 +60,7 @@ def stg_company_financials(raw: DataFrame) -> DataFrame:
 
 def fct_company_financials(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The latest annual filing per company, metric and period, separately for each value of ``within``."""
-    return keep_first(full_year(staged), [*ANNUAL_KEY, *within], filing_order())
+    return keep_first(full_year(staged), [*ANNUAL_KEY, *within], filing_order(staged))
 
 
 def dim_company(annual: DataFrame) -> DataFrame:
@@ -73,4 +83,4 @@ def stg_weather_hourly(raw: DataFrame) -> DataFrame:
 
 def fct_weather_hourly(staged: DataFrame) -> DataFrame:
     """The latest import per location and hour. Coordinates drift between calls, so they are no key."""
-    return keep_first(staged, HOURLY_KEY, import_order())
+    return keep_first(staged, HOURLY_KEY, _latest_first(staged, "imported_at", ["temperature_f", *PLACE.names]))

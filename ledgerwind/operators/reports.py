@@ -75,40 +75,41 @@ def ordered_series(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return counted.select(*keys, time, position, *(name for name in rows.columns if name not in (*keys, time)))
 
 
-def latest_reading(hourly: DataFrame) -> DataFrame:
-    """Each location's last row in time."""
-    reading = F.struct(*(name for name in hourly.columns if name != "location_id"))
-    latest = hourly.groupBy("location_id").agg(F.max_by(reading, "observation_time").alias("latest"))
-    return latest.select("location_id", "latest.*")
+def last_24_hours(hourly: DataFrame) -> DataFrame:
+    """Each location's facts from 24 hours before its latest fact through it, both ends included.
 
-
-def trailing_extremes(hourly: DataFrame, latest: DataFrame) -> DataFrame:
-    """Add to each location's ``latest`` reading the extremes of the 24 hours that end with it.
-
-    The join is on location and day, so only the two days that the span touches meet the reading.
+    They lie within its last two days, and the rank limit drops all other days before the shuffle.
     """
-    time = epoch_seconds(F.col("observation_time"))
-    day = floor_div(time, DAY)
-    today, yesterday = (F.struct("location_id", (day - days_back).alias("day")) for days_back in (0, 1))
-    spans = latest.withColumn("place_and_day", F.explode(F.array(yesterday, today)))
-    readings = hourly.select(today.alias("place_and_day"), time.alias("read_at"), F.col("temperature_f").alias("read"))
+    time, location = epoch_seconds(F.col("observation_time")), Window.partitionBy("location_id")
     return (
-        readings.join(spans.hint("shuffle_hash"), "place_and_day")
-        .where(F.col("read_at") >= time - DAY)
-        .groupBy(*latest.columns)
-        .agg(F.min("read").alias("min_24h"), F.max("read").alias("max_24h"))
+        hourly.withColumn("_days_back", F.dense_rank().over(location.orderBy(floor_div(time, DAY).desc())))
+        .where(F.col("_days_back") <= 2)
+        .withColumn("_latest", F.max(time).over(location))
+        .where(time >= F.col("_latest") - DAY)
+        .select(*hourly.columns)
     )
 
 
 def weather_summary(recent: DataFrame) -> DataFrame:
-    """Per location, the latest reading, its 24-hour extremes and display text."""
-    texts = {
-        "temperature_text": shown("%.1f°F", F.col("temperature_f")),
-        "place_text": shown("%.1f°N, %.1f°E", F.col("latitude"), F.col("longitude")),
-        "elevation_text": shown("%.0f m", F.col("elevation")),
-    }
-    summary = trailing_extremes(recent, latest_reading(recent).withColumns(texts))
-    return summary.select(*HOURLY_KEY, "temperature_f", "min_24h", "max_24h", "timezone", *texts)
+    """Per location, the latest reading, the extremes of the 24 hours that end with it, and display text."""
+    by_location = last_24_hours(recent).groupBy("location_id")
+    summary = by_location.agg(
+        F.max_by(F.struct(*recent.columns), "observation_time").alias("latest"),
+        F.min("temperature_f").alias("min_24h"),
+        F.max("temperature_f").alias("max_24h"),
+    )
+    latest = F.col("latest")
+    return summary.select(
+        "location_id",
+        "latest.observation_time",
+        "latest.temperature_f",
+        "min_24h",
+        "max_24h",
+        "latest.timezone",
+        shown("%.1f°F", latest["temperature_f"]).alias("temperature_text"),
+        shown("%.1f°N, %.1f°E", latest["latitude"], latest["longitude"]).alias("place_text"),
+        shown("%.0f m", latest["elevation"]).alias("elevation_text"),
+    )
 
 
 def ranked_anomalies(results: DataFrame) -> DataFrame:

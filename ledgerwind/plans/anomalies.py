@@ -16,14 +16,13 @@ from ledgerwind.operators.forest import ForestSettings
 from ledgerwind.operators.growth import FEATURE_KEY, GROWTH_FEATURES, growth_features
 from ledgerwind.operators.models import HOURLY_KEY
 from ledgerwind.operators.series import hourly_changes
-from ledgerwind.plans.inputs import AS_OF, new_warehouse
-from ledgerwind.plans.models import fct_company_financials, fct_weather_hourly
+from ledgerwind.plans.inputs import AS_OF, annual_figures, hourly_temperatures, new_warehouse
 
 
 def anomaly_detection_job(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score and flag every company-year, store results, model and run, and return the stored results."""
     warehouse = new_warehouse(spark, data_dir)
-    detection.detect_anomalies(warehouse, fct_company_financials(spark, data_dir), settings)
+    detection.detect_anomalies(warehouse, annual_figures(spark, data_dir), settings)
     return detection.results_table(warehouse).read()
 
 
@@ -62,13 +61,13 @@ def flag_anomalies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log nine runs with different contamination and tree count, and compare what they flag."""
-    annual = fct_company_financials(spark, data_dir)
+    annual = annual_figures(spark, data_dir)
     return detection.compare_runs(new_warehouse(spark, data_dir), annual, [0.01, 0.05, 0.1], [50, 100, 200])
 
 
 def audit_anomaly_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect anomalies on two days in a row, then audit the stored results against the run log."""
-    warehouse, annual = new_warehouse(spark, data_dir), fct_company_financials(spark, data_dir)
+    warehouse, annual = new_warehouse(spark, data_dir), annual_figures(spark, data_dir)
     detection.detect_anomalies(warehouse, annual, run_id="run_1", detected_at=AS_OF - timedelta(days=1))
     detection.detect_anomalies(warehouse, annual, run_id="run_2", detected_at=AS_OF)
     return detection.audit_results(warehouse)
@@ -81,10 +80,10 @@ def anomalies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every hourly temperature together with its jump from the hour before."""
-    changes = hourly_changes(fct_weather_hourly(spark, data_dir))
+    changes = hourly_changes(hourly_temperatures(spark, data_dir))
     _, flagged = anomalies.fit_and_flag(changes, HOURLY_KEY, ["temperature_f", "change_f"])
     return flagged.drop("threshold")
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return growth_features(fct_company_financials(spark, data_dir))
+    return growth_features(annual_figures(spark, data_dir))

@@ -11,8 +11,8 @@ from ledgerwind.frames import no_rows
 from ledgerwind.functions.casts import strict_date
 from ledgerwind.functions.times import DAY, from_epoch, seconds_of
 from ledgerwind.operators import freshness, models, profiles, reports, series
-from ledgerwind.plans.inputs import AS_OF, labelled
-from ledgerwind.plans.models import fct_company_financials, fct_weather_hourly
+from ledgerwind.plans.inputs import AS_OF, annual_figures, hourly_temperatures, labelled
+from ledgerwind.plans.models import fct_company_financials
 from ledgerwind.schemas import RAW_WEATHER
 from ledgerwind.sources.datasets import find_dataset, read_dataset
 
@@ -20,7 +20,7 @@ from ledgerwind.sources.datasets import find_dataset, read_dataset
 def financials_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched company's latest annual revenue and net income."""
     watchlist = read_dataset(spark, data_dir, "watchlist")
-    return reports.latest_financials(fct_company_financials(spark, data_dir), watchlist)
+    return reports.latest_financials(annual_figures(spark, data_dir), watchlist)
 
 
 def ticker_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def ticker_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_with_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every watched company's annual facts with their age, or a row that says there are none."""
     watchlist = read_dataset(spark, data_dir, "watchlist")
-    return freshness.with_freshness(fct_company_financials(spark, data_dir), watchlist, as_of)
+    return freshness.with_freshness(annual_figures(spark, data_dir), watchlist, as_of)
 
 
 def weather_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -47,12 +47,12 @@ def recent_weather(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and the low, high and mean temperature per location and day."""
-    return series.daily_weather(fct_weather_hourly(spark, data_dir))
+    return series.daily_weather(hourly_temperatures(spark, data_dir))
 
 
 def rolling_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour low and high at every hour of every location's history."""
-    return series.rolling_extremes(fct_weather_hourly(spark, data_dir))
+    return series.rolling_extremes(hourly_temperatures(spark, data_dir))
 
 
 def latest_sample(spark: SparkSession, data_dir: str) -> DataFrame:

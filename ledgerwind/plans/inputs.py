@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.frames import union_batches
 from ledgerwind.jobs.producers import FilingInputs
+from ledgerwind.operators import models
 from ledgerwind.operators.messages import delivered_once
 from ledgerwind.schemas import FINANCIALS, WEATHER
 from ledgerwind.session import new_work_folder
@@ -28,6 +29,18 @@ def new_warehouse(spark: SparkSession, data_dir: str, *raw_tables: str) -> Wareh
     return Warehouse(spark, new_work_folder(spark, "warehouse"), **initial)
 
 
+def annual_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual facts, for the queries that need no names or labels."""
+    staged = models.stg_company_financials(read_dataset(spark, data_dir, "raw_financials"))
+    return models.fct_company_financials(models.figures_only(staged))
+
+
+def hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly facts, for the queries that need no place details."""
+    staged = models.stg_weather_hourly(read_dataset(spark, data_dir, "raw_weather"))
+    return models.fct_weather_hourly(models.temperatures_only(staged))
+
+
 def read_messages(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed's recorded messages, each once."""
     return delivered_once(read_dataset(spark, data_dir, MESSAGE_DATASETS[feed]))

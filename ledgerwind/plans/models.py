@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.operators import growth, history, models
+from ledgerwind.plans.inputs import annual_figures
 from ledgerwind.sources.datasets import read_dataset
 
 
@@ -35,22 +36,22 @@ def fct_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and net income side by side, per company and fiscal year."""
-    return growth.pivot_metrics(fct_company_financials(spark, data_dir))
+    return growth.pivot_metrics(annual_figures(spark, data_dir))
 
 
 def yoy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's year-over-year growth in revenue and net income, from its latest filings."""
-    return growth.yoy_features(fct_company_financials(spark, data_dir))
+    return growth.yoy_features(annual_figures(spark, data_dir))
 
 
 def metric_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth from period to period for every metric of every company."""
-    return growth.metric_growth(fct_company_financials(spark, data_dir))
+    return growth.metric_growth(annual_figures(spark, data_dir))
 
 
 def fiscal_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skipped fiscal years that make a growth figure span more than one year."""
-    return growth.fiscal_year_gaps(fct_company_financials(spark, data_dir))
+    return growth.fiscal_year_gaps(annual_figures(spark, data_dir))
 
 
 def growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

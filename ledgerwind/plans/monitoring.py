@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.jobs import monitor
 from ledgerwind.operators import alerts, freshness, tasks
+from ledgerwind.operators.models import full_year
+from ledgerwind.plans import models
 from ledgerwind.plans.inputs import AS_OF, HISTORY_START, new_warehouse
-from ledgerwind.plans.models import fct_company_financials, fct_weather_hourly
 from ledgerwind.sources.datasets import read_dataset
 
 MONITOR_INTERVAL = timedelta(minutes=30)
@@ -18,8 +19,8 @@ MONITOR_INTERVAL = timedelta(minutes=30)
 def staleness_monitor_job(spark: SparkSession, data_dir: str, start: datetime = AS_OF, runs: int = 9) -> DataFrame:
     """Store both marts, run the freshness monitor over them every half hour, and return its log."""
     warehouse = new_warehouse(spark, data_dir)
-    warehouse.annual_facts.replace(fct_company_financials(spark, data_dir))
-    warehouse.hourly_weather.replace(fct_weather_hourly(spark, data_dir))
+    warehouse.annual_facts.replace(models.fct_company_financials(spark, data_dir))
+    warehouse.hourly_weather.replace(models.fct_weather_hourly(spark, data_dir))
     for run in range(runs):
         monitor.check_freshness(warehouse, start + run * MONITOR_INTERVAL)
     checks = monitor.freshness_log(warehouse).read()
@@ -28,10 +29,11 @@ def staleness_monitor_job(spark: SparkSession, data_dir: str, start: datetime =
 
 def series_staleness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each watched company's and each location's data is fresh, stale or missing."""
+    # The marts keep each key's latest row, so the newest time is found without deduplicating.
     return freshness.series_staleness(
-        fct_company_financials(spark, data_dir),
+        full_year(models.stg_company_financials(spark, data_dir)),
         read_dataset(spark, data_dir, "watchlist"),
-        fct_weather_hourly(spark, data_dir),
+        models.stg_weather_hourly(spark, data_dir),
         read_dataset(spark, data_dir, "locations"),
         as_of,
     )

@@ -12,9 +12,9 @@ from ledgerwind.jobs import refresh
 from ledgerwind.jobs.outcome import VerificationFailed
 from ledgerwind.jobs.validation import validate_raw_tables
 from ledgerwind.operators import checks, profiles, series
-from ledgerwind.operators.models import ANNUAL_KEY, HOURLY_KEY, dim_company, full_year
+from ledgerwind.operators.models import ANNUAL_KEY, dim_company, full_year
 from ledgerwind.plans import models
-from ledgerwind.plans.inputs import AS_OF, HISTORY_START, labelled, new_warehouse
+from ledgerwind.plans.inputs import AS_OF, HISTORY_START, annual_figures, hourly_temperatures, labelled, new_warehouse
 from ledgerwind.sources.datasets import find_dataset, read_dataset
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "fct_company_financials": annual,
         "dim_company": dim_company(annual),
         "stg_weather_hourly": models.stg_weather_hourly(spark, data_dir),
-        "fct_weather_hourly": models.fct_weather_hourly(spark, data_dir).select(*HOURLY_KEY, "temperature_f"),
+        "fct_weather_hourly": hourly_temperatures(spark, data_dir),
     }
     watchlist = read_dataset(spark, data_dir, "watchlist")
     return checks.run_checks(built, checks.financial_checks(watchlist) | checks.weather_checks())
@@ -74,7 +74,7 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual facts that are negative although their metric never should be."""
-    return checks.check_non_negative(models.fct_company_financials(spark, data_dir))
+    return checks.check_non_negative(annual_figures(spark, data_dir))
 
 
 def check_plausibility(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

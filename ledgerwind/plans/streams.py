@@ -13,19 +13,21 @@ from ledgerwind.operators.anomalies import fit_and_flag
 from ledgerwind.operators.growth import FEATURE_KEY, GROWTH_FEATURES, growth_features, yoy_features
 from ledgerwind.operators.messages import partition_progress
 from ledgerwind.plans.ingest import RUN_ID
-from ledgerwind.plans.inputs import MESSAGE_DATASETS, filing_inputs, labelled, new_warehouse
-from ledgerwind.plans.models import fct_company_financials, fct_weather_hourly
+from ledgerwind.plans.inputs import MESSAGE_DATASETS, annual_figures, filing_inputs, labelled, new_warehouse
+from ledgerwind.plans.models import fct_weather_hourly
 from ledgerwind.schemas import FORECAST_HEADERS, MESSAGE
 from ledgerwind.session import new_work_folder
 from ledgerwind.sources.datasets import read_dataset, read_responses, stream_dataset
 from ledgerwind.sources.topics import FileTopic
 from ledgerwind.streaming import alerts, filings, forecasts, health, landing, scoring
 
+_BYTES_PER_CORE_AND_BATCH = 1024**3
+
 
 def financials_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the filings topic under the daily gate, and return the annual table it leaves."""
     warehouse, watchlist = new_warehouse(spark, data_dir), read_dataset(spark, data_dir, "watchlist")
-    filings.consume_filings(warehouse, stream_dataset(spark, data_dir, "financial_messages"), watchlist)
+    filings.consume_filings(warehouse, _in_portions(spark, data_dir, "financial_messages"), watchlist)
     return warehouse.annual_facts.read()
 
 
@@ -70,7 +72,7 @@ def drain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the raw filings table equal to the newest snapshot on the topic, and return it."""
     warehouse = new_warehouse(spark, data_dir)
-    filings.stream_replace(warehouse, stream_dataset(spark, data_dir, "financial_messages"))
+    filings.stream_replace(warehouse, _in_portions(spark, data_dir, "financial_messages"))
     return warehouse.raw_financials.read().withColumn("value", F.col("value").cast("double"))
 
 
@@ -85,7 +87,7 @@ def stream_upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each hour's latest import from the topic into the stored hourly table, and return that."""
     warehouse = new_warehouse(spark, data_dir)
     warehouse.hourly_weather.replace(fct_weather_hourly(spark, data_dir))
-    forecasts.stream_upsert(warehouse, stream_dataset(spark, data_dir, "weather_messages"))
+    forecasts.stream_upsert(warehouse, _in_portions(spark, data_dir, "weather_messages"))
     return warehouse.hourly_weather.read()
 
 
@@ -107,13 +109,18 @@ def stream_staleness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_task_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the status stream's events per job and hour, and return the stored counts."""
     warehouse = new_warehouse(spark, data_dir)
-    health.stream_task_health(warehouse, stream_dataset(spark, data_dir, "task_events"))
+    health.stream_task_health(warehouse, _in_portions(spark, data_dir, "task_events"))
     return health.task_health_table(warehouse).read()
 
 
 def stream_score_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model on the stored filings, score each snapshot on the topic with it, and return the scores."""
-    warehouse, features = new_warehouse(spark, data_dir), growth_features(fct_company_financials(spark, data_dir))
+    warehouse, features = new_warehouse(spark, data_dir), growth_features(annual_figures(spark, data_dir))
     persist_model(warehouse, "growth", *fit_and_flag(features, FEATURE_KEY, GROWTH_FEATURES))
-    scoring.stream_score_growth(warehouse, stream_dataset(spark, data_dir, "financial_messages"), "growth")
+    scoring.stream_score_growth(warehouse, _in_portions(spark, data_dir, "financial_messages"), "growth")
     return scoring.growth_scores(warehouse).read().drop("sent_at")
+
+
+def _in_portions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream in bounded micro-batches, for the consumers to which the order of arrival does not matter."""
+    return stream_dataset(spark, data_dir, name, _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)

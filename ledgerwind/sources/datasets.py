@@ -69,12 +69,14 @@ def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return responses
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a dataset as files are added to it.
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None) -> DataFrame:
+    """Stream a dataset as files are added to it, in micro-batches of about ``max_bytes`` at most.
 
-    Its files are in no particular order, so each trigger takes all new ones as one micro-batch, which
-    the consumers put in order themselves.
+    Files that are present together are in no particular order. A consumer that depends on the order
+    of arrival must take them without a limit, as one micro-batch, which it puts in order itself.
     """
-    stored = spark.read.parquet(files.literal(dataset_path(data_dir, name))).schema
+    reader = spark.readStream.schema(spark.read.parquet(files.literal(dataset_path(data_dir, name))).schema)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # As a glob, the path may be a single file as well as a folder.
-    return _zone_less(spark.readStream.schema(stored).parquet(dataset_path(files.literal(data_dir), f"{{{name}}}")))
+    return _zone_less(reader.parquet(dataset_path(files.literal(data_dir), f"{{{name}}}")))

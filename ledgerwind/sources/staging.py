@@ -1,4 +1,4 @@
-"""Filing documents staged as JSON lines, in one folder per run."""
+"""Filing documents staged as compressed JSON lines, in one folder per run."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ class _RunFolders(Table):
         super().__init__(spark, path, schema(value=TEXT, run_folder=TEXT), lambda: F.col("run_folder"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select("value", PARTITION).write.format("text")
+        return rows.select("value", PARTITION).write.format("text").option("compression", "gzip")
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.text(list(paths), recursiveFileLookup=True)

@@ -76,7 +76,8 @@ def consume_forecasts(warehouse: Warehouse, stream: DataFrame) -> DataFrame:
 def stream_upsert(warehouse: Warehouse, stream: DataFrame) -> None:
     """Drain the topic straight into the hourly mart, in which each hour's latest import wins.
 
-    Only the weeks that a micro-batch touches are read and rewritten.
+    Only the weeks that a micro-batch touches are read and rewritten. This bypasses the raw table, so
+    use it instead of ``consume_forecasts``, whose refresh would undo it.
     """
     mart = warehouse.hourly_weather
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerwind.jobs.detection import GROWTH_ROW, MODEL_OUTPUT, load_model
 from ledgerwind.operators.growth import growth_features
 from ledgerwind.operators.messages import ARRIVAL_ORDER, decode_filings
-from ledgerwind.operators.models import fct_company_financials, stg_company_financials
+from ledgerwind.operators.models import fct_company_financials, figures_only, stg_company_financials
 from ledgerwind.schemas import MESSAGE_POSITION, TIMESTAMP, schema
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import ANALYTICS, Warehouse, by_week
@@ -29,7 +29,7 @@ def stream_score_growth(warehouse: Warehouse, stream: DataFrame, model_name: str
     model, scores = load_model(warehouse, model_name), growth_scores(warehouse)
 
     def score(batch: DataFrame, token: str) -> None:
-        staged = stg_company_financials(decode_filings(unseen_messages(batch, scores), ARRIVAL_ORDER))
+        staged = figures_only(stg_company_financials(decode_filings(unseen_messages(batch, scores), ARRIVAL_ORDER)))
         features = growth_features(fct_company_financials(staged, within=ARRIVAL_ORDER), within=ARRIVAL_ORDER)
         scores.append(model.apply(features), token)
 

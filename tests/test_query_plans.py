@@ -34,8 +34,19 @@ def test_filters_reach_the_scan(spark, small_dir, query, condition):
     assert any(condition in line for line in plan_of(query(spark, small_dir)).splitlines() if "PushedFilters" in line)
 
 
-def test_the_request_audit_reads_no_bodies(spark, small_dir):
-    assert "body" not in plan_of(ingest.request_rate_audit(spark, small_dir))
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [(ingest.request_rate_audit, "body"), (models.yoy_features, "entity_name"), (dashboards.daily_weather, "latitude")],
+)
+def test_unneeded_columns_are_not_read(spark, small_dir, query, column):
+    assert column not in plan_of(query(spark, small_dir))
+
+
+@pytest.mark.parametrize("query", [dashboards.recent_weather, monitoring.task_outages])
+def test_both_sides_of_a_self_join_share_one_scan(spark, small_dir, query):
+    rows = query(spark, small_dir)
+    rows.collect()
+    assert "ReusedExchange" in steps(rows)
 
 
 @pytest.mark.parametrize(
@@ -52,6 +63,10 @@ def test_json_is_parsed_without_python(spark, small_dir, query):
     assert not [step for step in steps(query(spark, small_dir)) if re.search("Python|Pandas|Arrow", step)]
 
 
+def test_the_weather_summary_scans_once(spark, small_dir):
+    assert steps(dashboards.weather_dashboard(spark, small_dir)).count("Scan") == 1
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -20,7 +20,7 @@ from ledgerwind.plans.inputs import AS_OF, HISTORY_START, filing_inputs, new_war
 from ledgerwind.schemas import FINANCIALS, FORECAST_HEADERS, WEATHER
 from ledgerwind.sources.datasets import read_dataset, stream_dataset
 from ledgerwind.sources.topics import FileTopic
-from ledgerwind.streaming import alerts, filings, forecasts, health, scoring
+from ledgerwind.streaming import alerts, filings, forecasts, health, landing, scoring
 from tests.odd_tables import NOT_BATCHES
 from tests.support import assert_matches_sql, bag, run_with_stops
 
@@ -112,6 +112,14 @@ def test_task_health(warehouse, odd_dir, deliver):
     assert_matches_sql(health.task_health_table(warehouse).read(), streams_sql.STREAM_TASK_HEALTH, odd_dir)
 
 
+def test_filings_may_arrive_in_any_order_of_small_batches(spark, warehouse, odd_dir, tmp_path):
+    recorded = read_dataset(spark, odd_dir, "financial_messages")
+    recorded.repartition(3).write.parquet(f"{tmp_path}/scattered.parquet")
+    filings.stream_replace(warehouse, stream_dataset(spark, str(tmp_path), "scattered", max_bytes=1), gated=True)
+    assert landing.landing_table(warehouse, FINANCIALS).version() == 3
+    assert_matches_sql(filings.batch_ledger(warehouse).read(), topics_sql.FINANCIALS_DAILY_GATE, odd_dir)
+
+
 def test_growth_scoring(spark, warehouse, odd_dir, deliver):
     run = detection.detect_anomalies(warehouse, models.fct_company_financials(spark, odd_dir))
     deliver("financial_messages", lambda stream: scoring.stream_score_growth(warehouse, stream, run.run_id))

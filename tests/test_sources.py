@@ -1,5 +1,6 @@
 """Tables, topics, staged documents, backends and the shared folder."""
 
+import gzip
 import json
 import uuid
 from math import inf, nan
@@ -131,8 +132,10 @@ def test_staging_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert contents(
         staging.read_staged(spark, str(tmp_path)).select("run_folder", "response_id")
     ) == [("../b", 3), ("a_1_0", 4)]
-    (line,) = (line for file in tmp_path.glob("*/*b/part-*") for line in file.read_text().splitlines())
-    assert json.loads(line)["document"]["cik"] == 1 and "1.10" in line
+    (line,) = (
+        line for file in tmp_path.glob("*/*b/part-*") for line in gzip.decompress(file.read_bytes()).splitlines()
+    )
+    assert json.loads(line)["document"]["cik"] == 1 and b"1.10" in line
 
 
 @pytest.fixture(params=["parquet", "jdbc"])
