@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwind.frames import attach
+from ledgerwind.frames import attach, pin
 from ledgerwind.functions.times import HOUR, epoch_seconds, floor_div
 from ledgerwind.operators.cooldown import COOLDOWN_MINUTES, RECOVERED, SENT, SUPPRESSED, cooldown, throttle
 from ledgerwind.operators.freshness import FRESH, NO_DATA, judge_probes
@@ -110,7 +110,7 @@ def judge_arrivals(events: DataFrame, state: DataFrame, log: EventLog, minutes:
     open_alerts = state.where(F.col("open_alert_at").isNotNull()).select(
         *log.keys, F.col("open_alert_at").alias(log.time), "status", F.lit(False).alias("_late")
     )
-    replayed = arrivals.unionByName(open_alerts, allowMissingColumns=True)
+    replayed = pin(arrivals.unionByName(open_alerts, allowMissingColumns=True))
     judged = cooldown(replayed, [*log.keys, "_late"], [log.time, log.sequence], log.trouble(), minutes)
     action = F.when(F.col("_late"), LATE).otherwise(F.col("action")).alias("action")
     return judged.where(sequence.isNotNull()).select(*events.columns, action)

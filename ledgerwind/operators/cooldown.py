@@ -5,15 +5,17 @@ A healthy event recovers an open alert. Each decision depends on the last *sent*
 window function can express, so a key's events have to be replayed in order. Few of them matter:
 
 1. The cooldown period is cut into lanes, like the minutes on a clock face, and a cell is one lane of
-   one period. A cooldown ends in the lane where it began, one period later. So each lane, on its own,
-   can find its *pivotal* events: a cell's first event, its last healthy event and the one after that,
-   and the first trouble after each cooldown that a pivotal event of the previous period may have begun.
-2. Only pivotal events are replayed per key. Their number depends on the lanes and the time covered,
-   not on how busy the key is. Any other event is decided by the event just before it in its cell.
+   one period. A cell's *anchors* are its first event, its last healthy event and the one after that.
+2. A cooldown ends in the lane where it began, one period later. So each lane, on its own, can find its
+   *pivotal* events: the anchors, and the first trouble after each cooldown that a pivotal event of the
+   previous period may have begun.
+3. Only pivotal events are replayed per key. Their number is bounded by the lanes and the time covered,
+   however busy the key is. Any other event is decided by the event just before it in its cell.
 """
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -26,7 +28,7 @@ from pyspark.sql.types import DataType
 
 from ledgerwind.functions.times import MICROS, MINUTE, epoch_micros, floor_div
 from ledgerwind.schemas import BOOLEAN, LONG, schema
-from ledgerwind.session import parallelism, ship_with_tasks
+from ledgerwind.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -34,6 +36,8 @@ COOLDOWN_MINUTES = 60
 SENT = "sent"
 SUPPRESSED = "suppressed"
 RECOVERED = "recovered"
+# Roughly how many events of a crowded cell turn out to be pivotal.
+_PIVOTS_PER_CELL = 6
 
 
 def alert_action(trouble: Column, alert_age_micros: Column, minutes: int) -> Column:
@@ -53,7 +57,7 @@ def cooldown(
     """Add each event's ``action``: 'sent', 'suppressed', 'recovered' or null.
 
     ``order`` starts with the event time and must identify an event within its key. ``lanes`` is how
-    many tasks can share one key; it changes no result.
+    many tasks share one key. It changes no result, and without it ``events`` is read twice to choose it.
     """
     return _replay(events, keys, order, trouble, minutes, lanes).select(*events.columns, "action")
 
@@ -80,58 +84,85 @@ def _cell(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "_lane", "_period")
 
 
+def _balanced_lanes(timed: DataFrame, keys: Sequence[str]) -> int:
+    """More lanes are each shorter but leave more pivotal events. This evens the two out for the busiest key."""
+    busiest = timed.groupBy(*keys, "_period").count().agg(F.max("count")).first()[0] or 1
+    return math.ceil(math.sqrt(busiest / _PIVOTS_PER_CELL))
+
+
 def _replay(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], trouble: Column, minutes: int, lanes: int | None
 ) -> DataFrame:
     if minutes <= 0:
         raise ValueError("The cooldown must be at least one minute.")
-    span = minutes * MINUTE * MICROS
-    at, place, in_trouble = F.col("_at"), F.col("_place"), F.col("_trouble")
-    lane = floor_div(F.pmod(at, F.lit(span)) * (lanes or parallelism(events.sparkSession)), span)
+    span, at = minutes * MINUTE * MICROS, F.col("_at")
+    timed = events.withColumn("_at", epoch_micros(F.col(order[0]))).withColumn("_period", floor_div(at, span))
+    lane = floor_div(F.pmod(at, F.lit(span)) * (lanes or _balanced_lanes(timed, keys)), span)
+
+    anchored = _mark_anchors(timed.withColumns({"_lane": lane, "_trouble": trouble}), keys, order)
+    tracked = _track_alerts(_mark_pivots(anchored, keys, order, span), keys, order, span)
+    needs_replay = F.col("_follows_trouble").isNull() | (F.col("_pivotal") & F.col("_trouble"))
+    alert_age = F.when(needs_replay, at - F.col("_alert_at")).when(F.col("_follows_trouble"), 0)
+    return tracked.withColumn("action", alert_action(F.col("_trouble"), alert_age, minutes))
 
+
+def _mark_anchors(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_anchor``, and ``_contender`` for the anchors and the events at which a cooldown could be over."""
+    at, place, trouble = F.col("_at"), F.col("_place"), F.col("_trouble")
     cell = _cell(keys).orderBy(*order)
     whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_healthy = F.max(F.when(in_trouble, 0).otherwise(place)).over(whole_cell)
-    by_lane = (
-        events.withColumns({"_at": epoch_micros(F.col(order[0])), "_trouble": trouble})
-        .withColumns({"_lane": lane, "_period": floor_div(at, span)})
-        .repartition(*keys, "_lane")
-        .withColumns({"_place": F.row_number().over(cell), "_follows_trouble": F.lag(in_trouble).over(cell)})
+    last_healthy = F.max(F.when(trouble, 0).otherwise(place)).over(whole_cell)
+    neighbourhood = {
+        "_place": F.row_number().over(cell),
+        "_follows_trouble": F.lag(trouble).over(cell),
+        "_contender": F.bool_and(trouble).over(cell) & (at > F.lag(at).over(cell)),
+    }
+    return (
+        events.withColumns(neighbourhood)
         .withColumn("_anchor", (place == 1) | place.between(last_healthy, last_healthy + 1))
-        .sortWithinPartitions(*keys, "_lane", "_period", *order)
+        .withColumn("_contender", F.col("_anchor") | F.col("_contender"))
     )
-    marked = _scan(by_lane, partial(_pivot_finder, span), ["_place", "_at", "_trouble", "_anchor"], "_pivotal", BOOLEAN)
 
-    # Pivotal events meet in one task per key; the others stay spread over their lanes.
-    by_key = (
-        marked.withColumn("_route", F.when(F.col("_pivotal"), -1).otherwise(F.col("_lane")))
+
+def _own_cell_unless(flag: str) -> Column:
+    """A shuffle key that brings the flagged events together and leaves the others spread over their cells."""
+    return F.when(~F.col(flag), F.xxhash64("_lane", "_period"))
+
+
+def _mark_pivots(events: DataFrame, keys: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
+    by_lane = events.repartition(*keys, "_lane", _own_cell_unless("_contender"))
+    in_order = by_lane.sortWithinPartitions(*keys, "_lane", *order)
+    inputs = ["_contender", "_anchor", "_place", "_at", "_trouble"]
+    return _scan(in_order, partial(_pivot_finder, span), inputs, "_pivotal", BOOLEAN)
+
+
+def _track_alerts(events: DataFrame, keys: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
+    in_order = (
+        events.withColumn("_route", _own_cell_unless("_pivotal"))
         .withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_route").orderBy(*order)))
         .sortWithinPartitions(*keys, "_route", *order)
     )
-    tracked = _scan(by_key, partial(_alert_tracker, span), ["_place", "_at", "_trouble"], "_alert_at", LONG)
-    needs_replay = F.col("_follows_trouble").isNull() | (F.col("_pivotal") & in_trouble)
-    alert_age = F.when(needs_replay, at - F.col("_alert_at")).when(F.col("_follows_trouble"), 0)
-    return tracked.withColumn("action", alert_action(in_trouble, alert_age, minutes))
+    return _scan(in_order, partial(_alert_tracker, span), ["_place", "_at", "_trouble"], "_alert_at", LONG)
 
 
-def _pivot_finder(span: int) -> Callable[[int, int, bool, bool], bool]:
+def _pivot_finder(span: int) -> Callable[[bool, bool, int, int, bool], bool]:
     """A step function over one lane's events that tells whether each is pivotal."""
     ending_here: deque[int] = deque()
     ending_next: deque[int] = deque()
 
-    def step(place: int, at: int, trouble: bool, anchor: bool) -> bool:
+    def step(contender: bool, anchor: bool, place: int, at: int, trouble: bool) -> bool:
         nonlocal ending_here, ending_next
+        if not contender:
+            return False
         if place == 1:
             ending_here, ending_next = ending_next, deque()
-        if not trouble:
-            ending_here.clear()
-            ending_next.clear()
-            return anchor
         pivotal = anchor
         while ending_here and ending_here[0] <= at:
             ending_here.popleft()
             pivotal = True
-        if pivotal:
+        if not trouble:
+            ending_next.clear()
+        elif pivotal:
             ending_next.append(at + span)
         return pivotal
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BINS_PER_UNIT = 2**16
+_BINS_PER_UNIT = 2**13
 
 
 def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

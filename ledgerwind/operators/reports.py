@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind.frames import attach
 from ledgerwind.functions.text import BILLION, billions_text, percent_text, shown
 from ledgerwind.functions.times import DAY, epoch_seconds, floor_div, moment
 from ledgerwind.operators.directory import watched_tickers
@@ -23,7 +24,7 @@ def ticker_financials(
 ) -> DataFrame:
     """The annual facts of the watched tickers for exactly ``metrics``."""
     chosen = annual.where(F.col("metric").isin(*metrics.values()))
-    watched = chosen.join(watched_tickers(watchlist), "ticker", "left_semi")
+    watched = attach(chosen, watched_tickers(watchlist), ["ticker"], "left_semi")
     return watched.select("ticker", "metric", "label", "period_end", "fiscal_year", "value")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +54,23 @@ def task_outages(events: DataFrame) -> DataFrame:
     )
 
 
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch. A stream's deduplication has no map side of its own."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def task_health(events: DataFrame) -> DataFrame:
     """Events per job and clock hour, by status. It works on a table and on a stream alike."""
-    distinct = events.select("event_id", "job_id", "ts", "status").dropDuplicates(["event_id"])
+    events = events.select("event_id", "job_id", "ts", "status")
     return (
-        distinct.fillna(UNKNOWN, ["job_id"])
+        (_without_nearby_repeats(events) if events.isStreaming else events)
+        .dropDuplicates(["event_id"])
+        .fillna(UNKNOWN, ["job_id"])
         .groupBy("job_id", hour_start(F.col("ts")).alias("hour_start"))
         .agg(
             F.count("*").alias("events"),

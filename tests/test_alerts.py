@@ -32,7 +32,7 @@ def random_events(seed, success_share):
     """A key so busy that every cell is crowded, one on a coarse grid with many ties, and sparse ones."""
     dice = random.Random(seed)
     seconds = {"busy": lambda: dice.uniform(0, 86400), "grid": lambda: dice.randrange(0, 86400, 600)}
-    jobs = ["busy"] * 4000 + ["grid"] * 500 + [f"sparse {dice.randrange(12)}" for _ in range(400)]
+    jobs = ["busy"] * 4000 + ["grid"] * 900 + [f"sparse {dice.randrange(12)}" for _ in range(400)]
     return [
         (
             i,
