@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwind.functions.times import utc_now
-from ledgerwind.jobs import detection, fetching, flows, loads, monitor, producers, refresh, validation
+from ledgerwind.jobs import detection, fetching, flows, loads, monitor, producers, refresh, validation, views
 from ledgerwind.jobs.outcome import VerificationFailed, require_all
 from ledgerwind.operators.anomalies import DEFAULT_SETTINGS
 from ledgerwind.operators.directory import resolve_cik, ticker_directory
@@ -38,6 +38,7 @@ def _utc_time(text: str) -> datetime:
 
 _OPTIONS = {
     "name": {"help": "the query to run", "choices": sorted(all_queries()), "metavar": "NAME"},
+    "statement": {"help": "a Spark SQL query over views such as marts_fct_company_financials"},
     "--output": {"help": "a new folder to write the rows to as Parquet, instead of showing the first ones"},
     "--data": {"required": True, "help": "the folder of input datasets"},
     "--warehouse": {"required": True, "help": "the folder of the warehouse"},
@@ -81,6 +82,12 @@ class _Run:
             return KafkaTopic(self.spark, self.options.kafka, self.options.topic, headers, self.options.partitions)
         return FileTopic(self.spark, self.options.topic, headers)
 
+    def output(self, rows: DataFrame) -> None:
+        if self.options.output:
+            rows.write.parquet(self.options.output)
+        else:
+            rows.show()
+
     def filing_inputs(self) -> producers.FilingInputs:
         if not self.options.user_agent:
             return filing_inputs(self.spark, self.options.data)
@@ -97,11 +104,18 @@ class _Run:
         return fetching.fetch_forecasts(self.warehouse(), client, self.dataset("locations"), self.options.run_id)
 
 
-_COMMANDS: list[tuple[Callable[[_Run], None], tuple[str, ...]]] = []
+_Command = Callable[[_Run], None]
+_COMMANDS: dict[_Command, tuple[str, ...]] = {}
+
+
+def _command(*options: str) -> Callable[[_Command], _Command]:
+    """Register a function as the command of its name, with its docstring as the help."""
 
+    def register(function: _Command) -> _Command:
+        _COMMANDS[function] = options
+        return function
 
-def _command(*options: str) -> Callable[[Callable[[_Run], None]], None]:
-    return lambda function: _COMMANDS.append((function, options))
+    return register
 
 
 def _show_models(report: DataFrame) -> None:
@@ -111,11 +125,14 @@ def _show_models(report: DataFrame) -> None:
 @_command("name", "--data", "--output")
 def _query(run: _Run) -> None:
     """Run a ready-made query over a folder of datasets."""
-    rows = all_queries()[run.options.name](run.spark, run.options.data)
-    if run.options.output:
-        rows.write.parquet(run.options.output)
-    else:
-        rows.show()
+    run.output(all_queries()[run.options.name](run.spark, run.options.data))
+
+
+@_command("statement", *_WAREHOUSE, "--output")
+def _sql(run: _Run) -> None:
+    """Run SQL over the warehouse."""
+    views.publish_views(run.warehouse())
+    run.output(run.spark.sql(run.options.statement))
 
 
 @_command(*_PRODUCER)
@@ -164,14 +181,14 @@ def _backfill_weather(run: _Run) -> None:
 
 @_command("--data", *_WAREHOUSE)
 def _refresh_financials(run: _Run) -> None:
-    """Build and test the financial models, and detect anomalies if they pass."""
-    _show_models(refresh.refresh_financials(run.warehouse(), run.dataset("watchlist")))
+    """Rebuild and test the financial models, and detect anomalies if they pass."""
+    _show_models(refresh.refresh_financials(run.warehouse(), run.dataset("watchlist"), force=True))
 
 
 @_command(*_WAREHOUSE)
 def _refresh_weather(run: _Run) -> None:
-    """Build and test the weather models."""
-    _show_models(refresh.refresh_weather(run.warehouse()))
+    """Rebuild and test the weather models."""
+    _show_models(refresh.refresh_weather(run.warehouse(), force=True))
 
 
 @_command(*_WAREHOUSE, "--contamination", "--n-estimators")
@@ -224,7 +241,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the exit status."""
     parser = argparse.ArgumentParser(prog="ledgerwind", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function, options in _COMMANDS:
+    for function, options in _COMMANDS.items():
         command = commands.add_parser(function.__name__.strip("_").replace("_", "-"), help=function.__doc__)
         command.set_defaults(function=function)
         for option in options:

@@ -1,12 +1,14 @@
 """After a load, build a feed's models in their layers and test them.
 
 Every step is tied to the version of the raw table it was made from. A refresh therefore does nothing
-unless rows were written since the last one, and a stopped refresh goes on where it left off.
+unless rows were written since the last one, and a stopped refresh goes on where it left off. With
+``force`` it replaces the models and tests them regardless, as is needed when the watchlist has changed.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -45,10 +47,10 @@ def check_results(warehouse: Warehouse) -> Table:
 
 
 def refresh_financials(
-    warehouse: Warehouse, watchlist: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
+    warehouse: Warehouse, watchlist: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, force: bool = False
 ) -> DataFrame:
     """Build and test the three financial models, and detect anomalies if all tests pass. One row per model."""
-    build, raw = _build_name(FINANCIALS, warehouse.raw_financials.version()), warehouse.raw_financials.read()
+    build, raw = _build_name(FINANCIALS, warehouse.raw_financials.version(), force), warehouse.raw_financials.read()
     if raw.isEmpty():
         return no_rows(warehouse.spark, schema(_REPORT, detection=TEXT))
     warehouse.create_layers(STAGING, MARTS)
@@ -68,7 +70,7 @@ def refresh_financials(
     return _report(built, results).withColumn("detection", F.lit("ran" if passed else "skipped"))
 
 
-def refresh_weather(warehouse: Warehouse) -> DataFrame:
+def refresh_weather(warehouse: Warehouse, force: bool = False) -> DataFrame:
     """Build and test the two weather models. One row per model.
 
     If the raw table has only grown since the last build, just the weeks it grew in are built again.
@@ -78,9 +80,9 @@ def refresh_weather(warehouse: Warehouse) -> DataFrame:
     if raw.read().isEmpty():
         return no_rows(warehouse.spark, _REPORT)
     warehouse.create_layers(STAGING, MARTS)
-    build, staged = _build_name(WEATHER, version), models.stg_weather_hourly(raw.read())
+    build, staged = _build_name(WEATHER, version, force), models.stg_weather_hourly(raw.read())
     last_built = next((past for past in range(version, -1, -1) if mart.has(_build_name(WEATHER, past))), None)
-    if last_built is None or not raw.only_grew_since(last_built):
+    if force or last_built is None or not raw.only_grew_since(last_built):
         mart.replace(models.fct_weather_hourly(staged), build)
     else:
         grown_weeks = models.stg_weather_hourly(raw.read(near=raw.written_since(last_built)))
@@ -92,8 +94,8 @@ def refresh_weather(warehouse: Warehouse) -> DataFrame:
     return _report(built, _test(warehouse, built, weather_checks(), build))
 
 
-def _build_name(feed: str, raw_version: int) -> str:
-    return f"{feed}-{raw_version}"
+def _build_name(feed: str, raw_version: int, unique: bool = False) -> str:
+    return f"{feed}-{raw_version}-{uuid.uuid4().hex}" if unique else f"{feed}-{raw_version}"
 
 
 def _publish(warehouse: Warehouse, name: str, layer: str, rows: DataFrame) -> Model:

@@ -60,11 +60,11 @@ def task_message() -> Column:
 def staleness_message(subject: str) -> Column:
     """The text of a sent staleness alert or a recovery about the table named in column ``subject``."""
     sent, newest = F.col("action") == SENT, F.col("newest_at").cast("string")
-    stale = F.format_string("%s is %.1f h old (limit %d h), from %s", subject, "age_hours", "limit_hours", newest)
+    age = F.format_string("%.1f h ago (limit %d h)", "age_hours", "limit_hours")
     return (
         F.when(F.col("action") == RECOVERED, F.format_string("%s is fresh again, with data from %s", subject, newest))
         .when(sent & (F.col("status") == NO_DATA), F.format_string("%s holds no data", subject))
-        .when(sent, stale)
+        .when(sent, F.format_string("%s is stale: its newest data is from %s, %s", subject, newest, age))
     )
 
 

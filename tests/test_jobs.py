@@ -45,6 +45,10 @@ def test_anomalies_are_detected_once_per_load_and_only_if_all_tests_pass(spark,
     assert warehouse.companies.read().count() == 2
     assert bag(detection.results_table(warehouse).read().select("ticker")) == {("AAA",): 3}
 
+    longer_watchlist = watchlist.union(frame(spark, "ticker string", [("BBB",)]))
+    assert bag(refresh.refresh_financials(warehouse, longer_watchlist, force=True).select("detection")) == {("ran",): 3}
+    assert bag(detection.results_table(warehouse).read().select("ticker")) == {("AAA",): 3, ("BBB",): 3}
+
 
 def test_a_weather_refresh_rewrites_only_the_weeks_that_grew(spark, warehouse):
     raw, mart = warehouse.raw_weather, warehouse.hourly_weather
@@ -92,6 +96,8 @@ def test_the_command_line_takes_both_feeds_through_a_warehouse(spark, small_dir,
     summary = json.loads(capsys.readouterr().out)
     assert 0 < summary["n_anomalies"] <= 0.2 * summary["n_total"] + 1
     assert run("audit-anomalies") == 0
+    assert run("sql", "SELECT * FROM analytics_fct_anomalies WHERE is_anomaly", "--output", f"{tmp_path}/flagged") == 0
+    assert spark.read.parquet(f"{tmp_path}/flagged").count() == summary["n_anomalies"]
 
 
 def test_the_command_line_writes_a_query(spark, small_dir, tmp_path):
