@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import literal_rows
+from ledgerwind.functions.times import epoch_micros, moment, utc_now
 from ledgerwind.operators import requests
 from ledgerwind.operators.ordering import number_rows
 from ledgerwind.schemas import LONG, TEXT, schema
@@ -62,9 +63,9 @@ def _fetch_from_filing_provider(table: Table, wanted: DataFrame, client: Client,
 def _fetch_into(
     table: Table, wanted: DataFrame, client: Client, run_id: str, timeout: float, per_second: float | None = None
 ) -> DataFrame:
-    """Fetch once per run. Responses are numbered on from those the table holds."""
+    """Fetch once per run. Ids count on from the time in microseconds, so they rise and never repeat."""
     if table.has(run_id):
         return table.written(run_id)
-    response_id = (F.col("position") + table.read().count()).alias("response_id")
+    response_id = (F.col("position") + epoch_micros(moment(utc_now()))).alias("response_id")
     numbered = number_rows(wanted).select(*wanted.columns, response_id, F.lit(run_id).alias("run_id"))
     return table.append(fetch_documents(numbered, client, timeout, per_second), run_id)

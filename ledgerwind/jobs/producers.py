@@ -18,7 +18,6 @@ from ledgerwind.operators.directory import resolve_cik, ticker_directory, unread
 from ledgerwind.operators.forecasts import forecast_payloads
 from ledgerwind.operators.messages import as_messages, pack_batches, payload_of
 from ledgerwind.schemas import FILING_RECORD, FINANCIALS, FORECAST_HEADERS, INT, LONG, TEXT, WEATHER, schema
-from ledgerwind.session import parallelism
 from ledgerwind.sources.files import scratch_folder
 from ledgerwind.sources.staging import read_staged, stage_documents
 from ledgerwind.sources.tables import Table
@@ -85,16 +84,17 @@ def publish_forecasts(warehouse: Warehouse, topic: Topic, forecast_responses: Da
     """Publish each valid forecast as one message keyed by its run id, and return the number of records.
 
     ``batch`` names this set of responses, so that running the job again publishes nothing twice.
+    A response id must stand for one response over the life of the topic.
     """
     judged = responses.read_forecasts(forecast_responses, responses.FORECAST_OUTLINE)
     hours = F.array_size("document.hourly.time").alias("hours")
     verdicts = pin(judged.select(*_VERDICT_COLUMNS, responses.body_start(), hours))
     quarantine_responses(warehouse, verdicts, WEATHER, batch)
 
-    # Consumers order by time, then by offset, so forecasts of one place and time must keep their order.
-    by_place_and_time = forecast_responses.repartition(parallelism(warehouse.spark), "location_id", "fetched_at")
-    payloads = forecast_payloads(responses.read_forecasts(by_place_and_time.sortWithinPartitions("response_id")))
-    topic.publish(as_messages(payloads, F.col("run_id"), F.col("fetched_at"), FORECAST_HEADERS.names), batch)
+    payloads = forecast_payloads(responses.read_forecasts(forecast_responses))
+    messages = as_messages(payloads, F.col("run_id"), F.col("fetched_at"), FORECAST_HEADERS.names)
+    # Response ids are unique and rise with each request, so as offsets they order the messages without a sort.
+    topic.publish(messages.withColumn("msg_offset", F.col("response_id")), batch)
 
     published = verdicts.where(responses.is_valid()).agg(F.sum("hours")).first()[0] or 0
     log.info("Batch %s published %d forecast records", batch, published)

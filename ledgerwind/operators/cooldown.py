@@ -63,9 +63,11 @@ def cooldown(
 
 
 def throttle(
-    events: DataFrame, keys: Sequence[
-        str
-    ], order: Sequence[str], minutes: int = COOLDOWN_MINUTES, lanes: int | None = None
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    minutes: int = COOLDOWN_MINUTES,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Of events that are all trouble, those that are sent, each with the number it ``suppressed``."""
     is_sent = F.col("action") == SENT

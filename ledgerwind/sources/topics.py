@@ -45,10 +45,18 @@ class FileTopic:
         self.spark, self.path, self.schema = spark, path, schema(MESSAGE, headers)
 
     def publish(self, messages: DataFrame, token: str) -> None:
-        """Send ``messages`` once per ``token``. Each task writes its own partition, in the order it has them."""
-        base = self._next_number() * _OFFSETS_PER_BATCH
-        offset = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_BATCH - 1) + base
-        self.replay(messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": offset}), token)
+        """Send ``messages`` once per ``token``.
+
+        Messages that bring a ``msg_offset``, unique on the topic, form one partition in that order.
+        Otherwise each task numbers its own partition.
+        """
+        if "msg_offset" in messages.columns:
+            position = {"msg_partition": F.lit(0)}
+        else:
+            serial = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_BATCH - 1)
+            offset = serial + self._next_number() * _OFFSETS_PER_BATCH
+            position = {"msg_partition": F.spark_partition_id(), "msg_offset": offset}
+        self.replay(messages.withColumns(position), token)
 
     def replay(self, recorded: DataFrame, token: str) -> None:
         """Send recorded messages under the partitions and offsets they already have."""
@@ -79,7 +87,7 @@ class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, whose settings are passed as ``options``.
 
     All messages of a run share one key, so they are spread over ``partitions`` by their first header
-    instead, which keeps each location's forecasts in order, or by content if there is no header.
+    instead, which keeps each location's forecasts together, or by content if there is no header.
     Kafka may take a retried batch twice; the marts keep one row per key whatever arrives.
     """
 
@@ -96,7 +104,7 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, token: str) -> None:
-        """Send ``messages``. Kafka stamps them with their time of arrival."""
+        """Send ``messages``. Kafka gives them their offsets, and stamps them with their time of arrival."""
         records = to_kafka(messages, self.headers, self.partitions)
         records.write.format("kafka").options(**self.options, topic=self.name).save()
 

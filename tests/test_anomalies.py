@@ -13,7 +13,7 @@ from ledgerwind.jobs import detection
 from ledgerwind.jobs.outcome import VerificationFailed
 from ledgerwind.operators import anomalies, forest, reports
 from ledgerwind.operators.forest import ForestSettings
-from ledgerwind.operators.growth import GROWTH_FEATURES
+from ledgerwind.operators.growth import FEATURE_KEY, GROWTH_FEATURES
 from ledgerwind.plans import anomalies as queries
 from ledgerwind.plans import anomalies_sql, models, streams, streams_sql
 from tests.support import assert_matches_sql, bag, frame
@@ -54,9 +54,8 @@ def textbook_scores(points):
         column = dice.choice(varying)
         cut, found = dice.uniform(sample[:, column].min(), sample[:, column].max()), np.zeros(len(rows))
         for side in (np.less_equal, np.greater):
-            found[side(rows[:, column], cut)] = depths(
-                sample[side(sample[:, column], cut)], rows[side(rows[:, column], cut)], depth + 1
-            )
+            here = side(rows[:, column], cut)
+            found[here] = depths(sample[side(sample[:, column], cut)], rows[here], depth + 1)
         return found
 
     mean = np.mean([depths(points[dice.sample(range(len(points)), size)], points, 0) for _ in range(100)], axis=0)
@@ -72,9 +71,8 @@ def assert_sound(scored: pd.DataFrame, features):
     if len(scored) > 1:
         assert np.abs(scores - textbook_scores(points.to_numpy())).mean() < 0.04
     if len(scored) >= 200:
-        assert not scored["is_anomaly"][
-            ((points >= points.quantile(0.25)) & (points <= points.quantile(0.75))).all(axis=1)
-        ].any()
+        central = ((points >= points.quantile(0.25)) & (points <= points.quantile(0.75))).all(axis=1)
+        assert not scored["is_anomaly"][central].any()
         assert scores[((points - points.median()) ** 2).sum(axis=1).idxmax()] <= scores.quantile(0.1)
 
 
@@ -121,9 +119,8 @@ def test_extreme_and_adjacent_values_still_split(spark):
 
 
 def test_a_group_scores_as_it_would_alone_however_it_is_sharded(spark):
-    rows, settings = frame(spark, POINT, cloud(500)).withColumn(
-        "side", F.col("id") < 300
-    ), ForestSettings(n_estimators=25)
+    rows = frame(spark, POINT, cloud(500)).withColumn("side", F.col("id") < 300)
+    settings = ForestSettings(n_estimators=25)
     trees = forest.iforest_fit(rows, ["id"], XY, settings, ["side"]).checkpoint()
     together = forest.iforest_score_by(rows, trees, XY, ["side"], shard_rows=7).where("side")
     _, alone = anomalies.fit_and_flag(rows.where("side"), ["id"], XY, settings)
@@ -190,9 +187,8 @@ def test_detection_job_and_dashboard(spark, medium_dir):
     assert [(row.position, row.point_label) for row in shown] == [
         (i + 1, f"{row.ticker} {row.fiscal_year}") for i, row in enumerate(expected)
     ]
-    assert {
-        (row.is_anomaly, row.series, row.flag_text) for row in shown
-    } == {(True, "Anomaly", "Yes"), (False, "Normal", "No")}
+    labels = {(row.is_anomaly, row.series, row.flag_text) for row in shown}
+    assert labels == {(True, "Anomaly", "Yes"), (False, "Normal", "No")}
     assert (shown[0].score_text, shown[0].revenue_text) == (
         f"{shown[0].anomaly_score:.3f}", f"{shown[0].revenue_yoy_pct:.1%}"
     )
@@ -233,20 +229,14 @@ def test_compared_runs_equal_separate_runs(spark, small_dir):
     features = models.yoy_features(spark, small_dir)
 
     def flagged_by(settings):
-        return set(
-            bag(
-                anomalies.fit_and_flag(
-                    features, ["ticker", "fiscal_year"], GROWTH_FEATURES, settings
-                )[1].where("is_anomaly").select("ticker", "fiscal_year")
-            )
-        )
+        _, flagged = anomalies.fit_and_flag(features, FEATURE_KEY, GROWTH_FEATURES, settings)
+        return set(bag(flagged.where("is_anomaly").select(*FEATURE_KEY)))
 
     runs = {
         (run.contamination, run.n_estimators): run for run in queries.anomaly_run_comparison(spark, small_dir).collect()
     }
-    assert len(
-        {run.run_id for run in runs.values()}
-    ) == 9 and {run.n_total for run in runs.values()} == {features.count()}
+    assert len({run.run_id for run in runs.values()}) == 9
+    assert {run.n_total for run in runs.values()} == {features.count()}
     default = flagged_by(ForestSettings())
     for chosen in [(0.1, 50), (0.01, 200)]:
         flagged = flagged_by(ForestSettings(*chosen))

@@ -87,9 +87,8 @@ def test_forecasts(spark):
     bodies, records = list(damaged({"hourly": hourly, "hourly_units": {"time": "iso8601"}, **place}, 3000)), []
     for index, document in enumerate(map(parse, bodies)):
         times, temperatures = (member(document, "hourly", name, kind=list) for name in hourly)
-        if None not in (
-            times, temperatures, member(document, "hourly_units", kind=dict)
-        ) and len(times) == len(temperatures):
+        units = member(document, "hourly_units", kind=dict)
+        if None not in (times, temperatures, units) and len(times) == len(temperatures):
             shared = [typed(document.get(field.name), field.dataType) for field in PLACE]
             for position, (time, temperature) in enumerate(zip(times, temperatures)):
                 records.append((index, position, typed(time, TEXT), typed(temperature, DOUBLE), *shared))
@@ -109,11 +108,9 @@ def test_filings(spark):
             figures = typed(member(fact, "val"), DOUBLE), typed(member(fact, "fy"), INT)
             records.append((index, position, *figures, member(fact, "form", kind=str) or ""))
 
-    received, catalog = as_responses(spark, bodies), frame(
-        spark, "metric string, label string, unit string", [("Assets", "", "USD")]
-    )
+    received = as_responses(spark, bodies)
+    catalog = frame(spark, "metric string, label string, unit string", [("Assets", "", "USD")])
     assert ordered(responses.check_facts_payload(received), "response_id", "concepts") == counts
     found = filings.flatten_financials(filings.latest_documents(received), catalog, ["response_id"])
-    assert found.select(
-        "response_id", "position", "value", "fiscal_year", "form_type"
-    ).orderBy("response_id", "position").collect() == records
+    in_order = found.orderBy("response_id", "position")
+    assert in_order.select("response_id", "position", "value", "fiscal_year", "form_type").collect() == records

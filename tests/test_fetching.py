@@ -69,4 +69,4 @@ def test_a_run_fetches_each_company_once(spark, warehouse, tmp_path):
     assert bag(stored.select("cik", "body")) == {
         ("0000000001", "first"): 1, ("0000000001", "second"): 1, ("0000000002", None): 2
     }
-    assert ordered(stored, "response_id", "response_id") == [1, 2, 3, 4]
+    assert ordered(stored.dropDuplicates(["response_id"]), "response_id", "run_id") == ["monday"] * 2 + ["tuesday"] * 2

@@ -71,9 +71,8 @@ def test_a_value_that_returns_starts_a_new_version(staged):
         filing("A", "Assets", 2019, value, filed_date=f"202{i}-01-01") for i, value in enumerate([1, 1, None, None, 1])
     ]
     versions = history.fact_history(staged(*filings)).withColumn("until", F.year("valid_to"))
-    assert ordered(
-        versions, "version", "value", "filings", "until"
-    ) == [(1.0, 2, 2022), (None, 2, 2024), (1.0, 1, None)]
+    expected = [(1.0, 2, 2022), (None, 2, 2024), (1.0, 1, None)]
+    assert ordered(versions, "version", "value", "filings", "until") == expected
 
 
 def test_null_keys_are_unique_but_do_count_as_duplicate_rows(spark):

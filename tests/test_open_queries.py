@@ -107,9 +107,8 @@ def test_validation_reports_missing_tables_and_columns(spark, tmp_path, small_di
     )
     filings, weather = quality.warehouse_validation_job(spark, str(tmp_path)).orderBy("table_name").collect()
     assert filings[1:6] == (True, "filed_date,label", "filed", stored.num_rows, None) and not filings.passed
-    assert (
-        weather.table_exists, len(weather.missing_columns.split(",")), weather.row_count, weather.passed
-    ) == (False, 8, None, False)
+    assert (weather.table_exists, weather.row_count, weather.passed) == (False, None, False)
+    assert len(weather.missing_columns.split(",")) == 8
 
 
 def test_validation_stops_on_an_unreadable_table(spark, tmp_path):

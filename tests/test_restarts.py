@@ -102,9 +102,8 @@ def test_staleness_alerts(warehouse, odd_dir, deliver):
     state = alerts.staleness_alert_state(warehouse).read().withColumnRenamed("last_at", "checked_at")
     shown = state.select("table_name", "status", "checked_at", "open_alert_at", *ACTIONS)
     assert_matches_sql(shown, streams_sql.STREAM_STALENESS_ALERTS, odd_dir)
-    assert alerts.staleness_alert_log(warehouse).read().count() == state.agg(
-        F.sum("sent") + F.sum("recovered")
-    ).first()[0]
+    (announced,) = state.agg(F.sum("sent") + F.sum("recovered")).first()
+    assert alerts.staleness_alert_log(warehouse).read().count() == announced
 
 
 def test_task_health(warehouse, odd_dir, deliver):
@@ -141,9 +140,8 @@ def test_filings_flow(spark, warehouse, odd_dir, tmp_path):
 
 
 def test_forecasts_flow(spark, warehouse, odd_dir, tmp_path):
-    topic, responses = FileTopic(
-        spark, str(tmp_path), FORECAST_HEADERS
-    ), read_dataset(spark, odd_dir, "forecast_responses")
+    topic = FileTopic(spark, str(tmp_path), FORECAST_HEADERS)
+    responses = read_dataset(spark, odd_dir, "forecast_responses")
     assert run_with_stops(lambda: flows.run_forecasts_flow(warehouse, topic, responses, "batch"), every=2) >= 3
     assert_matches_sql(warehouse.hourly_weather.read(), streams_sql.FORECASTS_END_TO_END, odd_dir)
 
@@ -151,13 +149,11 @@ def test_forecasts_flow(spark, warehouse, odd_dir, tmp_path):
 @pytest.mark.parametrize("load", [loads.append_new_weather, loads.append_after_high_water_mark])
 def test_a_second_load_of_a_batch_appends_nothing(spark, odd_dir, load):
     warehouse = new_warehouse(spark, odd_dir, "raw_weather")
-    batch, before = pin(
-        messages.decode_forecasts(read_messages(spark, odd_dir, WEATHER))
-    ), warehouse.raw_weather.read().count()
+    batch = pin(messages.decode_forecasts(read_messages(spark, odd_dir, WEATHER)))
+    before = warehouse.raw_weather.read().count()
     appended = load(warehouse, batch).count()
-    assert appended > 0 and load(
-        warehouse, batch
-    ).isEmpty() and warehouse.raw_weather.read().count() == before + appended
+    assert appended > 0 and load(warehouse, batch).isEmpty()
+    assert warehouse.raw_weather.read().count() == before + appended
 
 
 def test_a_second_backfill_adds_nothing(spark, warehouse, odd_dir):

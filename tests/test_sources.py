@@ -129,9 +129,8 @@ def test_staging_a_run_again_replaces_only_that_run(spark, tmp_path):
 
     stage(("a:1+0", 1), ("a:1+0", 2), ("../b", 3))
     stage(("a:1+0", 4))
-    assert contents(
-        staging.read_staged(spark, str(tmp_path)).select("run_folder", "response_id")
-    ) == [("../b", 3), ("a_1_0", 4)]
+    staged = staging.read_staged(spark, str(tmp_path))
+    assert contents(staged.select("run_folder", "response_id")) == [("../b", 3), ("a_1_0", 4)]
     (line,) = (
         line for file in tmp_path.glob("*/*b/part-*") for line in gzip.decompress(file.read_bytes()).splitlines()
     )
@@ -169,9 +168,8 @@ def test_an_unreachable_database_is_not_an_empty_table(spark):
 
 
 def test_instants_are_read_as_utc(spark, tmp_path):
-    spark.range(1).select(
-        F.timestamp_micros(F.lit(1741487409250000)).alias("ts")
-    ).write.parquet(f"{tmp_path}/log.parquet")
+    instant = F.timestamp_micros(F.lit(1741487409250000))
+    spark.range(1).select(instant.alias("ts")).write.parquet(f"{tmp_path}/log.parquet")
     assert bag(read_dataset(spark, str(tmp_path), "log")) == {(IN_CLOCK_GAP,): 1}
 
 
