@@ -42,7 +42,7 @@ _OPTIONS = {
     "--output": {"help": "a new folder to write the rows to as Parquet, instead of showing the first ones"},
     "--data": {"required": True, "help": "the folder of input datasets"},
     "--warehouse": {"required": True, "help": "the folder of the warehouse"},
-    "--initial": {"help": "a folder whose raw_financials and raw_weather datasets the raw tables start from"},
+    "--initial": {"help": "a folder of datasets that the raw tables start from; give the same one every time"},
     "--topic": {"required": True, "help": "the topic's folder, or its name if --kafka is given"},
     "--kafka": {"help": "Kafka's bootstrap servers"},
     "--partitions": {"type": int, "default": 1, "help": "the Kafka topic's number of partitions"},

@@ -69,7 +69,7 @@ def with_preceding(
     merged = {
         name: fold.merge(F.col(name), fold.aggregate(fold.value).over(earlier_rows)) for name, fold in folds.items()
     }
-    joined = bucketed.select(*rows.columns, cell).join(carried.hint("shuffle_hash"), "_cell", "left")
+    joined = bucketed.select(*rows.columns, cell).join(carried.hint("merge"), "_cell", "left")
     return joined.withColumns(merged).select(*rows.columns, *folds)
 
 

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
+from pyspark import SparkConf, SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -34,14 +34,17 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("ledgerwind").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for these jobs.
 
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks it takes to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ``DEFAULT_SETTINGS`` apply only where ``settings``, spark-submit and the cluster's defaults are silent.
+    """
+    chosen = list({**(settings or {}), **({"spark.master": master} if master else {})}.items())
+    # A SparkConf sees what spark-submit was given only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName("ledgerwind").getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
