@@ -59,7 +59,8 @@ def _with_batch(parsed: DataFrame) -> DataFrame:
         .when(~F.col("is_json"), "not_json")
         .when(~readable, "not_records")
     )
-    added = {"run_id": F.col("msg_key").cast("string"), "batch": F.when(readable, F.col("parsed")), "fault": fault}
+    run_id = F.make_valid_utf8(F.col("msg_key").cast("string"))
+    added = {"run_id": run_id, "batch": F.when(readable, F.col("parsed")), "fault": fault}
     return parsed.withColumns(added).drop("is_json", "fits", "parsed")
 
 

@@ -67,6 +67,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
     return odd_tables.write(odd_tables.build(), tmp_path_factory.mktemp("odd"), like=small_dir)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
+    return odd_tables.write(odd_tables.with_extremes(), tmp_path_factory.mktemp("extreme"), like=small_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
     return odd_tables.write(dict.fromkeys(odd_tables.build(), []), tmp_path_factory.mktemp("empty"), like=small_dir)

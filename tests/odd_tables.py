@@ -56,6 +56,26 @@ def build() -> dict[str, list]:
     }
 
 
+def with_extremes() -> dict[str, list]:
+    """The rows of every dataset, and more that hold the least and greatest values of their types."""
+    tables = build()
+    extremes = [(-(2**63), -1.7e308, datetime.min), (2**63 - 1, 1.7e308, datetime.max)]
+    for index, (whole, number, time) in enumerate(extremes):
+        year, hour = whole >> 32, seconds_of(NOW) + index * HOUR
+        tables["raw_financials"] += [
+            filing("CCC", metric, 2030 + index, value, fiscal_year=year)
+            for metric, value in [(REVENUE, "5e-324"), (NET_INCOME, str(number))]
+        ]
+        tables["raw_weather"] += [(3, at, number, number, number, number, "\0", whole, whole) for at in (whole, hour)]
+        tables["task_events"].append((whole, time, "", "", "failure", year, "\0"))
+        tables["table_probes"].append((whole, NOW + timedelta(days=index), "", "weather", whole, time))
+    tables["financial_messages"].append((999, 0, "filings", datetime.max, b"\xff", _batch(history("AAA"))))
+    tables["weather_messages"].append(
+        (999, 0, "forecasts", datetime.min, -1, b"", _batch([forecast_hour("9999-12-31T23:59")]))
+    )
+    return tables
+
+
 def filing(ticker: str | None, metric: str | None, year: int, value: object, **changes: object) -> dict:
     """A sound annual filing record, with ``changes``."""
     return {

@@ -1,4 +1,4 @@
-"""Queries whose exact rows are left open, and all queries on empty and missing tables."""
+"""Queries whose exact rows are left open, and all queries on empty, extreme and missing tables."""
 
 import json
 import math
@@ -94,6 +94,11 @@ def test_empty_tables(spark, empty_dir, side_by_side, name):
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+@pytest.mark.parametrize("name", all_queries())
+def test_extreme_values_stop_nothing(spark, extreme_dir, side_by_side, name):
+    assert side_by_side(lambda name: all_queries()[name](spark, extreme_dir).toArrow().num_rows) > 0
+
+
 @pytest.mark.parametrize("query", [dashboards.weather_dashboard, dashboards.recent_weather])
 def test_dashboards_open_before_the_first_load(spark, tmp_path, small_dir, query):
     shown = query(spark, str(tmp_path))
