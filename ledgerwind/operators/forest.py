@@ -1,7 +1,8 @@
 """Isolation forests: Spark samples the rows, grows the trees in parallel and scores every row.
 
-Samples are drawn by hashing each row's key, so a forest does not depend on row order, on
-partitioning, or on tasks being run again.
+Every tree gives every row a ticket, a hash of the row's key and the tree, and takes the rows with the
+lowest tickets. The samples are therefore uniform over the whole table and independent of each other, and
+a forest does not depend on row order, on partitioning, or on tasks being run again.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,8 +26,6 @@ ship_with_tasks(__name__)
 SAMPLE_SIZE = 256
 # A tree has under 2 * SAMPLE_SIZE nodes whatever the data, so this bounds the forest that executors are sent.
 MAX_TREES = 1000
-# Trees draw their samples from a uniform pool of about this many rows, taken in one pass.
-POOL_SIZE = 100 * SAMPLE_SIZE
 _TREES_PER_TASK = 20
 
 NODE = schema(id=INT, size=INT, feature=TEXT, threshold=DOUBLE)
@@ -48,6 +47,23 @@ class ForestSettings:
             raise ValueError(f"n_estimators must be from 1 to {MAX_TREES}.")
 
 
+def tree_samples(rows: DataFrame, keys: Sequence[str], settings: ForestSettings, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``tree_id``'s own sample of the rows of each value of ``by``, with their ``ticket`` and ``training_rows``."""
+    if by:
+        sized = attach(rows, rows.groupBy(*by).agg(F.count("*").alias("training_rows")), by)
+    else:
+        sized = rows.withColumn("training_rows", F.lit(rows.count()).cast("long"))
+    tickets = (
+        sized.withColumn("ticket", F.xxhash64(F.lit(settings.seed), *keys))
+        .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(settings.n_estimators - 1))))
+        .withColumn("ticket", F.shiftrightunsigned(F.xxhash64("ticket", "tree_id"), 11) / float(2**53))
+    )
+    # Only tickets that can win are shuffled. Twice the number needed are expected; too few has a chance under 1e-33.
+    contenders = tickets.where(F.col("ticket") * F.col("training_rows") < 2 * SAMPLE_SIZE)
+    turn = F.row_number().over(Window.partitionBy(*by, "tree_id").orderBy("ticket"))
+    return contenders.withColumn("_turn", turn).where(F.col("_turn") <= SAMPLE_SIZE).drop("_turn")
+
+
 def iforest_fit(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], settings: ForestSettings, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -56,31 +72,21 @@ def iforest_fit(
     ``keys`` must identify a row, and ``features`` and ``by`` must not be null. ``rows`` is read twice.
     """
     features, by = list(features), list(by)
-    if by:
-        sized = attach(rows, rows.groupBy(*by).agg(F.count("*").alias("training_rows")), by)
-    else:
-        sized = rows.withColumn("training_rows", F.lit(rows.count()).cast("long"))
-    draw = F.xxhash64(F.lit(settings.seed), *keys)
-    uniform = F.shiftrightunsigned(draw, 11) / float(2**53)
-    first_trees = F.lit(list(range(0, settings.n_estimators, _TREES_PER_TASK)))
-    pool = sized.where(uniform * F.col("training_rows") < POOL_SIZE).select(
-        *by, "training_rows", draw.alias("draw"), *features, F.explode(first_trees).alias("first_tree")
-    )
 
-    def grow(key: tuple, candidates: pd.DataFrame) -> pd.DataFrame:
-        *group, training_rows, first_tree = key
-        points = np.nan_to_num(candidates.sort_values(["draw", *features])[features].to_numpy(float))
-        size = min(SAMPLE_SIZE, len(points))
+    def grow(key: tuple, samples: pd.DataFrame) -> pd.DataFrame:
+        *group, training_rows, _ = key
         trees = []
-        for tree_id in range(first_tree, min(first_tree + _TREES_PER_TASK, settings.n_estimators)):
+        for tree_id, sample in samples.groupby("tree_id"):
             random = np.random.default_rng([settings.seed, tree_id])
-            nodes = grow_tree(points[random.choice(len(points), size, replace=False)], features, random)
-            trees.append((*group, tree_id, training_rows, size, depth_limit(size), nodes))
+            nodes = grow_tree(np.nan_to_num(sample[features].to_numpy(float)), features, random)
+            trees.append((*group, tree_id, training_rows, len(sample), depth_limit(len(sample)), nodes))
         return pd.DataFrame(trees, columns=[*by, *TREE.names])
 
-    # The pool is few bytes but much work, so it is spread by hand before adaptive execution merges it.
-    task = [*by, "training_rows", "first_tree"]
-    spread = pool.repartition(rows.sparkSession.sparkContext.defaultParallelism, *task)
+    samples = tree_samples(rows, keys, settings, by).select(*by, "training_rows", "tree_id", *features)
+    samples = samples.withColumn("grove", F.floor(F.col("tree_id") / _TREES_PER_TASK))
+    # The samples are few bytes but much work, so they are spread by hand before adaptive execution merges them.
+    task = [*by, "training_rows", "grove"]
+    spread = samples.repartition(rows.sparkSession.sparkContext.defaultParallelism, *task)
     return spread.groupBy(*task).applyInPandas(grow, schema(rows.select(*by).schema, TREE))
 
 

@@ -89,7 +89,7 @@ def test_scores_are_those_of_the_trees(spark, features):
 
 
 def test_row_order_and_partitioning_change_nothing(spark):
-    points = cloud(forest.POOL_SIZE + 5000)
+    points = cloud(30_600)
     first, flagged = anomalies.fit_and_flag(frame(spark, POINT, points).coalesce(1), ["id"], XY)
     second, again = anomalies.fit_and_flag(frame(spark, POINT, points[::-1]).repartition(7), ["id"], XY)
     assert first == second and bag(flagged) == bag(again)
@@ -250,3 +250,9 @@ def test_snapshots_are_scored_by_the_stored_filings_forest(spark, odd_dir):
     for row in scored.collect():
         assert row.anomaly_score == pytest.approx(walk_trees(trees, row), abs=1e-12)
         assert row.is_anomaly == (row.anomaly_score < row.threshold)
+
+
+def test_every_tree_samples_the_whole_table_independently(spark):
+    samples = forest.tree_samples(spark.range(500_000), ["id"], ForestSettings(n_estimators=200)).toPandas()
+    assert samples.groupby("tree_id")["id"].nunique().tolist() == [256] * 200
+    assert samples["id"].nunique() == pytest.approx(500_000 * (1 - (1 - 256 / 500_000) ** 200), rel=0.005)
