@@ -22,7 +22,7 @@ from ledgerwind.plans.catalog import all_queries
 from ledgerwind.plans.inputs import filing_inputs
 from ledgerwind.schemas import FORECAST_HEADERS
 from ledgerwind.session import build_session
-from ledgerwind.sources.datasets import find_dataset, read_catalog, read_dataset, read_responses, stream_dataset
+from ledgerwind.sources.datasets import find_dataset, read_dataset, stream_dataset
 from ledgerwind.sources.http import Client
 from ledgerwind.sources.topics import NO_HEADERS, FileTopic, KafkaTopic, Topic
 from ledgerwind.sources.warehouse import Warehouse
@@ -95,11 +95,11 @@ class _Run:
         pages = fetching.fetch_directory(self.warehouse(), client, self.options.run_id)
         companies = resolve_cik(watchlist, ticker_directory(pages))
         responses = fetching.fetch_filings(self.warehouse(), client, companies, self.options.run_id)
-        return producers.FilingInputs(watchlist, pages, responses, read_catalog(self.spark, self.options.data))
+        return producers.FilingInputs(watchlist, pages, responses, self.dataset("concept_catalog"))
 
     def forecast_responses(self) -> DataFrame:
         if not self.options.user_agent:
-            return read_responses(self.spark, self.options.data, "forecast_responses")
+            return self.dataset("forecast_responses")
         client = Client(self.options.user_agent)
         return fetching.fetch_forecasts(self.warehouse(), client, self.dataset("locations"), self.options.run_id)
 

@@ -16,7 +16,7 @@ from ledgerwind.plans.inputs import AS_OF, filing_inputs, new_warehouse
 from ledgerwind.schemas import FORECAST_HEADERS, FORECAST_RECORD, TEXT
 from ledgerwind.session import new_work_folder
 from ledgerwind.sources import staging
-from ledgerwind.sources.datasets import read_catalog, read_dataset, read_responses
+from ledgerwind.sources.datasets import read_dataset
 from ledgerwind.sources.topics import FileTopic
 
 log = logging.getLogger(__name__)
@@ -51,18 +51,18 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_facts_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each filing response has the structure that ingestion needs."""
-    return responses.check_facts_payload(read_responses(spark, data_dir, "facts_responses"))
+    return responses.check_facts_payload(read_dataset(spark, data_dir, "facts_responses"))
 
 
 def check_forecast_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each forecast response has the structure that ingestion needs."""
-    return responses.check_forecast_payload(read_responses(spark, data_dir, "forecast_responses"))
+    return responses.check_forecast_payload(read_dataset(spark, data_dir, "forecast_responses"))
 
 
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' responses that fail the full gate, with their evidence."""
     return responses.check_responses(
-        read_responses(spark, data_dir, "facts_responses"), read_responses(spark, data_dir, "forecast_responses")
+        read_dataset(spark, data_dir, "facts_responses"), read_dataset(spark, data_dir, "forecast_responses")
     )
 
 
@@ -73,7 +73,7 @@ def request_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every run's valid documents of watched companies as JSON, and describe what is read back."""
-    judged = responses.read_company_facts(read_responses(spark, data_dir, "facts_responses"), responses.FILING_OUTLINE)
+    judged = responses.read_company_facts(read_dataset(spark, data_dir, "facts_responses"), responses.FILING_OUTLINE)
     folder = new_work_folder(spark, "staged-filings")
     companies = as_lookup(pin(resolve_cik(spark, data_dir)))
     staging.stage_documents(judged.where(responses.is_valid()).join(companies, "cik"), folder)
@@ -90,26 +90,26 @@ def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogued facts of every company's newest valid document, quarterly and amended ones included."""
-    catalog = read_catalog(spark, data_dir)
+    catalog = read_dataset(spark, data_dir, "concept_catalog")
     return filings.flatten_financials(_latest_documents(spark, data_dir), catalog, ["response_id"])
 
 
 def flatten_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of every valid forecast response as flat records."""
-    judged = responses.read_forecasts(read_responses(spark, data_dir, "forecast_responses"))
+    judged = responses.read_forecasts(read_dataset(spark, data_dir, "forecast_responses"))
     records = forecasts.flatten_forecast(judged, ["response_id", "run_id", "location_id"])
     return records.select(*_FORECAST_ORIGIN, *FORECAST_RECORD.names)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every watched ticker, the concepts that arrived and the annual facts that were kept."""
-    counts = filings.document_counts(_latest_documents(spark, data_dir), read_catalog(spark, data_dir))
+    counts = filings.document_counts(_latest_documents(spark, data_dir), read_dataset(spark, data_dir, "concept_catalog"))
     return filings.ingest_counts(resolve_cik(spark, data_dir), counts)
 
 
 def concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts and units that companies report, beside those the catalog asks for."""
-    return filings.concept_coverage(_latest_documents(spark, data_dir), read_catalog(spark, data_dir))
+    return filings.concept_coverage(_latest_documents(spark, data_dir), read_dataset(spark, data_dir, "concept_catalog"))
 
 
 def financials_producer_job(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
@@ -122,10 +122,10 @@ def financials_producer_job(spark: SparkSession, data_dir: str, run_id: str = RU
 def weather_producer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every valid forecast, and return the records read back from the topic."""
     topic = FileTopic(spark, new_work_folder(spark, "forecast-topic"), FORECAST_HEADERS)
-    recorded = read_responses(spark, data_dir, "forecast_responses")
+    recorded = read_dataset(spark, data_dir, "forecast_responses")
     producers.publish_forecasts(new_warehouse(spark, data_dir), topic, recorded, RUN_ID)
     return decode_batches(topic.read(), FORECAST_RECORD, _FORECAST_ORIGIN)
 
 
 def _latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filings.latest_documents(read_responses(spark, data_dir, "facts_responses"))
+    return filings.latest_documents(read_dataset(spark, data_dir, "facts_responses"))

@@ -13,7 +13,7 @@ from ledgerwind.operators import models
 from ledgerwind.operators.messages import delivered_once
 from ledgerwind.schemas import FINANCIALS, WEATHER
 from ledgerwind.session import new_work_folder
-from ledgerwind.sources.datasets import find_dataset, read_catalog, read_dataset, read_responses
+from ledgerwind.sources.datasets import find_dataset, read_dataset
 from ledgerwind.sources.warehouse import Warehouse
 
 # The period that the stored tables cover. Queries that need "now" take it as an argument and default to its end.
@@ -51,8 +51,8 @@ def filing_inputs(spark: SparkSession, data_dir: str) -> FilingInputs:
     return FilingInputs(
         watchlist=read_dataset(spark, data_dir, "watchlist"),
         directory_pages=read_dataset(spark, data_dir, "directory_pages"),
-        responses=read_responses(spark, data_dir, "facts_responses"),
-        catalog=read_catalog(spark, data_dir),
+        responses=read_dataset(spark, data_dir, "facts_responses"),
+        catalog=read_dataset(spark, data_dir, "concept_catalog"),
     )
 
 

@@ -16,7 +16,7 @@ from ledgerwind.plans.models import fct_company_financials
 from ledgerwind.schemas import FINANCIALS, RAW_WEATHER, WEATHER
 from ledgerwind.session import new_work_folder
 from ledgerwind.sources import backends
-from ledgerwind.sources.datasets import read_dataset, read_responses
+from ledgerwind.sources.datasets import read_dataset
 
 
 def append_new_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def backfill_weather(
     spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF
 ) -> DataFrame:
     """Fill the hours that outages left out from recorded responses, and return the added rows."""
-    recorded = read_responses(spark, data_dir, "forecast_responses")
+    recorded = read_dataset(spark, data_dir, "forecast_responses")
     return loads.backfill_weather(new_warehouse(spark, data_dir, "raw_weather"), recorded, start, end)
 
 

@@ -17,7 +17,7 @@ from ledgerwind.plans.inputs import MESSAGE_DATASETS, annual_figures, filing_inp
 from ledgerwind.plans.models import fct_weather_hourly
 from ledgerwind.schemas import FORECAST_HEADERS, MESSAGE
 from ledgerwind.session import new_work_folder
-from ledgerwind.sources.datasets import read_dataset, read_responses, stream_dataset
+from ledgerwind.sources.datasets import read_dataset, stream_dataset
 from ledgerwind.sources.topics import FileTopic
 from ledgerwind.streaming import alerts, filings, forecasts, health, landing, scoring
 
@@ -49,7 +49,7 @@ def forecasts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take forecasts from provider responses through topic, gate and raw table, and return the hourly table."""
     warehouse = new_warehouse(spark, data_dir)
     topic = FileTopic(spark, new_work_folder(spark, "forecast-topic"), FORECAST_HEADERS)
-    flows.run_forecasts_flow(warehouse, topic, read_responses(spark, data_dir, "forecast_responses"), RUN_ID)
+    flows.run_forecasts_flow(warehouse, topic, read_dataset(spark, data_dir, "forecast_responses"), RUN_ID)
     return warehouse.hourly_weather.read()
 
 

@@ -6,28 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from ledgerwind.frames import literal_rows
 from ledgerwind.functions.times import from_epoch_micros
-from ledgerwind.schemas import TEXT, schema
 from ledgerwind.sources import files
 
-# The US-GAAP concepts that are ingested by default, each with its label and unit.
-STANDARD_CONCEPTS = [
-    ("RevenueFromContractWithCustomerExcludingAssessedTax", "Revenue", "USD"),
-    ("NetIncomeLoss", "Net Income", "USD"),
-    ("EarningsPerShareDiluted", "EPS (Diluted)", "USD/shares"),
-    ("Assets", "Total Assets", "USD"),
-    ("Liabilities", "Total Liabilities", "USD"),
-    ("StockholdersEquity", "Stockholders Equity", "USD"),
-    ("OperatingIncomeLoss", "Operating Income", "USD"),
-    ("GrossProfit", "Gross Profit", "USD"),
-    ("CashAndCashEquivalentsAtCarryingValue", "Cash and Equivalents", "USD"),
-    ("ResearchAndDevelopmentExpense", "R&D Expense", "USD"),
-]
-_CATALOG = schema(metric=TEXT, label=TEXT, unit=TEXT)
-# By default, Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the dataset ``name`` lies."""
@@ -50,25 +31,6 @@ def find_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame | N
     return read_dataset(spark, data_dir, name) if files.exists(spark, dataset_path(data_dir, name)) else None
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The concepts to ingest: the ``concept_catalog`` dataset, or the standard ten if there is none."""
-    if (catalog := find_dataset(spark, data_dir, "concept_catalog")) is not None:
-        return catalog
-    return literal_rows(spark, (dict(zip(_CATALOG.names, concept)) for concept in STANDARD_CONCEPTS), _CATALOG)
-
-
-def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read provider responses for parsing.
-
-    JSON is stored at a small fraction of its size, so a dataset with too few splits to occupy the
-    cluster can still be a lot of work. Only such a dataset is shuffled to spread it.
-    """
-    responses, tasks = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, dataset_path(data_dir, name)) < tasks * _SMALLEST_SPLIT_BYTES:
-        return responses.repartition(tasks, "response_id")
-    return responses
-
-
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None) -> DataFrame:
     """Stream a dataset as files are added to it, in micro-batches of about ``max_bytes`` at most.
 

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import shutil
 import uuid
 from math import inf, nan
 from types import SimpleNamespace
@@ -9,10 +10,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwind.plans.inputs import filing_inputs
 from ledgerwind.schemas import DOUBLE, FORECAST_HEADERS, LONG, TEXT, schema
 from ledgerwind.session import shared_folder
 from ledgerwind.sources import backends, files, staging, topics
-from ledgerwind.sources.datasets import read_catalog, read_dataset
+from ledgerwind.sources.datasets import read_dataset
 from ledgerwind.sources.tables import Table
 from tests.odd_tables import IN_CLOCK_GAP, NOW
 from tests.support import bag, frame, settings
@@ -173,9 +175,11 @@ def test_instants_are_read_as_utc(spark, tmp_path):
     assert bag(read_dataset(spark, str(tmp_path), "log")) == {(IN_CLOCK_GAP,): 1}
 
 
-def test_the_standard_concepts_stand_in_for_a_missing_catalog(spark, tmp_path, small_dir):
-    standard, given = read_catalog(spark, str(tmp_path)), read_catalog(spark, small_dir)
-    assert standard.dtypes == given.dtypes and bag(standard.drop("label")) == bag(given.drop("label"))
+def test_filings_cannot_be_ingested_without_a_catalog(spark, tmp_path, small_dir):
+    for name in ("watchlist", "directory_pages", "facts_responses"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    with pytest.raises(Exception, match="concept_catalog"):
+        filing_inputs(spark, str(tmp_path))
 
 
 def test_a_scratch_folder_goes_away_and_the_shared_folder_stays(spark, rows):
