@@ -8,35 +8,39 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from ledgerwind.frames import compute_once
-from ledgerwind.schemas import ANY, BOOLEAN, DOUBLE, TEXT, schema
+from ledgerwind.schemas import ANY, DOUBLE, TEXT, schema
 
 # Names that no input uses.
 MISTYPED = "mistyped_5c1f09e7b2"
-_END_MARK = "end_5c1f09e7b2"
+_CONTENT, _END_MARK = "content_5c1f09e7b2", "end_5c1f09e7b2"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # Everything from the previous match up to the next NaN that stands outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]*+"[^"\\]*+(?:\\.[^"\\]*+)*+")*+[^"N]*+)NaN'
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of a repeated name count. That is legal JSON, but Spark's default is to lose the whole value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parse(text: Column, data_type: DataType) -> Column:
     # from_json ignores whatever follows the first value. Inside this envelope, trailing text is a
-    # syntax error, a second array element, or keeps the parser from reaching the end mark.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END_MARK}":true}}'))
-    return F.from_json(envelope, schema(values=ArrayType(data_type), corrupt=TEXT, **{_END_MARK: BOOLEAN}), _STRICT)
+    # syntax error, a third member, or closes the object before the end mark.
+    envelope = F.concat(F.lit(f'{{"{_CONTENT}":{{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}'))
+    return F.from_json(envelope, schema(corrupt=TEXT, **{_CONTENT: MapType(TEXT, data_type)}), _STRICT)
 
 
 def _value(envelope: Column) -> Column:
-    return F.get(envelope["values"], 0)
+    return envelope[_CONTENT]["value"]
 
 
 def _is_clean(envelope: Column) -> Column:
-    one_value = F.array_size(envelope["values"]).eqNullSafe(1)
-    return envelope["corrupt"].isNull() & envelope[_END_MARK].isNotNull() & one_value
+    return envelope["corrupt"].isNull() & F.map_keys(envelope[_CONTENT]).eqNullSafe(F.lit(["value", _END_MARK]))
 
 
 def _fits(envelope: Column) -> Column:
@@ -50,6 +54,7 @@ def with_parsed_json(frame: DataFrame, text: Column, data_type: DataType) -> Dat
     arrays are where ``data_type`` expects them. ``parsed`` is the value, with null for each part
     that does not fit.
     """
+    allow_repeated_names(frame.sparkSession)
     envelope = F.col("_envelope")
     # Any value can be read as text, so a second try tells bad syntax from a wrong shape.
     is_json = _is_clean(envelope) | _is_clean(_parse(text, TEXT))

@@ -14,11 +14,11 @@ from ledgerwind.frames import as_lookup, pin
 from ledgerwind.functions.times import moment, utc_now
 from ledgerwind.jobs.quarantine import quarantine_pages, quarantine_responses
 from ledgerwind.operators import filings, responses
-from ledgerwind.operators.directory import resolve_cik, ticker_directory, unreadable_pages
+from ledgerwind.operators.directory import parse_pages, resolve_cik, ticker_directory, unreadable_pages
 from ledgerwind.operators.forecasts import forecast_payloads
 from ledgerwind.operators.messages import as_messages, pack_batches, payload_of
 from ledgerwind.schemas import FILING_RECORD, FINANCIALS, FORECAST_HEADERS, INT, LONG, TEXT, WEATHER, schema
-from ledgerwind.sources.files import scratch_folder
+from ledgerwind.sources.files import scratch_folder, spooled
 from ledgerwind.sources.staging import read_staged, stage_documents
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.topics import Topic
@@ -52,8 +52,9 @@ def publish_filings(
     Each ticker gets one message with its whole history. That comes from a single document, which
     bounds the message. Unknown tickers and invalid responses are recorded and stop nothing.
     """
-    quarantine_pages(warehouse, unreadable_pages(inputs.directory_pages), run_id)
-    companies = pin(resolve_cik(inputs.watchlist, ticker_directory(inputs.directory_pages)))
+    pages = pin(parse_pages(inputs.directory_pages))
+    quarantine_pages(warehouse, unreadable_pages(pages), run_id)
+    companies = pin(resolve_cik(inputs.watchlist, ticker_directory(pages)))
 
     judged = responses.read_company_facts(inputs.responses, responses.FILING_OUTLINE)
     received = responses.concept_count().alias("concepts_received")
@@ -86,17 +87,16 @@ def publish_forecasts(warehouse: Warehouse, topic: Topic, forecast_responses: Da
     ``batch`` names this set of responses, so that running the job again publishes nothing twice.
     A response id must stand for one response over the life of the topic.
     """
-    judged = responses.read_forecasts(forecast_responses, responses.FORECAST_OUTLINE)
+    judged = forecast_payloads(responses.read_forecasts(forecast_responses))
     hours = F.array_size("document.hourly.time").alias("hours")
-    verdicts = pin(judged.select(*_VERDICT_COLUMNS, responses.body_start(), hours))
-    quarantine_responses(warehouse, verdicts, WEATHER, batch)
-
-    payloads = forecast_payloads(responses.read_forecasts(forecast_responses))
-    messages = as_messages(payloads, F.col("run_id"), F.col("fetched_at"), FORECAST_HEADERS.names)
-    # Response ids are unique and rise with each request, so as offsets they order the messages without a sort.
-    topic.publish(messages.withColumn("msg_offset", F.col("response_id")), batch)
-
-    published = verdicts.where(responses.is_valid()).agg(F.sum("hours")).first()[0] or 0
+    parsed = judged.select(*_VERDICT_COLUMNS, responses.body_start(), hours, "run_id", "location_id", "payload")
+    with spooled(parsed) as verdicts:
+        quarantine_responses(warehouse, verdicts, WEATHER, batch)
+        valid = verdicts.where(responses.is_valid())
+        messages = as_messages(valid, F.col("run_id"), F.col("fetched_at"), FORECAST_HEADERS.names)
+        # Response ids are unique and rise with each request, so as offsets they order the messages without a sort.
+        topic.publish(messages.withColumn("msg_offset", F.col("response_id")), batch)
+        published = valid.agg(F.sum("hours")).first()[0] or 0
     log.info("Batch %s published %d forecast records", batch, published)
     return published
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -16,26 +16,39 @@ _PAGE = MapType(TEXT, ANY)
 _ENTRY = schema(ticker=TEXT, cik_str=LONG)
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose body is not one JSON object, and which therefore give no entries."""
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Each page with its usable ``entries``, or the ``reason`` why it has none.
+
+    The functions below take pages as fetched or as parsed here, so that a job can share one parse.
+    """
+    if "entries" in pages.columns:
+        return pages
+
+    def read_entry(entry: Column, place: Column) -> Column:
+        fields = read_fields(entry, _ENTRY)
+        usable = fields["ticker"].isNotNull() & fields["cik_str"].isNotNull()
+        return F.when(usable, F.struct(place.alias("place"), *(value.alias(name) for name, value in fields.items())))
+
+    entries = F.transform(F.transform(F.map_values("parsed"), lambda raw: raw.try_cast(untyped(_ENTRY))), read_entry)
     reason = (
         F.when(F.coalesce(F.octet_length("body"), F.lit(0)) == 0, "empty")
         .when(~F.col("is_json"), "not_json")
-        .otherwise("not_object")
+        .when(~F.col("fits"), "not_object")
+        .when(F.array_size("entries") == 0, "no_entries")
     )
     parsed = with_parsed_json(pages, F.col("body"), _PAGE)
-    return parsed.where(~F.col("fits")).select("page_id", "fetched_at", reason.alias("reason"))
+    listed = compute_once(parsed, entries=F.when(F.col("fits"), F.array_compact(entries)))
+    return listed.select("page_id", "fetched_at", "entries", reason.alias("reason"))
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The pages that give no entries, with the ``reason``."""
+    return parse_pages(pages).where(F.col("reason").isNotNull()).drop("entries")
 
 
 def directory_entries(pages: DataFrame) -> DataFrame:
     """Every entry with a text ``ticker`` and a whole ``cik_str``, and its ``place`` on its page."""
-    entries = (
-        with_parsed_json(pages, F.col("body"), _PAGE)
-        .where("fits")
-        .select("page_id", "fetched_at", F.posexplode(F.map_values("parsed")).alias("place", "entry"))
-    )
-    fields = read_fields(F.col("entry").try_cast(untyped(_ENTRY)), _ENTRY)
-    return compute_once(entries, **fields).drop("entry").dropna(subset=_ENTRY.names)
+    return parse_pages(pages).select("page_id", "fetched_at", F.inline("entries"))
 
 
 def ticker_directory(pages: DataFrame) -> DataFrame:

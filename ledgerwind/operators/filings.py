@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import compute_once
+from ledgerwind.frames import as_lookup, compute_once, pin
+from ledgerwind.functions.casts import has_form
 from ledgerwind.functions.json_values import read_as
 from ledgerwind.operators.ordering import keep_first
-from ledgerwind.operators.responses import concept_count, concepts, is_valid, read_company_facts
+from ledgerwind.operators.responses import FILING_OUTLINE, concept_count, concepts, is_valid, read_company_facts
 from ledgerwind.schemas import FILING_RECORD, LONG, TEXT
 
 ANNUAL_FORM = "10-K"
@@ -32,8 +33,20 @@ def latest_valid(judged: DataFrame) -> DataFrame:
 
 
 def latest_documents(responses: DataFrame) -> DataFrame:
-    """The ``cik``, ``response_id`` and parsed ``document`` of each company's newest valid response."""
-    return latest_valid(read_company_facts(responses)).select("cik", "response_id", "document")
+    """The ``cik``, ``response_id`` and parsed ``document`` of each company's newest valid response.
+
+    The winners are chosen on their outlines and ids, so only they are parsed in full, and after any shuffle.
+    """
+    verdicts = read_company_facts(responses, FILING_OUTLINE).select("cik", "response_id", "fetched_at", "verdict")
+    winners = as_lookup(pin(latest_valid(verdicts).select("response_id")))
+    chosen = responses.join(winners, "response_id", "left_semi")
+    return read_company_facts(chosen).select("cik", "response_id", "document")
+
+
+def _company_number(value: Column) -> Column:
+    """Providers write it as a number or as zero-padded text."""
+    text = read_as(value, TEXT)
+    return F.coalesce(read_as(value, LONG), F.when(has_form(text, r"\d+"), text.try_cast(LONG)))
 
 
 def _units(concept: Column) -> Column:
@@ -74,7 +87,7 @@ def flatten_financials(documents: DataFrame, catalog: DataFrame, keep: Sequence[
     """
     named = compute_once(
         documents,
-        cik=read_as(F.col("document.cik"), LONG).cast("string"),
+        cik=_company_number(F.col("document.cik")).cast("string"),
         entity_name=F.coalesce(read_as(F.col("document.entityName"), TEXT), F.lit("Unknown")),
     )
     lists = select_concepts(fact_lists(named, [*keep, "cik", "entity_name"]), catalog)

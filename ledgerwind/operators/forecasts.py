@@ -13,11 +13,12 @@ from ledgerwind.functions.times import iso_text, iso_to_epoch
 from ledgerwind.operators.responses import is_valid
 from ledgerwind.schemas import DOUBLE, PLACE, TEXT
 
+_TIMES = ("time", "imported_at")
+
 
 def _with_shared_fields(judged: DataFrame) -> DataFrame:
-    """The valid forecasts with the fields that all their hours share, read once per document."""
-    place = read_fields(F.col("document"), PLACE)
-    return compute_once(judged.where(is_valid()), **place, imported_at=iso_text(F.col("fetched_at")))
+    """Add the fields that all hours of a forecast share, read once per document."""
+    return compute_once(judged, **read_fields(F.col("document"), PLACE), imported_at=iso_text(F.col("fetched_at")))
 
 
 def _record(time: Column, temperature: Column) -> list[Column | str]:
@@ -29,30 +30,44 @@ def flatten_forecast(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One record per hour of each valid forecast, after the ``keep`` columns and its ``position``."""
     hourly = F.col("document.hourly")
     pairs = F.arrays_zip(hourly["time"].alias("time"), hourly["temperature_2m"].alias("temperature"))
-    hours = _with_shared_fields(judged).select("*", F.posexplode(pairs).alias("position", "hour"))
+    valid = _with_shared_fields(judged.where(is_valid()))
+    hours = valid.select("*", F.posexplode(pairs).alias("position", "hour"))
     return hours.select(*keep, "position", *_record(F.col("hour.time"), F.col("hour.temperature")))
 
 
 def forecast_payloads(judged: DataFrame) -> DataFrame:
-    """The valid forecasts with ``payload``, their records as a JSON array built in place, without a shuffle."""
+    """Add ``payload``, a valid forecast's records as a JSON array built in place, without a shuffle."""
     hourly = F.col("document.hourly")
     records = F.zip_with(hourly["time"], hourly["temperature_2m"], lambda time, value: F.struct(*_record(time, value)))
-    return _with_shared_fields(judged).select(*judged.columns, to_json_with_nulls(records).alias("payload"))
+    payload = F.when(is_valid(), to_json_with_nulls(records))
+    return _with_shared_fields(judged).select(*judged.columns, payload.alias("payload"))
 
 
-def cast_weather_batch(records: DataFrame) -> DataFrame:
-    """Spread each parsed ``record`` over the raw table's columns, with both times as epoch seconds.
+def cast_weather_batch(messages: DataFrame, text: Column, keep: Sequence[Column | str]) -> DataFrame:
+    """Spread the records of each parsed ``batch`` over the raw table's columns, with both times as epoch seconds.
 
-    ``bad_field`` names a time or number that is present but unreadable, or the missing ``time``, and
-    is null for a good record. ``record`` becomes a bad record's JSON text, as far as it was readable.
+    They follow ``keep`` and the record's ``position``, which is null in the one row of a message without any.
+    ``bad_field`` names a time or number that is present but unreadable, or the missing ``time``, and is null
+    for a good record. ``record`` is a bad record's own JSON from the message's ``text``, with all its members.
     """
-    record, bad_field = F.col("record"), F.col("bad_field")
-    timed = compute_once(records, time=iso_to_epoch(record["time"]), imported_at=iso_to_epoch(record["imported_at"]))
-    first_fault = (
-        F.when(F.col("time").isNull(), "time")
-        .when(F.col("imported_at").isNull() & record["imported_at"].isNotNull(), "imported_at")
-        .otherwise(F.get(F.array_remove(record[MISTYPED], "timezone"), 0))
-    )
-    spread = timed.withColumns({name: record[name] for name in ("temperature_2m", *PLACE.names)})
-    evidence = F.when(bad_field.isNotNull(), to_json_with_nulls(record.dropFields(MISTYPED)))
-    return spread.withColumn("bad_field", first_fault).withColumn("record", evidence)
+
+    def with_epochs(record: Column) -> Column:
+        return F.struct(record.alias("fields"), *(iso_to_epoch(record[name]).alias(name) for name in _TIMES))
+
+    def first_fault(timed: Column) -> Column:
+        return (
+            F.when(timed["time"].isNull(), "time")
+            .when(timed["imported_at"].isNull() & timed["fields"]["imported_at"].isNotNull(), "imported_at")
+            .otherwise(F.get(F.array_remove(timed["fields"][MISTYPED], "timezone"), 0))
+        )
+
+    # The text is read a second time only for the messages that have a bad record.
+    has_fault = F.exists("timed", lambda timed: first_fault(timed).isNotNull())
+    originals = F.coalesce(F.when(has_fault, F.from_json(text, "array<string>")), F.array()).alias("original")
+    entries = F.posexplode_outer(F.arrays_zip("timed", originals)).alias("position", "entry")
+    records = compute_once(messages, timed=F.transform("batch", with_epochs)).select(*keep, entries)
+    timed = F.col("entry.timed")
+    spread = {name: timed[name] for name in _TIMES}
+    spread |= {name: timed["fields"][name] for name in ("temperature_2m", *PLACE.names)}
+    evidence = F.when(F.col("bad_field").isNotNull(), F.col("entry.original"))
+    return records.withColumns(spread | {"bad_field": first_fault(timed)}).withColumn("record", evidence).drop("entry")

@@ -97,8 +97,8 @@ def judge_forecast_records(messages: DataFrame) -> DataFrame:
     """
     parsed = _with_batch(with_parsed_records(messages, _message_text(), FORECAST_RECORD))
     evidence = (F.when(F.col("fault").isNotNull(), F.col(name)).alias(name) for name in ("msg_key", "msg_value"))
-    slim = parsed.select(*ARRIVAL_ORDER, "location_id", "fault", *evidence, "batch")
-    return cast_weather_batch(slim.select("*", F.posexplode_outer("batch").alias("position", "record")).drop("batch"))
+    keep = [*ARRIVAL_ORDER, "location_id", "fault", *evidence]
+    return cast_weather_batch(parsed, F.col("msg_value").cast("string"), keep)
 
 
 def is_good_record() -> Column:

@@ -37,8 +37,9 @@ FROM ({_DIRECTORY_ENTRIES}) GROUP BY ticker
 
 UNREADABLE_DIRECTORY_PAGES = f"""
 SELECT page_id, fetched_at,
-    CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN json_valid(body) THEN 'not_object' ELSE 'not_json' END AS reason
-FROM directory_pages WHERE {_DOCUMENT} IS NULL
+    CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN NOT json_valid(body) THEN 'not_json'
+        WHEN {_DOCUMENT} IS NULL THEN 'not_object' ELSE 'no_entries' END AS reason
+FROM directory_pages ANTI JOIN ({_DIRECTORY_ENTRIES}) USING (page_id)
 """
 
 RESOLVE_CIK = f"""
@@ -153,7 +154,8 @@ SELECT response_id, position, cik, entity_name, metric, label,
 FROM ({_LATEST_FACTS}) facts
 JOIN concept_catalog ON concept = metric AND facts.unit = concept_catalog.unit
 JOIN (
-    SELECT response_id, {json_whole("document", "$.cik", "BIGINT")}::VARCHAR AS cik,
+    SELECT response_id, coalesce({json_whole("document", "$.cik", "BIGINT")},
+            try_cast(regexp_extract({json_text("document", "$.cik")}, '^[0-9]+$') AS BIGINT))::VARCHAR AS cik,
         coalesce({json_text("document", "$.entityName")}, 'Unknown') AS entity_name
     FROM ({_LATEST_FILINGS})) USING (response_id)
 """

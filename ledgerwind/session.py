@@ -19,8 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A name that occurs twice in a JSON object is legal; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

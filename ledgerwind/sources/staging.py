@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import compute_once
-from ledgerwind.functions.json_values import to_json_with_nulls
+from ledgerwind.functions.json_values import allow_repeated_names, to_json_with_nulls
 from ledgerwind.functions.text import run_folder
 from ledgerwind.operators.responses import FILING_DOCUMENT
 from ledgerwind.schemas import LONG, TEXT, schema
@@ -47,5 +47,6 @@ def stage_documents(documents: DataFrame, path: str) -> None:
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """The staged records of all runs, each with its parsed ``document``."""
+    allow_repeated_names(spark)
     lines = _RunFolders(spark, path).read().select("value")
     return compute_once(lines, record=F.from_json("value", STAGED_RECORD)).select("record.*")
