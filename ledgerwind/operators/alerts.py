@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwind.frames import attach, pin
-from ledgerwind.functions.times import HOUR, epoch_seconds, floor_div
 from ledgerwind.operators.cooldown import COOLDOWN_MINUTES, RECOVERED, SENT, SUPPRESSED, cooldown, throttle
 from ledgerwind.operators.freshness import FRESH, NO_DATA, judge_probes
-from ledgerwind.operators.ordering import lowest, with_preceding
+from ledgerwind.operators.ordering import lowest, with_preceding_evenly
 from ledgerwind.operators.tasks import EVENT_ORDER, FAILURE, SUCCESS, TASK_KEY, task_statuses
 from ledgerwind.schemas import LONG, TEXT, TIMESTAMP, schema
 
@@ -101,8 +100,7 @@ def judge_arrivals(events: DataFrame, state: DataFrame, log: EventLog, minutes:
     unseen = known.where(F.col("last_id").isNull() | (sequence > F.col("last_id")))
 
     # Going backwards in time, an event was overtaken if a lower id has already come by.
-    hours_back = -floor_div(epoch_seconds(time), HOUR)
-    compared = with_preceding(unseen, log.keys, hours_back, [time.desc(), sequence.desc()], _overtaker=lowest(sequence))
+    compared = with_preceding_evenly(unseen, log.keys, [time.desc(), sequence.desc()], _overtaker=lowest(sequence))
     late = ((F.col("_overtaker") < sequence) | (time < F.col("last_at"))).eqNullSafe(True)
     arrivals = compared.select(*events.columns, late.alias("_late"))
 

@@ -1,33 +1,28 @@
-"""The alert rule, applied to whole logs without sorting any key's events in one task.
+"""The alert rule, applied to whole logs without sending any key's events to one task.
 
 Trouble is sent if no alert is open or the last one is a full cooldown old, and suppressed otherwise.
-A healthy event recovers an open alert. Each decision depends on the last *sent* event, which no
-window function can express, so a key's events have to be replayed in order. Few of them matter:
-
-1. The cooldown period is cut into lanes, like the minutes on a clock face, and a cell is one lane of
-   one period. A cell's *anchors* are its first event, its last healthy event and the one after that.
-2. A cooldown ends in the lane where it began, one period later. So each lane, on its own, can find its
-   *pivotal* events: the anchors, and the first trouble after each cooldown that a pivotal event of the
-   previous period may have begun.
-3. Only pivotal events are replayed per key. Their number is bounded by the lanes and the time covered,
-   however busy the key is. Any other event is decided by the event just before it in its cell.
+A healthy event recovers an open alert. Within an *episode*, the trouble between two healthy events, the
+sent events thus form a chain: the first, then the first a cooldown later, and so on. No window function
+can follow it, so tasks do, jumping by binary search over nothing but episode, time and a serial number.
+
+1. A cooldown ends at the same *phase* of the cooldown period as it began, like the minute on a clock face.
+   Instants are shared out evenly by ranges of phase. A chain either stays in a task's range or enters it at
+   the task's first instant of a period, so each task follows the chains from those and keeps what they reach.
+2. The few instants that are left are followed once more, per episode, from its first.
 """
 
 from __future__ import annotations
 
-import math
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from ledgerwind.frames import pin
 from ledgerwind.functions.times import MICROS, MINUTE, epoch_micros, floor_div
-from ledgerwind.schemas import BOOLEAN, LONG, schema
+from ledgerwind.operators.ordering import SERIAL, highest, lowest, total, with_preceding_evenly
 from ledgerwind.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,8 +31,6 @@ COOLDOWN_MINUTES = 60
 SENT = "sent"
 SUPPRESSED = "suppressed"
 RECOVERED = "recovered"
-# Roughly how many events of a crowded cell turn out to be pivotal.
-_PIVOTS_PER_CELL = 6
 
 
 def alert_action(trouble: Column, alert_age_micros: Column, minutes: int) -> Column:
@@ -47,154 +40,77 @@ def alert_action(trouble: Column, alert_age_micros: Column, minutes: int) -> Col
 
 
 def cooldown(
-    events: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    trouble: Column,
-    minutes: int = COOLDOWN_MINUTES,
-    lanes: int | None = None,
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], trouble: Column, minutes: int = COOLDOWN_MINUTES
 ) -> DataFrame:
     """Add each event's ``action``: 'sent', 'suppressed', 'recovered' or null.
 
-    ``order`` starts with the event time and must identify an event within its key. ``lanes`` is how
-    many tasks share one key. It changes no result, and without it ``events`` is read twice to choose it.
+    ``order`` starts with the event time and must identify an event within its key.
     """
-    return _replay(events, keys, order, trouble, minutes, lanes).select(*events.columns, "action")
+    return _judged(events, keys, order, trouble, minutes).select(*events.columns, "action")
 
 
-def throttle(
-    events: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    minutes: int = COOLDOWN_MINUTES,
-    lanes: int | None = None,
-) -> DataFrame:
+def throttle(events: DataFrame, keys: Sequence[str], order: Sequence[str], minutes: int = COOLDOWN_MINUTES) -> DataFrame:
     """Of events that are all trouble, those that are sent, each with the number it ``suppressed``."""
-    is_sent = F.col("action") == SENT
-    known_alert = F.when(is_sent, F.col("_at")).when(F.col("_pivotal"), F.col("_alert_at"))
-    alert = F.max(known_alert).over(_cell(keys).orderBy(*order))
-    return (
-        _replay(events, keys, order, F.lit(True), minutes, lanes)
-        .withColumn("_alert", alert)
-        .groupBy(*keys, "_alert")
-        .agg(F.max(F.when(is_sent, F.struct(*events.columns))).alias("sent"), F.count_if(~is_sent).alias("suppressed"))
-        .select("sent.*", "suppressed")
-    )
+    sent = F.when(F.col("action") == SENT, F.struct("_before", *events.columns)).alias("sent")
+    # A key keeps one row per alert, and one for all its suppressed events that says where they end.
+    alerts = _judged(events, keys, order, F.lit(True), minutes).groupBy(*keys, sent).agg(F.max("_before").alias("last"))
+    key, before = Window.partitionBy(*keys), F.col("sent._before")
+    next_alert = F.coalesce(F.lead(before).over(key.orderBy(before)), F.max("last").over(key) + 1)
+    counted = alerts.withColumn("suppressed", next_alert - before - 1).where(before.isNotNull())
+    return counted.select("sent.*", "suppressed").drop("_before")
 
 
-def _cell(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_lane", "_period")
+def _judged(events: DataFrame, keys: Sequence[str], order: Sequence[str], trouble: Column, minutes: int) -> DataFrame:
+    """Add ``action``, and the number of the key's events ``_before`` each."""
+    if minutes <= 0:
+        raise ValueError("The cooldown must be at least one minute.")
+    span, at, serial = minutes * MINUTE * MICROS, F.col("_at"), F.col(SERIAL)
+    folds = {
+        "_before": total(F.lit(1)),
+        "_first": lowest(serial),
+        "_last_at": highest(at),
+        "_last_healthy": highest(F.when(~trouble, serial)),
+        "_last_trouble": highest(F.when(trouble, serial)),
+    }
+    placed = with_preceding_evenly(events.withColumn("_at", epoch_micros(F.col(order[0]))), keys, order, **folds)
+    is_open = F.coalesce("_last_trouble", F.lit(-1)) > F.coalesce("_last_healthy", F.lit(-1))
+    context = {
+        "_before": F.coalesce("_before", F.lit(0)),
+        "_open": is_open,
+        "_episode": F.coalesce("_last_healthy", "_first", serial),
+        "_candidate": trouble & (~is_open | (at > F.col("_last_at"))),
+    }
+    placed = pin(placed.withColumns(context).select(*events.columns, "_at", SERIAL, *context))
 
+    instants = placed.where("_candidate").select("_episode", "_at", SERIAL)
+    by_phase = instants.repartitionByRange("_episode", F.pmod(at, F.lit(span)))
+    possible = _on_chains(by_phase, floor_div(at, span), span)
+    sent = _on_chains(possible.repartition("_episode"), F.lit(0), span).select(SERIAL, F.lit(SENT).alias("action"))
+    action = F.coalesce("action", F.when(trouble, SUPPRESSED).when(F.col("_open"), RECOVERED))
+    return placed.join(sent, SERIAL, "left").withColumn("action", action)
 
-def _balanced_lanes(timed: DataFrame, keys: Sequence[str]) -> int:
-    """More lanes are each shorter but leave more pivotal events. This evens the two out for the busiest key."""
-    busiest = timed.groupBy(*keys, "_period").count().agg(F.max("count")).first()[0] or 1
-    return math.ceil(math.sqrt(busiest / _PIVOTS_PER_CELL))
 
+def _on_chains(instants: DataFrame, section: Column, span: int) -> DataFrame:
+    """The instants on the chains that begin at each episode's first in each ``section``, partition by partition."""
 
-def _replay(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], trouble: Column, minutes: int, lanes: int | None
-) -> DataFrame:
-    if minutes <= 0:
-        raise ValueError("The cooldown must be at least one minute.")
-    span, at = minutes * MINUTE * MICROS, F.col("_at")
-    timed = events.withColumn("_at", epoch_micros(F.col(order[0]))).withColumn("_period", floor_div(at, span))
-    lane = floor_div(F.pmod(at, F.lit(span)) * (lanes or _balanced_lanes(timed, keys)), span)
-
-    anchored = _mark_anchors(timed.withColumns({"_lane": lane, "_trouble": trouble}), keys, order)
-    tracked = _track_alerts(_mark_pivots(anchored, keys, order, span), keys, order, span)
-    needs_replay = F.col("_follows_trouble").isNull() | (F.col("_pivotal") & F.col("_trouble"))
-    alert_age = F.when(needs_replay, at - F.col("_alert_at")).when(F.col("_follows_trouble"), 0)
-    return tracked.withColumn("action", alert_action(F.col("_trouble"), alert_age, minutes))
-
-
-def _mark_anchors(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_anchor``, and ``_contender`` for the anchors and the events at which a cooldown could be over."""
-    at, place, trouble = F.col("_at"), F.col("_place"), F.col("_trouble")
-    cell = _cell(keys).orderBy(*order)
-    whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_healthy = F.max(F.when(trouble, 0).otherwise(place)).over(whole_cell)
-    neighbourhood = {
-        "_place": F.row_number().over(cell),
-        "_follows_trouble": F.lag(trouble).over(cell),
-        "_contender": F.bool_and(trouble).over(cell) & (at > F.lag(at).over(cell)),
-    }
-    return (
-        events.withColumns(neighbourhood)
-        .withColumn("_anchor", (place == 1) | place.between(last_healthy, last_healthy + 1))
-        .withColumn("_contender", F.col("_anchor") | F.col("_contender"))
-    )
-
-
-def _own_cell_unless(flag: str) -> Column:
-    """A shuffle key that brings the flagged events together and leaves the others spread over their cells."""
-    return F.when(~F.col(flag), F.xxhash64("_lane", "_period"))
-
-
-def _mark_pivots(events: DataFrame, keys: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
-    by_lane = events.repartition(*keys, "_lane", _own_cell_unless("_contender"))
-    in_order = by_lane.sortWithinPartitions(*keys, "_lane", *order)
-    inputs = ["_contender", "_anchor", "_place", "_at", "_trouble"]
-    return _scan(in_order, partial(_pivot_finder, span), inputs, "_pivotal", BOOLEAN)
-
-
-def _track_alerts(events: DataFrame, keys: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
-    in_order = (
-        events.withColumn("_route", _own_cell_unless("_pivotal"))
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_route").orderBy(*order)))
-        .sortWithinPartitions(*keys, "_route", *order)
-    )
-    return _scan(in_order, partial(_alert_tracker, span), ["_place", "_at", "_trouble"], "_alert_at", LONG)
-
-
-def _pivot_finder(span: int) -> Callable[[bool, bool, int, int, bool], bool]:
-    """A step function over one lane's events that tells whether each is pivotal."""
-    ending_here: deque[int] = deque()
-    ending_next: deque[int] = deque()
-
-    def step(contender: bool, anchor: bool, place: int, at: int, trouble: bool) -> bool:
-        nonlocal ending_here, ending_next
-        if not contender:
-            return False
-        if place == 1:
-            ending_here, ending_next = ending_next, deque()
-        pivotal = anchor
-        while ending_here and ending_here[0] <= at:
-            ending_here.popleft()
-            pivotal = True
-        if not trouble:
-            ending_next.clear()
-        elif pivotal:
-            ending_next.append(at + span)
-        return pivotal
-
-    return step
-
-
-def _alert_tracker(span: int) -> Callable[[int, int, bool], int | None]:
-    """A step function over one key's events that gives the time of the alert each finds open."""
-    alert_at: int | None = None
-
-    def step(place: int, at: int, trouble: bool) -> int | None:
-        nonlocal alert_at
-        found = None if place == 1 else alert_at
-        if not trouble:
-            alert_at = None
-        elif found is None or at - found >= span:
-            alert_at = at
-        return found
-
-    return step
-
-
-def _scan(rows: DataFrame, new_step: Callable, inputs: Sequence[str], name: str, data_type: DataType) -> DataFrame:
-    """Add a column by running a stateful step function along each partition, one Arrow batch at a time."""
-    arrow_type = to_arrow_type(data_type)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = new_step()
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The ends of the chains that may go on in the next batch.
+        ends = None
         for batch in batches:
-            columns = (batch[column].to_numpy(zero_copy_only=False).tolist() for column in inputs)
-            yield batch.append_column(name, pa.array(list(map(step, *columns)), arrow_type))
-
-    return rows.mapInArrow(scan, schema(rows.schema, **{name: data_type}))
+            carried = 0 if ends is None else ends.num_rows
+            batch = pa.concat_batches([ends, batch]) if carried else batch
+            episodes, times, sections = (batch[name].to_numpy() for name in ("_episode", "_at", "_section"))
+            new_episode = np.diff(episodes, prepend=-1) != 0
+            # On this clock a jump past the end of an episode lands on the start of the next.
+            clock = np.cumsum(np.where(new_episode, span, np.diff(times, prepend=0).clip(0, span)))
+            jumps = np.searchsorted(clock, clock + span)
+            reached = np.append(new_episode | (np.diff(sections, prepend=0) != 0), True)
+            reached[:carried] = True
+            front = np.flatnonzero(reached[:-1])
+            while len(front := np.unique(jumps[front][~reached[jumps[front]]])):
+                reached[front] = True
+            yield batch.slice(carried).filter(reached[carried:-1])
+            ends = batch.filter(reached[:-1] & (jumps == len(jumps)))
+
+    in_order = instants.withColumn("_section", section).sortWithinPartitions("_episode", "_at")
+    return in_order.mapInArrow(follow, in_order.schema)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ledgerwind.frames import pin
 from ledgerwind.functions.times import floor_div
 
+SERIAL = "_serial"
+_BUCKET_BITS = 10
+
 
 class Fold(NamedTuple):
     """An aggregate whose results over two parts of the rows can be merged. It is null over no rows."""
@@ -73,6 +76,15 @@ def with_preceding(
     return joined.withColumns(merged).select(*rows.columns, *folds)
 
 
+def with_preceding_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
+    """As ``with_preceding``, for rows that may come in bursts: buckets are about a thousand rows, not a stretch of time.
+
+    Each row also gets a ``SERIAL`` number, unique and rising along ``order``, which the folds may use.
+    """
+    numbered = pin(rows.orderBy(*keys, *order).withColumn(SERIAL, F.monotonically_increasing_id()))
+    return with_preceding(numbered, keys, F.shiftright(SERIAL, _BUCKET_BITS), [SERIAL], **folds)
+
+
 def with_trailing(rows: DataFrame, keys: Sequence[str], time: Column, span: int, **folds: Fold) -> DataFrame:
     """Add each fold over the key's rows from ``time - span`` through ``time``, both ends included.
 

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.times import HOUR, MICROS, MINUTE, epoch_seconds, floor_div, hour_start, micros_between
-from ledgerwind.operators.ordering import total, with_preceding
+from ledgerwind.functions.times import MICROS, MINUTE, hour_start, micros_between
+from ledgerwind.operators.ordering import total, with_preceding_evenly
 
 TASK_KEY = ["job_id", "task_id"]
 EVENT_ORDER = ["ts", "event_id"]
@@ -33,9 +33,8 @@ def task_outages(events: DataFrame) -> DataFrame:
     """The runs of failures and retries between a task's successes, and how long each took to recover."""
     succeeded = F.col("status") == SUCCESS
     statuses = task_statuses(events.select(*TASK_KEY, *EVENT_ORDER, "status"))
-    hour = floor_div(epoch_seconds(F.col("ts")), HOUR)
     # An outage and the success that ends it have the same number of successes before them.
-    counted = with_preceding(statuses, TASK_KEY, hour, EVENT_ORDER, successes=total(succeeded.cast("long")))
+    counted = with_preceding_evenly(statuses, TASK_KEY, EVENT_ORDER, successes=total(succeeded.cast("long")))
     outages = counted.groupBy(*TASK_KEY, F.coalesce("successes", F.lit(0))).agg(
         F.min(F.when(~succeeded, F.struct(*EVENT_ORDER))).alias("first"),
         F.max(F.when(succeeded, F.col("ts"))).alias("recovered_at"),

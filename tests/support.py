@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -76,6 +77,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_rows_by_task(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that, once the block has ended, holds how many shuffled rows each of its tasks read."""
+    context, group, rows_read = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows_read
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
+        rows_read += [found.get().shuffleReadMetrics().recordsRead() for found in metrics if found.isDefined()]
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

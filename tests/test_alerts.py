@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import literal_rows
+from ledgerwind.functions.times import from_epoch_micros
 from ledgerwind.jobs.monitor import check_freshness, freshness_log
-from ledgerwind.operators import alerts, cooldown
+from ledgerwind.operators import alerts, cooldown, tasks
 from ledgerwind.schemas import WEATHER_FACT
 from tests.odd_tables import NOW
-from tests.support import bag, frame, ordered
+from tests.support import bag, frame, ordered, settings, shuffled_rows_by_task
 
 EVENT = "event_id long, ts timestamp_ntz, job_id string, task_id string, status string, try_number int, error string"
 ORDER = ["ts", "event_id"]
@@ -78,32 +79,48 @@ def test_a_recovery_closes_the_alert_and_the_next_trouble_is_sent_at_once(spark)
     assert "attempt 3" in found[0].message and found[1].message is None and "disk full" in found[3].message
 
 
-@pytest.mark.parametrize("success_share", [0.0, 0.002, 0.05, 0.5])
-@pytest.mark.parametrize(("minutes", "lanes"), [(60, 1), (60, 7), (20, 64)])
-def test_cooldown_matches_the_walk(spark, success_share, minutes, lanes):
-    events = random_events(lanes, success_share)
-    judged = cooldown.cooldown(
-        frame(spark, EVENT, events), ["job_id"], ORDER, F.col("status") != "success", minutes, lanes
+def spread_over(spark, partitions, batch_rows=37):
+    return settings(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+        },
     )
-    assert dict(judged.select("event_id", "action").collect()) == {
-        i: action for i, (action, _) in walk(events, minutes).items()
-    }
 
 
-@pytest.mark.parametrize("lanes", [1, 7, 64])
-def test_throttle_matches_the_walk(spark, lanes):
-    events = random_events(lanes, 0.0)
+@pytest.mark.parametrize("success_share", [0.0, 0.002, 0.05, 0.5])
+@pytest.mark.parametrize(("minutes", "partitions"), [(60, 1), (60, 7), (20, 64)])
+def test_cooldown_matches_the_walk(spark, success_share, minutes, partitions):
+    events = random_events(partitions, success_share)
+    with spread_over(spark, partitions):
+        judged = cooldown.cooldown(frame(spark, EVENT, events), ["job_id"], ORDER, F.col("status") != "success", minutes)
+        found = dict(judged.select("event_id", "action").collect())
+    assert found == {i: action for i, (action, _) in walk(events, minutes).items()}
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 64])
+def test_throttle_matches_the_walk(spark, partitions):
+    events = random_events(partitions, 0.0)
     owners = [alert for _, alert in walk(events, 60).values()]
-    sent = cooldown.throttle(frame(spark, EVENT, events), ["job_id"], ORDER, lanes=lanes)
-    assert dict(sent.select("event_id", "suppressed").collect()) == {
-        alert: owners.count(alert) - 1 for alert in set(owners)
-    }
-
-
-def test_few_events_of_a_busy_key_reach_its_one_task(spark):
-    events = frame(spark, EVENT, random_events(0, 0.0)).where(F.col("job_id") == "busy")
-    replayed = cooldown._replay(events, ["job_id"], ORDER, F.lit(True), 60, 2)
-    assert replayed.where("_pivotal").count() < events.count() / 10
+    with spread_over(spark, partitions):
+        sent = cooldown.throttle(frame(spark, EVENT, events), ["job_id"], ORDER)
+        found = dict(sent.select("event_id", "suppressed").collect())
+    assert found == {alert: owners.count(alert) - 1 for alert in set(owners)}
+
+
+@pytest.mark.parametrize("micros_apart", [0, 50])
+def test_an_alert_storm_is_spread_over_all_tasks(spark, micros_apart):
+    # One early failure, and two hours later a storm that lasts ten seconds or no time at all.
+    at = F.when(F.col("id") == 0, -7_200_000_000).otherwise(F.col("id") * micros_apart)
+    fixed = events_at(spark, (0, "failure")).drop("event_id", "ts").fillna("task").first().asDict()
+    columns = {"event_id": F.col("id"), "ts": from_epoch_micros(at)} | {name: F.lit(v) for name, v in fixed.items()}
+    storm = spark.range(200_000).withColumns(columns).drop("id")
+    with spread_over(spark, 32, batch_rows=10_000), shuffled_rows_by_task(spark) as rows_read:
+        assert bag(alerts.task_alerts(storm).groupBy("action").count()) == {("sent", 2): 1, ("suppressed", 199_998): 1}
+        assert bag(tasks.task_outages(storm).select("failures")) == {(200_000,): 1}
+    assert 0 < max(rows_read) <= 20_000
 
 
 def test_the_monitor_alerts_recovers_and_repeats_nothing(spark, warehouse):
