@@ -43,6 +43,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of input datasets"},
     "--warehouse": {"required": True, "help": "the folder of the warehouse"},
     "--initial": {"help": "a folder of datasets that the raw tables start from; give the same one every time"},
+    "--company-buckets": {"type": int, "help": "the number of partitions of a new warehouse's filing tables"},
     "--topic": {"required": True, "help": "the topic's folder, or its name if --kafka is given"},
     "--kafka": {"help": "Kafka's bootstrap servers"},
     "--partitions": {"type": int, "default": 1, "help": "the Kafka topic's number of partitions"},
@@ -55,7 +56,7 @@ _OPTIONS = {
     "--end": {"type": _utc_time, "required": True, "help": "the time to stop before"},
     "--at": {"type": _utc_time, "help": "the time of the check; now by default"},
 }
-_WAREHOUSE = ("--warehouse", "--initial")
+_WAREHOUSE = ("--warehouse", "--initial", "--company-buckets")
 _TOPIC = ("--topic", "--kafka", "--partitions")
 _PRODUCER = ("--data", *_WAREHOUSE, *_TOPIC, "--run-id", "--user-agent")
 
@@ -75,7 +76,7 @@ class _Run:
     def warehouse(self) -> Warehouse:
         names = ("raw_financials", "raw_weather") if self.options.initial else ()
         initial = {name: find_dataset(self.spark, self.options.initial, name) for name in names}
-        return Warehouse(self.spark, self.options.warehouse, **initial)
+        return Warehouse(self.spark, self.options.warehouse, **initial, company_buckets=self.options.company_buckets)
 
     def topic(self, headers: StructType = NO_HEADERS) -> Topic:
         if self.options.kafka:

@@ -18,6 +18,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
+# The epoch seconds of the Monday before 1 January 1970.
+FIRST_MONDAY = -3 * DAY
 
 _EPOCH = datetime(1970, 1, 1)
 _ISO_FORM = DATE_FORM + r"T\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
@@ -100,3 +102,13 @@ def iso_text(timestamp: Column) -> Column:
 def hour_start(timestamp: Column) -> Column:
     """The start of the clock hour."""
     return timestamp.cast("date").cast("timestamp_ntz") + F.hour(timestamp).cast("interval hour")
+
+
+def week_number(seconds: Column) -> Column:
+    """The week, from Monday to Sunday, of epoch seconds. That of 1 January 1970 is 0."""
+    return floor_div(seconds - FIRST_MONDAY, WEEK)
+
+
+def week_start(timestamp: Column) -> Column:
+    """The date of the Monday on or before a time."""
+    return F.date_sub(timestamp.cast("date"), F.weekday(timestamp.cast("date")))

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwind.session import new_work_folder
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,10 +27,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its folders."""
+    system, location = _locate(spark, path)
+    system.create(location).close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full and with its file system, so that it means the same to any session."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -50,8 +60,12 @@ def literal(path: str) -> str:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob ``pattern``."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    if not (matches := system.globStatus(location)):
+        return []
+    # All paths cross from the JVM as one string; a call for each would cost far more than the listing.
+    listed = _java(spark, "java.util.Arrays").asList(_java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches))
+    paths = _java(spark, "org.apache.hadoop.util.StringUtils").join("\0\0", listed).split("\0\0")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in system.globStatus(location) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 

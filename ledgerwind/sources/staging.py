@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwind.frames import compute_once
 from ledgerwind.functions.json_values import allow_repeated_names, to_json_with_nulls
@@ -21,14 +20,16 @@ STAGED_RECORD = schema(_LABELS, document=FILING_DOCUMENT)
 class _RunFolders(Table):
     """Lines of text, partitioned by run. Only the lines are stored, and each names its own run folder."""
 
+    _format = "text"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schema(value=TEXT, run_folder=TEXT), lambda: F.col("run_folder"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select("value", PARTITION).write.format("text").option("compression", "gzip")
+        return rows.select("value", PARTITION).write.option("compression", "gzip")
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.text(list(paths), recursiveFileLookup=True)
+    def _stored_schema(self) -> StructType:
+        return schema(value=TEXT)
 
 
 def stage_documents(documents: DataFrame, path: str) -> None:
@@ -48,5 +49,5 @@ def stage_documents(documents: DataFrame, path: str) -> None:
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """The staged records of all runs, each with its parsed ``document``."""
     allow_repeated_names(spark)
-    lines = _RunFolders(spark, path).read().select("value")
+    lines = _RunFolders(spark, path).read()
     return compute_once(lines, record=F.from_json("value", STAGED_RECORD)).select("record.*")

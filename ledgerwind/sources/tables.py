@@ -1,9 +1,13 @@
 """Tables of plain files whose writes appear whole or not at all.
 
 Spark's overwrite mode deletes before it writes, and its append mode repeats rows when a job is run
-again. So every write here goes to a new numbered folder, and counts once Spark has put ``_SUCCESS``
-in it. A table is its last replacement plus the writes after that. Nothing is ever deleted, so readers
-of an older version are undisturbed; ``superseded_folders`` lists what housekeeping may remove.
+again. So every write here goes to a new folder, and counts once that folder is marked complete. A
+replacement begins a new *generation*, and a table is the complete writes of its newest one::
+
+    <table>/<generation>/write=<number>-<mode>-<token>/part=<partition>/
+
+Spark discovers and prunes ``write`` and ``part`` like any partition columns. Nothing is ever deleted, so
+readers of an older version are undisturbed; ``superseded_folders`` lists what housekeeping may remove.
 
 A table may have one writer that replaces, or any number that append under different tokens.
 """
@@ -13,32 +17,41 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwind import schemas
 from ledgerwind.frames import no_rows
 from ledgerwind.operators.profiles import check_schema
 from ledgerwind.sources import files
 
 PARTITION = "part"
+_WRITE, _COMPLETE = "write", "_COMPLETE"
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
 
 
 class _Write(NamedTuple):
+    generation: str
     number: int
     mode: str
     token: str
 
     @classmethod
-    def from_path(cls, path: str) -> _Write:
-        number, mode, token = path.split("/")[0].split("-")
-        return cls(int(number), mode, token)
+    def from_path(cls, generation: str, path: str) -> _Write:
+        number, mode, token = path.split("/")[0].removeprefix(f"{_WRITE}=").split("-")
+        return cls(generation, int(number), mode, token)
 
     @property
-    def folder(self) -> str:
+    def name(self) -> str:
         return f"{self.number:010d}-{self.mode}-{self.token}"
 
+    @property
+    def folder(self) -> str:
+        return f"{self.generation}/{_WRITE}={self.name}"
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to ``schema`` by name. Missing columns, extra ones and unsafe casts are errors."""
@@ -53,10 +66,14 @@ class Table:
 
     ``partition`` computes a whole number or text, never null, by which rows are kept in separate
     folders. ``initial`` holds rows the table starts with; they are read where they lie instead of
-    being copied. Every write takes a ``token``, such as a run id, and is skipped if a write with that
-    token has succeeded before. It returns the rows of that write, read back from storage.
+    being copied. ``within`` restates a list of partitions as a condition that their scan can use.
+
+    Every write takes a ``token``, such as a run id, and is skipped if a write with that token has
+    succeeded before. It returns the rows of that write, read back from storage.
     """
 
+    _format = "parquet"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -64,73 +81,91 @@ class Table:
         schema: StructType,
         partition: Callable[[], Column] | None = None,
         initial: DataFrame | None = None,
+        within: Callable[[Sequence], Column] | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
         self.initial = None if initial is None else conform(initial, schema)
+        self._within = within or (lambda partitions: partition().isin(partitions))
+        # Called after each new write.
+        self.on_change: Callable[[], None] = lambda: None
 
     def exists(self) -> bool:
         """Whether the table has initial rows or was ever written."""
-        return self.initial is not None or bool(self._writes())
+        return self.initial is not None or bool(self._live())
 
     def version(self) -> int:
         """A number that grows with every write."""
-        return max((write.number for write in self._writes()), default=0)
+        return max((write.number for write in self._live()), default=0)
 
     def has(self, token: str) -> bool:
-        """Whether a write with ``token`` has succeeded."""
-        return self._find(token) is not None
+        """Whether a write with ``token`` has succeeded, even if housekeeping has removed it since."""
+        return self._find(files.safe_name(token), self._live()) is not None
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
+    def read(self, near: DataFrame | None = None, onward: bool = False) -> DataFrame:
         """The current rows; none if the table is missing.
 
         With ``near``, only the partitions that its rows fall into are read. That is enough to look up
         or to update those rows, and costs what the batch touches instead of what the table holds.
+        With ``onward``, so are all partitions with a greater number.
         """
-        writes = self._live_writes()
-        initial = None if writes and writes[0].mode == _REPLACE else self.initial
-        folders = [write.folder for write in writes]
-        if self.partition:
-            partitions, patched = self._partitions(writes)
-            if initial is not None and patched:
-                initial = initial.where(~self._partition_name().isin(*patched))
-            if near is not None and (partitions or initial is not None):
-                wanted = [name for (name,) in near.select(self._partition_name()).distinct().collect()]
-                partitions = {name: partitions[name] for name in wanted if name in partitions}
-                initial = None if initial is None else initial.where(self._partition_name().isin(wanted))
-            folders = [folder for group in partitions.values() for folder in group]
-        stored = self._read_folders(folders)
-        return stored if initial is None else initial.unionByName(stored)
+        live = self._live()
+        initial = None if live and live[0].mode == _REPLACE else self.initial
+        current = current_initial = F.lit(True)
+        if patched := self._patches(live):
+            last_patch = F.map_from_arrays(F.lit(list(patched)), F.lit([write.name for write in patched.values()]))
+            current = F.col(_WRITE) >= F.coalesce(last_patch[F.col(PARTITION)], F.lit(""))
+            current_initial = ~self.partition().cast("string").isin(*patched)
+        if near is not None and self.partition and (live or initial is not None):
+            wanted = [value for (value,) in near.select(self.partition()).distinct().collect()]
+            if onward and wanted:
+                current &= F.col(PARTITION).cast("long") >= min(wanted)
+                current_initial &= self.partition() >= min(wanted)
+            else:
+                current &= F.col(PARTITION).isin([str(value) for value in wanted])
+                current_initial &= self._within(wanted)
+        stored = self._read(live, current)
+        return stored if initial is None else initial.where(current_initial).unionByName(stored)
 
     def written(self, token: str) -> DataFrame:
         """The rows of the write with ``token``; none if there was no such write."""
-        write = self._find(token)
-        return self._read_folders([write.folder] if write else [])
+        return self._read(self._find(files.safe_name(token), self._live()) or [])
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows of all writes after the table had ``version``."""
-        return self._read_folders([write.folder for write in self._writes() if write.number > version])
+        """The rows of all writes after the table had ``version``, back to its last replacement at most."""
+        return self._read([write for write in self._live() if write.number > version])
 
     def only_grew_since(self, version: int) -> bool:
         """Whether every write after the table had ``version`` was an append."""
-        return all(write.mode == _APPEND for write in self._writes() if write.number > version)
+        return all(write.mode == _APPEND for write in self._live() if write.number > version)
+
+    def current_folders(self) -> list[str] | None:
+        """Folders whose files are exactly the current rows, for other readers. None if that takes a ``compact``."""
+        live = self._live()
+        if self._patches(live) or self.initial is not None and not (live and live[0].mode == _REPLACE):
+            return None
+        return [f"{self.path}/{write.folder}" for write in live]
 
     def superseded_folders(self) -> list[str]:
         """The folders of the writes before the last replacement, which no new reader will open."""
-        writes, live = self._writes(), self._live_writes()
-        return [f"{self.path}/{write.folder}" for write in writes if write < live[0]]
+        current = min((write.generation for write in self._live()), default="")
+        return [f"{self.path}/{old}" for old in files.find(self.spark, self.path, "[0-9]*/*") if old < current]
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add ``rows``, creating the table if it is missing."""
         return self._write(rows, _APPEND, token)
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, _REPLACE, token)
+    def replace(self, rows: DataFrame, token: str | None = None, expected_rows: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table. It is an error, and changes nothing, if they are not ``expected_rows``."""
+        return self._write(rows, _REPLACE, token, expected_rows)
 
     def replace_partitions(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make ``rows`` the whole of each partition they fall into, and leave the others alone."""
         return self._write(rows, _PATCH if self.partition else _REPLACE, token)
 
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._write(None, _REPLACE, None)
+
     def compact(self) -> None:
         """Rewrite the table as few, evenly sized files. Other writes save a shuffle and leave more."""
         rows = self.read()
@@ -139,53 +174,69 @@ class Table:
         else:
             self.replace(rows.hint("rebalance"))
 
-    def _write(self, rows: DataFrame, mode: str, token: str | None) -> DataFrame:
-        token = uuid.uuid4().hex if token is None else token
-        if not self.has(token):
-            # Numbers count unfinished writes too, so a folder that a crash left behind is never reused.
-            begun = [_Write.from_path(folder).number for folder in files.find(self.spark, self.path, "[0-9]*")]
-            write = _Write(max(begun, default=0) + 1, mode, files.safe_name(token))
+    def _write(self, rows: DataFrame | None, mode: str, token: str | None, expected_rows: int | None = None) -> DataFrame:
+        token, live = files.safe_name(uuid.uuid4().hex if token is None else token), self._live()
+        if (earlier := self._find(token, live)) is not None:
+            return self._read(earlier)
+        number = self._next_number(live)
+        generation = live[0].generation if live else f"{0:010d}"
+        write = _Write(f"{number:010d}" if mode == _REPLACE else generation, number, mode, token)
+        if rows is not None:
             rows = conform(rows, self.schema)
-            if self.partition:
-                rows = rows.withColumn(PARTITION, self.partition())
-            writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(f"{self.path}/{write.folder}", partitionBy=PARTITION if self.partition else None)
-        return self.written(token)
+            writer = self._writer(rows.withColumn(PARTITION, self.partition()) if self.partition else rows)
+            writer.save(f"{self.path}/{write.folder}", self._format, partitionBy=PARTITION if self.partition else None)
+        if expected_rows is not None and (found := self._read([write]).count()) != expected_rows:
+            raise ValueError(f"{self.path} was not replaced: there are {found} rows where {expected_rows} were expected")
+        # Tokens outlive the folders that a replacement leaves to housekeeping.
+        for old in live if mode == _REPLACE else []:
+            files.touch(self.spark, f"{self.path}/tokens/{old.token}/{old.generation}")
+        files.touch(self.spark, f"{self.path}/{write.folder}/{_COMPLETE}")
+        self.on_change()
+        return self._read([write])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
-
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self._load([files.literal(f"{self.path}/{folder}") for folder in folders])
-
-    def _writes(self) -> list[_Write]:
-        return [_Write.from_path(mark) for mark in files.find(self.spark, self.path, "[0-9]*/_SUCCESS")]
-
-    def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((index for index, write in enumerate(writes) if write.mode == _REPLACE), default=0) :]
-
-    def _find(self, token: str) -> _Write | None:
-        marks = files.find(self.spark, self.path, f"[0-9]*-{files.safe_name(token)}/_SUCCESS")
-        return _Write.from_path(marks[0]) if marks else None
-
-    def _partition_name(self) -> Column:
-        return self.partition().cast("string")
-
-    def _partitions(self, writes: Sequence[_Write]) -> tuple[dict[str, list[str]], set[str]]:
-        """The live folders of each partition, and the partitions that were replaced one by one."""
-        partitions: dict[str, list[str]] = {}
-        patched, live = set(), set(writes)
-        for folder in files.find(self.spark, self.path, f"[0-9]*/{PARTITION}=*"):
-            write, name = _Write.from_path(folder), folder.split("=")[-1]
-            if write in live:
-                if write.mode == _PATCH:
-                    partitions.pop(name, None)
-                    patched.add(name)
-                partitions.setdefault(name, []).append(folder)
-        return partitions, patched
+        return rows.write
+
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
+    def _read(self, writes: Sequence[_Write], condition: Column | str = "true") -> DataFrame:
+        columns = self._stored_schema()
+        if not writes:
+            return no_rows(self.spark, columns)
+        folders = dict.fromkeys([_WRITE, PARTITION] if self.partition else [_WRITE], schemas.TEXT)
+        paths = [files.literal(f"{self.path}/{write.folder}") for write in writes]
+        reader = self.spark.read.option("basePath", f"{self.path}/{writes[0].generation}")
+        return reader.load(paths, self._format, schemas.schema(columns, **folders)).where(condition).drop(*folders)
+
+    def _writes(self, generation: str, token: str = "*") -> list[_Write]:
+        marks = files.find(self.spark, f"{self.path}/{generation}", f"{_WRITE}=*-{token}/{_COMPLETE}")
+        return [_Write.from_path(generation, mark) for mark in marks]
+
+    def _live(self) -> list[_Write]:
+        """The complete writes of the newest generation that has any. Older ones are not looked into."""
+        generations = files.find(self.spark, self.path, "[0-9]*")
+        return next(filter(None, map(self._writes, reversed(generations))), [])
+
+    def _next_number(self, live: Sequence[_Write]) -> int:
+        """Numbers count unfinished writes too, so a folder that a crash left behind is never reused."""
+        generation = live[0].generation if live else f"{0:010d}"
+        begun = (_Write.from_path(generation, name) for name in files.find(self.spark, f"{self.path}/{generation}", "*"))
+        return 1 + max([0, *(write.number for write in begun), *map(int, files.find(self.spark, self.path, "[0-9]*"))])
+
+    def _find(self, token: str, live: Sequence[_Write]) -> list[_Write] | None:
+        """What is left of the write with ``token``, or None if there never was one."""
+        if matches := [write for write in live if write.token == token]:
+            return matches
+        retired_from = files.find(self.spark, f"{self.path}/tokens/{token}", "[0-9]*")
+        return self._writes(retired_from[0], token) if retired_from else None
+
+    def _patches(self, live: Sequence[_Write]) -> dict[str, _Write]:
+        """The last write that replaced each partition on its own."""
+        patches = {write for write in live if write.mode == _PATCH}
+        if not patches:
+            return {}
+        generation = live[0].generation
+        folders = files.find(self.spark, f"{self.path}/{generation}", f"*-{_PATCH}-*/{PARTITION}=*")
+        found = ((unquote(folder.split("=")[-1]), _Write.from_path(generation, folder)) for folder in folders)
+        return {name: write for name, write in found if write in patches}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwind.functions.times import WEEK, epoch_seconds, floor_div, seconds_of
+from ledgerwind.functions.times import FIRST_MONDAY, WEEK, epoch_seconds, seconds_of, week_number
 from ledgerwind.schemas import COMPANY, FINANCIAL_FACT, RAW_FINANCIALS, RAW_WEATHER, TEXT, WEATHER_FACT, schema
 from ledgerwind.sources import files
 from ledgerwind.sources.tables import Table
@@ -20,12 +22,25 @@ MARTS = "marts"
 ANALYTICS = "analytics"
 OPS = "ops"
 
-_LAST_WEEK_SECONDS = seconds_of(datetime(2100, 1, 1))
+BUCKETS_SETTING = "spark.ledgerwind.companyBuckets"
+# Missing and wild times share the week before 1970 and the week of 2100, which bounds the number of partitions.
+_EARLIEST, _LATEST = FIRST_MONDAY - WEEK, seconds_of(datetime(2100, 1, 1))
+_MOST_TIME_RANGES = 32
 
 
 def _week_of(seconds: Column) -> Column:
-    """Missing and wild times share the first and the last week, which bounds the number of partitions."""
-    return floor_div(F.least(F.greatest(seconds, F.lit(0)), F.lit(_LAST_WEEK_SECONDS)), WEEK)
+    return week_number(F.least(F.greatest(seconds, F.lit(_EARLIEST)), F.lit(_LATEST)))
+
+
+def _time_in_weeks(weeks: Sequence[int]) -> Column:
+    """Whether ``time`` lies in one of ``weeks``, with plain ranges around them that let a scan skip row groups."""
+    time, starts = F.col("time"), sorted(FIRST_MONDAY + week * WEEK for week in weeks)
+    together, ranges = len(starts) // _MOST_TIME_RANGES + 1, [F.lit(False)]
+    for group in (starts[first : first + together] for first in range(0, len(starts), together)):
+        start, end = group[0], group[-1] + WEEK
+        before_end = time < end if end <= _LATEST else F.lit(True)
+        ranges.append((time >= start) & before_end if start > _EARLIEST else time.isNull() | before_end)
+    return reduce(operator.or_, ranges) & _week_of(time).isin(list(weeks))
 
 
 def by_week(column: str) -> Callable[[], Column]:
@@ -37,9 +52,8 @@ class Warehouse:
     """The tables under ``root``, a folder that every executor can reach.
 
     ``raw_financials`` and ``raw_weather`` are existing rows for the raw tables to start from; they
-    are never changed. Filing tables are hashed by ticker into ``company_buckets`` partitions and
-    weather tables are cut by week, so an update rewrites only what it touches. Keep all three
-    arguments the same for the life of a warehouse.
+    are never changed, and must stay the same for the life of the warehouse. Weather tables are cut by
+    week and filing tables are hashed by ticker, so an update rewrites only what it touches.
     """
 
     def __init__(
@@ -48,22 +62,39 @@ class Warehouse:
         root: str,
         raw_financials: DataFrame | None = None,
         raw_weather: DataFrame | None = None,
-        company_buckets: int = 8,
+        company_buckets: int | None = None,
     ) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
+        self.spark, self.root, self._wanted_buckets = spark, root.rstrip("/"), company_buckets
 
         def by_company() -> Column:
-            return F.pmod(F.xxhash64("ticker"), F.lit(company_buckets))
+            return F.pmod(F.xxhash64("ticker"), F.lit(self.company_buckets))
 
         if raw_financials is not None:
             raw_financials = raw_financials.withColumn("run_id", F.lit(None).cast(TEXT))
         raw_filing_row = schema(schema(run_id=TEXT), RAW_FINANCIALS)
         self.raw_financials = self.table(RAW, "company_financials", raw_filing_row, by_company, raw_financials)
-        self.raw_weather = self.table(RAW, "weather_hourly", RAW_WEATHER, lambda: _week_of(F.col("time")), raw_weather)
+        self.raw_weather = self.table(
+            RAW, "weather_hourly", RAW_WEATHER, lambda: _week_of(F.col("time")), raw_weather, _time_in_weeks
+        )
         self.annual_facts = self.table(MARTS, "fct_company_financials", FINANCIAL_FACT, by_company)
         self.companies = self.table(MARTS, "dim_company", COMPANY)
         self.hourly_weather = self.table(MARTS, "fct_weather_hourly", WEATHER_FACT, by_week("observation_time"))
 
+    @cached_property
+    def company_buckets(self) -> int:
+        """The partitions of the filing tables. The number is recorded on first use and holds from then on.
+
+        It is the constructor's argument, else the setting ``BUCKETS_SETTING``, else that of shuffle partitions.
+        """
+        record = f"{self.root}/settings/company_buckets"
+        if recorded := files.find(self.spark, record, "[0-9]*"):
+            return int(recorded[0])
+        default = self.spark.conf.get(BUCKETS_SETTING, self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if (buckets := int(default if self._wanted_buckets is None else self._wanted_buckets)) < 1:
+            raise ValueError("There must be at least one company bucket.")
+        files.touch(self.spark, f"{record}/{buckets}")
+        return buckets
+
     def table(
         self,
         layer: str,
@@ -71,9 +102,10 @@ class Warehouse:
         columns: StructType,
         partition: Callable[[], Column] | None = None,
         initial: DataFrame | None = None,
+        within: Callable[[Sequence], Column] | None = None,
     ) -> Table:
         """A table of a layer. It need not exist yet."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", columns, partition, initial)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", columns, partition, initial, within)
 
     def create_layers(self, *layers: str) -> None:
         """Create the layers that are missing."""

@@ -10,10 +10,12 @@ from ledgerwind.functions.times import HOUR, WEEK
 from ledgerwind.jobs import detection, loads, refresh
 from ledgerwind.jobs.outcome import VerificationFailed
 from ledgerwind.operators.models import fct_weather_hourly, stg_weather_hourly
+from ledgerwind.plans.inputs import new_warehouse
 from ledgerwind.schemas import FILING_RECORD, RAW_WEATHER
 from ledgerwind.sources.tables import Table
-from tests.odd_tables import history
-from tests.support import bag, frame
+from ledgerwind.sources.warehouse import BUCKETS_SETTING, Warehouse
+from tests.odd_tables import filing, history
+from tests.support import bag, frame, plan_of, settings
 
 
 @pytest.fixture
@@ -66,6 +68,24 @@ def test_a_weather_refresh_rewrites_only_the_weeks_that_grew(spark, warehouse):
     assert not warehouse.annual_facts.exists()
 
 
+def test_a_batch_looks_only_at_the_stored_hours_of_its_weeks(spark, small_dir):
+    monday = 1742169600
+    stored = new_warehouse(spark, small_dir, "raw_weather").raw_weather.read(near=hours(spark, monday + 50 * HOUR))
+    [pushed] = [line for line in plan_of(stored).splitlines() if "PushedFilters" in line]
+    assert f"GreaterThanOrEqual(time,{monday})" in pushed and f"LessThan(time,{monday + WEEK})" in pushed
+
+
+def test_a_small_upsert_rewrites_a_small_part_of_the_table(spark, warehouse):
+    facts = literal_rows(spark, [filing(f"T{n}", "Assets", 2020, 1.0) for n in range(600)], FILING_RECORD)
+    with settings(spark, {BUCKETS_SETTING: "30"}):
+        loads.merge_annual_facts(warehouse, facts)
+    reopened = Warehouse(spark, warehouse.root)
+    built = reopened.annual_facts.version()
+    loads.merge_annual_facts(reopened, literal_rows(spark, [filing("T7", "Assets", 2021, 2.0)], FILING_RECORD))
+    assert reopened.company_buckets == 30 and reopened.annual_facts.read().count() == 601
+    assert reopened.annual_facts.written_since(built).count() <= 40
+
+
 def test_reconciliation_fails_when_rows_are_lost(spark, warehouse, monkeypatch):
     append = Table.append
     monkeypatch.setattr(Table, "append", lambda table, rows: append(table, rows.limit(1)))

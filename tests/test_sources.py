@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 import shutil
 import uuid
 from math import inf, nan
@@ -17,7 +18,7 @@ from ledgerwind.sources import backends, files, staging, topics
 from ledgerwind.sources.datasets import read_dataset
 from ledgerwind.sources.tables import Table
 from tests.odd_tables import IN_CLOCK_GAP, NOW
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, plan_of, settings
 
 ROW = schema(id=LONG, note=TEXT)
 OUTGOING = "sent_at timestamp_ntz, msg_key binary, msg_value binary, location_id long, response_id long"
@@ -89,6 +90,41 @@ def test_partitions_are_read_and_replaced_one_by_one(spark, tmp_path, rows):
     assert contents(table.read(near=rows("", -1, 19, 77))) == [(-5, "initial"), (13, "patched")]
 
 
+def test_spark_itself_prunes_the_partitions(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), ROW, tens)
+    table.append(rows("a", 2, 12, 22, 102))
+    assert re.search(r"PartitionFilters: .*part#\d+ = 1\)", plan_of(table.read(near=rows("", 15))))
+    assert contents(table.read(near=rows("", 25), onward=True)) == [(22, "a"), (102, "a")]
+
+
+def test_a_replay_after_housekeeping_writes_nothing_twice(table, rows):
+    table.append(rows("a", 1), "run")
+    table.compact()
+    assert contents(table.written("run")) == [(1, "a")]
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert table.has("run") and table.append(rows("a", 1), "run").isEmpty()
+    assert contents(table.read()) == [(1, "a")]
+
+
+def test_superseded_writes_are_not_looked_into(table, rows, monkeypatch):
+    for _ in range(20):
+        table.clear()
+    table.append(rows("a", 1))
+    find, searches = files.find, []
+    monkeypatch.setattr(files, "find", lambda *arguments: searches.append(find(*arguments)) or searches[-1])
+    assert contents(table.read()) == [(1, "a")]
+    assert [len(found) for found in searches] == [20, 2]
+
+
+def test_a_replacement_with_the_wrong_number_of_rows_is_refused(table, rows):
+    table.replace(rows("a", 1), expected_rows=1)
+    with pytest.raises(ValueError, match="2 rows where 3 were expected"):
+        table.replace(rows("b", 1, 2), "run", expected_rows=3)
+    table.append(rows("c", 2))
+    assert contents(table.read()) == [(1, "a"), (2, "c")] and not table.has("run")
+
+
 def test_columns_must_match(table, rows):
     with pytest.raises(ValueError, match=r"missing columns \['note'\], extra columns \['text'\]"):
         table.append(rows("a", 1).withColumnRenamed("note", "text"))
@@ -134,7 +170,7 @@ def test_staging_a_run_again_replaces_only_that_run(spark, tmp_path):
     staged = staging.read_staged(spark, str(tmp_path))
     assert contents(staged.select("run_folder", "response_id")) == [("../b", 3), ("a_1_0", 4)]
     (line,) = (
-        line for file in tmp_path.glob("*/*b/part-*") for line in gzip.decompress(file.read_bytes()).splitlines()
+        line for file in tmp_path.glob("*/*/*b/part-*") for line in gzip.decompress(file.read_bytes()).splitlines()
     )
     assert json.loads(line)["document"]["cik"] == 1 and b"1.10" in line
 
