@@ -91,17 +91,19 @@ def _judge(events: DataFrame, log: EventLog, minutes: int) -> DataFrame:
 
 
 def judge_arrivals(events: DataFrame, state: DataFrame, log: EventLog, minutes: int = COOLDOWN_MINUTES) -> DataFrame:
-    """Add the ``action`` for each event that arrived after ``state`` was saved.
+    """Add the ``action`` for each of the events, which arrived after ``state`` was saved and repeat no earlier one.
 
-    An event that happened before one that arrived earlier is 'late' and changes nothing.
+    An event is 'late', and changes nothing, if it happened before one that arrived earlier, or if it is delivered
+    only after its key has moved on to a greater id.
     """
     time, sequence = F.col(log.time), F.col(log.sequence)
     known = attach(events, state.select(*log.keys, "last_id", "last_at"), log.keys)
-    unseen = known.where(F.col("last_id").isNull() | (sequence > F.col("last_id")))
+    out_of_turn = (sequence < F.col("last_id")).eqNullSafe(True)
 
     # Going backwards in time, an event was overtaken if a lower id has already come by.
-    compared = with_preceding_evenly(unseen, log.keys, [time.desc(), sequence.desc()], _overtaker=lowest(sequence))
-    late = ((F.col("_overtaker") < sequence) | (time < F.col("last_at"))).eqNullSafe(True)
+    overtaker = lowest(F.when(~out_of_turn, sequence))
+    compared = with_preceding_evenly(known, log.keys, [time.desc(), sequence.desc()], _overtaker=overtaker)
+    late = (out_of_turn | (F.col("_overtaker") < sequence) | (time < F.col("last_at"))).eqNullSafe(True)
     arrivals = compared.select(*events.columns, late.alias("_late"))
 
     # An alert that is still open is replayed as an event without an id, ahead of all others.

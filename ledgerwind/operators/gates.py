@@ -32,6 +32,12 @@ def run_batches(inspected: DataFrame) -> DataFrame:
     )
 
 
+def merge_run_batches(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``run_batches`` of two sets of messages together."""
+    totals = (F.sum(name).alias(name) for name in ("messages", "records"))
+    return earlier.unionByName(later).groupBy("run_id").agg(*totals, F.min("opened_at").alias("opened_at"))
+
+
 def open_gate(batches: DataFrame) -> DataFrame:
     """Add a ``decision`` that admits every batch with ``records``."""
     return batches.withColumn("decision", F.when(F.col("records") > 0, ADMITTED).otherwise(EMPTY))

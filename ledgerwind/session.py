@@ -19,9 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and micro-batches repeat many small plans, so compiling them should be quick and rare.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -66,6 +63,11 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def bytes_per_micro_batch(spark: SparkSession) -> int:
+    """How much of a backlog a stream takes at a time: a gigabyte for each core."""
+    return spark.sparkContext.defaultParallelism << 30
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from ledgerwind.functions.times import from_epoch_micros
+from ledgerwind.session import bytes_per_micro_batch
 from ledgerwind.sources import files
 
 
@@ -35,10 +36,9 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, max_bytes: int
     """Stream a dataset as files are added to it, in micro-batches of about ``max_bytes`` at most.
 
     Files that are present together are in no particular order. A consumer that depends on the order
-    of arrival must take them without a limit, as one micro-batch, which it puts in order itself.
+    of arrival must restore it with ``drain_in_order``.
     """
     reader = spark.readStream.schema(spark.read.parquet(files.literal(dataset_path(data_dir, name))).schema)
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = reader.option("maxBytesPerTrigger", max_bytes or bytes_per_micro_batch(spark))
     # As a glob, the path may be a single file as well as a folder.
     return _zone_less(reader.parquet(dataset_path(files.literal(data_dir), f"{{{name}}}")))

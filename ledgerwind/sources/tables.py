@@ -185,6 +185,9 @@ class Table:
             rows = conform(rows, self.schema)
             writer = self._writer(rows.withColumn(PARTITION, self.partition()) if self.partition else rows)
             writer.save(f"{self.path}/{write.folder}", self._format, partitionBy=PARTITION if self.partition else None)
+            if self.partition and mode != _REPLACE and not files.find(self.spark, f"{self.path}/{write.folder}", "*=*"):
+                # Without rows nothing has changed, so nothing that follows the version is built again.
+                return self._read([])
         if expected_rows is not None and (found := self._read([write]).count()) != expected_rows:
             raise ValueError(f"{self.path} was not replaced: there are {found} rows where {expected_rows} were expected")
         # Tokens outlive the folders that a replacement leaves to housekeeping.

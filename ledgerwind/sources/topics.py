@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 from ledgerwind.frames import no_rows
 from ledgerwind.functions.times import from_epoch_micros
 from ledgerwind.schemas import MESSAGE, schema
+from ledgerwind.session import bytes_per_micro_batch
 from ledgerwind.sources import files
 from ledgerwind.sources.tables import conform
 
 NO_HEADERS = schema()
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _OFFSETS_PER_BATCH = 2**33
+# Kafka's default limit on the size of a message.
+_KAFKA_MESSAGE_BYTES = 1 << 20
 
 
 class Topic(Protocol):
@@ -35,7 +38,7 @@ class Topic(Protocol):
         """All messages now on the topic."""
 
     def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest."""
+        """The messages as a stream of bounded micro-batches, from the earliest."""
 
 
 class FileTopic:
@@ -73,8 +76,9 @@ class FileTopic:
         return self.spark.read.schema(self.schema).parquet(f"{files.literal(self.path)}/batch-*")
 
     def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{files.literal(self.path)}/batch-*")
+        """The messages as a stream of bounded micro-batches, from the earliest."""
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_micro_batch(self.spark))
+        return reader.parquet(f"{files.literal(self.path)}/batch-*")
 
     def _batches(self, name: str = "*") -> list[str]:
         return files.find(self.spark, self.path, f"batch-*-{name}")
@@ -113,8 +117,10 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self._read_options()).load(), self.headers)
 
     def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest."""
-        return from_kafka(self.spark.readStream.format("kafka").options(**self._read_options()).load(), self.headers)
+        """The messages as a stream of bounded micro-batches, from the earliest."""
+        limit = {"maxOffsetsPerTrigger": bytes_per_micro_batch(self.spark) // _KAFKA_MESSAGE_BYTES}
+        reader = self.spark.readStream.format("kafka").options(**limit | self._read_options())
+        return from_kafka(reader.load(), self.headers)
 
     def _read_options(self) -> dict[str, str]:
         return {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true", **self.options}

@@ -23,11 +23,12 @@ from ledgerwind.operators.alerts import (
 )
 from ledgerwind.operators.cooldown import COOLDOWN_MINUTES
 from ledgerwind.operators.freshness import judge_probes
+from ledgerwind.operators.increments import new_rows
 from ledgerwind.operators.tasks import task_statuses
 from ledgerwind.schemas import LONG, TEXT, TIMESTAMP, schema
 from ledgerwind.sources.tables import Table
-from ledgerwind.sources.warehouse import OPS, Warehouse
-from ledgerwind.streaming.drain import drain_stream
+from ledgerwind.sources.warehouse import OPS, Warehouse, by_week
+from ledgerwind.streaming.drain import drain_in_order
 
 _VERDICT = schema(status=TEXT, action=TEXT, message=TEXT)
 _TASK_ALERT = schema(schema(event_id=LONG, job_id=TEXT, task_id=TEXT, ts=TIMESTAMP), _VERDICT)
@@ -55,27 +56,29 @@ def staleness_alert_state(warehouse: Warehouse) -> Table:
 
 
 def stream_task_alerts(warehouse: Warehouse, events: DataFrame, minutes: int = COOLDOWN_MINUTES) -> None:
-    """Drain the task status stream, whose micro-batches come in ``event_id`` order, into the task alert log."""
+    """Drain the task status stream in ``event_id`` order into the task alert log."""
 
     def alerts(judged: DataFrame) -> DataFrame:
         return judged.where(F.col("action").isNotNull()).withColumn("message", task_message())
 
-    handle = _handler(task_alert_log(warehouse), task_alert_state(warehouse), TASK_LOG, task_statuses, alerts, minutes)
-    drain_stream(events, handle, warehouse.stream_position("task_alerts"))
+    alert_log, state = task_alert_log(warehouse), task_alert_state(warehouse)
+    handle = _handler(warehouse, alert_log, state, TASK_LOG, task_statuses, alerts, minutes)
+    drain_in_order(events, [TASK_LOG.sequence], handle, warehouse.stream_position("task_alerts"))
 
 
 def stream_staleness_alerts(warehouse: Warehouse, probes: DataFrame, minutes: int = COOLDOWN_MINUTES) -> None:
-    """Drain the probe stream, whose micro-batches come in ``probe_id`` order, into the staleness alert log."""
+    """Drain the probe stream in ``probe_id`` order into the staleness alert log."""
 
     def alerts(judged: DataFrame) -> DataFrame:
         return judged.withColumn("message", staleness_message("table_name")).where(F.col("message").isNotNull())
 
     alert_log, state = staleness_alert_log(warehouse), staleness_alert_state(warehouse)
-    handle = _handler(alert_log, state, PROBE_LOG, judge_probes, alerts, minutes)
-    drain_stream(probes, handle, warehouse.stream_position("staleness_alerts"))
+    handle = _handler(warehouse, alert_log, state, PROBE_LOG, judge_probes, alerts, minutes)
+    drain_in_order(probes, [PROBE_LOG.sequence], handle, warehouse.stream_position("staleness_alerts"))
 
 
 def _handler(
+    warehouse: Warehouse,
     alert_log: Table,
     state: Table,
     shape: EventLog,
@@ -83,10 +86,14 @@ def _handler(
     alerts: Callable[[DataFrame], DataFrame],
     minutes: int,
 ) -> Callable[[DataFrame, str], None]:
+    seen_columns = schema(**{shape.sequence: LONG, shape.time: TIMESTAMP}, step=TEXT)
+    seen = warehouse.table(OPS, f"seen_{shape.sequence}s", seen_columns, by_week(shape.time))
+
     def handle(batch: DataFrame, token: str) -> None:
-        before = state.read()
-        judged = pin(judge_arrivals(prepare(batch), before, shape, minutes))
+        before, seen_before = state.read(), seen.read(near=batch).where(F.col("step") != token)
+        judged = pin(judge_arrivals(new_rows(prepare(batch), seen_before, [shape.sequence]), before, shape, minutes))
         alert_log.append(alerts(judged).select(*alert_log.schema.names), token)
+        seen.append(judged.select(shape.sequence, shape.time, F.lit(token).alias("step")), token)
         # The state comes last: until it is written, a repeated micro-batch reaches the same decisions.
         state.replace(advance_state(before, judged, shape), token)
 

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ledgerwind.functions.json_values import allow_repeated_names
 from ledgerwind.operators.increments import new_rows
 from ledgerwind.operators.messages import POSITION, delivered_once
+from ledgerwind.operators.ordering import number_rows
+from ledgerwind.sources import files
 from ledgerwind.sources.tables import Table
 
+STEP_SETTING = "spark.ledgerwind.rowsPerStep"
+_ROWS_PER_CORE_AND_STEP = 250_000
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def drain_stream(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], position_folder: str, output_mode: str = "append"
@@ -24,6 +35,12 @@ def drain_stream(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"batch {batch_id} of {query_id}")
 
+    # A stream runs in a copy of the session, so what its micro-batches need must be set before it starts.
+    spark = stream.sparkSession
+    allow_repeated_names(spark)
+    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+        # Spark's default keeps all state on the heap.
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
     query = writer.option("checkpointLocation", position_folder).start()
     try:
@@ -32,6 +49,54 @@ def drain_stream(
         query.stop()
 
 
+def drain_in_order(
+    stream: DataFrame, order: Sequence[str], handle: Callable[[DataFrame, str], None], position_folder: str
+) -> None:
+    """As ``drain_stream``, for a consumer whose batches must follow each other in ``order``.
+
+    The files of a backlog are in no order, so they are first gathered in an inbox. That is then worked off in
+    steps of about ``STEP_SETTING`` rows, and a stop repeats at most one step.
+    """
+    spark = stream.sparkSession
+    inbox = Table(spark, f"{position_folder}/inbox", stream.schema)
+    consumer = hashlib.sha256(files.qualified(spark, position_folder).encode()).hexdigest()[:16]
+
+    def work_off(begin: bool) -> None:
+        backlog = inbox.version()
+        progress = f"{position_folder}/steps/{backlog}"
+        if begin and inbox.only_grew_since(backlog - 1) and inbox.exists():
+            default = _ROWS_PER_CORE_AND_STEP * spark.sparkContext.defaultParallelism
+            files.touch(spark, f"{progress}/rows/{int(spark.conf.get(STEP_SETTING, str(default)))}")
+        for rows_per_step in files.find(spark, f"{progress}/rows", "[0-9]*"):
+            for number, step in enumerate(_steps(inbox.read(), order, int(rows_per_step))):
+                if not files.exists(spark, f"{progress}/{number}"):
+                    handle(step, f"step {number} of backlog {backlog} of {consumer}")
+                    files.touch(spark, f"{progress}/{number}")
+            inbox.clear()
+
+    # A backlog that was begun is finished before anything is added to it, so that its steps stay the same.
+    work_off(begin=False)
+    # In sorted files a step reads only its own row groups.
+    drain_stream(stream, lambda batch, token: inbox.append(batch.sortWithinPartitions(*order), token), position_folder)
+    work_off(begin=True)
+
+
+def _steps(rows: DataFrame, order: Sequence[str], rows_per_step: int) -> Iterator[DataFrame]:
+    """Cut rows into consecutive ranges of ``order``, whose columns are never null. One row per cut is collected."""
+
+    def place(values: Sequence[str]) -> Column:
+        return F.struct(*(F.lit(text).cast(rows.schema[name].dataType).alias(name) for name, text in zip(order, values)))
+
+    cuts = []
+    if rows.count() > rows_per_step:
+        lasts = number_rows(rows.select(*order).orderBy(*order)).where(F.col("position") % rows_per_step == 0)
+        cuts = lasts.orderBy("position").select(*(F.col(name).cast("string") for name in order)).collect()
+    leading, own = F.col(order[0]), F.struct(*order)
+    for after, through in itertools.pairwise([None, *map(place, dict.fromkeys(cuts)), None]):
+        step = rows if after is None else rows.where((leading >= after[order[0]]) & (own > after))
+        yield step if through is None else step.where((leading <= through[order[0]]) & (own <= through))
+
+
 def unseen_messages(batch: DataFrame, seen: Table) -> DataFrame:
     """Each message of ``batch`` once, unless its position is in ``seen``.
 

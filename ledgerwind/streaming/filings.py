@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.frames import pin
 from ledgerwind.jobs.refresh import refresh_financials
-from ledgerwind.operators.gates import daily_gate, is_admitted, open_gate, run_batches
+from ledgerwind.operators.gates import daily_gate, is_admitted, merge_run_batches, open_gate, run_batches
 from ledgerwind.operators.messages import decode_filings
 from ledgerwind.schemas import FINANCIALS, LONG, TEXT, TIMESTAMP, schema
 from ledgerwind.sources.tables import Table
@@ -32,19 +32,24 @@ def stream_replace(warehouse: Warehouse, stream: DataFrame, gated: bool = False)
 
     With ``gated``, only the first snapshot of each day counts. A snapshot may straddle micro-batches
     and drains, so messages are landed first, and the table is then replaced in one step by all that
-    has landed of that one run.
+    has landed of that one run. A drain reads only the new messages and the weeks since that run opened.
     """
     landing, ledger = land_messages(warehouse, stream, FINANCIALS), batch_ledger(warehouse)
-    token = f"landing-{landing.version()}"
-    if ledger.has(token):
+    version = landing.version()
+    counted = next((past for past in range(version, 0, -1) if ledger.has(f"landing-{past}")), 0)
+    if counted == version:
         return 0
-    batches = pin(run_batches(landing.read()))
-    decided = daily_gate(batches, [], BATCH_ORDER) if gated else open_gate(batches)
+    if landing.only_grew_since(counted):
+        batches = merge_run_batches(ledger.read().drop("decision"), run_batches(landing.written_since(counted)))
+    else:
+        batches = run_batches(landing.read())
+    decided = daily_gate(pin(batches), [], BATCH_ORDER) if gated else open_gate(pin(batches))
 
-    newest, written = _newest_admitted(decided), 0
+    token, newest, written = f"landing-{version}", _newest_admitted(decided), 0
     if newest is not None and newest != _newest_admitted(ledger.read()):
-        messages = landing.read().where(F.col("run_id") == newest.run_id)
-        warehouse.raw_financials.replace(decode_filings(messages, ["run_id"]), token)
+        opening = warehouse.spark.range(1).select(F.lit(newest.opened_at).cast(TIMESTAMP).alias("sent_at"))
+        messages = landing.read(near=opening, onward=True).where(F.col("run_id") == newest.run_id)
+        warehouse.raw_financials.replace(decode_filings(messages, ["run_id"]), token, expected_rows=newest.records)
         written = newest.records
         log.info("Replaced the raw filings with %d rows of run %s", written, newest.run_id)
     ledger.replace(decided, token)
@@ -58,4 +63,5 @@ def consume_filings(warehouse: Warehouse, stream: DataFrame, watchlist: DataFram
 
 
 def _newest_admitted(decided: DataFrame) -> Row | None:
-    return decided.where(is_admitted()).orderBy(*map(F.desc, BATCH_ORDER)).select("run_id", "records").first()
+    admitted = decided.where(is_admitted()).orderBy(*map(F.desc, BATCH_ORDER))
+    return admitted.select("run_id", "records", F.col("opened_at").cast(TEXT)).first()

@@ -24,7 +24,7 @@ from ledgerwind.schemas import INT, LONG, MESSAGE_POSITION, RAW_WEATHER, TEXT, T
 from ledgerwind.sources.files import spooled
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import OPS, Warehouse, by_week
-from ledgerwind.streaming.drain import drain_stream, unseen_messages
+from ledgerwind.streaming.drain import drain_in_order, drain_stream, unseen_messages
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +54,12 @@ def stream_append_new(warehouse: Warehouse, stream: DataFrame, gated: bool = Fal
                 records = records.join(decided.where(is_admitted()), POSITION, "left_semi")
             else:
                 decided = open_gate(messages)
-            due = pin(new_rows(first_forecasts(records).select(*RAW_WEATHER.names), stored, RAW_HOUR_KEY))
-        if not due.isEmpty():
-            raw.append(due, token)
+            raw.append(new_rows(first_forecasts(records).select(*RAW_WEATHER.names), stored, RAW_HOUR_KEY), token)
         # The ledger comes last: until it is written, a repeated micro-batch reaches the same decisions.
         ledger.append(decided, token)
 
     version_before = raw.version()
-    drain_stream(stream, load, warehouse.stream_position("append_forecasts"))
+    drain_in_order(stream, ARRIVAL_ORDER, load, warehouse.stream_position("append_forecasts"))
     written = raw.written_since(version_before).count()
     log.info("Appended %d forecast hours", written)
     return written

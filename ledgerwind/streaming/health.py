@@ -24,7 +24,7 @@ def stream_task_health(warehouse: Warehouse, events: DataFrame) -> None:
     """Drain the status stream and upsert the counts of the hours it changed.
 
     Repeats and late events must count correctly however old they are, so the state has no watermark.
-    Keep it in RocksDB, as ``build_session`` does, where it is bounded by disk and not by memory.
+    Unless the session names another store it is kept in RocksDB, bounded by disk and not by memory.
     """
     table = task_health_table(warehouse)
 

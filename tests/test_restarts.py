@@ -6,6 +6,7 @@ whole input at once.
 """
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,10 +20,13 @@ from ledgerwind.plans import ingest_sql, models, streams_sql, topics, topics_sql
 from ledgerwind.plans.inputs import AS_OF, HISTORY_START, filing_inputs, new_warehouse, read_messages
 from ledgerwind.schemas import FINANCIALS, FORECAST_HEADERS, WEATHER
 from ledgerwind.sources.datasets import read_dataset, stream_dataset
+from ledgerwind.sources.tables import Table
 from ledgerwind.sources.topics import FileTopic
+from ledgerwind.sources.warehouse import Warehouse
 from ledgerwind.streaming import alerts, filings, forecasts, health, landing, scoring
-from tests.odd_tables import NOT_BATCHES
-from tests.support import assert_matches_sql, bag, run_with_stops
+from ledgerwind.streaming.drain import STEP_SETTING, drain_in_order
+from tests.odd_tables import NOT_BATCHES, NOW
+from tests.support import assert_matches_sql, bag, frame, run_with_stops, settings
 
 # Each cut falls where it hurts: inside a run, inside a location's day, or inside an open alert.
 FIRST_PART = {
@@ -119,6 +123,55 @@ def test_filings_may_arrive_in_any_order_of_small_batches(spark, warehouse, odd_
     assert_matches_sql(filings.batch_ledger(warehouse).read(), topics_sql.FINANCIALS_DAILY_GATE, odd_dir)
 
 
+@pytest.fixture
+def backlog(spark, tmp_path):
+    """Scatter rows over three files, to be streamed one file at a time."""
+
+    def backlog(rows):
+        rows.repartition(3).write.mode("append").parquet(f"{tmp_path}/backlog.parquet")
+        return stream_dataset(spark, str(tmp_path), "backlog", max_bytes=1)
+
+    return backlog
+
+
+def test_a_backlog_is_worked_off_in_ordered_bounded_steps(spark, backlog, tmp_path):
+    stream, steps = backlog(spark.range(25)), {}
+    written = Table(spark, f"{tmp_path}/written", stream.schema)
+
+    def handle(step, token):
+        steps[token] = sorted(row.id for row in step.collect())
+        written.append(step, token)
+
+    with settings(spark, {STEP_SETTING: "10"}):
+        assert run_with_stops(lambda: drain_in_order(stream, ["id"], handle, f"{tmp_path}/position"), every=2) >= 3
+    assert list(steps.values()) == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
+    assert bag(written.read()) == bag(spark.range(25))
+
+
+def test_forecasts_in_steps_give_the_same_rows(spark, odd_dir, backlog):
+    warehouse = new_warehouse(spark, odd_dir, "raw_weather")
+    with settings(spark, {STEP_SETTING: "8"}):
+        forecasts.stream_append_new(warehouse, backlog(read_dataset(spark, odd_dir, "weather_messages")))
+    assert forecasts.message_ledger(warehouse).version() == 3
+    assert_matches_sql(warehouse.raw_weather.written_since(0), streams_sql.STREAM_APPEND_NEW, odd_dir)
+
+
+def test_an_unseen_event_with_an_old_id_is_reported_and_a_repeat_is_not(spark, warehouse, odd_dir, backlog):
+    columns = read_dataset(spark, odd_dir, "task_events").schema
+    for ids in ([5], [3, 5, 6]):
+        events = frame(spark, columns, [(n, NOW, "job", "task", "failure", 1, None) for n in ids])
+        alerts.stream_task_alerts(warehouse, backlog(events))
+    logged = alerts.task_alert_log(warehouse).read().select("event_id", "action")
+    assert bag(logged) == {(5, "sent"): 1, (3, "late"): 1, (6, "suppressed"): 1}
+
+
+def test_event_ids_are_kept_off_the_heap_in_any_session(spark, odd_dir, tmp_path):
+    plain = spark.newSession()
+    warehouse = Warehouse(plain, str(tmp_path))
+    health.stream_task_health(warehouse, stream_dataset(plain, odd_dir, "task_events"))
+    assert "RocksDB" in Path(warehouse.stream_position("task_health"), "offsets", "0").read_text()
+
+
 def test_growth_scoring(spark, warehouse, odd_dir, deliver):
     run = detection.detect_anomalies(warehouse, models.fct_company_financials(spark, odd_dir))
     deliver("financial_messages", lambda stream: scoring.stream_score_growth(warehouse, stream, run.run_id))
