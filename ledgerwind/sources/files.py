@@ -63,8 +63,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     if not (matches := system.globStatus(location)):
         return []
     # All paths cross from the JVM as one string; a call for each would cost far more than the listing.
-    listed = _java(spark, "java.util.Arrays").asList(_java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches))
-    paths = _java(spark, "org.apache.hadoop.util.StringUtils").join("\0\0", listed).split("\0\0")
+    listed = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    paths = _java(spark, "scala.Predef").genericWrapArray(listed).mkString("\0").split("\0")
     depth = pattern.count("/") + 1
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
