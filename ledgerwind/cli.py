@@ -6,20 +6,35 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwind.functions.times import utc_now
-from ledgerwind.jobs import detection, fetching, flows, loads, monitor, producers, refresh, validation, views
+from ledgerwind.jobs import (
+    backtest,
+    detection,
+    fetching,
+    flows,
+    loads,
+    monitor,
+    producers,
+    publishing,
+    refresh,
+    validation,
+    views,
+)
 from ledgerwind.jobs.outcome import VerificationFailed, require_all
 from ledgerwind.operators.anomalies import DEFAULT_SETTINGS
 from ledgerwind.operators.directory import resolve_cik, ticker_directory
 from ledgerwind.operators.forest import ForestSettings
+from ledgerwind.operators.models import stg_company_financials
+from ledgerwind.operators.profiles import FILING_DAY_ROWS, IMPORT_ROWS
 from ledgerwind.plans.catalog import all_queries
 from ledgerwind.plans.inputs import filing_inputs
+from ledgerwind.plans.models import financials_as_known
 from ledgerwind.schemas import FORECAST_HEADERS
 from ledgerwind.session import build_session
 from ledgerwind.sources.datasets import find_dataset, read_dataset, stream_dataset
@@ -44,6 +59,7 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder of the warehouse"},
     "--initial": {"help": "a folder of datasets that the raw tables start from; give the same one every time"},
     "--company-buckets": {"type": int, "help": "the number of partitions of a new warehouse's filing tables"},
+    "--publish": {"action": "store_true", "help": "keep the models' names in the session's catalog up to date"},
     "--topic": {"required": True, "help": "the topic's folder, or its name if --kafka is given"},
     "--kafka": {"help": "Kafka's bootstrap servers"},
     "--partitions": {"type": int, "default": 1, "help": "the Kafka topic's number of partitions"},
@@ -54,9 +70,14 @@ _OPTIONS = {
     "--model": {"required": True, "help": "the id of the detection run whose model is used"},
     "--start": {"type": _utc_time, "required": True, "help": "the first time to fill"},
     "--end": {"type": _utc_time, "required": True, "help": "the time to stop before"},
+    "--ticker": {"required": True, "help": "the company to serve"},
+    "--day": {"type": date.fromisoformat, "required": True, "help": "the last filing day that counts"},
+    "--days": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "the days to replay"},
+    "--filing-day-rows": {"type": int, "nargs": 2, "default": FILING_DAY_ROWS, "help": "the least and the most"},
+    "--import-rows": {"type": int, "nargs": 2, "default": IMPORT_ROWS, "help": "the least and the most"},
     "--at": {"type": _utc_time, "help": "the time of the check; now by default"},
 }
-_WAREHOUSE = ("--warehouse", "--initial", "--company-buckets")
+_WAREHOUSE = ("--warehouse", "--initial", "--company-buckets", "--publish")
 _TOPIC = ("--topic", "--kafka", "--partitions")
 _PRODUCER = ("--data", *_WAREHOUSE, *_TOPIC, "--run-id", "--user-agent")
 
@@ -76,7 +97,10 @@ class _Run:
     def warehouse(self) -> Warehouse:
         names = ("raw_financials", "raw_weather") if self.options.initial else ()
         initial = {name: find_dataset(self.spark, self.options.initial, name) for name in names}
-        return Warehouse(self.spark, self.options.warehouse, **initial, company_buckets=self.options.company_buckets)
+        opened = Warehouse(self.spark, self.options.warehouse, **initial, company_buckets=self.options.company_buckets)
+        if self.options.publish:
+            publishing.publish_models(opened)
+        return opened
 
     def topic(self, headers: StructType = NO_HEADERS) -> Topic:
         if self.options.kafka:
@@ -192,6 +216,32 @@ def _refresh_weather(run: _Run) -> None:
     _show_models(refresh.refresh_weather(run.warehouse(), force=True))
 
 
+@_command("--data", *_WAREHOUSE, "--output")
+def _load_weather(run: _Run) -> None:
+    """Append the weather_load dataset, and rebuild and test only the weeks that it touches."""
+    run.output(refresh.refresh_weather_increment(run.warehouse(), run.dataset("weather_load")))
+
+
+@_command(*_WAREHOUSE, "--ticker", "--output")
+def _serve_ticker(run: _Run) -> None:
+    """Show one company's annual revenue and net income from the stored mart."""
+    run.output(views.serve_ticker(run.warehouse(), run.options.ticker))
+
+
+@_command("--data", "--day", "--output")
+def _as_known(run: _Run) -> None:
+    """Show the annual facts and growth as they stood on a day."""
+    run.output(financials_as_known(run.spark, run.options.data, run.options.day))
+
+
+@_command(*_WAREHOUSE, "--days", "--contamination", "--n-estimators", "--output")
+def _backtest(run: _Run) -> None:
+    """Replay anomaly detection on what had been filed by each day."""
+    warehouse, settings = run.warehouse(), ForestSettings(run.options.contamination, run.options.n_estimators)
+    staged = stg_company_financials(warehouse.raw_financials.read().drop("run_id"))
+    run.output(backtest.backtest(warehouse, staged, run.options.days, settings))
+
+
 @_command(*_WAREHOUSE, "--contamination", "--n-estimators")
 def _detect_anomalies(run: _Run) -> None:
     """Score the annual mart's growth, and print a summary as JSON."""
@@ -219,6 +269,15 @@ def _validate(run: _Run) -> None:
     validation.validate_raw_tables(warehouse, *tables).show(truncate=False)
 
 
+@_command("--data", *_WAREHOUSE, "--filing-day-rows", "--import-rows")
+def _check_row_counts(run: _Run) -> None:
+    """Verify that every filing day and every import brought a plausible number of rows."""
+    warehouse, bounds = run.warehouse(), (run.options.filing_day_rows, run.options.import_rows)
+    stored_filings, stored_hours = warehouse.raw_financials.read(), warehouse.raw_weather.read()
+    watchlist, locations = run.dataset("watchlist"), run.dataset("locations")
+    validation.validate_row_counts(stored_filings, watchlist, stored_hours, locations, *bounds).show()
+
+
 @_command(*_WAREHOUSE, "--at")
 def _check_freshness(run: _Run) -> None:
     """Check both marts for freshness, and alert under a cooldown."""

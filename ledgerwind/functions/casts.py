@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Spark's own casts also accept '2021', '2023-6-30', 'NaN' and '1d', so the form is checked first.
 DATE_FORM = r"(?!0000)\d{4}-\d\d-\d\d"
-_DECIMAL_FORM = r" *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+"
+DECIMAL_FORM = r" *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+"
 
 
 def has_form(text: Column, pattern: str) -> Column:
@@ -30,4 +30,4 @@ def finite(number: Column) -> Column:
 def finite_decimal(value: Column) -> Column:
     """The number, if ``value`` is a finite number or spells one, with or without surrounding spaces."""
     text = value.cast("string")
-    return F.when(has_form(text, _DECIMAL_FORM), finite(text.try_cast("double")))
+    return F.when(has_form(text, DECIMAL_FORM), finite(text.try_cast("double")))

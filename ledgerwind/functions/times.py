@@ -36,6 +36,9 @@ def seconds_of(value: datetime) -> int:
     return (value - _EPOCH) // timedelta(seconds=1)
 
 
+READABLE_EPOCHS = seconds_of(datetime.min), seconds_of(datetime.max)
+
+
 def moment(value: datetime) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
@@ -48,7 +51,7 @@ def floor_div(number: Column, divisor: int) -> Column:
 
 def is_readable_epoch(seconds: Column) -> Column:
     """Whether epoch seconds lie in the years 1 to 9999. Epochs in milliseconds do not."""
-    return seconds.between(seconds_of(datetime.min), seconds_of(datetime.max))
+    return seconds.between(*READABLE_EPOCHS)
 
 
 def readable_epoch(seconds: Column) -> Column:

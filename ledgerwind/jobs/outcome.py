@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,8 +14,8 @@ class VerificationFailed(RuntimeError):
         self.report = report
 
 
-def require_all(report: DataFrame, column: str, subject: str) -> DataFrame:
+def require_all(report: DataFrame, column: Column | str, subject: str) -> DataFrame:
     """Return ``report`` if ``column`` is true on every row, and raise ``VerificationFailed`` otherwise."""
-    if failures := report.where(~F.col(column).eqNullSafe(True)).count():
+    if failures := report.where(~F.equal_null(column, F.lit(True))).count():
         raise VerificationFailed(f"{failures} {subject}", report)
     return report

@@ -15,12 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import no_rows, union_batches
+from ledgerwind.frames import attach, no_rows, pin, union_batches
+from ledgerwind.functions.times import epoch_seconds, from_epoch, is_readable_epoch, week_start
 from ledgerwind.jobs.detection import detect_anomalies, run_log
+from ledgerwind.jobs.loads import append_new_weather
 from ledgerwind.operators import models
 from ledgerwind.operators.anomalies import DEFAULT_SETTINGS
 from ledgerwind.operators.checks import Check, financial_checks, run_checks, weather_checks
 from ledgerwind.operators.forest import ForestSettings
+from ledgerwind.operators.increments import new_rows
+from ledgerwind.operators.models import HOURLY_KEY
 from ledgerwind.schemas import BOOLEAN, FINANCIALS, INT, LONG, TEXT, WEATHER, schema
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import MARTS, OPS, STAGING, Warehouse
@@ -53,10 +57,7 @@ def refresh_financials(
     build, raw = _build_name(FINANCIALS, warehouse.raw_financials.version(), force), warehouse.raw_financials.read()
     if raw.isEmpty():
         return no_rows(warehouse.spark, schema(_REPORT, detection=TEXT))
-    warehouse.create_layers(STAGING, MARTS)
-    staged = models.stg_company_financials(raw.drop("run_id"))
-    annual = warehouse.annual_facts.replace(models.fct_company_financials(staged), build)
-    companies = warehouse.companies.replace(models.dim_company(annual), build)
+    staged, annual, companies = _build_annual_facts(warehouse, build)
     built = [
         _publish(warehouse, "stg_company_financials", STAGING, staged),
         _publish(warehouse, "fct_company_financials", MARTS, annual),
@@ -75,23 +76,73 @@ def refresh_weather(warehouse: Warehouse, force: bool = False) -> DataFrame:
 
     If the raw table has only grown since the last build, just the weeks it grew in are built again.
     """
-    raw, mart = warehouse.raw_weather, warehouse.hourly_weather
-    version = raw.version()
-    if raw.read().isEmpty():
+    raw = warehouse.raw_weather.read()
+    if raw.isEmpty():
         return no_rows(warehouse.spark, _REPORT)
+    build = _build_hourly_weather(warehouse, force)
+    built = [
+        _publish(warehouse, "stg_weather_hourly", STAGING, models.stg_weather_hourly(raw)),
+        _publish(warehouse, "fct_weather_hourly", MARTS, warehouse.hourly_weather.read()),
+    ]
+    return _report(built, _test(warehouse, built, weather_checks(), build))
+
+
+def refresh_weather_increment(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Append the new hours of a ``batch`` that has ``loaded_at``, then rebuild and test the weeks that they touch.
+
+    All rows of those weeks are returned, with ``week_start``, the week's latest ``loaded_at``, and ``is_new`` for
+    the hours that the mart lacked. After a stop, running the same batch again finishes the rebuild.
+    """
+    raw, mart = warehouse.raw_weather, warehouse.hourly_weather
+    batch, week = batch.where(F.col("time").isNotNull()), week_start(F.col("observation_time")).alias("week_start")
+    # What is new is judged against the mart, which still lacks the hours that a stopped run has appended.
+    hours = batch.select("location_id", from_epoch(F.col("time")).alias("observation_time"), "loaded_at")
+    hours = hours.where(F.col("observation_time").isNotNull())
+    arrived = pin(new_rows(hours, mart.read(near=hours), HOURLY_KEY))
+    append_new_weather(warehouse, batch.drop("loaded_at"))
+
+    weeks = arrived.groupBy(week).agg(F.max("loaded_at").alias("loaded_at"))
+    if not arrived.isEmpty():
+        build = _build_hourly_weather(warehouse)
+        touched = raw.read(near=arrived.select(epoch_seconds(F.col("observation_time")).alias("time")))
+        rebuilt = [
+            Model("stg_weather_hourly", STAGING, _KIND_BY_LAYER[STAGING], models.stg_weather_hourly(touched)),
+            Model("fct_weather_hourly", MARTS, _KIND_BY_LAYER[MARTS], mart.read(near=arrived)),
+        ]
+        _test(warehouse, rebuilt, weather_checks(), f"{build}-increment")
+    rows = attach(mart.read(near=arrived).select("*", week), weeks, ["week_start"], "inner")
+    marked = rows.join(arrived.select(*HOURLY_KEY, F.lit(True).alias("is_new")).distinct(), HOURLY_KEY, "left")
+    return marked.select(*mart.schema.names, "week_start", "loaded_at", "is_new").fillna({"is_new": False})
+
+
+def build_marts(warehouse: Warehouse) -> None:
+    """Bring the marts of the raw tables that exist up to date, without testing them."""
+    if warehouse.raw_financials.exists():
+        _build_annual_facts(warehouse, _build_name(FINANCIALS, warehouse.raw_financials.version()))
+    if warehouse.raw_weather.exists():
+        _build_hourly_weather(warehouse)
+
+
+def _build_annual_facts(warehouse: Warehouse, build: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    warehouse.create_layers(STAGING, MARTS)
+    staged = models.stg_company_financials(warehouse.raw_financials.read().drop("run_id"))
+    annual = warehouse.annual_facts.replace(models.fct_company_financials(staged), build)
+    return staged, annual, warehouse.companies.replace(models.dim_company(annual), build)
+
+
+def _build_hourly_weather(warehouse: Warehouse, force: bool = False) -> str:
+    """Rebuild the weeks that the raw table has grown in, or all if it changed otherwise. Return the build's name."""
     warehouse.create_layers(STAGING, MARTS)
-    build, staged = _build_name(WEATHER, version, force), models.stg_weather_hourly(raw.read())
+    raw, mart = warehouse.raw_weather, warehouse.hourly_weather
+    version = raw.version()
+    build = _build_name(WEATHER, version, force)
     last_built = next((past for past in range(version, -1, -1) if mart.has(_build_name(WEATHER, past))), None)
     if force or last_built is None or not raw.only_grew_since(last_built):
-        mart.replace(models.fct_weather_hourly(staged), build)
+        mart.replace(models.fct_weather_hourly(models.stg_weather_hourly(raw.read())), build)
     else:
-        grown_weeks = models.stg_weather_hourly(raw.read(near=raw.written_since(last_built)))
-        mart.replace_partitions(models.fct_weather_hourly(grown_weeks), build)
-    built = [
-        _publish(warehouse, "stg_weather_hourly", STAGING, staged),
-        _publish(warehouse, "fct_weather_hourly", MARTS, mart.read()),
-    ]
-    return _report(built, _test(warehouse, built, weather_checks(), build))
+        grown_weeks = raw.read(near=raw.written_since(last_built).where(is_readable_epoch(F.col("time"))))
+        mart.replace_partitions(models.fct_weather_hourly(models.stg_weather_hourly(grown_weeks)), build)
+    return build
 
 
 def _build_name(feed: str, raw_version: int, unique: bool = False) -> str:

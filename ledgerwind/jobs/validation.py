@@ -1,4 +1,4 @@
-"""Verify that the raw tables exist with the columns that the models need."""
+"""Verify that the raw tables exist with the columns that the models need, and that their loads are plausible."""
 
 from __future__ import annotations
 
@@ -7,12 +7,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import literal_rows
+from ledgerwind.frames import literal_rows, pin, union_batches
 from ledgerwind.functions.casts import strict_date
 from ledgerwind.functions.times import from_epoch
 from ledgerwind.jobs.outcome import require_all
-from ledgerwind.operators.profiles import check_schema, table_profile
-from ledgerwind.schemas import BOOLEAN, DATE, FORECAST_RECORD, LONG, RAW_FINANCIALS, TEXT, TIMESTAMP, schema
+from ledgerwind.operators.profiles import FILING_DAY_ROWS, IMPORT_ROWS, check_row_counts, check_schema, table_profile
+from ledgerwind.schemas import (
+    BOOLEAN,
+    DATE,
+    FINANCIALS,
+    FORECAST_RECORD,
+    LONG,
+    RAW_FINANCIALS,
+    TEXT,
+    TIMESTAMP,
+    WEATHER,
+    schema,
+)
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import OPS, Warehouse
 
@@ -39,6 +50,23 @@ def validate_raw_tables(warehouse: Warehouse, financials: DataFrame | None, weat
     return require_all(validation_report(warehouse).replace(report), "passed", "raw tables are missing or lack columns")
 
 
+def validate_row_counts(
+    financials: DataFrame,
+    watchlist: DataFrame,
+    weather: DataFrame,
+    locations: DataFrame,
+    filing_day_rows: tuple[int, int] = FILING_DAY_ROWS,
+    import_rows: tuple[int, int] = IMPORT_ROWS,
+) -> DataFrame:
+    """The size of each company's filing days and each location's imports. One out of range is a ``VerificationFailed``."""
+    batches = {
+        FINANCIALS: check_row_counts(financials, watchlist, "ticker", _read_date(F.col("filed_date")), filing_day_rows),
+        WEATHER: check_row_counts(weather, locations, "location_id", from_epoch(F.col("imported_at")), import_rows),
+    }
+    report = pin(union_batches(rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in batches.items()))
+    return require_all(report, F.col("verdict") == "ok", "batches have too few or too many rows")
+
+
 def _read_date(stored: Column) -> Column:
     return strict_date(stored.cast("string"))
 

@@ -1,10 +1,15 @@
-"""Open a warehouse to ad hoc SQL."""
+"""Open a warehouse to ad hoc SQL and to dashboard requests."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from ledgerwind.frames import literal_rows
 from ledgerwind.jobs.detection import results_table, run_log
 from ledgerwind.jobs.refresh import check_results
 from ledgerwind.operators.models import stg_company_financials, stg_weather_hourly
+from ledgerwind.operators.reports import company_page
+from ledgerwind.schemas import TEXT, schema
 from ledgerwind.sources.warehouse import ANALYTICS, MARTS, OPS, RAW, STAGING, Warehouse
 
 
@@ -21,3 +26,9 @@ def publish_views(warehouse: Warehouse) -> None:
     warehouse.publish_view(ANALYTICS, "fct_anomalies", results_table(warehouse).read())
     warehouse.publish_view(ANALYTICS, "anomaly_runs", run_log(warehouse).read())
     warehouse.publish_view(OPS, "check_results", check_results(warehouse).read())
+
+
+def serve_ticker(warehouse: Warehouse, ticker: str) -> DataFrame:
+    """One company's revenue and net income, from the one bucket of the stored mart that can hold its ticker."""
+    request = literal_rows(warehouse.spark, [{"ticker": ticker}], schema(ticker=TEXT))
+    return company_page(warehouse.annual_facts.read(near=request), ticker)

@@ -76,9 +76,9 @@ def flag_within_groups(
     return flag_anomalies(attach(scored, thresholds, by), F.col("quantile")).select(*scored.columns, "is_anomaly")
 
 
-def anomaly_summary(flagged: DataFrame) -> DataFrame:
-    """One row with ``n_total``, ``n_anomalies`` and their ratio, which is 0 for no rows."""
-    return flagged.agg(*_summary(F.col("is_anomaly")))
+def anomaly_summary(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per value of ``by`` with ``n_total``, ``n_anomalies`` and their ratio, which is 0 for no rows."""
+    return flagged.groupBy(*by).agg(*_summary(F.col("is_anomaly")))
 
 
 def _summary(is_anomaly: Column) -> list[Column]:

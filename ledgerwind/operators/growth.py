@@ -27,10 +27,14 @@ def pct_change(amount: str, series: WindowSpec) -> Column:
     return F.try_divide(amount, F.lag(amount).over(series)) - 1
 
 
+def is_feature_metric(metrics: Mapping[str, str] = HEADLINE_METRICS) -> Column:
+    """Whether a row is of one of ``metrics``, in any letter case."""
+    return F.lower("metric").isin([metric.lower() for metric in metrics.values()])
+
+
 def feature_metrics(annual: DataFrame, metrics: Mapping[str, str] = HEADLINE_METRICS) -> DataFrame:
     """The facts of ``metrics``, in any letter case, that have a year and a value."""
-    wanted = F.lower("metric").isin([metric.lower() for metric in metrics.values()])
-    return annual.where(wanted & F.col("fiscal_year").isNotNull() & F.col("value").isNotNull())
+    return annual.where(is_feature_metric(metrics) & F.col("fiscal_year").isNotNull() & F.col("value").isNotNull())
 
 
 def pivot_metrics(

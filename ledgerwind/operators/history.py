@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import attach, pin
 from ledgerwind.operators import models
+from ledgerwind.operators.growth import FEATURE_KEY, GROWTH_FEATURES, growth_features
 from ledgerwind.operators.models import ANNUAL_KEY
 from ledgerwind.operators.ordering import keep_first
 
@@ -42,6 +46,20 @@ def fact_history(staged: DataFrame) -> DataFrame:
     )
 
 
+def annual_as_known(staged: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The annual facts as they stood on each day, named in ``as_of``. A row without a filing date is never known."""
+    known = staged.where(F.col("filed_date") <= max(days, default=date.min))
+    by_day = known.select(F.explode(F.lit(sorted(set(days))).cast("array<date>")).alias("as_of"), "*")
+    return models.fct_company_financials(by_day.where(F.col("filed_date") <= F.col("as_of")), within=["as_of"])
+
+
+def financials_as_known(staged: DataFrame, day: date) -> DataFrame:
+    """The annual facts as they stood on ``day``, each with its company's growth in that fiscal year as known then."""
+    annual = annual_as_known(staged, [day])
+    growth = growth_features(annual_as_known(models.figures_only(staged), [day]))
+    return attach(annual, growth, FEATURE_KEY).select(*annual.columns, *GROWTH_FEATURES)
+
+
 def snapshot_changes(records: DataFrame, batches: DataFrame) -> DataFrame:
     """The annual facts that each snapshot added, removed or changed since the company's previous one.
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.casts import finite, finite_decimal, strict_date
-from ledgerwind.functions.times import from_epoch, is_readable_epoch
+from ledgerwind.functions.casts import DATE_FORM, DECIMAL_FORM, finite, finite_decimal, strict_date
+from ledgerwind.functions.times import READABLE_EPOCHS, from_epoch, is_readable_epoch
 from ledgerwind.operators.ordering import keep_first
 from ledgerwind.schemas import COMPANY, PLACE
 
@@ -84,3 +84,31 @@ def stg_weather_hourly(raw: DataFrame) -> DataFrame:
 def fct_weather_hourly(staged: DataFrame) -> DataFrame:
     """The latest import per location and hour. Coordinates drift between calls, so they are no key."""
     return keep_first(staged, HOURLY_KEY, _latest_first(staged, "imported_at", ["temperature_f", *PLACE.names]))
+
+
+def _if_form(column: str, form: str, data_type: str) -> str:
+    return rf"if({column} RLIKE r'\A{form}\z', try_cast({column} AS {data_type}), NULL)"
+
+
+def _if_finite(number: str) -> str:
+    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+
+
+def _if_epoch(column: str) -> str:
+    time = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST({column} AS INTERVAL SECOND)"
+    return "if({} BETWEEN {} AND {}, {}, NULL)".format(column, *READABLE_EPOCHS, time)
+
+
+# A catalog stores a view as text. These are the two staging models over a relation named ``raw``, in Spark's SQL.
+STAGED_FINANCIALS_VIEW = f"""
+SELECT ticker, cik, entity_name, metric, label, {_if_form("period_end", DATE_FORM, "DATE")} AS period_end,
+    {_if_finite(_if_form("value", DECIMAL_FORM, "DOUBLE"))} AS value,
+    {_if_form("filed_date", DATE_FORM, "DATE")} AS filed_date, form_type, fiscal_year, fiscal_period, frame
+FROM raw WHERE ticker IS NOT NULL AND metric IS NOT NULL
+"""
+STAGED_WEATHER_VIEW = f"""
+SELECT location_id, {_if_epoch("time")} AS observation_time, {_if_finite("temperature_2m")} AS temperature_f,
+    {_if_finite("latitude")} AS latitude, {_if_finite("longitude")} AS longitude, {_if_finite("elevation")} AS elevation,
+    timezone, utc_offset_seconds, {_if_epoch("imported_at")} AS imported_at
+FROM raw WHERE time BETWEEN {READABLE_EPOCHS[0]} AND {READABLE_EPOCHS[1]}
+"""

@@ -19,6 +19,9 @@ EARLIEST_PLAUSIBLE = datetime(1970, 1, 2)
 FORECAST_HORIZON = timedelta(days=7)
 # -100 °C to 100 °C.
 PLAUSIBLE_FAHRENHEIT = (-148, 212)
+# The least and the most rows that one company files on a day, and that one import brings for a location.
+FILING_DAY_ROWS = (1, 100)
+IMPORT_ROWS = (1, FORECAST_HORIZON // timedelta(hours=1))
 # 2**14 registers estimate a distinct count with a standard error under one percent.
 _SKETCH_BITS = 14
 
@@ -74,6 +77,21 @@ def check_plausibility(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return _per_column(rows, {rule.column: figures(rule) for rule in rules}).withColumn("passed", passed)
 
 
+def check_row_counts(rows: DataFrame, expected: DataFrame, subject: str, at: Column, bounds: tuple[int, int]) -> DataFrame:
+    """Judge the size of each batch, the rows of one ``subject`` and time. An ``expected`` subject without any fails."""
+    sizes = rows.groupBy(subject, at.cast("timestamp_ntz").alias("batch_at")).agg(F.count("*").alias("row_count"))
+    missing = expected.select(subject).subtract(rows.select(subject).distinct())
+    size = F.coalesce("row_count", F.lit(0))
+    return sizes.unionByName(missing, allowMissingColumns=True).select(
+        F.col(subject).cast("string").alias("subject"),
+        "batch_at",
+        size.alias("row_count"),
+        F.lit(bounds[0]).alias("min_rows"),
+        F.lit(bounds[1]).alias("max_rows"),
+        F.when(size < bounds[0], "too_few").when(size > bounds[1], "too_many").otherwise("ok").alias("verdict"),
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Every column's row and null counts, and a sketched count of its distinct values."""
 

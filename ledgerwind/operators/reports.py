@@ -28,6 +28,14 @@ def ticker_financials(
     return watched.select("ticker", "metric", "label", "period_end", "fiscal_year", "value")
 
 
+def company_page(annual: DataFrame, ticker: str, metrics: Mapping[str, str] = HEADLINE_METRICS) -> DataFrame:
+    """One company's annual facts for exactly ``metrics``, numbered in period order. There is one per period."""
+    facts = annual.where((F.col("ticker") == ticker) & F.col("metric").isin(*metrics.values()))
+    position = F.row_number().over(Window.partitionBy("ticker").orderBy(F.asc_nulls_last("period_end"), "metric"))
+    shown_columns = ["ticker", "metric", "label", "period_end", "value", "fiscal_year", "fiscal_period"]
+    return facts.select(*shown_columns, position.alias("position"))
+
+
 def metric_series(facts: DataFrame) -> DataFrame:
     """Bar chart series in billions, numbered in period order. A series has one row per period."""
     periods = Window.partitionBy("ticker", "metric").orderBy(F.asc_nulls_last("period_end"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import pin
 from ledgerwind.functions.json_values import to_json_with_nulls
-from ledgerwind.jobs import detection
+from ledgerwind.jobs import backtest, detection
 from ledgerwind.operators import anomalies, forest, reports
 from ledgerwind.operators.anomalies import DEFAULT_SETTINGS
 from ledgerwind.operators.forest import ForestSettings
@@ -17,6 +17,7 @@ from ledgerwind.operators.growth import FEATURE_KEY, GROWTH_FEATURES, growth_fea
 from ledgerwind.operators.models import HOURLY_KEY
 from ledgerwind.operators.series import hourly_changes
 from ledgerwind.plans.inputs import AS_OF, annual_figures, hourly_temperatures, new_warehouse
+from ledgerwind.plans.models import stg_company_financials
 
 
 def anomaly_detection_job(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -73,6 +74,12 @@ def audit_anomaly_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.audit_results(warehouse)
 
 
+def anomaly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the detector on each 31 March from 2011 to 2025, and show when each flag would first have appeared."""
+    days = [date(year, 3, 31) for year in range(2011, 2026)]
+    return backtest.backtest(new_warehouse(spark, data_dir), stg_company_financials(spark, data_dir), days)
+
+
 def anomalies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each company's growth among its peers of the same fiscal year, with one forest per year."""
     return anomalies.flag_within_groups(_features(spark, data_dir), FEATURE_KEY, GROWTH_FEATURES, by=["fiscal_year"])

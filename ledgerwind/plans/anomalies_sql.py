@@ -1,6 +1,12 @@
 """The rows that the queries of ``anomalies`` score, in DuckDB's SQL."""
 
-from ledgerwind.plans.models_sql import FCT_WEATHER_HOURLY, YOY_FEATURES
+from ledgerwind.plans.models_sql import (
+    FCT_WEATHER_HOURLY,
+    STG_COMPANY_FINANCIALS,
+    YOY_FEATURES,
+    annual_facts,
+    yearly_growth,
+)
 
 GROWTH_FEATURES = f"SELECT * EXCLUDE (revenue, net_income) FROM ({YOY_FEATURES})"
 
@@ -19,3 +25,13 @@ SELECT 'run_1' AS run_id, total AS logged_total, 0::BIGINT AS result_rows, NULL:
 FROM features
 UNION ALL SELECT 'run_2', total, total, CASE WHEN total > 0 THEN TIMESTAMP '2025-03-29' END, true, true FROM features
 """
+
+_FILED_BY_EACH_DAY = f"""
+FROM ({STG_COMPANY_FINANCIALS}) JOIN (SELECT make_date(range, 3, 31) AS as_of FROM range(2011, 2026))
+    ON filed_date <= as_of
+"""
+
+BACKTEST_FEATURES = f"""
+SELECT * EXCLUDE (revenue, net_income)
+FROM ({yearly_growth(annual_facts(_FILED_BY_EACH_DAY, "as_of, ticker, metric, period_end"), "as_of, ticker")})
+"""

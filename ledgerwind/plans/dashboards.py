@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgerwind.frames import no_rows
 from ledgerwind.functions.casts import strict_date
 from ledgerwind.functions.times import DAY, from_epoch, seconds_of
+from ledgerwind.jobs import views
 from ledgerwind.operators import freshness, models, profiles, reports, series
-from ledgerwind.plans.inputs import AS_OF, annual_figures, hourly_temperatures, labelled
+from ledgerwind.plans.inputs import AS_OF, annual_figures, hourly_temperatures, labelled, new_warehouse
 from ledgerwind.plans.models import fct_company_financials
 from ledgerwind.schemas import RAW_WEATHER
 from ledgerwind.sources.datasets import find_dataset, read_dataset
@@ -29,6 +30,16 @@ def ticker_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metric_series(reports.ticker_financials(fct_company_financials(spark, data_dir), watchlist))
 
 
+def serve_ticker(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+    """Store the annual mart, and serve one company from it: by default the one with the most raw rows."""
+    warehouse = new_warehouse(spark, data_dir)
+    warehouse.annual_facts.replace(fct_company_financials(spark, data_dir))
+    if ticker is None:
+        sizes = read_dataset(spark, data_dir, "raw_financials").dropna(subset="ticker").groupBy("ticker").count()
+        ticker = sizes.agg(F.min_by("ticker", F.struct(-F.col("count"), "ticker"))).first()[0] or ""
+    return views.serve_ticker(warehouse, ticker)
+
+
 def serve_with_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every watched company's annual facts with their age, or a row that says there are none."""
     watchlist = read_dataset(spark, data_dir, "watchlist")

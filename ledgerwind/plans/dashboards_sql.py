@@ -69,3 +69,11 @@ SELECT location_id, observation_time, temperature_f, count(temperature_f) OVER s
     min(temperature_f) OVER span AS min_24h, max(temperature_f) OVER span AS max_24h
 FROM ({FCT_WEATHER_HOURLY}) WINDOW span AS ({_TRAILING_DAY})
 """
+
+SERVE_TICKER = f"""
+SELECT ticker, metric, label, period_end, value, fiscal_year, fiscal_period,
+    (row_number() OVER (ORDER BY period_end NULLS LAST, metric))::INT AS position
+FROM ({FCT_COMPANY_FINANCIALS})
+WHERE metric IN ({REVENUE}, {NET_INCOME}) AND ticker = (
+    SELECT ticker FROM raw_financials WHERE ticker IS NOT NULL GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 1)
+"""

@@ -1,4 +1,4 @@
-"""Batch loads into the raw tables and the annual mart."""
+"""Batch loads into the raw tables and the marts."""
 
 from __future__ import annotations
 
@@ -7,17 +7,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import pin
-from ledgerwind.jobs import loads
+from ledgerwind.frames import literal_rows, pin
+from ledgerwind.jobs import loads, publishing, refresh
 from ledgerwind.operators.messages import ARRIVAL_ORDER, POSITION, decode_filings, decode_forecasts
 from ledgerwind.operators.models import ANNUAL_KEY, stg_company_financials
 from ledgerwind.plans.inputs import AS_OF, HISTORY_START, new_warehouse, read_messages
 from ledgerwind.plans.models import fct_company_financials
-from ledgerwind.schemas import FINANCIALS, RAW_WEATHER, WEATHER
+from ledgerwind.schemas import FINANCIALS, LONG, RAW_WEATHER, TEXT, TIMESTAMP, WEATHER, schema
 from ledgerwind.session import new_work_folder
 from ledgerwind.sources import backends
 from ledgerwind.sources.datasets import read_dataset
 
+# The published models, each with the column that names its subjects and the one that dates its rows.
+_PUBLISHED = {
+    "staging.stg_company_financials": ("ticker", "filed_date"),
+    "staging.stg_weather_hourly": ("location_id", "observation_time"),
+    "marts.fct_company_financials": ("ticker", "filed_date"),
+    "marts.dim_company": ("ticker", "NULL"),
+    "marts.fct_weather_hourly": ("location_id", "observation_time"),
+}
+_SIGHTING = schema(stage=TEXT, model=TEXT, kind=TEXT, row_count=LONG, subjects=LONG, newest_at=TIMESTAMP)
+
 
 def append_new_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the topic's forecast hours that the raw table lacks, and return them."""
@@ -69,3 +79,39 @@ def warehouse_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     backend = backends.configured_backend(spark, new_work_folder(spark, "export"))
     backends.replace_table(backend, "weather_hourly", read_dataset(spark, data_dir, "raw_weather"))
     return backends.scan_table(backend, "weather_hourly", RAW_WEATHER)
+
+
+def refresh_weather_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a second load, rebuild only the weeks of the hourly table that it touches, and return their rows."""
+    warehouse = new_warehouse(spark, data_dir, "raw_weather")
+    refresh.build_marts(warehouse)
+    return refresh.refresh_weather_increment(warehouse, read_dataset(spark, data_dir, "weather_load"))
+
+
+def publish_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five models by name, and report what another session sees before and after a load and a refresh."""
+    warehouse = new_warehouse(spark, data_dir, "raw_financials", "raw_weather")
+    for raw in (warehouse.raw_financials, warehouse.raw_weather):
+        raw.compact()
+    refresh.build_marts(warehouse)
+    publishing.publish_models(warehouse)
+    seen = _seen_from_another_session(spark, "built")
+
+    records = decode_filings(read_messages(spark, data_dir, FINANCIALS), [*ARRIVAL_ORDER, "run_id"])
+    loads.replace_company_snapshots(warehouse, records)
+    loads.append_new_weather(warehouse, pin(decode_forecasts(read_messages(spark, data_dir, WEATHER))))
+    seen += _seen_from_another_session(spark, "loaded")
+
+    refresh.build_marts(warehouse)
+    return literal_rows(spark, seen + _seen_from_another_session(spark, "refreshed"), _SIGHTING)
+
+
+def _seen_from_another_session(spark: SparkSession, stage: str) -> list[dict]:
+    reader = spark.newSession()
+    statement = " UNION ALL ".join(
+        f"SELECT '{model}' AS model, count(*) AS row_count, count(DISTINCT {subject}) AS subjects,"
+        f" max(CAST({time} AS TIMESTAMP_NTZ)) AS newest_at FROM {model}"
+        for model, (subject, time) in _PUBLISHED.items()
+    )
+    kinds = {model: "view" if reader.catalog.getTable(model).tableType == "VIEW" else "table" for model in _PUBLISHED}
+    return [{"stage": stage, "kind": kinds[row.model], **row.asDict()} for row in reader.sql(statement).collect()]

@@ -2,7 +2,15 @@
 
 from ledgerwind.plans.common_sql import HISTORY_START, NOW, finite, from_epoch, iso_to_epoch
 from ledgerwind.plans.ingest_sql import FORECAST_RECORDS
-from ledgerwind.plans.models_sql import FCT_COMPANY_FINANCIALS, STG_COMPANY_FINANCIALS, annual_facts, staged_financials
+from ledgerwind.plans.models_sql import (
+    FCT_COMPANY_FINANCIALS,
+    STG_COMPANY_FINANCIALS,
+    STG_WEATHER_HOURLY,
+    annual_facts,
+    hourly_facts,
+    staged_financials,
+    staged_weather,
+)
 from ledgerwind.plans.topics_sql import DECODE_WEATHER_MESSAGES, FILING_RECORDS
 from ledgerwind.schemas import FILING_RECORD, RAW_WEATHER
 
@@ -71,3 +79,42 @@ SELECT * REPLACE (
     {finite("longitude")} AS longitude, {finite("elevation")} AS elevation)
 FROM raw_weather
 """
+
+REFRESH_WEATHER_INCREMENT = f"""
+WITH appended AS (
+    SELECT *, {from_epoch("time")} AS hour FROM weather_load ANTI JOIN raw_weather USING (location_id, time)
+), weeks AS (
+    SELECT date_trunc('week', hour)::DATE AS week_start, max(loaded_at) AS loaded_at FROM appended GROUP BY ALL
+), rebuilt AS ({hourly_facts(staged_weather("FROM raw_weather UNION ALL BY NAME FROM appended"))})
+SELECT rebuilt.*, weeks.*,
+    EXISTS (FROM appended WHERE appended.location_id = rebuilt.location_id AND hour = observation_time) AS is_new
+FROM rebuilt JOIN weeks ON date_trunc('week', observation_time) = week_start
+"""
+
+
+def _model_figures(stage: str, views_of: str, marts_of: str) -> str:
+    """The figures of the five models, given which state of the raw tables the views and the marts show."""
+    annual = annual_facts(f"FROM filings_{marts_of}")
+    companies = f"SELECT DISTINCT ticker, cik, entity_name FROM ({annual})"
+    models = [
+        ("staging.stg_company_financials", "view", "ticker", "filed_date", f"FROM filings_{views_of}"),
+        ("staging.stg_weather_hourly", "view", "location_id", "observation_time", f"FROM hours_{views_of}"),
+        ("marts.fct_company_financials", "table", "ticker", "filed_date", annual),
+        ("marts.dim_company", "table", "ticker", "NULL", companies),
+        ("marts.fct_weather_hourly", "table", "location_id", "observation_time", hourly_facts(f"FROM hours_{marts_of}")),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{stage}' AS stage, '{name}' AS model, '{kind}' AS kind, count(*) AS row_count,"
+        f" count(DISTINCT {subject}) AS subjects, max({time}::TIMESTAMP) AS newest_at FROM ({rows})"
+        for name, kind, subject, time, rows in models
+    )
+
+
+PUBLISH_MODELS_JOB = f"""
+WITH filings_before AS ({STG_COMPANY_FINANCIALS}), filings_after AS ({REPLACE_COMPANY_SNAPSHOTS}),
+    hours_before AS ({STG_WEATHER_HOURLY}),
+    hours_after AS ({staged_weather(f"FROM raw_weather UNION ALL {APPEND_NEW_WEATHER}")})
+{_model_figures("built", "before", "before")}
+UNION ALL {_model_figures("loaded", "after", "before")}
+UNION ALL {_model_figures("refreshed", "after", "after")}
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.operators import growth, history, models
@@ -62,3 +64,8 @@ def growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every restatement of an annual fact as a dated version."""
     return history.fact_history(stg_company_financials(spark, data_dir))
+
+
+def financials_as_known(spark: SparkSession, data_dir: str, as_of: date = date(2022, 3, 15)) -> DataFrame:
+    """Each company's annual facts and growth as they stood on a given day, without hindsight."""
+    return history.financials_as_known(stg_company_financials(spark, data_dir), as_of)

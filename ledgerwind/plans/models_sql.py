@@ -108,3 +108,10 @@ SELECT ticker, metric, period_end, version, value, lag(value) OVER fact AS previ
     lead(valid_from) OVER fact AS valid_to, filings
 FROM versions WINDOW fact AS (PARTITION BY ticker, metric, period_end ORDER BY version)
 """
+
+_KNOWN_FACTS = annual_facts(f"FROM ({STG_COMPANY_FINANCIALS}) WHERE filed_date <= DATE '2022-03-15'")
+
+FINANCIALS_AS_KNOWN = f"""
+SELECT DATE '2022-03-15' AS as_of, facts.*, revenue_yoy_pct, net_income_yoy_pct
+FROM ({_KNOWN_FACTS}) facts LEFT JOIN ({yearly_growth(_KNOWN_FACTS)}) USING (ticker, fiscal_year)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwind.frames import pin
 from ledgerwind.jobs import refresh
 from ledgerwind.jobs.outcome import VerificationFailed
-from ledgerwind.jobs.validation import validate_raw_tables
+from ledgerwind.jobs.validation import validate_raw_tables, validate_row_counts
 from ledgerwind.operators import checks, profiles, series
 from ledgerwind.operators.models import ANNUAL_KEY, dim_company, full_year
 from ledgerwind.plans import models
@@ -84,6 +84,16 @@ def check_plausibility(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return labelled("table_name", found)
 
 
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each company's filing day and each location's import brought a plausible number of rows."""
+    tables = (read_dataset(spark, data_dir, name) for name in ("raw_financials", "watchlist", "raw_weather", "locations"))
+    try:
+        return validate_row_counts(*tables)
+    except VerificationFailed as failure:
+        log.error("%s", failure)
+        return failure.report
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and the approximate number of distinct values of every column of both raw tables."""
     found = {name: profiles.column_profile(read_dataset(spark, data_dir, name)) for name in _RAW_TABLES}

@@ -170,3 +170,16 @@ _WEATHER_VALIDATION = _validation(
     "NULL::DATE",
 )
 WAREHOUSE_VALIDATION_JOB = f"{_FINANCIALS_VALIDATION} UNION ALL {_WEATHER_VALIDATION}"
+
+CHECK_ROW_COUNTS = f"""
+SELECT feed, subject, batch_at, count(stored) AS row_count, 1 AS min_rows, max_rows,
+    CASE WHEN row_count < 1 THEN 'too_few' WHEN row_count > max_rows THEN 'too_many' ELSE 'ok' END AS verdict
+FROM (
+    SELECT 'financials' AS feed, ticker AS subject, ({strict_date("filed_date")})::TIMESTAMP AS batch_at, stored,
+        100 AS max_rows
+    FROM (SELECT *, true AS stored FROM raw_financials) FULL JOIN (SELECT DISTINCT ticker FROM watchlist) USING (ticker)
+    UNION ALL
+    SELECT 'weather', location_id::VARCHAR, {from_epoch("imported_at")}, stored, 168
+    FROM (SELECT *, true AS stored FROM raw_weather) FULL JOIN (SELECT location_id FROM locations) USING (location_id))
+GROUP BY feed, subject, batch_at, max_rows
+"""

@@ -53,6 +53,7 @@ def build() -> dict[str, list]:
         "raw_weather": _raw_weather(dice),
         "task_events": _task_events(dice),
         "table_probes": _table_probes(dice),
+        "weather_load": _weather_load(dice),
     }
 
 
@@ -323,6 +324,14 @@ def _raw_weather(dice: random.Random) -> list[tuple]:
     return [*rows, *rows[:30], (3, None, 1.0, None, None, None, None, None, now - 2 * HOUR)]
 
 
+def _weather_load(dice: random.Random) -> list[tuple]:
+    """Hours like the stored ones, some of a new place, and none from the week of 17 March."""
+    untouched = range(seconds_of(datetime(2025, 3, 17)), seconds_of(datetime(2025, 3, 24)))
+    hours = [row for row in _raw_weather(dice)[:200] if row[1] is None or row[1] not in untouched]
+    rows = [(dice.choice([place, place, 8]), *rest, NOW + timedelta(hours=dice.randrange(3))) for place, *rest in hours]
+    return rows + rows[:10]
+
+
 def _task_events(dice: random.Random) -> list[tuple]:
     rows, time = [], IN_CLOCK_GAP.replace(hour=0, microsecond=0)
     for event_id in range(0, 1200, 3):

@@ -256,3 +256,15 @@ def test_every_tree_samples_the_whole_table_independently(spark):
     samples = forest.tree_samples(spark.range(500_000), ["id"], ForestSettings(n_estimators=200)).toPandas()
     assert samples.groupby("tree_id")["id"].nunique().tolist() == [256] * 200
     assert samples["id"].nunique() == pytest.approx(500_000 * (1 - (1 - 256 / 500_000) ** 200), rel=0.005)
+
+
+def test_the_backtest_uses_no_hindsight_and_remembers_first_flags(spark, small_dir):
+    results = queries.anomaly_backtest_job(spark, small_dir)
+    assert_matches_sql(results.select(results.columns[:5]), anomalies_sql.BACKTEST_FEATURES, small_dir)
+    for _, day in results.toPandas().groupby("as_of"):
+        assert_sound(day, GROWTH_FEATURES)
+    first_flags = {}
+    for row in results.orderBy("as_of").collect():
+        if row.is_anomaly:
+            first_flags.setdefault((row.ticker, row.fiscal_year), row.as_of)
+        assert row.first_flagged_on == first_flags.get((row.ticker, row.fiscal_year))

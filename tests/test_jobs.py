@@ -1,21 +1,22 @@
 """What the jobs skip, gate and fail on, and the command line. The filings are made up for the tests."""
 
 import json
+import re
 
 import pytest
 
 from ledgerwind.cli import main
 from ledgerwind.frames import literal_rows
 from ledgerwind.functions.times import HOUR, WEEK
-from ledgerwind.jobs import detection, loads, refresh
+from ledgerwind.jobs import detection, loads, publishing, refresh, views
 from ledgerwind.jobs.outcome import VerificationFailed
-from ledgerwind.operators.models import fct_weather_hourly, stg_weather_hourly
+from ledgerwind.operators.models import fct_weather_hourly, stg_company_financials, stg_weather_hourly
 from ledgerwind.plans.inputs import new_warehouse
 from ledgerwind.schemas import FILING_RECORD, RAW_WEATHER
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tests.odd_tables import filing, history
-from tests.support import bag, frame, plan_of, settings
+from tests.support import bag, frame, plan_of, run_with_stops, settings
 
 
 @pytest.fixture
@@ -86,6 +87,45 @@ def test_a_small_upsert_rewrites_a_small_part_of_the_table(spark, warehouse):
     assert reopened.annual_facts.written_since(built).count() <= 40
 
 
+def test_a_ticker_is_served_from_its_own_bucket(spark, warehouse):
+    assert views.serve_ticker(warehouse, "AAA").isEmpty()
+    tickers = ["AAA", "aaa", "A%'/*", *(f"T{n}" for n in range(30))]
+    loads.merge_annual_facts(warehouse, literal_rows(spark, sum(map(history, tickers), []), FILING_RECORD))
+    page = views.serve_ticker(warehouse, "A%'/*")
+    assert bag(page.select("ticker", "position")) == {("A%'/*", position): 1 for position in range(1, 9)}
+    assert re.search(r"PartitionFilters: .*part#\d+ = \d", plan_of(page))
+
+
+def test_a_stopped_increment_is_finished_and_a_repeated_one_does_nothing(spark, warehouse):
+    raw, mart = warehouse.raw_weather, warehouse.hourly_weather
+    raw.append(hours(spark, 0, WEEK, 2 * WEEK))
+    refresh.build_marts(warehouse)
+    built, batch = mart.version(), hours(spark, 0, WEEK + HOUR, None).selectExpr("*", "localtimestamp() AS loaded_at")
+    assert run_with_stops(lambda: refresh.refresh_weather_increment(warehouse, batch)) >= 2
+    assert bag(mart.read()) == bag(fct_weather_hourly(stg_weather_hourly(raw.read())))
+    assert refresh.refresh_weather_increment(warehouse, batch).isEmpty()
+    assert (raw.read().count(), mart.written_since(built).count()) == (4, 2)
+
+
+def test_published_names_show_the_models_to_another_session(spark, warehouse, odd_dir):
+    publishing.publish_models(warehouse)
+    assert spark.newSession().table("staging.stg_weather_hourly").isEmpty()
+    assert spark.newSession().table("marts.dim_company").isEmpty()
+    loaded = new_warehouse(spark, odd_dir, "raw_financials", "raw_weather")
+    publishing.publish_models(loaded)
+    refresh.build_marts(loaded)
+    expected = {
+        "staging.stg_company_financials": stg_company_financials(loaded.raw_financials.read().drop("run_id")),
+        "staging.stg_weather_hourly": stg_weather_hourly(loaded.raw_weather.read()),
+        "marts.fct_company_financials": loaded.annual_facts.read(),
+        "marts.dim_company": loaded.companies.read(),
+        "marts.fct_weather_hourly": loaded.hourly_weather.read(),
+    }
+    for name, rows in expected.items():
+        seen = spark.newSession().sql(f"SELECT * FROM {name}")
+        assert seen.dtypes == rows.dtypes and bag(seen) == bag(rows) != {}
+
+
 def test_reconciliation_fails_when_rows_are_lost(spark, warehouse, monkeypatch):
     append = Table.append
     monkeypatch.setattr(Table, "append", lambda table, rows: append(table, rows.limit(1)))
@@ -115,7 +155,8 @@ def test_the_command_line_takes_both_feeds_through_a_warehouse(spark, small_dir,
     assert run("detect-anomalies", "--contamination", "0.2", "--n-estimators", "10") == 0
     summary = json.loads(capsys.readouterr().out)
     assert 0 < summary["n_anomalies"] <= 0.2 * summary["n_total"] + 1
-    assert run("audit-anomalies") == 0
+    assert run("backtest", "--days", "2020-03-31", "--n-estimators", "5") == run("audit-anomalies") == 0
+    assert run("serve-ticker", "--ticker", "A") == 0 and run("check-row-counts", "--data", small_dir) == 1
     assert run("sql", "SELECT * FROM analytics_fct_anomalies WHERE is_anomaly", "--output", f"{tmp_path}/flagged") == 0
     assert spark.read.parquet(f"{tmp_path}/flagged").count() == summary["n_anomalies"]
 

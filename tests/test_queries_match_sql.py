@@ -35,6 +35,7 @@ QUERIES_WITH_SQL = [
     (models.metric_growth, models_sql.METRIC_GROWTH),
     (models.fiscal_year_gaps, models_sql.FISCAL_YEAR_GAPS),
     (models.financial_fact_history, models_sql.FINANCIAL_FACT_HISTORY),
+    (models.financials_as_known, models_sql.FINANCIALS_AS_KNOWN),
     (ingest.ticker_directory, ingest_sql.TICKER_DIRECTORY),
     (ingest.unreadable_directory_pages, ingest_sql.UNREADABLE_DIRECTORY_PAGES),
     (ingest.resolve_cik, ingest_sql.RESOLVE_CIK),
@@ -64,8 +65,11 @@ QUERIES_WITH_SQL = [
     (loads.replace_company_snapshots, loads_sql.REPLACE_COMPANY_SNAPSHOTS),
     (loads.merge_financials_mart, loads_sql.MERGE_FINANCIALS_MART),
     (loads.warehouse_round_trip, loads_sql.WAREHOUSE_ROUND_TRIP),
+    (loads.refresh_weather_increment, loads_sql.REFRESH_WEATHER_INCREMENT),
+    (loads.publish_models_job, loads_sql.PUBLISH_MODELS_JOB),
     (dashboards.financials_dashboard, dashboards_sql.FINANCIALS_DASHBOARD),
     (dashboards.ticker_metric_series, dashboards_sql.TICKER_METRIC_SERIES),
+    (dashboards.serve_ticker, dashboards_sql.SERVE_TICKER),
     (dashboards.serve_with_freshness, dashboards_sql.SERVE_WITH_FRESHNESS),
     (dashboards.weather_dashboard, dashboards_sql.WEATHER_DASHBOARD),
     (dashboards.recent_weather, dashboards_sql.RECENT_WEATHER),
@@ -80,6 +84,7 @@ QUERIES_WITH_SQL = [
     (quality.check_duplicate_keys, quality_sql.CHECK_DUPLICATE_KEYS),
     (quality.check_non_negative, quality_sql.CHECK_NON_NEGATIVE),
     (quality.check_plausibility, quality_sql.CHECK_PLAUSIBILITY),
+    (quality.check_row_counts, quality_sql.CHECK_ROW_COUNTS),
     (quality.weather_gaps, quality_sql.WEATHER_GAPS),
     (quality.forecast_revisions, quality_sql.FORECAST_REVISIONS),
     (quality.warehouse_validation_job, quality_sql.WAREHOUSE_VALIDATION_JOB),
