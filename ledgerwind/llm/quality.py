@@ -30,7 +30,7 @@ _KNOTS = np.array([1.0, 2.0, 4.0])
 _LEAST_SPREAD = 0.02
 _TERMS = 1 + 2 * len(_KNOTS) * len(STATISTICS)
 _RANK_BINS = 256
-_MAX_STEPS = 16
+_MAX_STEPS = 12
 
 
 @dataclass(frozen=True)
@@ -165,7 +165,7 @@ def _minimise_risk(examples: DataFrame, model: QualityModel, losses: np.ndarray,
     """Damped Newton steps on the non-negative risk, from a model whose ``losses`` are known."""
     risk, step, reachable = _newton_step(model, losses, ridge)
     for _ in range(_MAX_STEPS):
-        if risk - reachable <= 0.005 * risk:
+        if risk - reachable <= 0.02 * risk:
             break
         trial = replace(model, weights=model.weights + step)
         outlook = _newton_step(trial, _mean_losses(examples, trial), ridge)

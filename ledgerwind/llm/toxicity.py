@@ -30,7 +30,10 @@ _SKETCH_SIZE = 8
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the network is fitted. The sample has at most ``max_examples`` texts and ``max_bytes`` of each class."""
+    """How the network is fitted.
+
+    Of each class, the sample has at most ``max_examples`` texts and ``max_bytes``, and no text of over an eighth of that.
+    """
 
     max_examples: int = 4000
     max_bytes: int = 8 << 20
