@@ -61,7 +61,7 @@ def find_notices(
     Licenses can differ in a single word, so a match gives way to a closer one that covers half of it or more.
     """
     if len(templates) > MAX_TEMPLATES or sum(len(notice) for _, notice in templates) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"At most {MAX_TEMPLATES} templates of {MAX_TEMPLATE_CHARACTERS} characters in all are allowed.")
+        raise ValueError(f"At most {MAX_TEMPLATES} templates of {MAX_TEMPLATE_CHARACTERS} characters in all will fit.")
     if shingle_words < 1 or not 0.5 <= min_containment <= 1 or not 1e-12 <= miss_chance < 1:
         raise ValueError("shingle_words must be positive, min_containment from 0.5 to 1, miss_chance from 1e-12 to 1")
     with Scratch() as scratch:

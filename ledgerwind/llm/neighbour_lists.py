@@ -48,7 +48,8 @@ def offers(owners: np.ndarray, nodes: np.ndarray, similarities: np.ndarray) -> p
 def empty_lists(owners: DataFrame) -> DataFrame:
     """An empty list for each ``owner`` and ``code``."""
     kinds = {"nodes": "long", "similarities": "float", "fresh": "boolean"}
-    return owners.select("owner", "code", *(F.array().cast(f"array<{kind}>").alias(name) for name, kind in kinds.items()))
+    nothing = (F.array().cast(f"array<{kind}>").alias(name) for name, kind in kinds.items())
+    return owners.select("owner", "code", *nothing)
 
 
 def merged(lists: DataFrame, offered: DataFrame, length: int) -> DataFrame:
@@ -56,7 +57,8 @@ def merged(lists: DataFrame, offered: DataFrame, length: int) -> DataFrame:
 
     def merge(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in batches.whole_groups(stream, "owner"):
-            (nodes, sizes), similarities = batches.flat_lists(batch["nodes"]), batches.flat_lists(batch["similarities"])[0]
+            nodes, sizes = batches.flat_lists(batch["nodes"])
+            similarities, _ = batches.flat_lists(batch["similarities"])
             owner = np.repeat(batches.owners(np.diff(offsets)), sizes)
             fresh = np.repeat(batch["code"].is_null().to_numpy(zero_copy_only=False), sizes)
             identity = owner * (nodes.max(initial=0) + 1) + nodes

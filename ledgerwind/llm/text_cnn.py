@@ -91,7 +91,7 @@ class TextCnn:
                 self.weights[name] -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
 
     def gradients(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> tuple:
-        """The mean loss on training texts, its gradient for each weight, the slots it depends on and their gradients."""
+        """The mean loss on training texts, its gradient for each weight, and the slots used with their gradients."""
         slots, offsets = self._padded_slots(np.hstack(examples), np.array([views.shape[1] for views in examples]))
         windows = self._windows(slots, self._evidence[np.repeat(labels.astype(np.intp), np.diff(offsets)), slots])
         responses = self.weights["filters"] @ windows

@@ -32,7 +32,8 @@ _SKETCH_SIZE = 8
 class ToxicitySettings:
     """How the network is fitted.
 
-    Of each class, the sample has at most ``max_examples`` texts and ``max_bytes``, and no text of over an eighth of that.
+    Of each class, the sample has at most ``max_examples`` texts and ``max_bytes``. Texts of over an eighth of
+    ``max_bytes`` are scored but not learned from.
     """
 
     max_examples: int = 4000
@@ -119,7 +120,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: Toxicity
     """``text`` and ``label`` of the first documents of each class in the order of a hash of their ids."""
     present = identified(documents).select(F.col("doc_id").cast("long"))
     drawn = labels.join(present.distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
-    firsts = (drawn.where(F.col("label") == label).orderBy("draw").limit(settings.max_examples) for label in (False, True))
+    classes = (drawn.where(F.col("label") == label) for label in (False, True))
+    firsts = (members.orderBy("draw").limit(settings.max_examples) for members in classes)
     with Scratch() as scratch:
         candidates = texts(documents).join(F.broadcast(scratch.store(union_batches(firsts))), "doc_id")
         candidates = candidates.where(F.octet_length("text").between(1, settings.max_bytes // 8))

@@ -33,7 +33,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, sample_rows):
 
 def test_overlapping_pairs_merge_from_the_left_and_whole_words_need_no_merges(spark):
     ranks = BYTES | {b"aa": 256, b"ab": 257, b"aaa": 258, b"aaaa": 259, b"xyz": 260}
-    assert_encodes_like_tiktoken(spark, list(enumerate(["aaa", "aaaaa", "aaab", "abaab", "xyz", "xyzx", "xyz.xyz"])), ranks)
+    texts = ["aaa", "aaaaa", "aaab", "abaab", "xyz", "xyzx", "xyz.xyz"]
+    assert_encodes_like_tiktoken(spark, list(enumerate(texts)), ranks)
 
 
 def test_encoding_needs_no_shuffle(spark):

@@ -5,7 +5,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerwind.llm import batches, queries, words
 from ledgerwind.llm.corpus import known_labels
@@ -30,7 +29,7 @@ def everyday_text(seed, length=120):
     "query, column, min_accuracy, min_recall",
     [(queries.quality_classification, "quality", 0.95, 0.9), (queries.toxicity_classification, "toxic", 0.93, 0.6)],
 )
-def test_held_out_documents_are_classified_well(spark, medium_dir, side_by_side, query, column, min_accuracy, min_recall):
+def test_held_out_accuracy(spark, medium_dir, side_by_side, query, column, min_accuracy, min_recall):
     def evaluate(query, column, min_accuracy, min_recall):
         labelled = query(spark, medium_dir).where("held_out").select("doc_id", "predicted")
         outcomes = bag(labelled.join(read_dataset(spark, medium_dir, "labels"), "doc_id").select(column, "predicted"))
@@ -65,7 +64,8 @@ def test_junk_and_its_share_are_found_without_a_negative_label(spark, side_by_si
 
 
 def test_without_labels_nothing_is_rejected(spark, no_documents):
-    documents, labels = documents_of(spark, [(1, "some text"), (2, None)]), frame(spark, "doc_id long, label boolean", [])
+    documents = documents_of(spark, [(1, "some text"), (2, None)])
+    labels = frame(spark, "doc_id long, label boolean", [])
     assert bag(quality_scores(documents, labels)) == {(1, 1.0): 1, (2, 1.0): 1}
     assert bag(toxicity_scores(documents, labels)) == {(1, 0.0, 0.7, False): 1, (2, 0.0, 0.7, False): 1}
     assert quality_scores(no_documents, labels).isEmpty()
@@ -88,7 +88,8 @@ def examples_of(texts):
 
 
 def test_wide_filters_learn_word_order():
-    texts = [f"{everyday_text(n, 3)} {'sour grapes' if n % 2 else 'grapes sour'} {everyday_text(-n, 3)}" for n in range(300)]
+    phrases = ["grapes sour", "sour grapes"]
+    texts = [f"{everyday_text(n, 3)} {phrases[n % 2]} {everyday_text(-n, 3)}" for n in range(300)]
     examples, labels = examples_of(texts), np.arange(300) % 2 == 1
     model = TextCnn(examples[:200], labels[:200], seed=0)
     model.train(examples[:200], labels[:200], steps=600)

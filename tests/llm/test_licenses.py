@@ -13,8 +13,8 @@ def shingles(words):
     return set(zip(*(words[shift:] for shift in range(5))))
 
 
-def best_containment(words, template, span):
-    wanted = shingles(template)
+def best_containment(words, template):
+    wanted, span = shingles(template), len(template)
     return max(len(wanted & shingles(words[at : at + span])) for at in range(len(words))) / len(wanted)
 
 
@@ -25,14 +25,15 @@ def test_each_common_notice_names_its_own_license_and_clean_texts_none(spark):
     rows = [*planted, two, near_misses, *awkward_rows()]
     expected = {doc_id: [] for doc_id, _ in with_ids(rows)} | {n: [name] for n, (name, _) in enumerate(COMMON_NOTICES)}
     found = scan_licenses(documents_of(spark, rows)).collect()
-    assert sorted(row[:2] for row in found) == sorted((expected | {-1: ["LicenseRef-All-Rights-Reserved", "MIT"]}).items())
+    expected[-1] = ["LicenseRef-All-Rights-Reserved", "MIT"]
+    assert sorted(row[:2] for row in found) == sorted(expected.items())
     assert [notice.first_word for row in found if row.doc_id == -1 for notice in row.notices] == [0, 60_003]
 
 
 def test_bands_retrieve_every_damaged_notice_that_is_contained_enough(spark):
     # The templates are made-up texts; each document holds one with a few words changed.
-    chance, templates = random.Random(0), [prose(100 + n, length).split() for n, length in enumerate([9, 20, 30, 55, 56, 120])]
-    documents = []
+    templates = [prose(100 + n, length).split() for n, length in enumerate([9, 20, 30, 55, 56, 120])]
+    chance, documents = random.Random(0), []
     for n in range(150):
         notice = list(templates[n % 6])
         for _ in range(n // 30):
@@ -42,7 +43,7 @@ def test_bands_retrieve_every_damaged_notice_that_is_contained_enough(spark):
     found = {}
     for row in find_notices(rows, [(f"made-up {n}", " ".join(words)) for n, words in enumerate(templates)]).collect():
         found[row.doc_id, row.template] = max(row.containment, found.get((row.doc_id, row.template), 0))
-    shares = {(n, n % 6): best_containment(words, templates[n % 6], len(templates[n % 6])) for n, words in enumerate(documents)}
+    shares = {(n, n % 6): best_containment(words, templates[n % 6]) for n, words in enumerate(documents)}
     assert found == {pair: share for pair, share in shares.items() if share >= 0.8}
     assert 30 < len(found) < 150
 

@@ -43,11 +43,15 @@ def test_patterns_fit_and_hold_every_item_once(histogram):
     assert sum(pattern * times for pattern, times in plan).tolist() == demand.tolist()
 
 
+def placed(ids, start):
+    return enumerate(np.frombuffer(ids, "<u4").tolist(), start)
+
+
 def checked_padding(pieces, rows, capacity):
     """Assert that the pieces are a packing of the rows, and give the share of padding."""
     documents = library_ids(tokenizer_file("word_bpe_49k.json"), with_ids(rows), 2)
-    expected = Counter((d, len(ids) // 4, *token) for d, ids in documents for token in enumerate(memoryview(ids).cast("I")))
-    found = Counter((p.doc_id, p.doc_tokens, *token) for p in pieces for token in enumerate(memoryview(p.ids).cast("I"), p.start))
+    expected = Counter((doc_id, len(ids) // 4, *token) for doc_id, ids in documents for token in placed(ids, 0))
+    found = Counter((p.doc_id, p.doc_tokens, *token) for p in pieces for token in placed(p.ids, p.start))
     assert found == expected
     in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
     sequences = [list(members) for _, members in itertools.groupby(in_order, lambda piece: piece.sequence_id)]
@@ -66,7 +70,7 @@ def test_every_id_is_packed_once_with_little_padding_and_few_cuts(spark, encoder
 
 
 @pytest.mark.parametrize("min_fill, padding", [(0.98, 0.0), (0.0, 0.49)])
-def test_lengths_that_do_not_fit_together_are_cut_unless_that_is_forbidden(spark, encoder, side_by_side, min_fill, padding):
+def test_ill_fitting_lengths_are_cut_unless_that_is_forbidden(spark, encoder, side_by_side, min_fill, padding):
     def pack(min_fill, padding):
         rows = [(n, "a " * 50) for n in range(200)]
         pieces = pack_documents(documents_of(spark, rows), encoder, 100, min_fill).collect()

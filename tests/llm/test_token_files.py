@@ -28,6 +28,7 @@ def encoder():
 def assert_tokenizes_like_the_library(file, end_id):
     chance, characters = random.Random(0), "".join(filter(None, AWKWARD_TEXTS))
     rows = with_ids(awkward_rows()) + [(n, "".join(chance.choices(characters, k=40))) for n in range(1500)]
+    rows += [(n, "".join(chance.choices("   abeST'.,<>/w19ÀÉÿ×Жж漢", k=40))) for n in range(1500)]
     batch = pa.record_batch(dict(zip(["doc_id", "text"], map(list, zip(*rows)))))
     [(doc_ids, ids, offsets)] = DocumentEncoder(file, end_id).encode([batch])
     found = zip(doc_ids.to_pylist(), binary_column(ids.astype("<u4"), offsets).to_pylist())

@@ -82,7 +82,7 @@ def test_search_finds_the_nearest_of_indexed_and_new_vectors(spark, graph, vecto
     found, expected = sorted(result.collect()), sorted(ranked(queries, vectors, 5, cosine))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) >= 0.95 * len(expected)
-    assert [row.score for row in found] == pytest.approx([cosine(queries[q], vectors[v]) for q, _, v, _ in found], abs=1e-12)
+    assert all(abs(row.score - cosine(queries[row.query_id], vectors[row.vec_id])) < 1e-12 for row in found)
     assert [row.vec_id for row in found if row.query_id == 3000] == [7, 3001, 3002, 3003, 3004]
     assert measured_recall(graph, directed_vectors(asked), result.where("rank <= 2"), 5, 50) == pytest.approx(0.4)
 
