@@ -43,7 +43,8 @@ def backtest(
     """
     annual = annual_as_known(figures_only(staged).where(is_feature_metric()), days)
     flagged = flag_within_groups(growth_features(annual, ["as_of"]), FEATURE_KEY, GROWTH_FEATURES, ["as_of"], settings)
-    first_flag = F.min(F.when(F.col("is_anomaly"), F.col("as_of"))).over(Window.partitionBy(*FEATURE_KEY).orderBy("as_of"))
+    days_so_far = Window.partitionBy(*FEATURE_KEY).orderBy("as_of")
+    first_flag = F.min(F.when(F.col("is_anomaly"), F.col("as_of"))).over(days_so_far)
     results = backtest_results(warehouse).replace(flagged.withColumn("first_flagged_on", first_flag).drop("peers"))
 
     figures = {row.as_of: row.asDict() for row in anomaly_summary(results, by=["as_of"]).collect()}

@@ -58,7 +58,7 @@ def validate_row_counts(
     filing_day_rows: tuple[int, int] = FILING_DAY_ROWS,
     import_rows: tuple[int, int] = IMPORT_ROWS,
 ) -> DataFrame:
-    """The size of each company's filing days and each location's imports. One out of range is a ``VerificationFailed``."""
+    """The size of every filing day and every import. One that is out of range raises ``VerificationFailed``."""
     batches = {
         FINANCIALS: check_row_counts(financials, watchlist, "ticker", _read_date(F.col("filed_date")), filing_day_rows),
         WEATHER: check_row_counts(weather, locations, "location_id", from_epoch(F.col("imported_at")), import_rows),

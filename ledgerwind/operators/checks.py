@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,16 @@ class GroupCheck(NamedTuple):
     violations: Callable[[DataFrame], DataFrame]
 
 
-Check = RowCheck | GroupCheck
+class KeyCheck(NamedTuple):
+    """A test that each key passes if it is in at most one of the rows that are ``counted``."""
+
+    test: str
+    column: str
+    keys: Sequence[str]
+    counted: Column
+
+
+Check = RowCheck | GroupCheck | KeyCheck
 
 
 def check_duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,9 +60,11 @@ def check_duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once. Keys with a null are ignored."""
-    # A filter would give this test a scan of its own; a conditional count lets it share the others' shuffle.
-    complete = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
-    return rows.groupBy(*keys).agg(F.count_if(complete).alias("n_records")).where(F.col("n_records") > 1)
+    return check_duplicate_keys(rows.where(_is_complete(keys)), keys)
+
+
+def _is_complete(keys: Sequence[str]) -> Column:
+    return reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: DataFrame) -> DataFrame:
@@ -84,12 +95,12 @@ def financial_checks(watchlist: DataFrame) -> dict[str, list[Check]]:
         "fct_company_financials": [
             *not_null(*ANNUAL_KEY),
             watched,
-            GroupCheck("no_duplicate_rows", "period_end", partial(check_duplicate_keys, keys=ANNUAL_KEY)),
+            KeyCheck("no_duplicate_rows", "period_end", ANNUAL_KEY, F.lit(True)),
             RowCheck("not_negative", "value", _is_wrongly_negative(MAY_BE_NEGATIVE)),
         ],
         "dim_company": [
             *not_null("ticker", "cik", "entity_name"),
-            GroupCheck("unique", "ticker", partial(check_unique, keys=["ticker"])),
+            KeyCheck("unique", "ticker", ["ticker"], _is_complete(["ticker"])),
         ],
     }
 
@@ -97,12 +108,12 @@ def financial_checks(watchlist: DataFrame) -> dict[str, list[Check]]:
 def weather_checks() -> dict[str, list[Check]]:
     """The five tests of the weather models, by model."""
     filled = not_null("observation_time", "temperature_f")
-    unique = GroupCheck("unique", "observation_time", partial(check_unique, keys=HOURLY_KEY))
+    unique = KeyCheck("unique", "observation_time", HOURLY_KEY, _is_complete(HOURLY_KEY))
     return {"stg_weather_hourly": [*filled], "fct_weather_hourly": [*filled, unique]}
 
 
 def run_checks(models: dict[str, DataFrame], checks: dict[str, list[Check]]) -> DataFrame:
-    """Count the failures of every test. All row checks of a model share one scan."""
+    """Count the failures of every test. A model's row checks and its key check share one scan."""
     results = [result for model, tests in checks.items() for result in _failure_counts(model, models[model], tests)]
     return union_batches(results).withColumn("passed", F.col("failures") == 0)
 
@@ -117,6 +128,11 @@ def _failure_counts(model: str, rows: DataFrame, checks: Sequence[Check]) -> lis
     by_group = [
         counted(check.violations(rows), [(check, F.count("*"))]) for check in checks if isinstance(check, GroupCheck)
     ]
+    for check in (check for check in checks if isinstance(check, KeyCheck)):
+        folded, by_row = [*by_row, (check, (F.count_if(check.counted) > 1).cast("long"))], []
+        per_key = rows.groupBy(*check.keys).agg(F.array(*(count for _, count in folded)).alias("counts"))
+        totals = (F.coalesce(F.sum(F.col("counts")[index]), F.lit(0)) for index in range(len(folded)))
+        by_group.append(counted(per_key, [(test, total) for (test, _), total in zip(folded, totals)]))
     return [counted(rows, by_row), *by_group] if by_row else by_group
 
 

@@ -49,7 +49,9 @@ def cooldown(
     return _judged(events, keys, order, trouble, minutes).select(*events.columns, "action")
 
 
-def throttle(events: DataFrame, keys: Sequence[str], order: Sequence[str], minutes: int = COOLDOWN_MINUTES) -> DataFrame:
+def throttle(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], minutes: int = COOLDOWN_MINUTES
+) -> DataFrame:
     """Of events that are all trouble, those that are sent, each with the number it ``suppressed``."""
     sent = F.when(F.col("action") == SENT, F.struct("_before", *events.columns)).alias("sent")
     # A key keeps one row per alert, and one for all its suppressed events that says where they end.

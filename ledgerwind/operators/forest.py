@@ -48,7 +48,7 @@ class ForestSettings:
 
 
 def tree_samples(rows: DataFrame, keys: Sequence[str], settings: ForestSettings, by: Sequence[str] = ()) -> DataFrame:
-    """Each ``tree_id``'s own sample of the rows of each value of ``by``, with their ``ticket`` and ``training_rows``."""
+    """Each ``tree_id``'s own sample for each value of ``by``, with each row's ``ticket`` and ``training_rows``."""
     if by:
         sized = attach(rows, rows.groupBy(*by).agg(F.count("*").alias("training_rows")), by)
     else:

@@ -108,7 +108,7 @@ FROM raw WHERE ticker IS NOT NULL AND metric IS NOT NULL
 """
 STAGED_WEATHER_VIEW = f"""
 SELECT location_id, {_if_epoch("time")} AS observation_time, {_if_finite("temperature_2m")} AS temperature_f,
-    {_if_finite("latitude")} AS latitude, {_if_finite("longitude")} AS longitude, {_if_finite("elevation")} AS elevation,
-    timezone, utc_offset_seconds, {_if_epoch("imported_at")} AS imported_at
+    {_if_finite("latitude")} AS latitude, {_if_finite("longitude")} AS longitude,
+    {_if_finite("elevation")} AS elevation, timezone, utc_offset_seconds, {_if_epoch("imported_at")} AS imported_at
 FROM raw WHERE time BETWEEN {READABLE_EPOCHS[0]} AND {READABLE_EPOCHS[1]}
 """

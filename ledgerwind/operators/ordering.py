@@ -76,8 +76,10 @@ def with_preceding(
     return joined.withColumns(merged).select(*rows.columns, *folds)
 
 
-def with_preceding_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
-    """As ``with_preceding``, for rows that may come in bursts: buckets are about a thousand rows, not a stretch of time.
+def with_preceding_evenly(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold
+) -> DataFrame:
+    """As ``with_preceding``, for rows that may come in bursts: a bucket is a thousand rows, not a stretch of time.
 
     Each row also gets a ``SERIAL`` number, unique and rising along ``order``, which the folds may use.
     """

@@ -77,7 +77,9 @@ def check_plausibility(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return _per_column(rows, {rule.column: figures(rule) for rule in rules}).withColumn("passed", passed)
 
 
-def check_row_counts(rows: DataFrame, expected: DataFrame, subject: str, at: Column, bounds: tuple[int, int]) -> DataFrame:
+def check_row_counts(
+    rows: DataFrame, expected: DataFrame, subject: str, at: Column, bounds: tuple[int, int]
+) -> DataFrame:
     """Judge the size of each batch, the rows of one ``subject`` and time. An ``expected`` subject without any fails."""
     sizes = rows.groupBy(subject, at.cast("timestamp_ntz").alias("batch_at")).agg(F.count("*").alias("row_count"))
     missing = expected.select(subject).subtract(rows.select(subject).distinct())

@@ -103,13 +103,15 @@ def flatten_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every watched ticker, the concepts that arrived and the annual facts that were kept."""
-    counts = filings.document_counts(_latest_documents(spark, data_dir), read_dataset(spark, data_dir, "concept_catalog"))
+    catalog = read_dataset(spark, data_dir, "concept_catalog")
+    counts = filings.document_counts(_latest_documents(spark, data_dir), catalog)
     return filings.ingest_counts(resolve_cik(spark, data_dir), counts)
 
 
 def concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts and units that companies report, beside those the catalog asks for."""
-    return filings.concept_coverage(_latest_documents(spark, data_dir), read_dataset(spark, data_dir, "concept_catalog"))
+    catalog = read_dataset(spark, data_dir, "concept_catalog")
+    return filings.concept_coverage(_latest_documents(spark, data_dir), catalog)
 
 
 def financials_producer_job(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:

@@ -94,14 +94,14 @@ FROM rebuilt JOIN weeks ON date_trunc('week', observation_time) = week_start
 
 def _model_figures(stage: str, views_of: str, marts_of: str) -> str:
     """The figures of the five models, given which state of the raw tables the views and the marts show."""
-    annual = annual_facts(f"FROM filings_{marts_of}")
+    annual, hourly = annual_facts(f"FROM filings_{marts_of}"), hourly_facts(f"FROM hours_{marts_of}")
     companies = f"SELECT DISTINCT ticker, cik, entity_name FROM ({annual})"
     models = [
         ("staging.stg_company_financials", "view", "ticker", "filed_date", f"FROM filings_{views_of}"),
         ("staging.stg_weather_hourly", "view", "location_id", "observation_time", f"FROM hours_{views_of}"),
         ("marts.fct_company_financials", "table", "ticker", "filed_date", annual),
         ("marts.dim_company", "table", "ticker", "NULL", companies),
-        ("marts.fct_weather_hourly", "table", "location_id", "observation_time", hourly_facts(f"FROM hours_{marts_of}")),
+        ("marts.fct_weather_hourly", "table", "location_id", "observation_time", hourly),
     ]
     return " UNION ALL ".join(
         f"SELECT '{stage}' AS stage, '{name}' AS model, '{kind}' AS kind, count(*) AS row_count,"

@@ -86,9 +86,9 @@ def check_plausibility(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each company's filing day and each location's import brought a plausible number of rows."""
-    tables = (read_dataset(spark, data_dir, name) for name in ("raw_financials", "watchlist", "raw_weather", "locations"))
+    names = ("raw_financials", "watchlist", "raw_weather", "locations")
     try:
-        return validate_row_counts(*tables)
+        return validate_row_counts(*(read_dataset(spark, data_dir, name) for name in names))
     except VerificationFailed as failure:
         log.error("%s", failure)
         return failure.report

@@ -174,12 +174,14 @@ class Table:
         else:
             self.replace(rows.hint("rebalance"))
 
-    def _write(self, rows: DataFrame | None, mode: str, token: str | None, expected_rows: int | None = None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame | None, mode: str, token: str | None, expected_rows: int | None = None
+    ) -> DataFrame:
         token, live = files.safe_name(uuid.uuid4().hex if token is None else token), self._live()
         if (earlier := self._find(token, live)) is not None:
             return self._read(earlier)
-        number = self._next_number(live)
         generation = live[0].generation if live else f"{0:010d}"
+        number = self._next_number(generation)
         write = _Write(f"{number:010d}" if mode == _REPLACE else generation, number, mode, token)
         if rows is not None:
             rows = conform(rows, self.schema)
@@ -189,7 +191,7 @@ class Table:
                 # Without rows nothing has changed, so nothing that follows the version is built again.
                 return self._read([])
         if expected_rows is not None and (found := self._read([write]).count()) != expected_rows:
-            raise ValueError(f"{self.path} was not replaced: there are {found} rows where {expected_rows} were expected")
+            raise ValueError(f"{self.path} was not replaced: {found} rows where {expected_rows} were expected")
         # Tokens outlive the folders that a replacement leaves to housekeeping.
         for old in live if mode == _REPLACE else []:
             files.touch(self.spark, f"{self.path}/tokens/{old.token}/{old.generation}")
@@ -221,11 +223,11 @@ class Table:
         generations = files.find(self.spark, self.path, "[0-9]*")
         return next(filter(None, map(self._writes, reversed(generations))), [])
 
-    def _next_number(self, live: Sequence[_Write]) -> int:
+    def _next_number(self, generation: str) -> int:
         """Numbers count unfinished writes too, so a folder that a crash left behind is never reused."""
-        generation = live[0].generation if live else f"{0:010d}"
-        begun = (_Write.from_path(generation, name) for name in files.find(self.spark, f"{self.path}/{generation}", "*"))
-        return 1 + max([0, *(write.number for write in begun), *map(int, files.find(self.spark, self.path, "[0-9]*"))])
+        folders = files.find(self.spark, f"{self.path}/{generation}", f"{_WRITE}=*")
+        begun = (_Write.from_path(generation, folder).number for folder in folders)
+        return 1 + max([0, *begun, *map(int, files.find(self.spark, self.path, "[0-9]*"))])
 
     def _find(self, token: str, live: Sequence[_Write]) -> list[_Write] | None:
         """What is left of the write with ``token``, or None if there never was one."""

@@ -77,8 +77,8 @@ class FileTopic:
 
     def stream(self) -> DataFrame:
         """The messages as a stream of bounded micro-batches, from the earliest."""
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_micro_batch(self.spark))
-        return reader.parquet(f"{files.literal(self.path)}/batch-*")
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_micro_batch(self.spark))
+        return reader.schema(self.schema).parquet(f"{files.literal(self.path)}/batch-*")
 
     def _batches(self, name: str = "*") -> list[str]:
         return files.find(self.spark, self.path, f"batch-*-{name}")

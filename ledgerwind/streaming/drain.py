@@ -85,7 +85,7 @@ def _steps(rows: DataFrame, order: Sequence[str], rows_per_step: int) -> Iterato
     """Cut rows into consecutive ranges of ``order``, whose columns are never null. One row per cut is collected."""
 
     def place(values: Sequence[str]) -> Column:
-        return F.struct(*(F.lit(text).cast(rows.schema[name].dataType).alias(name) for name, text in zip(order, values)))
+        return F.struct(*map(F.lit, values)).cast(rows.select(*order).schema.simpleString())
 
     cuts = []
     if rows.count() > rows_per_step:

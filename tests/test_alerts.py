@@ -93,9 +93,9 @@ def spread_over(spark, partitions, batch_rows=37):
 @pytest.mark.parametrize("success_share", [0.0, 0.002, 0.05, 0.5])
 @pytest.mark.parametrize(("minutes", "partitions"), [(60, 1), (60, 7), (20, 64)])
 def test_cooldown_matches_the_walk(spark, success_share, minutes, partitions):
-    events = random_events(partitions, success_share)
+    events, trouble = random_events(partitions, success_share), F.col("status") != "success"
     with spread_over(spark, partitions):
-        judged = cooldown.cooldown(frame(spark, EVENT, events), ["job_id"], ORDER, F.col("status") != "success", minutes)
+        judged = cooldown.cooldown(frame(spark, EVENT, events), ["job_id"], ORDER, trouble, minutes)
         found = dict(judged.select("event_id", "action").collect())
     assert found == {i: action for i, (action, _) in walk(events, minutes).items()}
 

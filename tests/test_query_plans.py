@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import as_lookup, attach
+from ledgerwind.operators.tasks import task_outages
 from ledgerwind.plans import dashboards, ingest, models, monitoring, quality, topics
+from ledgerwind.sources.datasets import read_dataset
 from tests.support import plan_of, settings
 
 
@@ -42,13 +44,18 @@ def test_unneeded_columns_are_not_read(spark, small_dir, query, column):
     assert column not in plan_of(query(spark, small_dir))
 
 
-@pytest.mark.parametrize("query", [dashboards.recent_weather, monitoring.task_outages])
-def test_both_sides_of_a_self_join_share_one_scan(spark, small_dir, query):
-    rows = query(spark, small_dir)
+def test_both_sides_of_a_self_join_share_one_scan(spark, small_dir):
+    rows = dashboards.recent_weather(spark, small_dir)
     rows.collect()
     assert "ReusedExchange" in steps(rows)
 
 
+def test_outages_read_each_event_once(spark, small_dir):
+    events, reads = read_dataset(spark, small_dir, "task_events"), spark.sparkContext.accumulator(0)
+    counted = events.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), events.schema)
+    assert task_outages(counted).collect() and reads.value == events.count()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -63,6 +70,16 @@ def test_json_is_parsed_without_python(spark, small_dir, query):
     assert not [step for step in steps(query(spark, small_dir)) if re.search("Python|Pandas|Arrow", step)]
 
 
+@pytest.mark.parametrize("query", [ingest.flatten_financials, ingest.ingest_counts, ingest.concept_coverage])
+def test_no_shuffle_carries_a_document(spark, small_dir, query):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(query(spark, small_dir)), re.MULTILINE)
+    assert not [columns for columns in shuffled if re.search("document#|body#", columns)]
+
+
+def test_the_hourly_table_is_built_once_for_its_three_tests(spark, small_dir):
+    assert steps(quality.run_checks(spark, small_dir)).count("Window") == 1
+
+
 def test_the_weather_summary_scans_once(spark, small_dir):
     assert steps(dashboards.weather_dashboard(spark, small_dir)).count("Scan") == 1
 

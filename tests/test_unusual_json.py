@@ -5,13 +5,13 @@ import json
 import pytest
 
 from ledgerwind.operators import directory, drift, filings, messages, responses
-from ledgerwind.schemas import FILING_RECORD
+from ledgerwind.schemas import FILING_RECORD, LONG, MESSAGE, schema
 from ledgerwind.sources import staging
 from tests.odd_tables import NOW, forecast_hour
 from tests.support import bag, frame, ordered
 
 RESPONSE = "response_id long, run_id string, cik string, fetched_at timestamp_ntz, status_code int, body string"
-MESSAGE = "msg_partition int, msg_offset long, sent_at timestamp_ntz, location_id long, msg_key binary, msg_value binary"
+PAGE = "page_id long, fetched_at timestamp_ntz, body string"
 DOCUMENT = '{"cik": %s, "facts": {"us-gaap": {"Other": %s, "Assets": {"units": {"USD": [{"val": 5}]}}}}}'
 
 
@@ -28,11 +28,12 @@ def received(spark, *bodies):
 
 
 def sent(spark, *values):
-    return frame(spark, MESSAGE, [(0, n, NOW, 1, b"run", value.encode()) for n, value in enumerate(values)])
+    rows = [(0, n, NOW, b"run", value.encode(), 1) for n, value in enumerate(values)]
+    return frame(spark, schema(MESSAGE, location_id=LONG), rows)
 
 
 def listed(spark, *bodies):
-    return frame(spark, "page_id long, fetched_at timestamp_ntz, body string", [(n, NOW, b) for n, b in enumerate(bodies)])
+    return frame(spark, PAGE, [(n, NOW, body) for n, body in enumerate(bodies)])
 
 
 def flattened(documents):
@@ -76,7 +77,8 @@ def test_a_company_number_may_be_padded_text(spark):
 
 
 def test_every_page_without_a_usable_entry_is_listed(spark):
-    bodies = ["{}", '{"error": "rate limited"}', '{"0": {"ticker": 5}}', '{"0": {"ticker": "A", "cik_str": 1}}', "[]", "{"]
+    sound = '{"0": {"ticker": "A", "cik_str": 1}}'
+    bodies = ["{}", '{"error": "rate limited"}', '{"0": {"ticker": 5}}', sound, "[]", "{"]
     assert ordered(directory.unreadable_pages(listed(spark, *bodies)), "page_id", "page_id", "reason") == [
         (0, "no_entries"), (1, "no_entries"), (2, "no_entries"), (4, "not_object"), (5, "not_json")
     ]
