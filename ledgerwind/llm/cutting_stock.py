@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 _TOLERANCE = 1e-9
-_PIVOTS_PER_PRICING = 24
+_MAX_PRICINGS, _PIVOTS_PER_PRICING = 200, 24
 
 
 def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -33,21 +33,20 @@ def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np
 
 
 def relaxed_solution(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 5e-4
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 0.05
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One pattern per row and its fractional use, within the share ``gap`` of the fewest bins.
+    """One pattern per row and its fractional use, within ``gap`` bins of the fewest if the steps allow.
 
     This is the revised simplex method. Its dual prices are the values of a knapsack problem, whose solutions
     are the columns worth bringing into the basis. Every step is feasible, so the step limit cannot lose items.
     """
-    basis = np.diag(capacity // sizes)
-    inverse, uses = np.diag(1 / (capacity // sizes)), demand / (capacity // sizes)
-    fewest = sizes @ (demand / capacity)
-    for _ in range(8 * len(sizes)):
+    basis, uses = _first_basis(sizes, demand, capacity)
+    inverse, fewest = np.linalg.inv(basis.T), sizes @ (demand / capacity)
+    for _ in range(min(_MAX_PRICINGS, 8 * len(sizes))):
         prices = inverse.sum(axis=0)
         columns = _best_patterns(sizes, prices, capacity)
         fewest = max(fewest, uses.sum() / (columns @ prices).max())
-        if uses.sum() <= fewest * (1 + gap):
+        if uses.sum() <= fewest + gap:
             break
         for _ in range(_PIVOTS_PER_PRICING):
             gains = columns @ prices - 1
@@ -66,6 +65,19 @@ def relaxed_solution(
     return basis, uses
 
 
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each used until it exhausts a size that no later one holds, which makes them independent."""
+    basis, uses = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    left, allowed = demand.astype(np.float64), np.full(len(sizes), capacity)
+    for row in range(len(sizes)):
+        basis[row] = _largest_first(sizes, allowed, capacity)
+        held = np.flatnonzero(basis[row])
+        exhausted = held[(left[held] / basis[row, held]).argmin()]
+        uses[row], allowed[exhausted] = left[exhausted] / basis[row, exhausted], 0
+        left = np.maximum(left - uses[row] * basis[row], 0)
+    return basis, uses
+
+
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the dearest pattern that holds it, from one unbounded knapsack table."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
