@@ -179,8 +179,8 @@ class _WordBlock:
         return pa.record_batch({name: batches.list_column(items, [0, len(items)]) for name, items in columns.items()})
 
 
-def _number_words(numbers: Mapping[str, int], chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    words = list(map(regex.compile(SPLIT_PATTERN).findall, chunks))
+def _number_words(numbers: Mapping[str, int], chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = list(map(regex.compile(SPLIT_PATTERN).findall, chunks.to_numpy(zero_copy_only=False)))
     flat = map(numbers.__getitem__, itertools.chain.from_iterable(words))
     return np.fromiter(flat, np.int32), np.fromiter(map(len, words), np.int64)
 

@@ -37,10 +37,10 @@ def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class ChunkCache:
     """Turns texts into sequences of numbers, asking ``convert`` only about chunks that it has not seen.
 
-    ``convert`` gives the numbers of a list of chunks end to end, and how many belong to each chunk.
+    ``convert`` gives the numbers of an array of chunks end to end, and how many belong to each chunk.
     """
 
-    def __init__(self, convert: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], dtype: np.dtype) -> None:
+    def __init__(self, convert: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], dtype: np.dtype) -> None:
         self._convert = convert
         self._chunks = pa.array([], pa.binary())
         self._numbers, self._offsets = np.zeros(0, dtype), np.zeros(1, np.int64)
@@ -68,7 +68,7 @@ class ChunkCache:
         entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         if len(new := distinct.filter(entries < 0)):
             entries[entries < 0] = len(self._chunks) + np.arange(len(new))
-            numbers, lengths = self._convert(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+            numbers, lengths = self._convert(new.cast(pa.string()))
             self._chunks = pa.concat_arrays([self._chunks, new])
             self._numbers = np.concatenate([self._numbers, numbers.astype(self._numbers.dtype)])
             self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])

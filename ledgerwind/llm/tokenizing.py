@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerwind.llm import batches
@@ -25,6 +26,8 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# A space, then visible characters whose length in bytes those normalizers keep: Latin-1, Cyrillic and Han.
+_PLAIN_CHUNK = r"\A [!-~À-ÿЀ-џ一-龥]+\z"
 _BATCH_BYTES = 2 << 20
 _CACHE_BYTES = 48 << 20
 _CHUNKS_PER_CALL = 256
@@ -47,14 +50,14 @@ class DocumentEncoder:
         """For portions of the rows: their ``doc_id``, the ids of their ``text`` end to end, and each row's offset."""
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        convert, cache = partial(_encode_separately, self._tokenizer()), None
+        tokenizer, cache = self._tokenizer(), None
         for batch in batches.bounded(stream, "text", _BATCH_BYTES):
             if self._by_chunk:
                 if cache is None or cache.size > _CACHE_BYTES:
-                    cache = ChunkCache(convert, self.dtype)
+                    cache = ChunkCache(_ChunkEncoder(tokenizer), self.dtype)
                 ids, offsets = cache.expand(batch["text"])
             else:
-                ids, lengths = convert(batch["text"].to_pylist())
+                ids, lengths = _encode_separately(tokenizer, batch["text"].to_pylist())
                 ids, offsets = ids.astype(self.dtype), batches.offsets_of(lengths)
             yield batch["doc_id"], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -66,8 +69,37 @@ class DocumentEncoder:
         return tokenizer
 
 
+class _ChunkEncoder:
+    """Encodes plain chunks as one text, which is twice as fast, and parts the ids by the bytes that they spell."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
+        self._drops_spaces = not tokenizer.encode(" ", add_special_tokens=False).ids
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        self._spelled = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._spelled[list(vocabulary.values())] = [len(token.removesuffix(word_end)) for token in vocabulary]
+
+    def __call__(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
+        others = _encode_separately(self._tokenizer, chunks.filter(~plain).to_pylist())
+        ids, lengths = map(np.concatenate, zip(others, self._encode_together(chunks.filter(plain))))
+        places = np.where(plain, np.count_nonzero(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        return ids[batches.ranges(batches.offsets_of(lengths)[places], lengths[places])], lengths[places]
+
+    def _encode_together(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = batches.flat_bytes(chunks)
+        texts = batches.binary_column(data, np.append(offsets[::_CHUNKS_PER_CALL], len(data))).cast(pa.string())
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        spelled, wanted = batches.offsets_of(self._spelled[ids]), offsets - self._drops_spaces * np.arange(len(offsets))
+        bounds = np.searchsorted(spelled, wanted)
+        if bounds[-1] == len(ids) and np.array_equal(spelled[bounds], wanted):
+            return ids, np.diff(bounds)
+        return _encode_separately(self._tokenizer, chunks.to_pylist())
+
+
 def _encode_separately(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [], []
+    ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for first in range(0, len(texts), _CHUNKS_PER_CALL):
         group = texts[first : first + _CHUNKS_PER_CALL]
         encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
