@@ -18,6 +18,7 @@ from ledgerwind.operators.directory import parse_pages, resolve_cik, ticker_dire
 from ledgerwind.operators.forecasts import forecast_payloads
 from ledgerwind.operators.messages import as_messages, pack_batches, payload_of
 from ledgerwind.schemas import FILING_RECORD, FINANCIALS, FORECAST_HEADERS, INT, LONG, TEXT, WEATHER, schema
+from ledgerwind.session import meanwhile
 from ledgerwind.sources.files import scratch_folder, spooled
 from ledgerwind.sources.staging import read_staged, stage_documents
 from ledgerwind.sources.tables import Table
@@ -52,21 +53,22 @@ def publish_filings(
     Each ticker gets one message with its whole history. That comes from a single document, which
     bounds the message. Unknown tickers and invalid responses are recorded and stop nothing.
     """
-    pages = pin(parse_pages(inputs.directory_pages))
-    quarantine_pages(warehouse, unreadable_pages(pages), run_id)
-    companies = pin(resolve_cik(inputs.watchlist, ticker_directory(pages)))
-
+    spark, pages = warehouse.spark, pin(parse_pages(inputs.directory_pages))
     judged = responses.read_company_facts(inputs.responses, responses.FILING_OUTLINE)
     received = responses.concept_count().alias("concepts_received")
-    verdicts = pin(judged.select(*_VERDICT_COLUMNS, responses.body_start(), "cik", received))
-    quarantine_responses(warehouse, verdicts, FINANCIALS, run_id)
-    latest = filings.latest_valid(verdicts)
-    chosen = pin(companies.join(latest, "cik").select("ticker", "response_id", "concepts_received"))
-
-    with scratch_folder(warehouse.spark, "staged-filings") as folder:
+    with meanwhile(spark, quarantine_pages, warehouse, unreadable_pages(pages), run_id):
+        companies = pin(resolve_cik(inputs.watchlist, ticker_directory(pages)))
+        verdicts = pin(judged.select(*_VERDICT_COLUMNS, responses.body_start(), "cik", received))
+
+    with (
+        meanwhile(spark, quarantine_responses, warehouse, verdicts, FINANCIALS, run_id),
+        scratch_folder(spark, "staged-filings") as folder,
+    ):
+        latest = filings.latest_valid(verdicts)
+        chosen = pin(companies.join(latest, "cik").select("ticker", "response_id", "concepts_received"))
         documents = inputs.responses.join(as_lookup(chosen), "response_id")
         stage_documents(documents.withColumn("run_id", F.lit(run_id)), folder)
-        records = filings.flatten_financials(read_staged(warehouse.spark, folder), inputs.catalog, ["ticker"])
+        records = filings.flatten_financials(read_staged(spark, folder), inputs.catalog, ["ticker"])
         by_ticker = filings.annual_filings(records).groupBy("ticker")
         payloads = pin(by_ticker.agg(F.count("*").alias("rows_kept"), payload_of(FILING_RECORD.names)))
     topic.publish(as_messages(payloads, F.lit(run_id), moment(sent_at or utc_now())), run_id)
@@ -90,8 +92,8 @@ def publish_forecasts(warehouse: Warehouse, topic: Topic, forecast_responses: Da
     judged = forecast_payloads(responses.read_forecasts(forecast_responses))
     hours = F.array_size("document.hourly.time").alias("hours")
     parsed = judged.select(*_VERDICT_COLUMNS, responses.body_start(), hours, "run_id", "location_id", "payload")
-    with spooled(parsed) as verdicts:
-        quarantine_responses(warehouse, verdicts, WEATHER, batch)
+    spark = warehouse.spark
+    with spooled(parsed) as verdicts, meanwhile(spark, quarantine_responses, warehouse, verdicts, WEATHER, batch):
         valid = verdicts.where(responses.is_valid())
         messages = as_messages(valid, F.col("run_id"), F.col("fetched_at"), FORECAST_HEADERS.names)
         # Response ids are unique and rise with each request, so as offsets they order the messages without a sort.

@@ -60,12 +60,14 @@ def financials_as_known(staged: DataFrame, day: date) -> DataFrame:
     return attach(annual, growth, FEATURE_KEY).select(*annual.columns, *GROWTH_FEATURES)
 
 
-def snapshot_changes(records: DataFrame, batches: DataFrame) -> DataFrame:
+def snapshot_changes(records: DataFrame) -> DataFrame:
     """The annual facts that each snapshot added, removed or changed since the company's previous one.
 
-    ``records`` are filing records with their ``run_id``; ``batches`` give each run's ``opened_at``.
+    ``records`` are filing records with their ``run_id`` and ``sent_at``. A run opens with its first record.
     """
-    staged = models.figures_only(models.stg_company_financials(records.where(F.col("run_id").isNotNull())))
+    records = pin(models.figures_only(records.where(F.col("run_id").isNotNull())))
+    batches = records.groupBy("run_id").agg(F.min("sent_at").alias("opened_at"))
+    staged = models.stg_company_financials(records)
     facts = pin(models.fct_company_financials(staged, within=["run_id"]).select("run_id", *ANNUAL_KEY, "value"))
 
     runs = Window.partitionBy("ticker").orderBy("opened_at", "run_id")

@@ -62,7 +62,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financials_daily_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which filing snapshots are loaded: the first non-empty one of each day."""
-    return gates.daily_gate(pin(_filing_batches(spark, data_dir)), [], BATCH_ORDER)
+    batches = gates.run_batches(messages.inspect_messages(read_messages(spark, data_dir, FINANCIALS)))
+    return gates.daily_gate(pin(batches), [], BATCH_ORDER)
 
 
 def weather_daily_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,5 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual facts that each snapshot added, removed or changed since the company's previous one."""
-    records = messages.decode_filings(read_messages(spark, data_dir, FINANCIALS), ["run_id"])
-    return history.snapshot_changes(records, _filing_batches(spark, data_dir))
-
-
-def _filing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gates.run_batches(messages.inspect_messages(read_messages(spark, data_dir, FINANCIALS)))
+    records = messages.decode_filings(read_messages(spark, data_dir, FINANCIALS), ["run_id", "sent_at"])
+    return history.snapshot_changes(records)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import SparkConf, SparkContext, cloudpickle
+from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -68,6 +70,15 @@ def bytes_per_micro_batch(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism << 30
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[..., object], *arguments: object) -> Iterator[None]:
+    """Run a side job, such as a quarantine write, on the cores that the block leaves idle. Both must succeed."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job), *arguments)
+        yield
+        running.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -21,6 +21,7 @@ from ledgerwind.operators.messages import (
 )
 from ledgerwind.operators.models import fct_weather_hourly, stg_weather_hourly
 from ledgerwind.schemas import INT, LONG, MESSAGE_POSITION, RAW_WEATHER, TEXT, TIMESTAMP, schema
+from ledgerwind.session import meanwhile
 from ledgerwind.sources.files import spooled
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import OPS, Warehouse, by_week
@@ -45,8 +46,10 @@ def stream_append_new(warehouse: Warehouse, stream: DataFrame, gated: bool = Fal
     raw, ledger = warehouse.raw_weather, message_ledger(warehouse)
 
     def load(batch: DataFrame, token: str) -> None:
-        with spooled(judge_forecast_records(unseen_messages(batch, ledger))) as judged:
-            quarantine_forecasts(warehouse, judged, token)
+        with (
+            spooled(judge_forecast_records(unseen_messages(batch, ledger))) as judged,
+            meanwhile(warehouse.spark, quarantine_forecasts, warehouse, judged, token),
+        ):
             messages, records = pin(good_record_counts(judged)), judged.where(is_good_record())
             stored = raw.read(near=records)
             if gated:

@@ -17,6 +17,7 @@ ROWS_WITHOUT_DATA = {
     "audit_anomaly_results": 2,
     "check_plausibility": 6,
     "column_profile": 21,
+    "publish_models_job": 15,
     "run_checks": 20,
     "staleness_monitor_job": 18,
     "warehouse_validation_job": 2,
