@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerwind.session import shared_folder
+from ledgerwind.session import set_unless_chosen, shared_folder
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -36,6 +36,8 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     Spark broadcasts ``per_key`` if it measures small, and otherwise adaptive execution splits the hot
     key. It only splits joins whose inputs both come straight from a shuffle, hence the rebalance.
     """
+    # Split a skewed join even where that costs the next operator a shuffle.
+    set_unless_chosen(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 

@@ -6,7 +6,8 @@ from ledgerwind.plans.models_sql import annual_facts, staged_financials
 
 def _messages(table: str) -> str:
     return f"""
-SELECT * EXCLUDE (text, elements), try(decode(msg_key)) AS run_id, CASE
+SELECT * EXCLUDE (text, elements),
+    coalesce(try(decode(msg_key)), replace(decode(msg_key, 'replace'), '?', chr(65533))) AS run_id, CASE
     WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'no_value'
     WHEN text IS NULL THEN 'not_json'
     WHEN json_type(text) <> 'ARRAY' OR list_count(list_filter(json_type(text, '$[*]'), lambda kind: kind = 'OBJECT'))

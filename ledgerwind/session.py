@@ -15,7 +15,6 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # This data shrinks tenfold and more in files and shuffles, so few bytes can still be a lot of work.
     "spark.sql.sources.fileCompressionFactor": "10",
@@ -44,6 +43,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).appName("ledgerwind").getOrCreate()
 
 
+def set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
+    """Replace one of Spark's defaults in any session, but not a value that its owner has chosen."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -13,12 +13,13 @@ from ledgerwind.functions.json_values import allow_repeated_names
 from ledgerwind.operators.increments import new_rows
 from ledgerwind.operators.messages import POSITION, delivered_once
 from ledgerwind.operators.ordering import number_rows
+from ledgerwind.session import set_unless_chosen
 from ledgerwind.sources import files
 from ledgerwind.sources.tables import Table
 
 STEP_SETTING = "spark.ledgerwind.rowsPerStep"
 _ROWS_PER_CORE_AND_STEP = 250_000
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Spark's default store keeps all state on the heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -36,11 +37,8 @@ def drain_stream(
         handle(batch, f"batch {batch_id} of {query_id}")
 
     # A stream runs in a copy of the session, so what its micro-batches need must be set before it starts.
-    spark = stream.sparkSession
-    allow_repeated_names(spark)
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        # Spark's default keeps all state on the heap.
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    allow_repeated_names(stream.sparkSession)
+    set_unless_chosen(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
     query = writer.option("checkpointLocation", position_folder).start()
     try:

@@ -111,14 +111,23 @@ QUERIES_WITH_SQL = [
 ]
 
 
-def compare(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def compare(spark, data_dir, query, statement, with_display_text):
+    rows = query(spark, data_dir)
+    compared = [name for name in rows.columns if with_display_text or not name.endswith("_text")]
+    if compared != rows.columns:
+        rows, statement = rows.select(*compared), f"SELECT {', '.join(compared)} FROM ({statement})"
+    assert_matches_sql(rows, statement, data_dir)
 
 
 @pytest.mark.parametrize(
     ("query", "statement"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL]
 )
-@pytest.mark.parametrize("tables", ["odd", "small"])
-def test_query_matches_sql(spark, odd_dir, small_dir, side_by_side, tables, query, statement):
-    folders = {"odd": odd_dir, "small": small_dir}
-    side_by_side(lambda tables, query, statement: compare(spark, folders[tables], query, statement))
+@pytest.mark.parametrize("tables", ["odd", "extreme", "small"])
+def test_query_matches_sql(spark, odd_dir, extreme_dir, small_dir, side_by_side, tables, query, statement):
+    folders = {"odd": odd_dir, "extreme": extreme_dir, "small": small_dir}
+
+    def run(tables, query, statement):
+        # The statements cannot print numbers of 300 digits.
+        compare(spark, folders[tables], query, statement, with_display_text=tables != "extreme")
+
+    side_by_side(run)
