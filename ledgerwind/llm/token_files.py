@@ -47,7 +47,8 @@ def write_token_files(
         ids, counts = _id_counts(tokens, encoder)
         lengths = limited_code_lengths(counts, max_code_bits)
         coded = scratch.advance(tokens, _coded(tokens, HuffmanCode(ids, lengths, block_tokens), encoder.dtype))
-        in_order = coded.repartitionByRange("doc_id", F.xxhash64("bits")).sortWithinPartitions("doc_id", "bits")
+        order = ["doc_id", F.xxhash64("bits")]
+        in_order = coded.repartitionByRange(*order).sortWithinPartitions(*order)
         sharded = in_order.mapInArrow(_with_shard_starts, f"{_CODED}, shard int, shard_start long")
         sharded.write.parquet(f"{path}/documents", compression="none")
     totals = _table(spark, path, "documents").groupBy("shard").agg(F.sum("n_tokens").alias("tokens")).toArrow()

@@ -96,7 +96,7 @@ def score_texts(documents: DataFrame, model: TextCnn | None) -> DataFrame:
             for texts_in_block, data, offsets in words.blocks(pc.utf8_lower(batch["text"]), _OVERLAP):
                 found = model.peaks(*word_views(data, offsets, hasher))
                 peaks[texts_in_block] = np.maximum(peaks[texts_in_block], found)
-            scores = np.exp(-np.logaddexp(0, -model.logits(peaks))) * np.isfinite(peaks[:, 0])
+            scores = np.exp(-np.logaddexp(0, -model.logits(peaks))) * (pc.binary_length(batch["text"]).to_numpy() > 0)
             yield batch.select(["doc_id", "lang"]).append_column("score", pa.array(scores))
 
     return rows.mapInArrow(score, "doc_id long, lang string, score double")

@@ -80,6 +80,7 @@ def test_an_insult_is_found_anywhere_in_a_text_of_any_length(spark):
     scores = toxicity_scores(documents_of(spark, rows), labels, settings=ToxicitySettings(max_examples=150)).collect()
     assert sorted(row.doc_id for row in scores) == sorted(doc_id for doc_id, _ in with_ids(rows))
     assert {row.doc_id for row in scores if row.toxic} == set(range(-4, 400, 4))
+    assert {row.score for row in scores if row.doc_id in (10_000, 10_001)} == {0}
     assert all(0 <= row.score <= 1 for row in scores)
 
 
