@@ -40,8 +40,8 @@ def relaxed_solution(
     This is the revised simplex method. Its dual prices are the values of a knapsack problem, whose solutions
     are the columns worth bringing into the basis. Every step is feasible, so the step limit cannot lose items.
     """
-    basis, uses = _first_basis(sizes, demand, capacity)
-    inverse, fewest = np.linalg.inv(basis.T), sizes @ (demand / capacity)
+    basis, inverse, uses = _first_basis(sizes, demand, capacity)
+    fewest = sizes @ (demand / capacity)
     for _ in range(min(_MAX_PRICINGS, 8 * len(sizes))):
         prices = inverse.sum(axis=0)
         columns = _best_patterns(sizes, prices, capacity)
@@ -65,17 +65,23 @@ def relaxed_solution(
     return basis, uses
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until it exhausts a size that no later one holds, which makes them independent."""
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns, their inverse and their uses. Each is used until it exhausts a size that no later one holds.
+
+    That makes the basis triangular, so substitution inverts it. LAPACK's threaded inversion can hang after a fork.
+    """
     basis, uses = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
     left, allowed = demand.astype(np.float64), np.full(len(sizes), capacity)
+    # ``uses`` and ``left`` as linear functions of the demand.
+    inverse, left_by_demand = np.zeros(basis.shape), np.eye(len(sizes))
     for row in range(len(sizes)):
-        basis[row] = _largest_first(sizes, allowed, capacity)
-        held = np.flatnonzero(basis[row])
-        exhausted = held[(left[held] / basis[row, held]).argmin()]
-        uses[row], allowed[exhausted] = left[exhausted] / basis[row, exhausted], 0
-        left = np.maximum(left - uses[row] * basis[row], 0)
-    return basis, uses
+        pattern = basis[row] = _largest_first(sizes, allowed, capacity)
+        held = np.flatnonzero(pattern)
+        exhausted = held[(left[held] / pattern[held]).argmin()]
+        uses[row], inverse[row] = left[exhausted] / pattern[exhausted], left_by_demand[exhausted] / pattern[exhausted]
+        left, allowed[exhausted] = np.maximum(left - uses[row] * pattern, 0), 0
+        left_by_demand[held] -= np.outer(pattern[held], inverse[row])
+    return basis, inverse, uses
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
