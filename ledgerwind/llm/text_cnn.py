@@ -44,6 +44,20 @@ def word_views(data: np.ndarray, offsets: np.ndarray, hasher: words.SpanHasher)
     return views, np.diff(np.searchsorted(starts, offsets))
 
 
+class Examples(Sequence):
+    """The ``word_views`` of each of some texts, worked out when asked for: they are four times the texts' size."""
+
+    def __init__(self, texts: Sequence[bytes]) -> None:
+        self._texts, self._hasher = texts, words.SpanHasher()
+
+    def __len__(self) -> int:
+        return len(self._texts)
+
+    def __getitem__(self, index: int) -> np.ndarray:
+        data = np.frombuffer(self._texts[index], np.uint8)
+        return word_views(data, np.array([0, len(data)]), self._hasher)[0]
+
+
 class TextCnn:
     """Hashed embeddings, filters of several widths, max pooling and a logistic output."""
 
@@ -128,18 +142,25 @@ def _slot_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
+def _hashes_once_per_text(examples: Sequence[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """The distinct hashes of each chosen text, all in one sorted array."""
+    per_text = (np.sort(examples[at], axis=None) for at in np.flatnonzero(chosen))
+    hashes = np.concatenate([found[batches.changes(found)] for found in per_text])
+    hashes.sort()
+    return hashes
+
+
 def _claim_slots(examples: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash that owns each slot, and its evidence: less one negative text, less one positive text, and in full.
 
     Hashes in a single text get no slot, and of those that collide the most telling wins. The last slot is blank.
     """
-    distinct = [np.sort(views, axis=None) for views in examples]
-    distinct = [hashes[batches.changes(hashes)] for hashes in distinct]
-    hashes, in_all = np.unique(np.concatenate(distinct), return_counts=True)
-    positives = np.sort(np.concatenate([distinct[at] for at in np.flatnonzero(labels)]))
-    usual = (len(positives) + 1) / (in_all.sum() + 2)
-    hashes, in_all = hashes[in_all > 1], in_all[in_all > 1]
-    in_positive = np.searchsorted(positives, hashes, "right") - np.searchsorted(positives, hashes)
+    classes = [_hashes_once_per_text(examples, chosen) for chosen in (labels, ~labels)]
+    hashes = np.sort(np.concatenate([found[batches.changes(found)] for found in classes]))
+    hashes = hashes[batches.changes(hashes)]
+    in_positive, in_negative = (found.searchsorted(hashes, "right") - found.searchsorted(hashes) for found in classes)
+    in_all, usual = in_positive + in_negative, (len(classes[0]) + 1) / (sum(map(len, classes)) + 2)
+    hashes, in_positive, in_all = (column[in_all > 1] for column in (hashes, in_positive, in_all))
     # The log-likelihood ratio of "a fiftieth of the usual share of its texts is negative" to "as usual".
     against = np.log(1 / 50)
     in_favour = np.log((1 - (1 - usual) / 50) / usual)

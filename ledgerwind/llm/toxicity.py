@@ -20,7 +20,7 @@ from ledgerwind.frames import union_batches
 from ledgerwind.llm import words
 from ledgerwind.llm.corpus import identified, texts
 from ledgerwind.llm.frames import Scratch, salted_join, stored
-from ledgerwind.llm.text_cnn import TextCnn, word_views
+from ledgerwind.llm.text_cnn import Examples, TextCnn, word_views
 
 # Very long texts are read in parts that overlap by this many bytes, so that filters see across the cuts.
 _OVERLAP = 4096
@@ -64,21 +64,20 @@ def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> TextCnn | None:
     """Train the network on a bounded sample of the labelled documents. There is none without both classes."""
-    sample, hasher = _labelled_sample(documents, labels, settings), words.SpanHasher()
-    examples, classes, sketches = [], [], {False: set(), True: set()}
-    for text, label in zip(pc.utf8_lower(sample["text"]), sample["label"].to_pylist()):
-        data = np.frombuffer(text.as_buffer(), np.uint8)
-        views = word_views(data, np.array([0, len(data)]), hasher)[0]
+    sample = _labelled_sample(documents, labels, settings)
+    lowered = [pc.utf8_lower(text).as_buffer().to_pybytes() for text in sample["text"]]
+    kept, classes, sketches = [], [], {False: set(), True: set()}
+    for text, views, label in zip(lowered, Examples(lowered), sample["label"].to_pylist()):
         # Near copies are left out, or every rare word of a much-copied text would look telling.
         sketch = set(np.sort(words.ngram_hashes(views[0], 5))[:_SKETCH_SIZE].tolist())
         if len(sketch & sketches[label]) <= _SKETCH_SIZE // 2:
             sketches[label] |= sketch
-            examples.append(views)
+            kept.append(text)
             classes.append(label)
     if len(set(classes)) < 2:
         return None
-    model = TextCnn(examples, np.array(classes), settings.seed)
-    model.train(examples, np.array(classes), settings.steps)
+    model = TextCnn(Examples(kept), np.array(classes), settings.seed)
+    model.train(Examples(kept), np.array(classes), settings.steps)
     return model
 
 
