@@ -33,6 +33,8 @@ from ledgerwind.llm.frames import let
 # The pattern that splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _FIRST_SYMBOL, _SYMBOL_BYTES, _MAX_IDS = 0x10000, 4, 1 << 20
+# An odd byte after the symbols says that no merge is left, which makes the rest of the fold cheap.
+_FINISHED = b"."
 _BLOCK = "words array<binary>, documents array<struct<doc_id: long, words: array<int>>>"
 _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 64
@@ -53,14 +55,13 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], block_bytes: int =
 
     def assemble(encoded: Column) -> Column:
         def document(row: Column) -> Column:
-            words = F.transform(row["words"], lambda number: encoded[number])
-            return F.struct(row["doc_id"].alias("doc_id"), words.alias("ids"))
+            ids = F.flatten(F.transform(row["words"], lambda number: F.get(encoded, number)))
+            return F.struct(row["doc_id"].alias("doc_id"), ids.alias("ids"))
 
         return F.transform("documents", document)
 
     blocks = texts(documents).mapInArrow(partial(_word_blocks, block_bytes=block_bytes), _BLOCK)
-    assembled = blocks.select(F.inline(let(F.transform("words", word_encoder(ranks)), assemble)))
-    return assembled.select("doc_id", F.flatten("ids").alias("ids"))
+    return blocks.select(F.inline(let(F.transform("words", word_encoder(ranks)), assemble)))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -81,22 +82,22 @@ def word_encoder(ranks: Mapping[bytes, int]) -> Callable[[Column], Column]:
     whole_word = _literal_map({_symbols(*_byte_ids(token, ranks)): _symbols(ranks[token]) for token in unreachable})
     all_bytes = bytes(range(256))
 
-    def places(symbols: Column) -> Column:
-        return F.sequence(F.lit(1), F.length(symbols), F.lit(_SYMBOL_BYTES))
+    def slices(symbols: Column, tokens: int, read: Callable[[Column], Column]) -> Column:
+        size = tokens * _SYMBOL_BYTES
+        places = F.sequence(F.lit(1), F.greatest(F.length(symbols) - (size - 1), F.lit(1)), F.lit(_SYMBOL_BYTES))
+        return F.transform(places, lambda at: read(F.substring(symbols, at, size)))
 
-    def with_next_merge(symbols: Column) -> Column:
-        candidates = F.transform(places(symbols), lambda at: merge_of(F.substring(symbols, at, 2 * _SYMBOL_BYTES)))
-        return F.struct(symbols.alias("symbols"), F.array_min(candidates).cast("string").alias("merge"))
+    def merge_once(symbols: Column, _: Column) -> Column:
+        def apply(merge: Column) -> Column:
+            pair, symbol = merge.substr(_SYMBOL_BYTES + 1, 2 * _SYMBOL_BYTES), merge.substr(1, _SYMBOL_BYTES)
+            merged = F.replace(*(part.cast("string") for part in (symbols, pair, symbol)))
+            return F.coalesce(merged.cast("binary"), F.concat(symbols, F.lit(_FINISHED)))
 
-    def apply_merge(state: Column, _: Column) -> Column:
-        merged = F.replace(state["symbols"].cast("string"), state["merge"].substr(2, 2), state["merge"].substr(1, 1))
-        return F.when(state["merge"].isNull(), state).otherwise(let(merged.cast("binary"), with_next_merge))
+        unfinished = F.length(symbols).bitwiseAND(_SYMBOL_BYTES - 1) == 0
+        return F.when(unfinished, let(F.array_min(slices(symbols, 2, merge_of)), apply)).otherwise(symbols)
 
-    def to_ids(state: Column) -> Column:
-        def token(at: Column) -> Column:
-            return F.ascii(F.substring(state["symbols"], at, _SYMBOL_BYTES).cast("string")) - _FIRST_SYMBOL
-
-        return F.transform(places(state["symbols"]), token)
+    def to_ids(symbols: Column) -> Column:
+        return slices(symbols, 1, lambda symbol: F.ascii(symbol.cast("string")) - _FIRST_SYMBOL)
 
     def encode_word(word: Column) -> Column:
         one_per_byte = F.decode(word, "ISO-8859-1")
@@ -105,7 +106,7 @@ def word_encoder(ranks: Mapping[bytes, int]) -> Callable[[Column], Column]:
         if unreachable:
             symbols = let(symbols, lambda bound: F.coalesce(whole_word(bound), bound))
         steps = F.array_repeat(F.lit(0), F.least(F.length(word) - 1, F.lit(len(merges))))
-        return F.aggregate(steps, let(symbols, with_next_merge), apply_merge, to_ids)
+        return F.aggregate(steps, symbols, merge_once, to_ids)
 
     return encode_word
 
@@ -150,7 +151,7 @@ def _literal(value: list, schema: str) -> Column:
 
 def _literal_map(entries: Mapping[str, str]) -> Callable[[Column], Column]:
     """A lookup from bytes to bytes. Spark searches a map entry by entry, so this one is hashed into many small ones."""
-    count = 1 << (len(entries) // 4).bit_length()
+    count = 1 << (len(entries) // 2).bit_length()
     buckets = [{} for _ in range(count)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % count][key] = value

@@ -79,7 +79,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the lambdas in ``body`` mention it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing binds its start value, and unlike ``transform`` it does not copy the result.
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
 
 
 def unused_name() -> str:
