@@ -3,6 +3,7 @@
 Each query keeps a beam of the best nodes it has seen. A step joins the beam's unexplored nodes to their
 neighbourhoods and offers it those members that beat its worst. A query ends when a step leaves the front
 of its beam unchanged, and that front is then scored exactly. No task holds the graph or all the queries.
+Equal queries would all visit the same nodes, so they share one search.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.llm import batches, neighbour_lists
-from ledgerwind.llm.frames import Scratch, stored
+from ledgerwind.llm.frames import Scratch, salted_join, stored
 from ledgerwind.llm.neighbour_graph import NeighbourGraph, directed_vectors, with_codes
 from ledgerwind.llm.vectors import best_per_query, dot, matrix
 
@@ -81,9 +82,9 @@ def measured_recall(graph: NeighbourGraph, asked: DataFrame, found: DataFrame, k
 
 
 def _search(graph: NeighbourGraph, asked: DataFrame, k: int, beam: int) -> DataFrame:
-    front, owners = beam // _FRONT_SHARE, asked.withColumnRenamed("vec_id", "owner")
-    bar = neighbour_lists.bar_to_enter(beam).alias("bar")
+    front, bar = beam // _FRONT_SHARE, neighbour_lists.bar_to_enter(beam).alias("bar")
     with Scratch() as scratch:
+        owners = scratch.store(asked.groupBy("vector").agg(F.min("vec_id").alias("owner")))
         beams = scratch.store(neighbour_lists.empty_lists(with_codes(owners, graph.dimension)))
         # A query that is itself indexed also starts from its own node.
         spread = F.sequence(F.lit(0), F.lit(max(0, graph.size - 1)), F.lit(max(1, graph.size // front)))
@@ -98,7 +99,11 @@ def _search(graph: NeighbourGraph, asked: DataFrame, k: int, beam: int) -> DataF
             entries = moving.select("owner", "code", bar, F.inline(F.arrays_zip("nodes", "fresh")))
             visits = entries.where("fresh").select("owner", "code", "bar", F.col("nodes").alias("node"))
         finalists = beams.select("owner", F.explode(F.slice("nodes", 1, front)).alias("node"))
-        return stored(_ranked_exactly(finalists.join(owners, "owner"), graph, k), "neighbours")
+        # One more than k, since each query that shares the search passes over its own row.
+        nearest = _nearest_rows(finalists.join(owners, "owner"), graph, k + 1).join(owners, "owner")
+        answers = salted_join(asked, nearest, ["vector"], "vec_id")
+        pairs = answers.select(F.col("vec_id").alias("query_id"), F.inline("nearest"))
+        return stored(best_per_query(pairs.where(F.col("query_id") != F.col("vec_id")), k), "neighbours")
 
 
 def _seen_from(visits: DataFrame, graph: NeighbourGraph) -> DataFrame:
@@ -119,10 +124,11 @@ def _seen_from(visits: DataFrame, graph: NeighbourGraph) -> DataFrame:
     return graph.neighbourhoods.join(visits, "node").mapInArrow(look, neighbour_lists.OFFERS)
 
 
-def _ranked_exactly(finalists: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
-    """Score the rows of each finalist ``node``. Its rows tie, so only the first ``k`` and the query's own can win."""
+def _nearest_rows(finalists: DataFrame, graph: NeighbourGraph, count: int) -> DataFrame:
+    """Each ``owner``'s ``count`` exactly ``nearest`` rows of its finalist nodes. Of a node's rows, the first win."""
     turn = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    rows = graph.rows.withColumn("turn", turn).where(F.col("turn") <= k + 1).withColumnRenamed("vector", "other")
+    rows = graph.rows.withColumn("turn", turn).where(F.col("turn") <= count).withColumnRenamed("vector", "other")
     cosine = dot("vector", "other") / (F.sqrt(dot("vector", "vector")) * F.sqrt(dot("other", "other")))
-    pairs = finalists.join(rows, "node").where(F.col("owner") != F.col("vec_id"))
-    return best_per_query(pairs.select(F.col("owner").alias("query_id"), "vec_id", cosine.alias("score")), k)
+    scored = finalists.join(rows, "node").select(F.col("owner").alias("query_id"), "vec_id", cosine.alias("score"))
+    by_owner = best_per_query(scored, count).groupBy(F.col("query_id").alias("owner"))
+    return by_owner.agg(F.collect_list(F.struct("vec_id", "score")).alias("nearest"))
