@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ledgerwind.llm.frames import Scratch, stored
 from ledgerwind.llm.vectors import best_per_query, dot, finite_vectors, matrix
 
+# Scores are exact up to this size, so that the difference of any two fits in a long.
+MAX_SCORE = (1 << 62) - 1
 _SCORES_AT_ONCE = 1 << 19
 _OWN_ROW = np.iinfo(np.int64).min
 
@@ -28,13 +30,12 @@ _OWN_ROW = np.iinfo(np.int64).min
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``vector``, each component x as the long ``floor(scale * x)``, and its ``norm``.
 
-    Beside the rows that ``finite_vectors`` leaves out, those with a norm from 2 ** 31 on take no part, as their
-    scores might not fit in a long.
+    Beside the rows that ``finite_vectors`` leaves out, those with a component that no long can hold take no part.
     """
-    scaled = F.transform("vector", lambda value: F.floor(value * scale))
-    vectors = finite_vectors(embeddings).select("vec_id", scaled.alias("vector"))
+    vectors = finite_vectors(embeddings).where(F.forall("vector", lambda value: F.abs(value * scale) < 2.0**63))
+    vectors = vectors.withColumn("vector", F.transform("vector", lambda value: F.floor(value * scale)))
     as_doubles = F.col("vector").cast("array<double>")
-    return vectors.withColumn("norm", F.sqrt(dot(as_doubles, as_doubles))).where(F.col("norm") < 2.0**31)
+    return vectors.withColumn("norm", F.sqrt(dot(as_doubles, as_doubles)))
 
 
 def top_k_search(
@@ -43,8 +44,9 @@ def top_k_search(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or of all if fewer.
 
     Both inputs come from ``quantized``. A candidate with the query's own id is passed over, ties go to the
-    smaller ``vec_id``, and a shorter vector counts as padded with zeros. If either input is empty, so is the
-    result. It does not depend on ``tile_rows``, the rows of each side in a tile, or on ``bits_per_pass``.
+    smaller ``vec_id``, and a shorter vector counts as padded with zeros. A score beyond ``MAX_SCORE`` on either side
+    counts as that bound. If either input is empty, so is the result. It does not depend on ``tile_rows``, the rows
+    of each side in a tile, or on ``bits_per_pass``.
     """
     if min(k, tile_rows, bits_per_pass) < 1:
         raise ValueError("k, tile_rows and bits_per_pass must be positive")
@@ -56,7 +58,7 @@ def top_k_search(
         # Small inputs get smaller tiles, so that there are some for every core.
         across = math.ceil(math.sqrt(2 * queries.sparkSession.sparkContext.defaultParallelism))
         blocks = (max(across, math.ceil(side.rows / tile_rows)) for side in (asked, offered))
-        tiles = _Tiles(candidates, *blocks, max(asked.dimension, offered.dimension), bits)
+        tiles = _Tiles(candidates, *blocks, max(asked.dimension, offered.dimension))
         # A query's k-th score is its ``needed``-th among the 2 ** bits values from ``low`` on.
         ranges = queries.withColumns({"low": F.lit(-(1 << bits - 1)).cast("long"), "needed": F.lit(k).cast("long")})
         while bits:
@@ -81,22 +83,19 @@ class _Tiles:
     query_blocks: int
     candidate_blocks: int
     dimension: int
-    score_bits: int
 
     def map(self, queries: DataFrame, summarise: Callable, schema: str) -> DataFrame:
         """Apply ``summarise(queries, ascending candidate ids, scores)`` to strips of every tile."""
         dimension = self.dimension
-        # Doubles multiply much faster, and exactly as long as the sums fit in their mantissa.
-        number = np.float64 if self.score_bits <= 53 else np.int64
         nothing = pa.table({column.split()[0]: np.zeros(0, np.int64) for column in schema.split(",")})
 
         def score(asked: pa.Table, offered: pa.Table) -> pa.Table:
             if not offered.num_rows:
                 return nothing
             offered, strips = offered.sort_by("vec_id"), [nothing]
-            ids, columns = offered["vec_id"].to_numpy(), matrix(offered["vector"], dimension).astype(number).T
+            ids, products_with = offered["vec_id"].to_numpy(), _inner_products(offered, dimension)
             for strip in asked.to_batches(max(1, _SCORES_AT_ONCE // len(ids))):
-                scores = (matrix(strip["vector"], dimension).astype(number) @ columns).astype(np.int64)
+                scores = products_with(strip)
                 scores[strip["vec_id"].to_numpy()[:, None] == ids] = _OWN_ROW
                 strips.append(pa.table(list(summarise(strip, ids, scores)), schema=nothing.schema))
             return pa.concat_tables(strips)
@@ -113,6 +112,24 @@ class _Tiles:
         return left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInArrow(score, schema)
 
 
+def _inner_products(candidates: pa.Table, dimension: int) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from queries to their scores with ``candidates``, in the cheapest arithmetic that is exact."""
+    columns, norms = matrix(candidates["vector"], dimension).T, candidates["norm"].to_numpy()
+    as_doubles = columns.astype(np.float64)
+
+    def products(queries: pa.RecordBatch) -> np.ndarray:
+        rows, query_norms = matrix(queries["vector"], dimension), queries["norm"].to_numpy()
+        if query_norms.max(initial=0) * norms.max() < 2.0**52:
+            return (rows.astype(np.float64) @ as_doubles).astype(np.int64)
+        scores = rows @ columns
+        for row, column in np.argwhere(np.outer(query_norms, norms) > MAX_SCORE / 2):
+            unbounded = math.sumprod(rows[row].tolist(), columns[:, column].tolist())
+            scores[row, column] = max(-MAX_SCORE, min(unbounded, MAX_SCORE))
+        return scores
+
+    return products
+
+
 def _histograms(queries: pa.RecordBatch, _: np.ndarray, scores: np.ndarray, bins: int, bin_bits: int) -> tuple:
     """Each query's counts by bin of its range. Bins below its ``needed``-th score here cannot hold the k-th."""
     low = queries["low"].to_numpy()[:, None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.llm.graph_search import measured_recall, nearest_neighbours
 from ledgerwind.llm.neighbour_graph import GraphSettings, build_graph, directed_vectors
-from ledgerwind.llm.top_k import quantized, top_k_search
+from ledgerwind.llm.top_k import MAX_SCORE, quantized, top_k_search
 from tests.llm.samples import embeddings_of, unusable_embeddings
 
 
@@ -34,6 +34,8 @@ TOP_K_CASES = {
     "many tiles and passes": (random_vectors(300, 8), {"tile_rows": 50, "bits_per_pass": 6}),
     "a third are copies": (random_vectors(200, 4, 0.03) | {n: [0.1] * 4 for n in range(200, 300)}, {}),
     "scores beyond doubles": (random_vectors(60, 4, 4e6), {"bits_per_pass": 16}),
+    "one huge vector": (random_vectors(40, 3) | {40: [1e12, -3e11, 0.5]}, {"bits_per_pass": 16}),
+    "huge products that cancel": ({0: [1e16, 1e16, 1.0], 1: [1e16, -1e16, 3.0]}, {"bits_per_pass": 16}),
     "fewer than k, of any length": ({0: [1.0, -1.0], 1: [], 2: [0.0, 0.0], 3: [-0.001], 5: [1.0, 2.0, 3.0]}, {}),
     "no other row": ({0: [1.0]}, {}),
     "no usable row": ({}, {}),
@@ -53,6 +55,12 @@ def test_top_k_is_exact(spark, side_by_side, case):
     side_by_side(compare)
 
 
+def test_scores_too_large_for_a_long_tie_at_the_bound(spark):
+    rows = quantized(embeddings_of(spark, list(enumerate([[1e12], [2e12], [3e12], [-1e12], [1.0]]))), 64)
+    found = sorted(top_k_search(rows.where("vec_id = 0"), rows, bits_per_pass=16).collect())
+    assert [row[2:] for row in found] == [(1, MAX_SCORE), (2, MAX_SCORE), (4, 4096 * 10**12), (3, -MAX_SCORE)]
+
+
 @pytest.fixture(scope="module")
 def vectors():
     scattered = random_vectors(3000, 12)
