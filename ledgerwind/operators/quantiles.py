@@ -7,43 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BINS_PER_UNIT = 2**13
+from ledgerwind.frames import attach
+
+# A coarse bin has a million fine ones, and a fine bin that is not close to zero a few million doubles.
+_BINS_PER_UNIT = {"coarse": 2**13, "fine": 2**33}
 
 
 def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """The linearly interpolated ``quantile`` of a column in [-1, 1], per group and ``level``.
 
-    A histogram of fixed size finds the bin that holds the wanted rank. Only the distinct values of
-    that one bin are then put in order.
+    A coarse histogram finds the bin that holds the wanted rank, and a fine one of that bin narrows it
+    further. Only the distinct values of one fine bin are then put in order.
     """
-    value, count = F.col("value"), F.col("count")
-    values = rows.groupBy(*by, F.col(column).alias("value")).count().withColumn("bin", F.floor(value * _BINS_PER_UNIT))
-
-    search = Window.partitionBy(*by, "level")
-    # In decimal, a rank that is whole on paper, such as 0.07 * 100, is whole.
-    rank = F.col("level").cast("decimal(16,15)") * (F.sum(count).over(search) - 1)
-    histogram = values.groupBy(*by, "bin").agg(F.sum(count).alias("count"), F.min(value).alias("least"))
-    targets = (
-        histogram.withColumn("level", F.explode(F.lit([float(level) for level in levels])))
-        .withColumns(
-            {
-                "index": F.floor(rank).cast("long") - (F.sum(count).over(search.orderBy("bin")) - count),
-                "fraction": (rank % 1).cast("double"),
-                "beyond": F.lead("least").over(search.orderBy("bin")),
-            }
-        )
-        .where(F.col("index").between(0, count - 1))
-        .drop("count", "least")
-    )
+    value, count, search = F.col("value"), F.col("count"), Window.partitionBy(*by, "level")
+    bins = {name: F.floor(value * per_unit) for name, per_unit in _BINS_PER_UNIT.items()}
+    values = rows.select(*by, F.col(column).alias("value")).withColumns(bins)
+    totals = F.count("*").alias("count"), F.min(value).alias("least")
+    wanted = [*by, "level", "index", "fraction", "beyond"]
+
+    def values_of_wanted_bin(histogram: DataFrame, name: str) -> DataFrame:
+        """``index`` then counts from that bin's start, and ``beyond`` is the least value after it."""
+        moved = {
+            "index": F.col("index") - (F.sum(count).over(search.orderBy(name)) - count),
+            "beyond": F.coalesce(F.lead("least").over(search.orderBy(name)), "beyond"),
+        }
+        target = histogram.withColumns(moved).where(F.col("index").between(0, count - 1))
+        return attach(values, target.select(*wanted, name), [*by, name], "inner")
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("through") > index, value))
 
+    # In decimal, a rank that is whole on paper, such as 0.07 * 100, is whole.
+    rank = F.col("level").cast("decimal(16,15)") * (F.sum(count).over(search) - 1)
+    start = {"index": F.floor(rank).cast("long"), "fraction": (rank % 1).cast("double"), "beyond": F.lit(None)}
+    each_level = F.explode(F.lit([float(level) for level in levels]))
+    coarse = values.groupBy(*by, "coarse").agg(*totals).withColumn("level", each_level).withColumns(start)
+    fine = values_of_wanted_bin(coarse, "coarse").groupBy(*wanted, "fine").agg(*totals)
+    distinct = values_of_wanted_bin(fine, "fine").groupBy(*wanted, value).count()
+
     lower = value_at(F.col("index"))
     upper = F.coalesce(value_at(F.col("index") + 1), F.max("beyond"), lower)
-    return (
-        values.join(targets.hint("shuffle_hash"), [*by, "bin"])
-        .withColumn("through", F.sum(count).over(search.orderBy(value)))
-        .groupBy(*by, "level")
-        .agg((lower + (upper - lower) * F.max("fraction")).alias("quantile"))
-    )
+    ordered = distinct.withColumn("through", F.sum(count).over(search.orderBy(value)))
+    return ordered.groupBy(*by, "level").agg((lower + (upper - lower) * F.max("fraction")).alias("quantile"))

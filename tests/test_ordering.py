@@ -81,6 +81,7 @@ def test_exact_quantiles_match_numpy(spark):
     groups = {
         "spread": -dice.random(1001),
         "within one bin": -0.5 - dice.random(300) * 1e-7,
+        "within one fine bin": -0.5 - dice.random(300) * 1e-12,
         "many ties": -dice.integers(1, 4, 101) / 4,
         "pair": np.array([-1.0, -0.25]),
         "single": np.array([-0.5]),
