@@ -89,7 +89,8 @@ def publish_forecasts(warehouse: Warehouse, topic: Topic, forecast_responses: Da
     ``batch`` names this set of responses, so that running the job again publishes nothing twice.
     A response id must stand for one response over the life of the topic.
     """
-    judged = forecast_payloads(responses.read_forecasts(forecast_responses))
+    # A stored body grows about a hundredfold into its payload, so tasks are sized by a shuffle, not by file splits.
+    judged = forecast_payloads(responses.read_forecasts(forecast_responses.hint("rebalance", "response_id")))
     hours = F.array_size("document.hourly.time").alias("hours")
     parsed = judged.select(*_VERDICT_COLUMNS, responses.body_start(), hours, "run_id", "location_id", "payload")
     spark = warehouse.spark
