@@ -53,15 +53,19 @@ def check_results(warehouse: Warehouse) -> Table:
 def refresh_financials(
     warehouse: Warehouse, watchlist: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, force: bool = False
 ) -> DataFrame:
-    """Build and test the three financial models, and detect anomalies if all tests pass. One row per model."""
-    build, raw = _build_name(FINANCIALS, warehouse.raw_financials.version(), force), warehouse.raw_financials.read()
+    """Build and test the three financial models, and detect anomalies if all tests pass. One row per model.
+
+    Unless the whole raw table was replaced since the last build, just the company buckets that changed are built again.
+    """
+    raw = warehouse.raw_financials.read()
     if raw.isEmpty():
         return no_rows(warehouse.spark, schema(_REPORT, detection=TEXT))
-    staged, annual, companies = _build_annual_facts(warehouse, build)
+    build = _build_annual_facts(warehouse, force)
+    annual = warehouse.annual_facts.read()
     built = [
-        _publish(warehouse, "stg_company_financials", STAGING, staged),
+        _publish(warehouse, "stg_company_financials", STAGING, models.stg_company_financials(raw.drop("run_id"))),
         _publish(warehouse, "fct_company_financials", MARTS, annual),
-        _publish(warehouse, "dim_company", MARTS, companies),
+        _publish(warehouse, "dim_company", MARTS, warehouse.companies.read()),
     ]
 
     results = _test(warehouse, built, financial_checks(watchlist), build)
@@ -118,16 +122,29 @@ def refresh_weather_increment(warehouse: Warehouse, batch: DataFrame) -> DataFra
 def build_marts(warehouse: Warehouse) -> None:
     """Bring the marts of the raw tables that exist up to date, without testing them."""
     if warehouse.raw_financials.exists():
-        _build_annual_facts(warehouse, _build_name(FINANCIALS, warehouse.raw_financials.version()))
+        _build_annual_facts(warehouse)
     if warehouse.raw_weather.exists():
         _build_hourly_weather(warehouse)
 
 
-def _build_annual_facts(warehouse: Warehouse, build: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _build_annual_facts(warehouse: Warehouse, force: bool = False) -> str:
+    """Rebuild the company buckets that changed in the raw table, or all if it was replaced. Return the build's name."""
+
+    def annual(raw_rows: DataFrame) -> DataFrame:
+        return models.fct_company_financials(models.stg_company_financials(raw_rows.drop("run_id")))
+
     warehouse.create_layers(STAGING, MARTS)
-    staged = models.stg_company_financials(warehouse.raw_financials.read().drop("run_id"))
-    annual = warehouse.annual_facts.replace(models.fct_company_financials(staged), build)
-    return staged, annual, warehouse.companies.replace(models.dim_company(annual), build)
+    raw, mart = warehouse.raw_financials, warehouse.annual_facts
+    version = raw.version()
+    build, last_built = _build_name(FINANCIALS, version, force), _last_built(mart, FINANCIALS, version)
+    if force or last_built is None or raw.replaced_since(last_built):
+        mart.replace(annual(raw.read()), build)
+    elif last_built < version:
+        changed = raw.written_since(last_built)
+        # A bucket whose new filings hold no annual fact must lose its old ones.
+        mart.replace_partitions(annual(raw.read(near=changed)), build, including=mart.partitions_of(changed))
+    warehouse.companies.replace(models.dim_company(mart.read()), build)
+    return build
 
 
 def _build_hourly_weather(warehouse: Warehouse, force: bool = False) -> str:
@@ -135,8 +152,7 @@ def _build_hourly_weather(warehouse: Warehouse, force: bool = False) -> str:
     warehouse.create_layers(STAGING, MARTS)
     raw, mart = warehouse.raw_weather, warehouse.hourly_weather
     version = raw.version()
-    build = _build_name(WEATHER, version, force)
-    last_built = next((past for past in range(version, -1, -1) if mart.has(_build_name(WEATHER, past))), None)
+    build, last_built = _build_name(WEATHER, version, force), _last_built(mart, WEATHER, version)
     if force or last_built is None or not raw.only_grew_since(last_built):
         mart.replace(models.fct_weather_hourly(models.stg_weather_hourly(raw.read())), build)
     else:
@@ -145,6 +161,11 @@ def _build_hourly_weather(warehouse: Warehouse, force: bool = False) -> str:
     return build
 
 
+def _last_built(mart: Table, feed: str, raw_version: int) -> int | None:
+    """The newest version of the raw table that ``mart`` was built from."""
+    return next((past for past in range(raw_version, -1, -1) if mart.has(_build_name(feed, past))), None)
+
+
 def _build_name(feed: str, raw_version: int, unique: bool = False) -> str:
     return f"{feed}-{raw_version}-{uuid.uuid4().hex}" if unique else f"{feed}-{raw_version}"
 

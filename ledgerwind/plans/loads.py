@@ -88,6 +88,16 @@ def refresh_weather_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_weather_increment(warehouse, read_dataset(spark, data_dir, "weather_load"))
 
 
+def refresh_financials_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the filings of the topic's companies, rebuild only their buckets of the annual table, and return it."""
+    warehouse = new_warehouse(spark, data_dir, "raw_financials")
+    refresh.build_marts(warehouse)
+    records = decode_filings(read_messages(spark, data_dir, FINANCIALS), [*ARRIVAL_ORDER, "run_id"])
+    loads.replace_company_snapshots(warehouse, records)
+    refresh.build_marts(warehouse)
+    return warehouse.annual_facts.read()
+
+
 def publish_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five models by name, and report what another session sees before and after a load and a refresh."""
     warehouse = new_warehouse(spark, data_dir, "raw_financials", "raw_weather")

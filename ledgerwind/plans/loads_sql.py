@@ -62,6 +62,8 @@ SELECT * FROM ({STG_COMPANY_FINANCIALS}) ANTI JOIN arrived USING (ticker)
 UNION ALL {staged_financials("FROM arrived")}
 """
 
+REFRESH_FINANCIALS_INCREMENT = annual_facts(REPLACE_COMPANY_SNAPSHOTS)
+
 _STAGED_MESSAGE_RECORDS = staged_financials(f"SELECT {FILING_COLUMNS} FROM ({FILING_RECORDS})")
 
 MERGE_FINANCIALS_MART = f"""

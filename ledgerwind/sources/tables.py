@@ -116,7 +116,7 @@ class Table:
             current = F.col(_WRITE) >= F.coalesce(last_patch[F.col(PARTITION)], F.lit(""))
             current_initial = ~self.partition().cast("string").isin(*patched)
         if near is not None and self.partition and (live or initial is not None):
-            wanted = [value for (value,) in near.select(self.partition()).distinct().collect()]
+            wanted = self.partitions_of(near)
             if onward and wanted:
                 current &= F.col(PARTITION).cast("long") >= min(wanted)
                 current_initial &= self.partition() >= min(wanted)
@@ -126,6 +126,10 @@ class Table:
         stored = self._read(live, current)
         return stored if initial is None else initial.where(current_initial).unionByName(stored)
 
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that ``rows`` fall into."""
+        return [value for (value,) in rows.select(self.partition()).distinct().collect()]
+
     def written(self, token: str) -> DataFrame:
         """The rows of the write with ``token``; none if there was no such write."""
         return self._read(self._find(files.safe_name(token), self._live()) or [])
@@ -138,6 +142,10 @@ class Table:
         """Whether every write after the table had ``version`` was an append."""
         return all(write.mode == _APPEND for write in self._live() if write.number > version)
 
+    def replaced_since(self, version: int) -> bool:
+        """Whether the whole table was replaced after it had ``version``."""
+        return any(write.mode == _REPLACE for write in self._live() if write.number > version)
+
     def current_folders(self) -> list[str] | None:
         """Folders whose files are exactly the current rows, for other readers. None if that takes a ``compact``."""
         live = self._live()
@@ -158,9 +166,12 @@ class Table:
         """Make ``rows`` the whole table. It is an error, and changes nothing, if they are not ``expected_rows``."""
         return self._write(rows, _REPLACE, token, expected_rows)
 
-    def replace_partitions(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole of each partition they fall into, and leave the others alone."""
-        return self._write(rows, _PATCH if self.partition else _REPLACE, token)
+    def replace_partitions(self, rows: DataFrame, token: str | None = None, including: Sequence[int] = ()) -> DataFrame:
+        """Make ``rows`` the whole of each partition they fall into, and leave the others alone.
+
+        The partitions numbered in ``including`` are replaced in any case, by nothing if no row falls into them.
+        """
+        return self._write(rows, _PATCH if self.partition else _REPLACE, token, including=including)
 
     def clear(self) -> None:
         """Make the table empty."""
@@ -175,7 +186,12 @@ class Table:
             self.replace(rows.hint("rebalance"))
 
     def _write(
-        self, rows: DataFrame | None, mode: str, token: str | None, expected_rows: int | None = None
+        self,
+        rows: DataFrame | None,
+        mode: str,
+        token: str | None,
+        expected_rows: int | None = None,
+        including: Sequence[int] = (),
     ) -> DataFrame:
         token, live = files.safe_name(uuid.uuid4().hex if token is None else token), self._live()
         if (earlier := self._find(token, live)) is not None:
@@ -187,6 +203,8 @@ class Table:
             rows = conform(rows, self.schema)
             writer = self._writer(rows.withColumn(PARTITION, self.partition()) if self.partition else rows)
             writer.save(f"{self.path}/{write.folder}", self._format, partitionBy=PARTITION if self.partition else None)
+            for partition in including:
+                files.make_folder(self.spark, f"{self.path}/{write.folder}/{PARTITION}={partition}")
             if self.partition and mode != _REPLACE and not files.find(self.spark, f"{self.path}/{write.folder}", "*=*"):
                 # Without rows nothing has changed, so nothing that follows the version is built again.
                 return self._read([])

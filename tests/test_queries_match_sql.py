@@ -66,6 +66,7 @@ QUERIES_WITH_SQL = [
     (loads.merge_financials_mart, loads_sql.MERGE_FINANCIALS_MART),
     (loads.warehouse_round_trip, loads_sql.WAREHOUSE_ROUND_TRIP),
     (loads.refresh_weather_increment, loads_sql.REFRESH_WEATHER_INCREMENT),
+    (loads.refresh_financials_increment, loads_sql.REFRESH_FINANCIALS_INCREMENT),
     (loads.publish_models_job, loads_sql.PUBLISH_MODELS_JOB),
     (dashboards.financials_dashboard, dashboards_sql.FINANCIALS_DASHBOARD),
     (dashboards.ticker_metric_series, dashboards_sql.TICKER_METRIC_SERIES),
