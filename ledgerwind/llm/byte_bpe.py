@@ -14,13 +14,13 @@ import base64
 import itertools
 import json
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +32,13 @@ from ledgerwind.llm.frames import let
 
 # The pattern that splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Most chunks are letters after at most one space, which that pattern leaves whole.
+_ONE_WORD = r"\A ?\pL+\z"
 _FIRST_SYMBOL, _SYMBOL_BYTES, _MAX_IDS = 0x10000, 4, 1 << 20
 # An odd byte after the symbols says that no merge is left, which makes the rest of the fold cheap.
 _FINISHED = b"."
 _BLOCK = "words array<binary>, documents array<struct<doc_id: long, words: array<int>>>"
+_DOCUMENT = ["doc_id", "words"]
 _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 64
 
@@ -160,30 +163,41 @@ def _literal_map(entries: Mapping[str, str]) -> Callable[[Column], Column]:
 
 
 class _WordBlock:
-    """Documents as numbers into the list of their distinct words."""
+    """Documents as numbers into the list of their distinct words. Words stay in Arrow, at a tenth of a dict's size."""
 
     def __init__(self) -> None:
-        self._numbers = defaultdict(itertools.count().__next__)
-        self._cache = ChunkCache(partial(_number_words, self._numbers), np.dtype(np.int32))
-        self.documents: list[pa.StructArray] = []
+        self._words = [pa.array([], pa.string())]
+        self._cache = ChunkCache(partial(_list_words, self._words), np.dtype(np.int32))
+        # Per batch: the ids, the places of their words in ``_words``, and each document's offset among those.
+        self.documents: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     @property
     def size(self) -> int:
-        return self._cache.size + sum(part.nbytes + _ROW_BYTES * len(part) for part in self.documents)
+        return self._cache.size + sum(_ROW_BYTES * len(ids) + places.nbytes for ids, places, _ in self.documents)
 
     def add(self, batch: pa.RecordBatch) -> None:
-        ids, words = batch["doc_id"].to_numpy().copy(), batches.list_column(*self._cache.expand(batch["text"]))
-        self.documents.append(pa.StructArray.from_arrays([ids, words], ["doc_id", "words"]))
+        self.documents.append((batch["doc_id"].to_numpy().copy(), *self._cache.expand(batch["text"])))
 
     def to_row(self) -> pa.RecordBatch:
-        columns = {"words": pa.array(self._numbers.keys(), pa.binary()), "documents": pa.concat_arrays(self.documents)}
+        distinct = pa.concat_arrays(self._words).cast(pa.binary()).dictionary_encode()
+        documents = pa.concat_arrays(
+            pa.StructArray.from_arrays([ids, batches.list_column(distinct.indices.take(places), offsets)], _DOCUMENT)
+            for ids, places, offsets in self.documents
+        )
+        columns = {"words": distinct.dictionary, "documents": documents}
         return pa.record_batch({name: batches.list_column(items, [0, len(items)]) for name, items in columns.items()})
 
 
-def _number_words(numbers: Mapping[str, int], chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = list(map(regex.compile(SPLIT_PATTERN).findall, chunks.to_numpy(zero_copy_only=False)))
-    flat = map(numbers.__getitem__, itertools.chain.from_iterable(words))
-    return np.fromiter(flat, np.int32), np.fromiter(map(len, words), np.int64)
+def _list_words(listed: list[pa.Array], chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Append the words of ``chunks`` to ``listed``. Give their places there, and how many each chunk has."""
+    divisible = ~pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False)
+    split = map(regex.compile(SPLIT_PATTERN).findall, chunks.filter(divisible).to_numpy(zero_copy_only=False))
+    divided, counts = pa.array(split, pa.list_(pa.string())), np.ones(len(chunks), np.int64)
+    counts[divisible] = divided.value_lengths().to_numpy()
+    places = np.empty(counts.sum(), np.int32)
+    places[np.argsort(np.repeat(divisible, counts), kind="stable")] = sum(map(len, listed)) + np.arange(len(places))
+    listed.extend([chunks.filter(~divisible), divided.flatten()])
+    return places, counts
 
 
 def _word_blocks(stream: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -63,3 +63,8 @@ def test_chunks_never_divide_a_word(text):
     chunks = batches.binary_column(data, chunk_offsets(data, offsets)).to_pylist()
     split = regex.compile(byte_bpe.SPLIT_PATTERN).findall
     assert [word for chunk in chunks for word in split(chunk.decode())] == split(text)
+
+
+def test_blocks_of_only_empty_texts_only_letters_or_only_signs(spark):
+    texts = ["", None, "plain words alone", "12, 34!", "ends\n", " Ünï漢字", "e\u0301 it's"]
+    assert_encodes_like_tiktoken(spark, list(enumerate(texts)), BYTES | {b"s\n": 256, b"e\xcc": 257}, block_bytes=1)
