@@ -5,7 +5,8 @@ numbers of its words. Higher-order functions fold the ranked merges over each of
 the documents together again. There is no shuffle, so no word can be a hot key.
 
 While a word is being merged it is a byte array with four bytes per token, those of the character
-U+10000 + id. A pair of tokens is then a slice, and a merge is a ``replace``.
+U+10000 + id. A pair of tokens is then a slice, and a merge is a ``replace``. Finished words are byte
+arrays too, of decimal ids, because ``transform`` copies every array or string that it returns but no bytes.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ _FIRST_SYMBOL, _SYMBOL_BYTES, _MAX_IDS = 0x10000, 4, 1 << 20
 # An odd byte after the symbols says that no merge is left, which makes the rest of the fold cheap.
 _FINISHED = b"."
 _BLOCK = "words array<binary>, documents array<struct<doc_id: long, words: array<int>>>"
+_USUAL_TOKENS = 64
 _DOCUMENT = ["doc_id", "words"]
 _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 64
@@ -58,13 +60,13 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], block_bytes: int =
 
     def assemble(encoded: Column) -> Column:
         def document(row: Column) -> Column:
-            ids = F.flatten(F.transform(row["words"], lambda number: F.get(encoded, number)))
-            return F.struct(row["doc_id"].alias("doc_id"), ids.alias("ids"))
+            return F.struct(row["doc_id"].alias("doc_id"), _joined(encoded, row["words"], ",").alias("ids"))
 
         return F.transform("documents", document)
 
     blocks = texts(documents).mapInArrow(partial(_word_blocks, block_bytes=block_bytes), _BLOCK)
-    return blocks.select(F.inline(let(F.transform("words", word_encoder(ranks)), assemble)))
+    listed = blocks.select(F.inline(let(F.transform("words", word_encoder(ranks)), assemble)))
+    return listed.withColumn("ids", F.from_json(F.concat(F.lit("["), "ids", F.lit("]")), "array<int>"))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -72,24 +74,17 @@ def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
     spelled = [""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         spelled[rank] = base64.b64encode(token).decode()
-    # Spark concatenates arrays only of strings, but never looks at their bytes in doing so.
-    pieces = _literal(spelled, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
+    return _joined(_literal(spelled, "array<binary>"), ids, "")
 
 
 def word_encoder(ranks: Mapping[bytes, int]) -> Callable[[Column], Column]:
-    """The expression that turns the bytes of one non-empty word into its ids."""
+    """The expression that turns the bytes of one non-empty word into its ids, in decimal and parted by commas."""
     merges, unreachable = _ranked_merges(ranks)
     # A merge is its new symbol followed by the pair that it replaces, so the least is the one to apply first.
     merge_of = _literal_map({_symbols(*pair): _symbols(rank, *pair) for pair, rank in merges.items()})
     whole_word = _literal_map({_symbols(*_byte_ids(token, ranks)): _symbols(ranks[token]) for token in unreachable})
     all_bytes = bytes(range(256))
 
-    def slices(symbols: Column, tokens: int, read: Callable[[Column], Column]) -> Column:
-        size = tokens * _SYMBOL_BYTES
-        places = F.sequence(F.lit(1), F.greatest(F.length(symbols) - (size - 1), F.lit(1)), F.lit(_SYMBOL_BYTES))
-        return F.transform(places, lambda at: read(F.substring(symbols, at, size)))
-
     def merge_once(symbols: Column, _: Column) -> Column:
         def apply(merge: Column) -> Column:
             pair, symbol = merge.substr(_SYMBOL_BYTES + 1, 2 * _SYMBOL_BYTES), merge.substr(1, _SYMBOL_BYTES)
@@ -97,10 +92,7 @@ def word_encoder(ranks: Mapping[bytes, int]) -> Callable[[Column], Column]:
             return F.coalesce(merged.cast("binary"), F.concat(symbols, F.lit(_FINISHED)))
 
         unfinished = F.length(symbols).bitwiseAND(_SYMBOL_BYTES - 1) == 0
-        return F.when(unfinished, let(F.array_min(slices(symbols, 2, merge_of)), apply)).otherwise(symbols)
-
-    def to_ids(symbols: Column) -> Column:
-        return slices(symbols, 1, lambda symbol: F.ascii(symbol.cast("string")) - _FIRST_SYMBOL)
+        return F.when(unfinished, let(F.array_min(_slices(symbols, 2, merge_of)), apply)).otherwise(symbols)
 
     def encode_word(word: Column) -> Column:
         one_per_byte = F.decode(word, "ISO-8859-1")
@@ -108,12 +100,32 @@ def word_encoder(ranks: Mapping[bytes, int]) -> Callable[[Column], Column]:
         symbols = symbols.cast("binary")
         if unreachable:
             symbols = let(symbols, lambda bound: F.coalesce(whole_word(bound), bound))
-        steps = F.array_repeat(F.lit(0), F.least(F.length(word) - 1, F.lit(len(merges))))
-        return F.aggregate(steps, symbols, merge_once, to_ids)
+        steps = F.array_repeat(F.lit(0), F.least(F.length(word), F.lit(len(merges))))
+        return F.aggregate(steps, symbols, merge_once, _listed_ids)
 
     return encode_word
 
 
+def _joined(pieces: Column, numbers: Column, separator: str) -> Column:
+    """The binary ``pieces`` at ``numbers``, concatenated. Spark joins only strings, but never looks at their bytes."""
+    chosen = F.transform(numbers, lambda number: F.get(pieces, number))
+    return F.array_join(chosen.cast("array<string>"), separator).cast("binary")
+
+
+def _slices(symbols: Column, tokens: int, read: Callable[[Column], Column]) -> Column:
+    """``read`` of each run of so many ``tokens``. Where they start is looked up for words of usual lengths."""
+    size, length = tokens * _SYMBOL_BYTES, F.length(symbols)
+    usual = [list(range(1, max(known - size + 2, 2), _SYMBOL_BYTES)) for known in range(_USUAL_TOKENS * _SYMBOL_BYTES)]
+    counted = F.sequence(F.lit(1), length - (size - 1), F.lit(_SYMBOL_BYTES))
+    starts = F.coalesce(F.get(_literal(usual, "array<array<int>>"), length), counted)
+    return F.transform(starts, lambda at: read(F.substring(symbols, at, size)))
+
+
+def _listed_ids(symbols: Column) -> Column:
+    ids = _slices(symbols, 1, lambda symbol: (F.ascii(symbol.cast("string")) - _FIRST_SYMBOL).cast("string"))
+    return F.array_join(ids, ",").cast("binary")
+
+
 def _symbols(*ids: int) -> str:
     return "".join(chr(_FIRST_SYMBOL + token) for token in ids)
 
@@ -154,11 +166,13 @@ def _literal(value: list, schema: str) -> Column:
 
 def _literal_map(entries: Mapping[str, str]) -> Callable[[Column], Column]:
     """A lookup from bytes to bytes. Spark searches a map entry by entry, so this one is hashed into many small ones."""
-    count = 1 << (len(entries) // 2).bit_length()
+    count = 1 << (2 * len(entries)).bit_length()
     buckets = [{} for _ in range(count)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % count][key] = value
-    table = _literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
+    # Most buckets are null, which ends the lookup of most absent keys at once.
+    sparse = [bucket or None for bucket in buckets]
+    table = _literal(sparse, "array<map<string, string>>").cast("array<map<binary, binary>>")
     return lambda key: table[F.crc32(key).bitwiseAND(count - 1)][key]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.llm import byte_bpe
 from ledgerwind.llm.corpus import in_fold, known_labels
+from ledgerwind.llm.frames import let
 from ledgerwind.llm.graph_search import nearest_neighbours
 from ledgerwind.llm.licenses import scan_licenses
 from ledgerwind.llm.neighbour_graph import build_graph
@@ -55,10 +56,11 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ids and the bytes that they decode to, as digests."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    listed = let(F.to_json("ids").cast("binary"), lambda array: F.substring(array, 2, F.length(array) - 2))
     return byte_bpe.encode(read_dataset(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 
