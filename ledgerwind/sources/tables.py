@@ -171,7 +171,7 @@ class Table:
 
         The partitions numbered in ``including`` are replaced in any case, by nothing if no row falls into them.
         """
-        return self._write(rows, _PATCH if self.partition else _REPLACE, token, including=including)
+        return self._write(rows, _PATCH if self.partition else _REPLACE, token, None, including)
 
     def clear(self) -> None:
         """Make the table empty."""
