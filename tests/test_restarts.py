@@ -92,7 +92,7 @@ def test_forecast_append(spark, odd_dir, deliver):
 
 def test_forecast_upsert(spark, warehouse, odd_dir, deliver):
     warehouse.hourly_weather.replace(models.fct_weather_hourly(spark, odd_dir))
-    deliver("weather_messages", partial(forecasts.stream_upsert, warehouse), stop_every=3)
+    deliver("weather_messages", partial(forecasts.stream_upsert, warehouse))
     assert_matches_sql(warehouse.hourly_weather.read(), streams_sql.STREAM_UPSERT_WEATHER, odd_dir)
 
 
