@@ -28,7 +28,11 @@ def append_new(table: Table, batch: DataFrame, keys: Sequence[str], token: str |
 def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str], token: str | None = None) -> None:
     """In one step, replace all stored rows of each key in ``batch``. The keys must decide the partition."""
     others = increments.match_keys(table.read(near=batch), batch, keys, "left_anti")
-    table.replace_partitions(others.unionByName(conform(batch, table.schema)), token)
+    rows = others.unionByName(conform(batch, table.schema))
+    if table.published and table.partition:
+        table.rewrite(table.partitions_of(batch), rows, token)
+    else:
+        table.replace_partitions(rows, token)
 
 
 def append_new_weather(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

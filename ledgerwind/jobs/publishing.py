@@ -18,7 +18,7 @@ from ledgerwind.sources.warehouse import MARTS, STAGING, Warehouse
 def publish_models(warehouse: Warehouse) -> None:
     """Give the models lasting names, and have the names follow every later write through this ``warehouse``.
 
-    A catalog can point only at whole folders, so a published table is compacted after a partial replacement.
+    A catalog can point only at whole folders, so a partial replacement writes a published table anew.
     """
     for layer in (STAGING, MARTS):
         location = _quoted(files.qualified(warehouse.spark, f"{warehouse.root}/catalog/{layer}"))
@@ -40,7 +40,7 @@ def publish_models(warehouse: Warehouse) -> None:
             publishers[table](table, [files.qualified(table.spark, folder) for folder in folders])
 
     for table in publishers:
-        table.on_change = partial(publish, table)
+        table.published, table.on_change = True, partial(publish, table)
         table.on_change()
 
 

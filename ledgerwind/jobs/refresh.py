@@ -23,9 +23,10 @@ from ledgerwind.operators import models
 from ledgerwind.operators.anomalies import DEFAULT_SETTINGS
 from ledgerwind.operators.checks import Check, financial_checks, run_checks, weather_checks
 from ledgerwind.operators.forest import ForestSettings
-from ledgerwind.operators.increments import new_rows
+from ledgerwind.operators.increments import new_rows, rebuild_hours
 from ledgerwind.operators.models import HOURLY_KEY
 from ledgerwind.schemas import BOOLEAN, FINANCIALS, INT, LONG, TEXT, WEATHER, schema
+from ledgerwind.session import meanwhile
 from ledgerwind.sources.tables import Table
 from ledgerwind.sources.warehouse import MARTS, OPS, STAGING, Warehouse
 
@@ -121,10 +122,14 @@ def refresh_weather_increment(warehouse: Warehouse, batch: DataFrame) -> DataFra
 
 def build_marts(warehouse: Warehouse) -> None:
     """Bring the marts of the raw tables that exist up to date, without testing them."""
-    if warehouse.raw_financials.exists():
-        _build_annual_facts(warehouse)
-    if warehouse.raw_weather.exists():
-        _build_hourly_weather(warehouse)
+
+    def build_financials() -> None:
+        if warehouse.raw_financials.exists():
+            _build_annual_facts(warehouse)
+
+    with meanwhile(warehouse.spark, build_financials):
+        if warehouse.raw_weather.exists():
+            _build_hourly_weather(warehouse)
 
 
 def _build_annual_facts(warehouse: Warehouse, force: bool = False) -> str:
@@ -142,7 +147,7 @@ def _build_annual_facts(warehouse: Warehouse, force: bool = False) -> str:
     elif last_built < version:
         changed = raw.written_since(last_built)
         # A bucket whose new filings hold no annual fact must lose its old ones.
-        mart.replace_partitions(annual(raw.read(near=changed)), build, including=mart.partitions_of(changed))
+        mart.rewrite(mart.partitions_of(changed), annual(raw.read(near=changed)), build)
     warehouse.companies.replace(models.dim_company(mart.read()), build)
     return build
 
@@ -155,9 +160,10 @@ def _build_hourly_weather(warehouse: Warehouse, force: bool = False) -> str:
     build, last_built = _build_name(WEATHER, version, force), _last_built(mart, WEATHER, version)
     if force or last_built is None or not raw.only_grew_since(last_built):
         mart.replace(models.fct_weather_hourly(models.stg_weather_hourly(raw.read())), build)
-    else:
-        grown_weeks = raw.read(near=raw.written_since(last_built).where(is_readable_epoch(F.col("time"))))
-        mart.replace_partitions(models.fct_weather_hourly(models.stg_weather_hourly(grown_weeks)), build)
+    elif last_built < version:
+        appended = raw.written_since(last_built).where(is_readable_epoch(F.col("time")))
+        added, grown_weeks = map(models.stg_weather_hourly, (appended, raw.read(near=appended)))
+        mart.rewrite(mart.partitions_of(added), rebuild_hours(mart.read(near=added), grown_weeks, added), build)
     return build
 
 

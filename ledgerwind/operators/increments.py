@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import attach, compute_once, union_batches
+from ledgerwind.frames import as_lookup, attach, compute_once, pin, union_batches
 from ledgerwind.functions.times import is_readable_epoch, iso_to_epoch, seconds_of
 from ledgerwind.operators.forecasts import flatten_forecast
 from ledgerwind.operators.messages import ARRIVAL_ORDER
-from ledgerwind.operators.models import ANNUAL_KEY, filing_order
+from ledgerwind.operators.models import ANNUAL_KEY, fct_weather_hourly, filing_order
 from ledgerwind.operators.ordering import keep_first
 from ledgerwind.operators.responses import read_forecasts
 from ledgerwind.schemas import RAW_WEATHER
@@ -44,6 +44,22 @@ def first_forecasts(records: DataFrame) -> DataFrame:
     return keep_first(records, RAW_HOUR_KEY, ARRIVAL_ORDER, ties=True)
 
 
+def rebuild_hours(built: DataFrame, staged: DataFrame, added: DataFrame) -> DataFrame:
+    """The hourly facts of ``staged``, given those that were ``built`` before it gained the ``added`` rows.
+
+    A location's facts before its first added hour cannot have changed, so they are carried over without a sort.
+    """
+    # Rows without a location go with location 0, which at worst builds some hours again that had not changed.
+    place = F.coalesce("location_id", F.lit(0)).alias("_place")
+    starts = as_lookup(pin(added.groupBy(place).agg(F.min("observation_time").alias("_start"))))
+    is_due = (F.col("observation_time") >= F.col("_start")).eqNullSafe(True)
+
+    def chosen(rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.select("*", place).join(starts, "_place", "left").where(condition).select(*rows.columns)
+
+    return chosen(built, ~is_due).unionByName(fct_weather_hourly(chosen(staged, is_due)))
+
+
 def after_high_water_mark(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows later than their location's newest stored hour, which is added as ``high_water_mark``."""
     readable = stored.where(is_readable_epoch(F.col("time")))

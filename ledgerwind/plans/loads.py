@@ -14,9 +14,10 @@ from ledgerwind.operators.models import ANNUAL_KEY, stg_company_financials
 from ledgerwind.plans.inputs import AS_OF, HISTORY_START, new_warehouse, read_messages
 from ledgerwind.plans.models import fct_company_financials
 from ledgerwind.schemas import FINANCIALS, LONG, RAW_WEATHER, TEXT, TIMESTAMP, WEATHER, schema
-from ledgerwind.session import new_work_folder
+from ledgerwind.session import meanwhile, new_work_folder
 from ledgerwind.sources import backends
 from ledgerwind.sources.datasets import read_dataset
+from ledgerwind.sources.files import spooled
 
 # The published models, each with the column that names its subjects and the one that dates its rows.
 _PUBLISHED = {
@@ -101,15 +102,18 @@ def refresh_financials_increment(spark: SparkSession, data_dir: str) -> DataFram
 def publish_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five models by name, and report what another session sees before and after a load and a refresh."""
     warehouse = new_warehouse(spark, data_dir, "raw_financials", "raw_weather")
-    for raw in (warehouse.raw_financials, warehouse.raw_weather):
-        raw.compact()
+    with meanwhile(spark, warehouse.raw_financials.compact):
+        warehouse.raw_weather.compact()
     refresh.build_marts(warehouse)
     publishing.publish_models(warehouse)
     seen = _seen_from_another_session(spark, "built")
 
     records = decode_filings(read_messages(spark, data_dir, FINANCIALS), [*ARRIVAL_ORDER, "run_id"])
-    loads.replace_company_snapshots(warehouse, records)
-    loads.append_new_weather(warehouse, pin(decode_forecasts(read_messages(spark, data_dir, WEATHER))))
+    with (
+        meanwhile(spark, loads.replace_company_snapshots, warehouse, records),
+        spooled(decode_forecasts(read_messages(spark, data_dir, WEATHER))) as batch,
+    ):
+        loads.append_new_weather(warehouse, batch)
     seen += _seen_from_another_session(spark, "loaded")
 
     refresh.build_marts(warehouse)

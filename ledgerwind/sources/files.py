@@ -7,10 +7,12 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerwind.session import new_work_folder
 
+ROWS_PER_FILE = 250_000
+
 
 def _java(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -74,6 +76,14 @@ def safe_name(text: str) -> str:
     return f"{re.sub(r'[^A-Za-z0-9]+', '_', text)[:48]}_{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
+def even_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of files with a bounded number of rows.
+
+    Scans are dealt out by bytes and files. At a few bytes a row, one task would otherwise read tens of millions.
+    """
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder under the shared folder, and remove that folder when the block ends."""
@@ -90,5 +100,5 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` as Parquet in a scratch folder for a block of actions that each need a part of them."""
     with scratch_folder(rows.sparkSession, "spool") as folder:
-        rows.write.parquet(f"{folder}/rows")
+        even_writer(rows).parquet(f"{folder}/rows")
         yield rows.sparkSession.read.schema(rows.schema).parquet(literal(f"{folder}/rows"))

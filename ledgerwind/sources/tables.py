@@ -67,6 +67,7 @@ class Table:
     ``partition`` computes a whole number or text, never null, by which rows are kept in separate
     folders. ``initial`` holds rows the table starts with; they are read where they lie instead of
     being copied. ``within`` restates a list of partitions as a condition that their scan can use.
+    If the partition is ``hashed``, every task has rows for every folder, so writes gather them first.
 
     Every write takes a ``token``, such as a run id, and is skipped if a write with that token has
     succeeded before. It returns the rows of that write, read back from storage.
@@ -82,10 +83,14 @@ class Table:
         partition: Callable[[], Column] | None = None,
         initial: DataFrame | None = None,
         within: Callable[[Sequence], Column] | None = None,
+        hashed: bool = False,
     ) -> None:
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
         self.initial = None if initial is None else conform(initial, schema)
         self._within = within or (lambda partitions: partition().isin(partitions))
+        self._hashed = hashed
+        # Whether other readers depend on ``current_folders``.
+        self.published = False
         # Called after each new write.
         self.on_change: Callable[[], None] = lambda: None
 
@@ -173,17 +178,29 @@ class Table:
         """
         return self._write(rows, _PATCH if self.partition else _REPLACE, token, None, including)
 
+    def rewrite(self, partitions: Sequence[int], rows: DataFrame, token: str | None = None) -> None:
+        """Make ``rows``, which must all fall into ``partitions``, the whole of those partitions.
+
+        A published table has to stay in whole folders, so it takes its other partitions along in the same write.
+        """
+        if self.published and partitions:
+            others = self.read().where(~self.partition().isin(list(partitions)))
+            self.replace(conform(rows, self.schema).unionByName(others), token)
+        else:
+            self.replace_partitions(rows, token, partitions)
+
     def clear(self) -> None:
         """Make the table empty."""
         self._write(None, _REPLACE, None)
 
     def compact(self) -> None:
-        """Rewrite the table as few, evenly sized files. Other writes save a shuffle and leave more."""
-        rows = self.read()
+        """Rewrite the table as few, evenly sized files. Other writes may save a shuffle and leave more."""
+        self.replace(self.read() if self._hashed else self._gathered(self.read()))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         if self.partition:
-            self.replace(rows.withColumn(PARTITION, self.partition()).hint("rebalance", PARTITION).drop(PARTITION))
-        else:
-            self.replace(rows.hint("rebalance"))
+            return rows.withColumn(PARTITION, self.partition()).hint("rebalance", PARTITION).drop(PARTITION)
+        return rows.hint("rebalance")
 
     def _write(
         self,
@@ -201,6 +218,7 @@ class Table:
         write = _Write(f"{number:010d}" if mode == _REPLACE else generation, number, mode, token)
         if rows is not None:
             rows = conform(rows, self.schema)
+            rows = self._gathered(rows) if self._hashed else rows
             writer = self._writer(rows.withColumn(PARTITION, self.partition()) if self.partition else rows)
             writer.save(f"{self.path}/{write.folder}", self._format, partitionBy=PARTITION if self.partition else None)
             for partition in including:
@@ -218,7 +236,7 @@ class Table:
         return self._read([write])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+        return files.even_writer(rows)
 
     def _stored_schema(self) -> StructType:
         return self.schema

@@ -72,11 +72,13 @@ class Warehouse:
         if raw_financials is not None:
             raw_financials = raw_financials.withColumn("run_id", F.lit(None).cast(TEXT))
         raw_filing_row = schema(schema(run_id=TEXT), RAW_FINANCIALS)
-        self.raw_financials = self.table(RAW, "company_financials", raw_filing_row, by_company, raw_financials)
+        self.raw_financials = self.table(
+            RAW, "company_financials", raw_filing_row, by_company, raw_financials, hashed=True
+        )
         self.raw_weather = self.table(
             RAW, "weather_hourly", RAW_WEATHER, lambda: _week_of(F.col("time")), raw_weather, _time_in_weeks
         )
-        self.annual_facts = self.table(MARTS, "fct_company_financials", FINANCIAL_FACT, by_company)
+        self.annual_facts = self.table(MARTS, "fct_company_financials", FINANCIAL_FACT, by_company, hashed=True)
         self.companies = self.table(MARTS, "dim_company", COMPANY)
         self.hourly_weather = self.table(MARTS, "fct_weather_hourly", WEATHER_FACT, by_week("observation_time"))
 
@@ -103,9 +105,10 @@ class Warehouse:
         partition: Callable[[], Column] | None = None,
         initial: DataFrame | None = None,
         within: Callable[[Sequence], Column] | None = None,
+        hashed: bool = False,
     ) -> Table:
         """A table of a layer. It need not exist yet."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", columns, partition, initial, within)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", columns, partition, initial, within, hashed)
 
     def create_layers(self, *layers: str) -> None:
         """Create the layers that are missing."""
