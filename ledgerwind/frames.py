@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from ledgerwind.session import set_unless_chosen, shared_folder
 
+TASK_ROWS_SETTING = "spark.ledgerwind.rowsPerTask"
+_ROWS_PER_TASK = 1_000_000
+
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, where it outlives any executor."""
@@ -41,6 +45,35 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def spread(stored: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
+    """Prepare rows for a sort or grouping by ``keys`` in tasks of about ``TASK_ROWS_SETTING`` rows at most.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that their rows need. So the rows are
+    counted, which reads only their keys, and shuffled by key if their tasks are too large. Where a frequent key
+    would make a larger task still, they stay where they are, for each task to reduce its own share of that key.
+    A large row counts as ``weight`` rows.
+    """
+    spark = stored.sparkSession
+    limit = max(1, int(spark.conf.get(TASK_ROWS_SETTING, str(_ROWS_PER_TASK))) // weight)
+
+    def sizes(task: Column) -> tuple[int, int]:
+        counts = stored.select(task.alias("task")).groupBy("task").count()
+        return counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+
+    total, largest = sizes(F.spark_partition_id())
+    if largest <= limit:
+        return stored
+    tasks = whole_waves(spark, total / limit)
+    _, largest_by_key = sizes(F.pmod(F.hash(*keys), F.lit(tasks)))
+    return stored.repartition(tasks, *keys) if largest_by_key < largest else stored
+
+
+def whole_waves(spark: SparkSession, tasks: float) -> int:
+    """A number of ``tasks``, rounded up so that the last of them leave no core idle."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(tasks / cores))
+
+
 def as_lookup(pinned: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
     """Mark the small side of a join with documents: broadcast up to ``max_bytes``, shuffled beyond.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwind.frames import spread
 from ledgerwind.functions.casts import DATE_FORM, DECIMAL_FORM, finite, finite_decimal, strict_date
 from ledgerwind.functions.times import READABLE_EPOCHS, from_epoch, is_readable_epoch
 from ledgerwind.operators.ordering import keep_first
@@ -82,8 +83,12 @@ def stg_weather_hourly(raw: DataFrame) -> DataFrame:
 
 
 def fct_weather_hourly(staged: DataFrame) -> DataFrame:
-    """The latest import per location and hour. Coordinates drift between calls, so they are no key."""
-    return keep_first(staged, HOURLY_KEY, _latest_first(staged, "imported_at", ["temperature_f", *PLACE.names]))
+    """The latest import per location and hour. Coordinates drift between calls, so they are no key.
+
+    ``staged`` is counted first to size the tasks, so pin it if it is costly.
+    """
+    order = _latest_first(staged, "imported_at", ["temperature_f", *PLACE.names])
+    return keep_first(spread(staged, HOURLY_KEY), HOURLY_KEY, order)
 
 
 def _if_form(column: str, form: str, data_type: str) -> str:

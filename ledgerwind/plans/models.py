@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwind.frames import spread
 from ledgerwind.operators import growth, history, models
 from ledgerwind.plans.inputs import annual_figures
 from ledgerwind.sources.datasets import read_dataset
@@ -18,7 +19,7 @@ def stg_company_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_company_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest annual filing for each company, metric and period."""
-    return models.fct_company_financials(stg_company_financials(spark, data_dir))
+    return models.fct_company_financials(spread(stg_company_financials(spark, data_dir), ["ticker", "metric"]))
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
