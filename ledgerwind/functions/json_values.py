@@ -7,6 +7,7 @@ type, so the number 12 and the text "12" stay apart until a reader below asks fo
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,10 +130,33 @@ def with_parsed_records(frame: DataFrame, text: Column, fields: StructType) -> D
         return F.when(record.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items()), mistyped))
 
     sound = _fits(plain)
+    careful = with_parsed_json(attempted, F.when(~sound, source), ArrayType(untyped(fields)))
+    return _plain_if(sound, careful.drop("_text"), F.transform("parsed", read_record))
+
+
+def with_typed_json(
+    frame: DataFrame,
+    text: Column,
+    data_type: DataType,
+    is_sure: Callable[[Column], Column],
+    open_type: DataType,
+    read: Callable[[Column], Column],
+) -> DataFrame:
+    """As ``with_parsed_json`` with ``open_type``, after which ``read`` turns the value into a ``data_type``.
+
+    The variants are spared where the text fits ``data_type`` itself and the value so parsed ``is_sure`` to be the same.
+    """
+    plain, sound = F.col("_plain"), F.col("_sound")
+    attempted = compute_once(frame, _plain=_parse(text, data_type))
+    judged = compute_once(attempted, _sound=_fits(plain) & is_sure(_value(plain)).eqNullSafe(True))
+    careful = with_parsed_json(judged, F.when(~sound, text), open_type)
+    return _plain_if(sound, compute_once(careful, parsed=F.col("parsed")), read(F.col("parsed"))).drop("_sound")
+
+
+def _plain_if(sound: Column, careful: DataFrame, careful_value: Column) -> DataFrame:
     merged = {
         "is_json": sound | F.col("is_json"),
         "fits": sound | F.col("fits"),
-        "parsed": F.when(sound, _value(plain)).otherwise(F.transform("parsed", read_record)),
+        "parsed": F.when(sound, _value(F.col("_plain"))).otherwise(careful_value),
     }
-    careful = with_parsed_json(attempted, F.when(~sound, source), ArrayType(untyped(fields)))
-    return compute_once(careful.drop("_text"), **merged).drop("_plain")
+    return compute_once(careful, **merged).drop("_plain")

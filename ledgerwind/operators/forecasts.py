@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import compute_once
-from ledgerwind.functions.json_values import MISTYPED, read_as, read_fields, to_json_with_nulls
+from ledgerwind.functions.json_values import MISTYPED, read_fields, to_json_with_nulls
 from ledgerwind.functions.times import iso_text, iso_to_epoch
 from ledgerwind.operators.responses import is_valid
-from ledgerwind.schemas import DOUBLE, PLACE, TEXT
+from ledgerwind.schemas import PLACE
 
 _TIMES = ("time", "imported_at")
+_SHARED = [*PLACE.names, "imported_at"]
+# Quotes inside JSON strings are escaped, so after a closing brace this stands only between two records.
+_NEXT_RECORD = ',{"time":'
 
 
 def _with_shared_fields(judged: DataFrame) -> DataFrame:
@@ -21,28 +24,36 @@ def _with_shared_fields(judged: DataFrame) -> DataFrame:
     return compute_once(judged, **read_fields(F.col("document"), PLACE), imported_at=iso_text(F.col("fetched_at")))
 
 
-def _record(time: Column, temperature: Column) -> list[Column | str]:
-    hour = [read_as(time, TEXT).alias("time"), read_as(temperature, DOUBLE).alias("temperature_2m")]
-    return [*hour, *PLACE.names, "imported_at"]
+def _hours() -> Column:
+    hourly = F.col("document.hourly")
+    return F.arrays_zip(*(hourly[name].alias(name) for name in ("time", "temperature_2m")))
 
 
 def flatten_forecast(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One record per hour of each valid forecast, after the ``keep`` columns and its ``position``."""
-    hourly = F.col("document.hourly")
-    pairs = F.arrays_zip(hourly["time"].alias("time"), hourly["temperature_2m"].alias("temperature"))
     valid = _with_shared_fields(judged.where(is_valid()))
-    hours = valid.select("*", F.posexplode(pairs).alias("position", "hour"))
-    return hours.select(*keep, "position", *_record(F.col("hour.time"), F.col("hour.temperature")))
+    hours = valid.select("*", F.posexplode(_hours()).alias("position", "hour"))
+    return hours.select(*keep, "position", "hour.time", "hour.temperature_2m", *_SHARED)
 
 
 def forecast_payloads(judged: DataFrame) -> DataFrame:
-    """Add ``payload``, a valid forecast's records as a JSON array built in place, without a shuffle."""
-    hourly = F.col("document.hourly")
-    records = F.zip_with(hourly["time"], hourly["temperature_2m"], lambda time, value: F.struct(*_record(time, value)))
-    payload = F.when(is_valid(), to_json_with_nulls(records))
+    """Add ``payload``, a valid forecast's records as JSON built in place, without a shuffle.
+
+    It is short, for it holds the ``hours`` apart from the fields that are ``shared``; ``full_payload`` joins them.
+    """
+    hours, shared = to_json_with_nulls(_hours()), to_json_with_nulls(F.struct(*_SHARED))
+    payload = F.when(is_valid(), F.struct(hours.alias("hours"), shared.alias("shared")))
     return _with_shared_fields(judged).select(*judged.columns, payload.alias("payload"))
 
 
+def full_payload(short: Column) -> Column:
+    """The JSON array of flat records that a payload of ``forecast_payloads`` stands for."""
+    ending = F.concat(F.lit(","), F.substr(short["shared"], F.lit(2)))
+    unclosed = F.rtrim(short["hours"], F.lit("}]"))
+    records = F.replace(unclosed, F.lit("}" + _NEXT_RECORD), F.concat(ending, F.lit(_NEXT_RECORD)))
+    return F.when(short["hours"] == "[]", "[]").otherwise(F.concat(records, ending, F.lit("]")))
+
+
 def cast_weather_batch(messages: DataFrame, text: Column, keep: Sequence[Column | str]) -> DataFrame:
     """Spread the records of each parsed ``batch`` over the raw table's columns, with both times as epoch seconds.
 
@@ -64,8 +75,10 @@ def cast_weather_batch(messages: DataFrame, text: Column, keep: Sequence[Column
     # The text is read a second time only for the messages that have a bad record.
     has_fault = F.exists("timed", lambda timed: first_fault(timed).isNotNull())
     originals = F.coalesce(F.when(has_fault, F.from_json(text, "array<string>")), F.array()).alias("original")
-    entries = F.posexplode_outer(F.arrays_zip("timed", originals)).alias("position", "entry")
-    records = compute_once(messages, timed=F.transform("batch", with_epochs)).select(*keep, entries)
+    entries = F.arrays_zip("timed", originals).alias("_entries")
+    # ``keep`` is computed first, or the whole message that it is made from would be copied for every record.
+    listed = compute_once(messages, timed=F.transform("batch", with_epochs)).select(*keep, entries)
+    records = listed.select("*", F.posexplode_outer("_entries").alias("position", "entry")).drop("_entries")
     timed = F.col("entry.timed")
     spread = {name: timed[name] for name in _TIMES}
     spread |= {name: timed["fields"][name] for name in ("temperature_2m", *PLACE.names)}

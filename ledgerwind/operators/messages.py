@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from ledgerwind.frames import spread
 from ledgerwind.functions.json_values import nan_as_null, to_json_with_nulls, with_parsed_json, with_parsed_records
 from ledgerwind.functions.times import floor_div
 from ledgerwind.operators.forecasts import cast_weather_batch
@@ -17,6 +18,8 @@ from ledgerwind.schemas import ANY_OBJECT, FILING_RECORD, FORECAST_RECORD, MESSA
 POSITION = MESSAGE_POSITION.names
 ARRIVAL_ORDER = ["sent_at", *POSITION]
 RECORDS_PER_MESSAGE = 1000
+# A message needs about the memory of this many flat rows.
+_MESSAGE_WEIGHT = 250
 
 
 def payload_of(fields: Sequence[str]) -> Column:
@@ -42,8 +45,8 @@ def as_messages(payloads: DataFrame, run_id: Column, sent_at: Column, headers: S
 
 
 def delivered_once(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message."""
-    return messages.dropDuplicates(POSITION)
+    """Drop repeated deliveries of a message. Stored messages are also dealt into tasks of bounded size."""
+    return (messages if messages.isStreaming else spread(messages, POSITION, _MESSAGE_WEIGHT)).dropDuplicates(POSITION)
 
 
 def _message_text() -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from ledgerwind.functions.json_values import is_absent, untyped, with_parsed_json
-from ledgerwind.schemas import ANY, ANY_OBJECT, FINANCIALS, PLACE, TEXT, WEATHER, schema
+from ledgerwind.functions.json_values import is_absent, read_as, untyped, with_parsed_json, with_typed_json
+from ledgerwind.schemas import ANY, ANY_OBJECT, DOUBLE, FINANCIALS, PLACE, TEXT, WEATHER, schema
 
 OK = "ok"
 TAXONOMY = "us-gaap"
@@ -15,6 +15,9 @@ EVIDENCE_CHARACTERS = 200
 
 FILING_DOCUMENT = schema(cik=ANY, entityName=ANY, facts=schema(**{TAXONOMY: MapType(TEXT, ANY)}))
 FORECAST_DOCUMENT = schema(
+    untyped(PLACE), hourly_units=ANY_OBJECT, hourly=schema(time=ArrayType(TEXT), temperature_2m=ArrayType(DOUBLE))
+)
+_UNTYPED_FORECAST = schema(
     untyped(PLACE), hourly_units=ANY_OBJECT, hourly=schema(time=ArrayType(ANY), temperature_2m=ArrayType(ANY))
 )
 # Outlines are enough to judge a document. They leave its values as unparsed text, which is cheaper.
@@ -39,8 +42,29 @@ def body_start() -> Column:
     return F.substring("body", 1, EVIDENCE_CHARACTERS).alias("body_start")
 
 
+def _has_plain_hours(forecast: Column) -> Column:
+    """The plain parser takes any value for a string and keeps the sign of a zero. Whether it has done neither."""
+    hourly = forecast["hourly"]
+    # No JSON value but a string can begin like a date.
+    strings = F.forall(hourly["time"], lambda time: time.isNull() | time.rlike(r"\A\d++-"))
+    signed_zero = F.exists(hourly["temperature_2m"], lambda value: value.eqNullSafe(0) & (value.cast(TEXT) == "-0.0"))
+    return strings & ~signed_zero
+
+
+def _with_typed_hours(forecast: Column) -> Column:
+    """An untyped forecast with times as text and temperatures as numbers. Mistyped ones are null."""
+    hourly = forecast["hourly"]
+    times = F.transform(hourly["time"], lambda time: read_as(time, TEXT))
+    temperatures = F.transform(hourly["temperature_2m"], lambda value: read_as(value, DOUBLE))
+    return forecast.withField("hourly", hourly.withField("time", times).withField("temperature_2m", temperatures))
+
+
 def _with_document(responses: DataFrame, shape: StructType) -> DataFrame:
-    parsed = with_parsed_json(responses, F.col("body"), shape)
+    body = F.col("body")
+    if shape == FORECAST_DOCUMENT:
+        parsed = with_typed_json(responses, body, shape, _has_plain_hours, _UNTYPED_FORECAST, _with_typed_hours)
+    else:
+        parsed = with_parsed_json(responses, body, shape)
     return parsed.withColumnRenamed("parsed", "document").drop("is_json", "fits")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from ledgerwind.session import new_work_folder
 
 ROWS_PER_FILE = 250_000
+_ROW_GROUP_BYTES = 4 << 20
 
 
 def _java(spark: SparkSession, name: str):
@@ -80,8 +81,9 @@ def even_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of files with a bounded number of rows.
 
     Scans are dealt out by bytes and files. At a few bytes a row, one task would otherwise read tens of millions.
+    Small row groups keep a reader from holding thousands of large rows, such as messages, in one batch.
     """
-    return rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).option("parquet.block.size", _ROW_GROUP_BYTES)
 
 
 @contextmanager

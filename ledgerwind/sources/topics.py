@@ -66,7 +66,7 @@ class FileTopic:
         name = files.safe_name(token)
         if not self._batches(name):
             pending = f"{self.path}/pending-{uuid.uuid4().hex}"
-            conform(recorded.select(*self.schema.names), self.schema).write.parquet(pending)
+            files.even_writer(conform(recorded.select(*self.schema.names), self.schema)).parquet(pending)
             files.rename(self.spark, pending, f"{self.path}/batch-{self._next_number():010d}-{name}")
 
     def read(self) -> DataFrame:

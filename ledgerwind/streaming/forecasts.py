@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from ledgerwind.frames import pin
+from ledgerwind.frames import pin, spread
 from ledgerwind.jobs.quarantine import quarantine_forecasts
 from ledgerwind.jobs.refresh import refresh_weather
 from ledgerwind.operators.gates import daily_gate, is_admitted, open_gate
@@ -57,7 +57,8 @@ def stream_append_new(warehouse: Warehouse, stream: DataFrame, gated: bool = Fal
                 records = records.join(decided.where(is_admitted()), POSITION, "left_semi")
             else:
                 decided = open_gate(messages)
-            raw.append(new_rows(first_forecasts(records).select(*RAW_WEATHER.names), stored, RAW_HOUR_KEY), token)
+            first = first_forecasts(spread(records, RAW_HOUR_KEY))
+            raw.append(new_rows(first.select(*RAW_WEATHER.names), stored, RAW_HOUR_KEY), token)
         # The ledger comes last: until it is written, a repeated micro-batch reaches the same decisions.
         ledger.append(decided, token)
 
@@ -78,7 +79,7 @@ def stream_upsert(warehouse: Warehouse, stream: DataFrame) -> None:
     """Drain the topic straight into the hourly mart, in which each hour's latest import wins.
 
     Only the weeks that a micro-batch touches are read and rewritten. This bypasses the raw table, so
-    use it instead of ``consume_forecasts``, whose refresh would undo it.
+    use it instead of ``consume_forecasts``, whose refresh can undo it.
     """
     mart = warehouse.hourly_weather
 
