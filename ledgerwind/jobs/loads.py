@@ -27,12 +27,15 @@ def append_new(table: Table, batch: DataFrame, keys: Sequence[str], token: str |
 
 def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str], token: str | None = None) -> None:
     """In one step, replace all stored rows of each key in ``batch``. The keys must decide the partition."""
-    others = increments.match_keys(table.read(near=batch), batch, keys, "left_anti")
-    rows = others.unionByName(conform(batch, table.schema))
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        return increments.match_keys(stored, batch, keys, "left_anti").unionByName(conform(batch, table.schema))
+
     if table.published and table.partition:
-        table.rewrite(table.partitions_of(batch), rows, token)
+        partitions = table.partitions_of(batch)
+        table.rewrite(partitions, replaced(table.read_partitions(partitions)), token)
     else:
-        table.replace_partitions(rows, token)
+        table.replace_partitions(replaced(table.read(near=batch)), token)
 
 
 def append_new_weather(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

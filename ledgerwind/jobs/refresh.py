@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import attach, no_rows, pin, union_batches
-from ledgerwind.functions.times import epoch_seconds, from_epoch, is_readable_epoch, week_start
+from ledgerwind.functions.times import epoch_seconds, from_epoch, week_start
 from ledgerwind.jobs.detection import detect_anomalies, run_log
 from ledgerwind.jobs.loads import append_new_weather
 from ledgerwind.operators import models
@@ -161,9 +161,9 @@ def _build_hourly_weather(warehouse: Warehouse, force: bool = False) -> str:
     if force or last_built is None or not raw.only_grew_since(last_built):
         mart.replace(models.fct_weather_hourly(models.stg_weather_hourly(raw.read())), build)
     elif last_built < version:
-        appended = raw.written_since(last_built).where(is_readable_epoch(F.col("time")))
-        added, grown_weeks = map(models.stg_weather_hourly, (appended, raw.read(near=appended)))
-        mart.rewrite(mart.partitions_of(added), rebuild_hours(mart.read(near=added), grown_weeks, added), build)
+        added = models.stg_weather_hourly(raw.written_since(last_built))
+        weeks = mart.partitions_of(added)
+        mart.rewrite(weeks, rebuild_hours(mart.read_partitions(weeks), added), build)
     return build
 
 

@@ -44,9 +44,10 @@ def first_forecasts(records: DataFrame) -> DataFrame:
     return keep_first(records, RAW_HOUR_KEY, ARRIVAL_ORDER, ties=True)
 
 
-def rebuild_hours(built: DataFrame, staged: DataFrame, added: DataFrame) -> DataFrame:
-    """The hourly facts of ``staged``, given those that were ``built`` before it gained the ``added`` rows.
+def rebuild_hours(built: DataFrame, added: DataFrame) -> DataFrame:
+    """The hourly facts of a staged table, given those that were ``built`` before it gained the ``added`` rows.
 
+    An import that lost to a built fact cannot win later, so the older staged rows are not needed.
     A location's facts before its first added hour cannot have changed, so they are carried over without a sort.
     """
     # Rows without a location go with location 0, which at worst builds some hours again that had not changed.
@@ -54,10 +55,10 @@ def rebuild_hours(built: DataFrame, staged: DataFrame, added: DataFrame) -> Data
     starts = as_lookup(pin(added.groupBy(place).agg(F.min("observation_time").alias("_start"))))
     is_due = (F.col("observation_time") >= F.col("_start")).eqNullSafe(True)
 
-    def chosen(rows: DataFrame, condition: Column) -> DataFrame:
-        return rows.select("*", place).join(starts, "_place", "left").where(condition).select(*rows.columns)
+    def chosen(condition: Column) -> DataFrame:
+        return built.select("*", place).join(starts, "_place", "left").where(condition).select(*built.columns)
 
-    return chosen(built, ~is_due).unionByName(fct_weather_hourly(chosen(staged, is_due)))
+    return chosen(~is_due).unionByName(fct_weather_hourly(pin(chosen(is_due).unionByName(added))))
 
 
 def after_high_water_mark(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -61,6 +61,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+def _in_folders(partitions: Sequence) -> Column:
+    return F.col(PARTITION).isin([str(value) for value in partitions])
+
+
 class Table:
     """A Parquet table.
 
@@ -113,23 +117,16 @@ class Table:
         or to update those rows, and costs what the batch touches instead of what the table holds.
         With ``onward``, so are all partitions with a greater number.
         """
-        live = self._live()
-        initial = None if live and live[0].mode == _REPLACE else self.initial
-        current = current_initial = F.lit(True)
-        if patched := self._patches(live):
-            last_patch = F.map_from_arrays(F.lit(list(patched)), F.lit([write.name for write in patched.values()]))
-            current = F.col(_WRITE) >= F.coalesce(last_patch[F.col(PARTITION)], F.lit(""))
-            current_initial = ~self.partition().cast("string").isin(*patched)
-        if near is not None and self.partition and (live or initial is not None):
-            wanted = self.partitions_of(near)
-            if onward and wanted:
-                current &= F.col(PARTITION).cast("long") >= min(wanted)
-                current_initial &= self.partition() >= min(wanted)
-            else:
-                current &= F.col(PARTITION).isin([str(value) for value in wanted])
-                current_initial &= self._within(wanted)
-        stored = self._read(live, current)
-        return stored if initial is None else initial.where(current_initial).unionByName(stored)
+        if near is None or not self.partition or not self.exists():
+            return self._current(F.lit(True), F.lit(True))
+        wanted = self.partitions_of(near)
+        if onward and wanted:
+            return self._current(F.col(PARTITION).cast("long") >= min(wanted), self.partition() >= min(wanted))
+        return self.read_partitions(wanted)
+
+    def read_partitions(self, partitions: Sequence) -> DataFrame:
+        """The current rows of ``partitions``, for a caller that knows them already."""
+        return self._current(_in_folders(partitions), self._within(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
@@ -184,7 +181,7 @@ class Table:
         A published table has to stay in whole folders, so it takes its other partitions along in the same write.
         """
         if self.published and partitions:
-            others = self.read().where(~self.partition().isin(list(partitions)))
+            others = self._current(~_in_folders(partitions), ~self.partition().isin(list(partitions)))
             self.replace(conform(rows, self.schema).unionByName(others), token)
         else:
             self.replace_partitions(rows, token, partitions)
@@ -197,6 +194,17 @@ class Table:
         """Rewrite the table as few, evenly sized files. Other writes may save a shuffle and leave more."""
         self.replace(self.read() if self._hashed else self._gathered(self.read()))
 
+    def _current(self, of_stored: Column, of_initial: Column) -> DataFrame:
+        """The current rows that meet a condition, which is stated for the stored folders and for the initial rows."""
+        live = self._live()
+        initial = None if live and live[0].mode == _REPLACE else self.initial
+        if patched := self._patches(live):
+            last_patch = F.map_from_arrays(F.lit(list(patched)), F.lit([write.name for write in patched.values()]))
+            of_stored &= F.col(_WRITE) >= F.coalesce(last_patch[F.col(PARTITION)], F.lit(""))
+            of_initial &= ~self.partition().cast("string").isin(*patched)
+        stored = self._read(live, of_stored)
+        return stored if initial is None else initial.where(of_initial).unionByName(stored)
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         if self.partition:
             return rows.withColumn(PARTITION, self.partition()).hint("rebalance", PARTITION).drop(PARTITION)

@@ -94,6 +94,23 @@ def shuffled_rows_by_task(spark: SparkSession) -> Iterator[list[int]]:
         rows_read += [found.get().shuffleReadMetrics().recordsRead() for found in metrics if found.isDefined()]
 
 
+@contextmanager
+def work_by_stage(spark: SparkSession) -> Iterator[dict[str, list[int]]]:
+    """Give lists that, once the block has ended, hold the rows that each stage 'scanned' and 'shuffled'.
+
+    The stages of streams and side jobs count too.
+    """
+    context, work = spark.sparkContext._jsc.sc(), {"scanned": [], "shuffled": []}
+    first = context.dagScheduler().nextJobId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().nextJobId())
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        metrics = context.statusStore().lastStageAttempt(stage)
+        work["scanned"].append(metrics.inputRecords())
+        work["shuffled"].append(metrics.shuffleWriteRecords())
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

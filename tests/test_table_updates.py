@@ -1,6 +1,8 @@
 """An update writes its rows once, in files that many tasks can share. The rows are made up for the tests."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from ledgerwind.frames import literal_rows
 from ledgerwind.functions.times import HOUR, WEEK
@@ -9,7 +11,7 @@ from ledgerwind.jobs.refresh import build_marts
 from ledgerwind.operators.models import fct_weather_hourly, stg_weather_hourly
 from ledgerwind.schemas import LONG, RAW_WEATHER, schema
 from ledgerwind.sources.tables import Table
-from tests.support import bag
+from tests.support import bag, work_by_stage
 from tests.test_incremental_marts import built_warehouse, filings, restate, values
 
 
@@ -44,3 +46,35 @@ def test_published_tables_are_updated_in_one_write(spark):
     seen = spark.newSession().table("marts.fct_weather_hourly")
     assert bag(seen) == bag(fct_weather_hourly(stg_weather_hourly(raw.read())))
     assert [table.version() for table in tables] == [version + 1 for version in before]
+
+
+def test_a_published_rewrite_does_not_scan_the_partitions_that_it_replaces(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schema(id=LONG), lambda: F.col("id") % 4)
+    table.append(spark.range(400))
+    table.published = True
+    with work_by_stage(spark) as work:
+        table.rewrite([0, 1, 2], literal_rows(spark, [{"id": 0}], table.schema))
+    assert sum(work["scanned"]) == 100
+    assert bag(table.read()) == {(number,): 1 for number in (0, *range(3, 400, 4))}
+
+
+def test_a_weather_refresh_does_not_scan_old_imports_again(spark, warehouse):
+    warehouse.raw_weather.append(hours(spark, *((1, HOUR, imported_at) for imported_at in range(1000))))
+    build_marts(warehouse)
+    warehouse.raw_weather.append(hours(spark, (1, 0, 5), (1, HOUR, 5)))
+    with work_by_stage(spark) as work:
+        build_marts(warehouse)
+    assert 0 < sum(work["scanned"]) < 100
+    assert bag(warehouse.hourly_weather.read()) == bag(stg_weather_hourly(hours(spark, (1, 0, 5), (1, HOUR, 999))))
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_odd_appends_leave_what_a_full_rebuild_would(spark, warehouse, published):
+    raw, mart = warehouse.raw_weather, warehouse.hourly_weather
+    mart.published = published
+    stored = [(place, time, at) for place in (None, 0, 1) for time in (0, HOUR, 3 * WEEK) for at in (None, 5, 5)]
+    odd = [(None, 0, 9), (None, 0, 9), (0, HOUR, None), (1, 0, 5), (1, HOUR, 1), (2, WEEK, None), (1, -9 * WEEK, 9)]
+    for batch in (stored, odd, [(1, None, 9), (1, 2**62, 9)], []):
+        raw.append(hours(spark, *batch))
+        build_marts(warehouse)
+        assert bag(mart.read()) == bag(fct_weather_hourly(stg_weather_hourly(raw.read())))
