@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwind.frames import attach, pin
-from ledgerwind.operators.cooldown import COOLDOWN_MINUTES, RECOVERED, SENT, SUPPRESSED, cooldown, throttle
+from ledgerwind.operators.cooldown import COOLDOWN_MINUTES, LATE, RECOVERED, SENT, SUPPRESSED, cooldown, throttle
 from ledgerwind.operators.freshness import FRESH, NO_DATA, judge_probes
-from ledgerwind.operators.ordering import lowest, with_preceding_evenly
 from ledgerwind.operators.tasks import EVENT_ORDER, FAILURE, SUCCESS, TASK_KEY, task_statuses
 from ledgerwind.schemas import LONG, TEXT, TIMESTAMP, schema
 
-LATE = "late"
 ACTIONS = [SENT, SUPPRESSED, RECOVERED, LATE]
 TASK_ALERT_COLUMNS = ["event_id", *TASK_KEY, "ts", "status"]
 
@@ -98,20 +96,15 @@ def judge_arrivals(events: DataFrame, state: DataFrame, log: EventLog, minutes:
     """
     time, sequence = F.col(log.time), F.col(log.sequence)
     known = attach(events, state.select(*log.keys, "last_id", "last_at"), log.keys)
-    out_of_turn = (sequence < F.col("last_id")).eqNullSafe(True)
-
-    # Going backwards in time, an event was overtaken if a lower id has already come by.
-    overtaker = lowest(F.when(~out_of_turn, sequence))
-    compared = with_preceding_evenly(known, log.keys, [time.desc(), sequence.desc()], _overtaker=overtaker)
-    late = (out_of_turn | (F.col("_overtaker") < sequence) | (time < F.col("last_at"))).eqNullSafe(True)
-    arrivals = compared.select(*events.columns, late.alias("_late"))
+    behind_state = ((sequence < F.col("last_id")) | (time < F.col("last_at"))).eqNullSafe(True)
+    arrivals = known.select(*events.columns, behind_state.alias("_late"))
 
     # An alert that is still open is replayed as an event without an id, ahead of all others.
     open_alerts = state.where(F.col("open_alert_at").isNotNull()).select(
         *log.keys, F.col("open_alert_at").alias(log.time), "status", F.lit(False).alias("_late")
     )
     replayed = pin(arrivals.unionByName(open_alerts, allowMissingColumns=True))
-    judged = cooldown(replayed, [*log.keys, "_late"], [log.time, log.sequence], log.trouble(), minutes)
+    judged = cooldown(replayed, [*log.keys, "_late"], [log.sequence, log.time], log.trouble(), minutes, log.time)
     action = F.when(F.col("_late"), LATE).otherwise(F.col("action")).alias("action")
     return judged.where(sequence.isNotNull()).select(*events.columns, action)
 

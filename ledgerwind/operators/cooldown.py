@@ -1,9 +1,10 @@
 """The alert rule, applied to whole logs without sending any key's events to one task.
 
 Trouble is sent if no alert is open or the last one is a full cooldown old, and suppressed otherwise.
-A healthy event recovers an open alert. Within an *episode*, the trouble between two healthy events, the
-sent events thus form a chain: the first, then the first a cooldown later, and so on. No window function
-can follow it, so tasks do, jumping by binary search over nothing but episode, time and a serial number.
+A healthy event recovers an open alert. Within an *episode*, trouble unbroken by a healthy event or a pause of
+a full cooldown, the sent events thus form a chain: the first, then the first a cooldown later, and so on.
+The event before tells where an episode starts, but no window function can follow the chain from there. In
+episodes that outlast a cooldown tasks do, jumping by binary search over nothing but episode, time and a serial number.
 
 1. A cooldown ends at the same *phase* of the cooldown period as it began, like the minute on a clock face.
    Instants are shared out evenly by ranges of phase. A chain either stays in a task's range or enters it at
@@ -21,8 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.frames import pin
-from ledgerwind.functions.times import MICROS, MINUTE, epoch_micros, floor_div
-from ledgerwind.operators.ordering import SERIAL, highest, lowest, total, with_preceding_evenly
+from ledgerwind.functions.times import MICROS, MINUTE, epoch_micros, floor_div, micros_between
+from ledgerwind.operators.ordering import (
+    SERIAL,
+    highest,
+    lowest,
+    serial_bucket,
+    total,
+    with_preceding,
+    with_preceding_evenly,
+)
 from ledgerwind.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,6 +40,8 @@ COOLDOWN_MINUTES = 60
 SENT = "sent"
 SUPPRESSED = "suppressed"
 RECOVERED = "recovered"
+LATE = "late"
+_UNDECIDED = "undecided"
 
 
 def alert_action(trouble: Column, alert_age_micros: Column, minutes: int) -> Column:
@@ -40,13 +51,19 @@ def alert_action(trouble: Column, alert_age_micros: Column, minutes: int) -> Col
 
 
 def cooldown(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], trouble: Column, minutes: int = COOLDOWN_MINUTES
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    trouble: Column,
+    minutes: int = COOLDOWN_MINUTES,
+    time: str | None = None,
 ) -> DataFrame:
-    """Add each event's ``action``: 'sent', 'suppressed', 'recovered' or null.
+    """Add each event's ``action``: 'sent', 'suppressed', 'recovered', 'late' or null.
 
-    ``order`` starts with the event time and must identify an event within its key.
+    ``order`` must identify an event within its key, and starts with the event time unless ``time`` names that.
+    An event that happened before one that comes earlier in ``order`` is 'late' and changes nothing.
     """
-    return _judged(events, keys, order, trouble, minutes).select(*events.columns, "action")
+    return _judged(events, keys, order, F.col(time or order[0]), trouble, minutes).select(*events.columns, "action")
 
 
 def throttle(
@@ -54,42 +71,57 @@ def throttle(
 ) -> DataFrame:
     """Of events that are all trouble, those that are sent, each with the number it ``suppressed``."""
     sent = F.when(F.col("action") == SENT, F.struct("_before", *events.columns)).alias("sent")
+    judged = _judged(events, keys, order, F.col(order[0]), F.lit(True), minutes)
     # A key keeps one row per alert, and one for all its suppressed events that says where they end.
-    alerts = _judged(events, keys, order, F.lit(True), minutes).groupBy(*keys, sent).agg(F.max("_before").alias("last"))
+    alerts = judged.groupBy(*keys, sent).agg(F.max("_before").alias("last"))
     key, before = Window.partitionBy(*keys), F.col("sent._before")
     next_alert = F.coalesce(F.lead(before).over(key.orderBy(before)), F.max("last").over(key) + 1)
     counted = alerts.withColumn("suppressed", next_alert - before - 1).where(before.isNotNull())
     return counted.select("sent.*", "suppressed").drop("_before")
 
 
-def _judged(events: DataFrame, keys: Sequence[str], order: Sequence[str], trouble: Column, minutes: int) -> DataFrame:
+def _judged(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column, trouble: Column, minutes: int
+) -> DataFrame:
     """Add ``action``, and the number of the key's events ``_before`` each."""
     if minutes <= 0:
         raise ValueError("The cooldown must be at least one minute.")
-    span, at, serial = minutes * MINUTE * MICROS, F.col("_at"), F.col(SERIAL)
-    folds = {
-        "_before": total(F.lit(1)),
-        "_first": lowest(serial),
-        "_last_at": highest(at),
-        "_last_healthy": highest(F.when(~trouble, serial)),
-        "_last_trouble": highest(F.when(trouble, serial)),
-    }
-    placed = with_preceding_evenly(events.withColumn("_at", epoch_micros(F.col(order[0]))), keys, order, **folds)
-    is_open = F.coalesce("_last_trouble", F.lit(-1)) > F.coalesce("_last_healthy", F.lit(-1))
-    context = {
-        "_before": F.coalesce("_before", F.lit(0)),
-        "_open": is_open,
-        "_episode": F.coalesce("_last_healthy", "_first", serial),
-        "_candidate": trouble & (~is_open | (at > F.col("_last_at"))),
-    }
-    placed = pin(placed.withColumns(context).select(*events.columns, "_at", SERIAL, *context))
-
-    instants = placed.where("_candidate").select("_episode", "_at", SERIAL)
+    span, serial = minutes * MINUTE * MICROS, F.col(SERIAL)
+    # The latest event so far is the last one that was not late.
+    event = F.struct(time.alias("time"), serial, trouble.alias("trouble"))
+    folds = {"_before": total(F.lit(1)), "_first": lowest(serial), "_previous": highest(event)}
+    is_open, pause = F.col("_previous.trouble").eqNullSafe(True), micros_between(F.col("_previous.time"), time)
+    action = (
+        F.when(event < F.col("_previous"), LATE)
+        .when(trouble & (~is_open | (pause >= span)), SENT)
+        .when(trouble & (pause > 0), _UNDECIDED)
+        .when(trouble, SUPPRESSED)
+        .when(is_open, RECOVERED)
+    )
+    context = {"_before": F.coalesce("_before", F.lit(0)), "_first": F.coalesce("_first", serial), "action": action}
+    placed = pin(with_preceding_evenly(events, keys, order, **folds).withColumns(context).drop("_previous"))
+
+    # Only the events that the previous one leaves undecided are shuffled again.
+    undecided, columns = F.col("action").eqNullSafe(_UNDECIDED), [*events.columns, "_before"]
+    resent = _sent_again(placed, time, span).select(SERIAL, F.lit(SENT).alias("action"))
+    decided = placed.where(undecided).select(*columns, SERIAL).join(resent, SERIAL, "left").drop(SERIAL)
+    return placed.where(~undecided).select(*columns, "action").unionByName(decided.fillna(SUPPRESSED, ["action"]))
+
+
+def _sent_again(placed: DataFrame, time: Column, span: int) -> DataFrame:
+    """The instants that are sent after the first of their episode. A key is known by its ``_first`` serial."""
+    at, opens = F.col("_at"), F.col("_opens")
+    troubles = placed.where(F.col("action").isin(SENT, _UNDECIDED)).select(
+        "_first", SERIAL, epoch_micros(time).alias("_at"), (F.col("action") == SENT).alias("_opens")
+    )
+    start = {"_episode": highest(F.when(opens, F.col(SERIAL))), "_opened_at": highest(F.when(opens, at))}
+    in_episodes = with_preceding(troubles, ["_first"], serial_bucket(), [SERIAL], **start)
+    too_soon = (at - F.col("_opened_at") < span).eqNullSafe(True)
+    instants = pin(in_episodes.where(~opens & ~too_soon).select("_episode", "_at", SERIAL))
+
     by_phase = instants.repartitionByRange("_episode", F.pmod(at, F.lit(span)))
     possible = _on_chains(by_phase, floor_div(at, span), span)
-    sent = _on_chains(possible.repartition("_episode"), F.lit(0), span).select(SERIAL, F.lit(SENT).alias("action"))
-    action = F.coalesce("action", F.when(trouble, SUPPRESSED).when(F.col("_open"), RECOVERED))
-    return placed.join(sent, SERIAL, "left").withColumn("action", action)
+    return _on_chains(possible.repartition("_episode"), F.lit(0), span)
 
 
 def _on_chains(instants: DataFrame, section: Column, span: int) -> DataFrame:

stream_task_alerts: judge lateness and cooldown in one ordered pass

Symptom: stream_task_alerts wrote 181 MB of shuffle for 13 MB of events.
Evidence: at ten times sf0.1 whole events crossed six shuffles of 24 to 31 MB each: deduplication, a sort and a window for lateness, another sort and window for the cooldown, and a last join.
Fix: events are sorted once, by arrival, where the latest earlier event settles lateness and most actions; only the undecided rest is followed through the cooldown chain and joined back, busy tasks stay split into buckets, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 856 -> 794 s, shuffle 2.32 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.54 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 219 -> 218 MB; at 6 GB of input CPU 4046 -> 3694 s, shuffle 18.39 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.33 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 978 -> 852 s, shuffle 2.26 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 219 -> 218 MB.

@@ -84,7 +84,12 @@ def with_preceding_evenly(
     Each row also gets a ``SERIAL`` number, unique and rising along ``order``, which the folds may use.
     """
     numbered = pin(rows.orderBy(*keys, *order).withColumn(SERIAL, F.monotonically_increasing_id()))
-    return with_preceding(numbered, keys, F.shiftright(SERIAL, _BUCKET_BITS), [SERIAL], **folds)
+    return with_preceding(numbered, keys, serial_bucket(), [SERIAL], **folds)
+
+
+def serial_bucket() -> Column:
+    """The bucket, of about a thousand rows at most, that a row's ``SERIAL`` number falls into."""
+    return F.shiftright(SERIAL, _BUCKET_BITS)
 
 
 def with_trailing(rows: DataFrame, keys: Sequence[str], time: Column, span: int, **folds: Fold) -> DataFrame:

@@ -6,13 +6,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwind.frames import literal_rows
+from ledgerwind.frames import literal_rows, no_rows, pin
 from ledgerwind.functions.times import from_epoch_micros
 from ledgerwind.jobs.monitor import check_freshness, freshness_log
 from ledgerwind.operators import alerts, cooldown, tasks
 from ledgerwind.schemas import WEATHER_FACT
 from tests.odd_tables import NOW
-from tests.support import bag, frame, ordered, settings, shuffled_rows_by_task
+from tests.support import bag, frame, ordered, settings, shuffled_rows_by_task, work_by_stage
 
 EVENT = "event_id long, ts timestamp_ntz, job_id string, task_id string, status string, try_number int, error string"
 ORDER = ["ts", "event_id"]
@@ -123,6 +123,47 @@ def test_an_alert_storm_is_spread_over_all_tasks(spark, micros_apart):
     assert 0 < max(rows_read) <= 20_000
 
 
+def judge_in_batches(spark, *batches):
+    """Each event's id, time and action, with the state carried from one batch to the next."""
+    state, found = no_rows(spark, alerts.TASK_LOG.state_schema()), []
+    for batch in batches:
+        judged = pin(alerts.judge_arrivals(tasks.task_statuses(frame(spark, EVENT, batch)), state, alerts.TASK_LOG))
+        found += judged.select("event_id", "ts", "action").collect()
+        state = alerts.advance_state(state, judged, alerts.TASK_LOG)
+    return sorted(found)
+
+
+def test_arrivals_match_the_walk_of_those_that_are_not_late(spark):
+    dice, events, latest, late = random.Random(3), [], {}, set()
+    for i in range(6000):
+        job, time = dice.choice("aaaaaaab"), NOW + timedelta(minutes=3 * i - dice.choice([0, 0, 0, 0, 3, 3, 90]))
+        events.append((i, time, job, "", "success" if dice.random() < 0.03 else "retry", 1, None))
+        latest[job] = max(time, latest.get(job, time))
+        if time < latest[job]:
+            late.add(i)
+    expected = walk([event for event in events if event[0] not in late], 60)
+    with spread_over(spark, 7):
+        found = judge_in_batches(spark, events[:3000], events[3000:])
+    assert [row.action for row in found] == ["late" if i in late else expected[i][0] for i in range(6000)]
+
+
+def test_arrivals_with_null_ids_repeats_and_an_empty_batch(spark):
+    log = [(1, 0, "retry"), (1, 0, "retry"), (2, 30, "retry"), (2, 20, "retry"), (3, 25, "success"), (4, 30, "retry")]
+    log += [(5, 99, "skipped"), (6, 60, "failure"), (7, 60, "success"), (8, 60, "success"), (9, 60, "retry")]
+    events = [(i, NOW + timedelta(minutes=at), None, None, status, None, None) for i, at, status in log]
+    assert [row.action for row in judge_in_batches(spark, [], events)] == [
+        "sent", "suppressed", "suppressed", "late", "suppressed", "sent", "recovered", None, "sent"
+    ]
+
+
+def test_arrivals_are_sorted_once_and_settled_ones_skip_the_last_join(spark):
+    events = events_at(spark, *((minute, "success" if minute % 10 else "failure") for minute in range(2000)))
+    with work_by_stage(spark) as work:
+        judged = alerts.judge_arrivals(events, no_rows(spark, alerts.TASK_LOG.state_schema()), alerts.TASK_LOG)
+        assert bag(judged.select("action")) == {("sent",): 200, ("recovered",): 200, (None,): 1600}
+    assert sum(rows >= 2000 for rows in work["shuffled"]) == 2
+
+
 def test_the_monitor_alerts_recovers_and_repeats_nothing(spark, warehouse):
     def run(minute):
         check = check_freshness(warehouse, NOW + timedelta(minutes=minute)).where(F.col("feed") == "weather").first()
