@@ -45,13 +45,13 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def spread(stored: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
+def spread(stored: DataFrame, keys: Sequence[str], weight: int = 1, task_rows: Sequence[int] = ()) -> DataFrame:
     """Prepare rows for a sort or grouping by ``keys`` in tasks of about ``TASK_ROWS_SETTING`` rows at most.
 
     Spark sizes tasks by compressed bytes, which says little about the memory that their rows need. So the rows are
     counted, which reads only their keys, and shuffled by key if their tasks are too large. Where a frequent key
     would make a larger task still, they stay where they are, for each task to reduce its own share of that key.
-    A large row counts as ``weight`` rows.
+    A large row counts as ``weight`` rows. A caller that has counted each task's rows passes them as ``task_rows``.
     """
     spark = stored.sparkSession
     limit = max(1, int(spark.conf.get(TASK_ROWS_SETTING, str(_ROWS_PER_TASK))) // weight)
@@ -60,7 +60,7 @@ def spread(stored: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame
         counts = stored.select(task.alias("task")).groupBy("task").count()
         return counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
 
-    total, largest = sizes(F.spark_partition_id())
+    total, largest = (sum(task_rows), max(task_rows)) if task_rows else sizes(F.spark_partition_id())
     if largest <= limit:
         return stored
     tasks = whole_waves(spark, total / limit)

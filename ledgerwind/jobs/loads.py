@@ -20,9 +20,15 @@ from ledgerwind.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def append_new(table: Table, batch: DataFrame, keys: Sequence[str], token: str | None = None) -> DataFrame:
-    """Append the rows whose key the table lacks, and return them as stored."""
-    return table.append(increments.new_rows(batch, table.read(near=batch), keys), token)
+def append_new(
+    table: Table, batch: DataFrame, keys: Sequence[str], token: str | None = None, partitions: Sequence | None = None
+) -> DataFrame:
+    """Append the rows whose key the table lacks, and return them as stored.
+
+    ``partitions`` that are known to cover the batch save the pass over it that finds them.
+    """
+    stored = table.read(near=batch) if partitions is None else table.read_partitions(partitions)
+    return table.append(increments.new_rows(batch, stored, keys), token)
 
 
 def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str], token: str | None = None) -> None:

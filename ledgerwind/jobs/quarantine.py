@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +52,11 @@ def quarantine_responses(warehouse: Warehouse, judged: DataFrame, feed: str, tok
     append_new(response_quarantine(warehouse), invalid.select(*_RESPONSE.names), ["feed", "response_id"], token)
 
 
-def quarantine_messages(warehouse: Warehouse, faulty: DataFrame, token: str | None = None) -> None:
-    """Set aside the rows of ``faulty_messages``, each once."""
-    append_new(message_quarantine(warehouse), faulty, ["feed", *POSITION], token)
+def quarantine_messages(
+    warehouse: Warehouse, faulty: DataFrame, token: str | None = None, weeks: Sequence | None = None
+) -> None:
+    """Set aside the rows of ``faulty_messages``, each once. Pass the ``weeks`` that cover them, if known."""
+    append_new(message_quarantine(warehouse), faulty, ["feed", *POSITION], token, weeks)
 
 
 def quarantine_forecasts(warehouse: Warehouse, judged: DataFrame, token: str | None = None) -> None:

@@ -44,9 +44,10 @@ def as_messages(payloads: DataFrame, run_id: Column, sent_at: Column, headers: S
     return payloads.select(sent_at.alias("sent_at"), key, value, *headers)
 
 
-def delivered_once(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message. Stored messages are also dealt into tasks of bounded size."""
-    return (messages if messages.isStreaming else spread(messages, POSITION, _MESSAGE_WEIGHT)).dropDuplicates(POSITION)
+def delivered_once(messages: DataFrame, task_rows: Sequence[int] = ()) -> DataFrame:
+    """Drop repeated deliveries of a message. Stored messages are also dealt into bounded tasks, as by ``spread``."""
+    dealt = messages if messages.isStreaming else spread(messages, POSITION, _MESSAGE_WEIGHT, task_rows)
+    return dealt.dropDuplicates(POSITION)
 
 
 def _message_text() -> Column:

@@ -136,6 +136,12 @@ class Table:
         """The rows of the write with ``token``; none if there was no such write."""
         return self._read(self._find(files.safe_name(token), self._live()) or [])
 
+    def partitions_written(self, token: str) -> list[str]:
+        """The partitions of the write with ``token``, from its folders' names and so without reading a row."""
+        writes = self._find(files.safe_name(token), self._live()) or []
+        listings = (files.find(self.spark, f"{self.path}/{write.folder}", f"{PARTITION}=*") for write in writes)
+        return [unquote(folder.split("=")[-1]) for folders in listings for folder in folders]
+
     def written_since(self, version: int) -> DataFrame:
         """The rows of all writes after the table had ``version``, back to its last replacement at most."""
         return self._read([write for write in self._live() if write.number > version])

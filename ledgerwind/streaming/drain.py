@@ -101,4 +101,10 @@ def unseen_messages(batch: DataFrame, seen: Table) -> DataFrame:
     A redelivery has the time of the original, so with ``seen`` partitioned by ``sent_at`` only the
     batch's own weeks are searched, and no message is ever forgotten.
     """
-    return new_rows(delivered_once(batch), seen.read(near=batch), POSITION)
+    if not seen.partition:
+        return new_rows(delivered_once(batch), seen.read(), POSITION)
+    # Every action reads a micro-batch anew, payloads included, so one pass finds both its size and its weeks.
+    by_task = batch.select(F.spark_partition_id().alias("task"), seen.partition().alias("week")).groupBy("task")
+    tasks = by_task.agg(F.count("*").alias("rows"), F.collect_set("week").alias("weeks")).collect()
+    weeks = sorted({week for task in tasks for week in task.weeks})
+    return new_rows(delivered_once(batch, [task.rows for task in tasks]), seen.read_partitions(weeks), POSITION)

@@ -31,8 +31,9 @@ def land_messages(warehouse: Warehouse, stream: DataFrame, feed: str) -> Table:
     def land(batch: DataFrame, token: str) -> None:
         landed = landing.append(inspect_messages(unseen_messages(batch, landing)).select(*landing.schema.names), token)
         if feed == FINANCIALS:
-            landed = landed.withColumn("fault", F.coalesce("fault", F.when(F.col("run_id").isNull(), "no_key")))
-        quarantine_messages(warehouse, faulty_messages(landed, feed), token)
+            # A filter on the stored columns lets the scan skip the row groups that hold only sound messages.
+            landed = landed.where(F.col("fault").isNotNull() | F.col("run_id").isNull()).fillna("no_key", ["fault"])
+        quarantine_messages(warehouse, faulty_messages(landed, feed), token, landing.partitions_written(token))
 
     drain_stream(stream, land, warehouse.stream_position(f"land_{feed}"))
     return landing
